@@ -7,10 +7,11 @@ from ranktide.domain import PAIR_DAY
 from ranktide.operators.grouping import union_all
 from ranktide.plans.inputs import load_experiment, load_history
 from ranktide.prediction import features
+from ranktide.prediction.classifiers import Forest, Logistic
 from ranktide.prediction.experiment import MAJORITY_BASELINE, Experiment
 from ranktide.prediction.features import NUMERIC_FEATURES, TEST, TRAIN
 from ranktide.prediction.metrics import MEASURES, best_model, class_report
-from ranktide.prediction.models import RANDOM_FOREST, PersistenceModel
+from ranktide.prediction.models import PersistenceModel
 from ranktide.sources.sinks import write_json, write_table
 from ranktide.sources.storage import output_folder, stage
 from ranktide.sources.tables import read_table
@@ -58,10 +59,8 @@ def evaluate_best_model(spark: SparkSession, data_dir: str, output_dir: str | No
     if winner is None:
         return class_report(metrics)
     winner.save(f"{folder}/model")
-    if winner.name == RANDOM_FOREST:
-        write_table(winner.importances(), f"{folder}/model_inputs")
-    else:
-        write_table(winner.coefficients(), f"{folder}/model_inputs")
+    inputs = winner.importances() if isinstance(winner.classifier, Forest) else winner.coefficients()
+    write_table(inputs, f"{folder}/model_inputs")
     return write_table(class_report(metrics.where(F.col("model") == winner.name)), f"{folder}/class_report")
 
 
@@ -70,6 +69,6 @@ def _compete(experiment: Experiment, folder: str) -> tuple[DataFrame, Persistenc
     write_json(experiment.splits, f"{folder}/split_summary")
     if not experiment.is_trainable:
         return experiment.measure([MAJORITY_BASELINE]).limit(0), None
-    models = {model.name: model for model in (experiment.fit_logistic(), experiment.fit_forest())}
+    models = {kind.NAME: experiment.fit(kind) for kind in (Logistic, Forest)}
     metrics = stage(experiment.measure([MAJORITY_BASELINE], list(models.values())))
     return metrics, models[best_model(metrics, list(models)).first().model]

@@ -59,21 +59,17 @@ def lifetime_distribution(
     spark: SparkSession, data_dir: str, region: str | None = None, category: str | None = None
 ) -> DataFrame:
     """The lifecycles by their number of days on the chart."""
-    summary = _narrowed_summary(spark, data_dir, region, category, "video_title")
-    return lifecycle.lifetime_distribution(summary)
+    return lifecycle.lifetime_distribution(_narrowed_summary(spark, data_dir, region, category))
 
 
 def entry_rank_vs_lifetime(
     spark: SparkSession, data_dir: str, region: str | None = None, category: str | None = None
 ) -> DataFrame:
     """The median chart life by how high a video entered."""
-    summary = _narrowed_summary(spark, data_dir, region, category, "entry_rank_band")
-    return lifecycle.entry_rank_vs_lifetime(summary)
+    return lifecycle.entry_rank_vs_lifetime(_narrowed_summary(spark, data_dir, region, category))
 
 
-def _narrowed_summary(
-    spark: SparkSession, data_dir: str, region: str | None, category: str | None, extra_column: str
-) -> DataFrame:
+def _narrowed_summary(spark: SparkSession, data_dir: str, region: str | None, category: str | None) -> DataFrame:
     daily = narrow(daily_last_observation(spark, data_dir), region_code=region, category_name=category)
     summary = lifecycle.lifecycle_summary(daily)
-    return stage(summary.select(*PAIR, "observed_lifetime_days", "entry_rank", extra_column))
+    return stage(summary.select(*PAIR, "observed_lifetime_days", "entry_rank", "entry_rank_band", "video_title"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.plans.inputs import load_experiment, load_history, load_observations
 from ranktide.prediction import features
+from ranktide.prediction.classifiers import Forest, Logistic
 from ranktide.prediction.experiment import MAJORITY_BASELINE, RANK_BASELINE, Experiment
 from ranktide.sources.storage import stage
 from ranktide.sources.tables import empty_table
@@ -47,7 +48,7 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     experiment = load_experiment(spark, data_dir)
     if not experiment.is_trainable:
         return empty_table(spark, "term string, coefficient double")
-    return experiment.fit_logistic().coefficients()
+    return experiment.fit(Logistic).coefficients()
 
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     if not experiment.is_trainable:
         keys = "id string, region_code string, fetch_date date"
         return empty_table(spark, f"{keys}, {features.LABEL} int, probability double, prediction int")
-    return experiment.test_scores(experiment.fit_forest())
+    return experiment.test_scores(experiment.fit(Forest))
 
 
 def feature_importance(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
@@ -64,4 +65,4 @@ def feature_importance(spark: SparkSession, data_dir: str, count: int = 20) -> D
     experiment = load_experiment(spark, data_dir)
     if not experiment.is_trainable:
         return empty_table(spark, "position int, feature string, importance double")
-    return experiment.fit_forest().importances(count)
+    return experiment.fit(Forest).importances(count)

@@ -4,27 +4,23 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.domain import EXPECTED_RECORDS, PAIR_DAY
 from ranktide.operators.grouping import union_all
+from ranktide.prediction.classifiers import Classifier
 from ranktide.prediction.features import LABEL, TEST, TEST_FRACTION, TRAIN, split_summary, temporal_split
 from ranktide.prediction.metrics import classification_metrics
-from ranktide.prediction.models import LOGISTIC_REGRESSION, RANDOM_FOREST, PersistenceModel
+from ranktide.prediction.models import PersistenceModel
 from ranktide.prediction.preprocessing import Preprocessing
 from ranktide.sources.storage import stage
 
 MAJORITY_BASELINE = "Majority Baseline"
 RANK_BASELINE = "Rank Baseline"
 
-# The settings of the two trained models.
-LOGISTIC_MAX_ITERATIONS = 2_000
-FOREST_SETTINGS = {"numTrees": 300, "maxDepth": 15, "minInstancesPerNode": 5, "seed": 42}
-
 # In every pass each task sends statistics as large as the model, however few rows it has, so tasks are large.
-_ROWS_PER_TASK = 50_000
+_ROWS_PER_TASK = 500_000
 _MAX_TASKS = 4_096
 
 
@@ -55,18 +51,15 @@ class Experiment:
         """The preprocessing, fitted on the training rows alone."""
         return Preprocessing.fit(self.rows(TRAIN))
 
-    def fit_logistic(self) -> PersistenceModel:
-        """Minimise the summed log loss plus half the squared coefficients; MLlib averages the loss instead."""
-        vectors = self._training_vectors
-        estimator = LogisticRegression(
-            regParam=1 / self.row_count(TRAIN), standardization=False, maxIter=LOGISTIC_MAX_ITERATIONS
-        )
-        return PersistenceModel(LOGISTIC_REGRESSION, self.preprocessing, estimator.fit(vectors))
-
-    def fit_forest(self) -> PersistenceModel:
-        """Grow the random forest. Generous memory for node statistics saves passes over the rows."""
-        estimator = RandomForestClassifier(**FOREST_SETTINGS, featureSubsetStrategy="sqrt", maxMemoryInMB=512)
-        return PersistenceModel(RANDOM_FOREST, self.preprocessing, estimator.fit(self._training_vectors))
+    def fit(self, kind: type[Classifier]) -> PersistenceModel:
+        """Train a classifier on the training rows."""
+        if not self.is_trainable:
+            raise ValueError("No model can be trained: the training days do not hold both labels.")
+        vectors = self._training_vectors().persist()
+        try:
+            return PersistenceModel(self.preprocessing, kind.fit(vectors))
+        finally:
+            vectors.unpersist()
 
     def test_scores(self, model: PersistenceModel) -> DataFrame:
         """The model's estimate for each test row, next to its label."""
@@ -89,11 +82,8 @@ class Experiment:
     def _train_positives(self) -> int:
         return self._parts[TRAIN].positives if TRAIN in self._parts else 0
 
-    @cached_property
     def _training_vectors(self) -> DataFrame:
         """The training rows in partitions and an order that depend on the data alone, so fits are repeatable."""
-        if not self.is_trainable:
-            raise ValueError("No model can be trained: the training days do not hold both labels.")
         tasks = min(math.ceil(self.row_count(TRAIN) / _ROWS_PER_TASK), _MAX_TASKS)
         vectors = self.preprocessing.vectorise(self.rows(TRAIN))
         label = F.col(LABEL).cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})

@@ -7,21 +7,16 @@ from dataclasses import dataclass
 from typing import Self
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranktide.operators.grouping import labels_table, top_rows
+from ranktide.prediction.classifiers import Classifier, Forest, Logistic
 from ranktide.prediction.metrics import predicts_positive
 from ranktide.prediction.preprocessing import Preprocessing
 from ranktide.sources.storage import exists, read_note, write_note
 
-LOGISTIC_REGRESSION = "Logistic Regression"
-RANDOM_FOREST = "Random Forest"
-
-_CLASSIFIERS = {LOGISTIC_REGRESSION: LogisticRegressionModel, RANDOM_FOREST: RandomForestClassificationModel}
+_CLASSIFIERS = {kind.NAME: kind for kind in (Logistic, Forest)}
 _MANIFEST = "model.json"
 
 
@@ -33,25 +28,29 @@ class ModelNotFoundError(FileNotFoundError):
 class PersistenceModel:
     """Estimates whether a video is on the same market's chart the next day."""
 
-    name: str
     preprocessing: Preprocessing
-    classifier: LogisticRegressionModel | RandomForestClassificationModel
+    classifier: Classifier
+
+    @property
+    def name(self) -> str:
+        """The kind of classifier."""
+        return self.classifier.NAME
 
-    def score(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns ``keep`` of each feature row, with its ``probability`` and ``prediction``."""
-        scored = self.classifier.transform(self.preprocessing.vectorise(features))
-        estimates = scored.select(*keep, vector_to_array("probability")[1].alias("probability"))
+    def score(self, features: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``probability`` and ``prediction`` of each feature row, under its unique ``keys``."""
+        estimates = self.classifier.probabilities(self.preprocessing.vectorise(features), keys)
         return estimates.withColumn("prediction", predicts_positive("probability").cast("int"))
 
     def coefficients(self) -> DataFrame:
         """The terms of a logistic regression, the intercept included."""
-        spark = self.preprocessing.vocabulary.sparkSession
-        intercept = labels_table(spark, "name", ["intercept"]).withColumn("value", F.lit(self.classifier.intercept))
-        return self._by_input(self.classifier.coefficients).unionByName(intercept).toDF("term", "coefficient")
+        intercept = labels_table(self._spark, "term", ["intercept"])
+        return self._input_weights("term", "coefficient").unionByName(
+            intercept.withColumn("coefficient", F.lit(self.classifier.model.intercept))
+        )
 
     def importances(self, count: int = 20) -> DataFrame:
-        """The inputs on which a forest relies most, by their mean share of the decrease in impurity."""
-        inputs = self._by_input(self.classifier.featureImportances).toDF("feature", "importance")
+        """The inputs on which a forest relies most."""
+        inputs = self._input_weights("feature", "importance")
         return top_rows(inputs, [F.desc("importance"), "feature"], count).select("position", *inputs.columns)
 
     def save(self, folder: str) -> None:
@@ -62,9 +61,8 @@ class PersistenceModel:
         """
         version = f"version-{uuid.uuid4().hex}"
         self.preprocessing.save(f"{folder}/{version}/preprocessing")
-        self.classifier.save(f"{folder}/{version}/classifier")
-        manifest = json.dumps({"name": self.name, "version": version})
-        write_note(self.preprocessing.vocabulary.sparkSession, f"{folder}/{_MANIFEST}", manifest)
+        self.classifier.save(self._spark, f"{folder}/{version}/classifier")
+        write_note(self._spark, f"{folder}/{_MANIFEST}", json.dumps({"name": self.name, "version": version}))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -72,11 +70,16 @@ class PersistenceModel:
         if not exists(spark, f"{folder}/{_MANIFEST}"):
             raise ModelNotFoundError(f"No model is saved in {folder}. Train one with evaluate_best_model.")
         manifest = json.loads(read_note(spark, f"{folder}/{_MANIFEST}"))
-        name, parts = manifest["name"], f"{folder}/{manifest['version']}"
-        preprocessing = Preprocessing.load(spark, f"{parts}/preprocessing")
-        return cls(name, preprocessing, _CLASSIFIERS[name].load(f"{parts}/classifier"))
-
-    def _by_input(self, vector: Vector) -> DataFrame:
-        names = self.preprocessing.input_names()
-        values = pa.table({"index": range(vector.size), "value": vector.toArray()})
-        return names.join(names.sparkSession.createDataFrame(values), "index").select("name", "value")
+        parts = f"{folder}/{manifest['version']}"
+        classifier = _CLASSIFIERS[manifest["name"]].load(spark, f"{parts}/classifier")
+        return cls(Preprocessing.load(spark, f"{parts}/preprocessing"), classifier)
+
+    @property
+    def _spark(self) -> SparkSession:
+        return self.preprocessing.vocabulary.sparkSession
+
+    def _input_weights(self, name_column: str, weight_column: str) -> DataFrame:
+        weights = self.classifier.input_weights()
+        indexed = self._spark.createDataFrame(pa.table({"index": range(len(weights)), weight_column: weights}))
+        named = self.preprocessing.input_names().join(indexed, "index")
+        return named.select(F.col("name").alias(name_column), weight_column)
