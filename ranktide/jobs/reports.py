@@ -22,13 +22,20 @@ from ranktide.operators import (
     snapshots,
     turnover,
 )
-from ranktide.operators.cleaning import OBSERVATION_COLUMNS
+from ranktide.operators.cleaning import clean_observations
 from ranktide.operators.grouping import overall
-from ranktide.plans.inputs import load_history, load_observations, load_run_audits
+from ranktide.plans.inputs import (
+    VIDEO_HISTORY,
+    load_history,
+    load_observations,
+    load_run_audits,
+    load_snapshot_sizes,
+)
 from ranktide.plans.lifecycle import lifecycle_summary
 from ranktide.plans.runs import DEFAULT_AS_OF
 from ranktide.sources.sinks import write_csv, write_json, write_table
 from ranktide.sources.storage import output_folder, stage
+from ranktide.sources.tables import read_table
 
 # The tables that sum up a video history, and the further reports of the full history job.
 TREND_REPORTS = {
@@ -44,15 +51,12 @@ HISTORY_REPORTS = {
     "channel_daily_dominance": channels.channel_daily_dominance,
     **TREND_REPORTS,
     "video_lifecycle": lifecycle.video_lifecycles,
-    "snapshot_transitions": turnover.snapshot_transitions,
     "fastest_movers": momentum.fastest_movers,
     "rank_volatility": momentum.rank_volatility,
     "category_daily_trends": categories.category_daily_trends,
     "category_region_share": categories.category_region_share,
     "cross_region_rank": reach.cross_region_rank,
     "video_reach": reach.video_reach,
-    "snapshot_completeness": snapshots.snapshot_completeness,
-    "collection_gaps": snapshots.collection_gaps,
     "missing_fields": quality.missing_fields,
     "duplicate_observations": quality.duplicate_observations,
     "daily_region_presence": quality.daily_region_presence,
@@ -73,8 +77,12 @@ def history_report(
     folder = output_folder(spark, output_dir)
     audits = load_run_audits(spark, data_dir)
     history = stage(load_history(spark, data_dir))
+    sizes = stage(snapshots.snapshot_sizes(history))
     outputs = {
         **{name: partial(report, history) for name, report in HISTORY_REPORTS.items()},
+        "snapshot_transitions": partial(turnover.snapshot_transitions, history, sizes),
+        "snapshot_completeness": partial(snapshots.with_completion, sizes),
+        "collection_gaps": partial(snapshots.collection_gaps, sizes),
         "run_health_summary": partial(runs.run_health_summary, audits, as_of),
         "daily_run_health": partial(runs.daily_run_health, audits),
         "failure_types": partial(runs.failure_types, audits),
@@ -102,18 +110,21 @@ def verify_reports(reports: Mapping[str, DataFrame], history: DataFrame) -> None
 
 
 def build_intelligence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the video history, the six tables drawn from it and their sizes, and return the rising videos."""
+    """Write the video history, the six tables drawn from it and their sizes, and return the rising videos.
+
+    The output folder can then be the ``data_dir`` of the queries on the history. They read the stored video
+    history, and neither parse nor sort it again.
+    """
     folder = output_folder(spark, output_dir)
-    measured = momentum.with_acceleration(load_history(spark, data_dir))
-    columns = [*OBSERVATION_COLUMNS, *momentum.MOMENTUM_COLUMNS, *momentum.ACCELERATION_COLUMNS]
-    history = write_table(measured.select(*columns, "previous_seen", "next_seen"), f"{folder}/video_history")
+    measured = momentum.video_history(clean_observations(read_table(spark, data_dir, "chart_observations")))
+    history = write_table(momentum.with_acceleration(measured), f"{folder}/{VIDEO_HISTORY}")
     states = momentum.latest_states(history)
     outputs = {
         "latest_video_state": lambda: states,
         "rising_videos": partial(momentum.rising_videos, states),
         **{name: partial(report, history) for name, report in TREND_REPORTS.items()},
     }
-    tables = {"video_history": history, **write_outputs(spark, folder, outputs)}
+    tables = {VIDEO_HISTORY: history, **write_outputs(spark, folder, outputs)}
     write_json(row_counts(tables, "output").coalesce(1), f"{folder}/row_counts")
     return tables["rising_videos"]
 
@@ -129,7 +140,7 @@ def snapshot_completeness(
 ) -> DataFrame:
     """Write and return how complete each snapshot is, and list the shortest ones."""
     folder = output_folder(spark, output_dir)
-    completeness = snapshots.snapshot_completeness(load_observations(spark, data_dir), expected)
+    completeness = snapshots.with_completion(load_snapshot_sizes(spark, data_dir), expected)
     stored = write_table(completeness, f"{folder}/snapshot_completeness")
     write_table(snapshots.shortest_snapshots(stored), f"{folder}/shortest_snapshots")
     return stored

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ranktide.functions.numbers import rounded_quotient
 from ranktide.functions.parsing import parse_count, parse_date, parse_instant
 from ranktide.functions.times import utc_day
-from ranktide.operators.cleaning import VIDEO_COUNTS
+from ranktide.operators.cleaning import VIDEO_COUNTS, where_known
 from ranktide.operators.grouping import attach, first_per_group, top_rows, with_figures
 from ranktide.operators.lenses import ALL_CATEGORIES
 from ranktide.operators.quantiles import QUARTILES, describe, medians, quantiles
@@ -53,7 +53,7 @@ def video_catalog(raw: DataFrame, categories: DataFrame) -> DataFrame:
         parse_instant("snippet.published_at").alias("published_at"),
         "fetch_date",
     )
-    first = first_per_group(flat.where("published_at IS NOT NULL"), ["video_id"], ["obs_id"])
+    first = first_per_group(where_known(flat, "published_at"), ["video_id"], ["obs_id"])
     counts = {name: F.zeroifnull(parse_count(name)) for name in VIDEO_COUNTS}
     viewed = first.withColumns({**counts, "fetch_date": parse_date("fetch_date")}).where("view_count > 0")
     titled = attach(viewed, categories.withColumnRenamed("title", "category"), ["category_id"])

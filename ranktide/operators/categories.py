@@ -12,8 +12,9 @@ from ranktide.operators.cleaning import dated
 from ranktide.operators.lenses import with_region_lens
 from ranktide.operators.performance import (
     PRESENCE,
-    daily_presence,
+    daily_counts,
     summarise,
+    with_daily_change,
     with_daily_share,
     with_market_standing,
 )
@@ -39,8 +40,8 @@ def category_names(observations: DataFrame) -> DataFrame:
 
 def category_daily_trends(observations: DataFrame) -> DataFrame:
     """Daily presence, change and share of each category in each market."""
-    daily = daily_presence(observations, CATEGORY, "observation_change")
-    return with_daily_share(daily, observations, "observations")
+    daily = stage(daily_counts(observations, CATEGORY, "observations", "unique_videos"))
+    return with_daily_share(with_daily_change(daily, CATEGORY, "observation_change"), daily)
 
 
 def category_region_share(observations: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ from ranktide.operators.performance import (
     GROWTH,
     MARKET_DAY,
     PRESENCE,
-    daily_presence,
+    daily_counts,
     measures,
     summarise,
+    with_daily_change,
     with_daily_share,
     with_market_standing,
 )
@@ -47,14 +48,15 @@ def channel_trends(history: DataFrame) -> DataFrame:
 def channel_daily_momentum(observations: DataFrame) -> DataFrame:
     """The day-to-day change of each channel's presence in a market."""
     trend = sign_label("channel_momentum", "positive", "negative", "stable")
-    return daily_presence(observations, CHANNEL, "channel_momentum").withColumn("momentum_trend", trend)
+    daily = daily_counts(observations, CHANNEL, "observations", "unique_videos")
+    return with_daily_change(daily, CHANNEL, "channel_momentum").withColumn("momentum_trend", trend)
 
 
 def channel_daily_dominance(observations: DataFrame) -> DataFrame:
     """Each channel's share of a market's chart per day, marking the market's ten most dominant channel days."""
     keys = [CHANNEL, *MARKET_DAY]
-    counts = _named(dated(observations)).groupBy(*keys).agg(F.count("*").alias("channel_observations"))
-    shares = with_daily_share(counts, observations, "channel_observations")
+    daily = stage(daily_counts(observations, CHANNEL, "observations"))
+    shares = with_daily_share(_named(daily), daily).withColumnRenamed("observations", "channel_observations")
     top_ten = top_per_group(shares, ["region_code"], [F.desc("dominance_pct"), "fetch_date", CHANNEL], 10)
     marked = shares.join(top_ten.select(*keys, "position"), keys, "left")
     return marked.withColumn("in_region_top_ten", F.isnotnull("position")).drop("position")

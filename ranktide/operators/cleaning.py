@@ -26,11 +26,10 @@ OBSERVATION_COLUMNS = (
     *CHANNEL_COUNTS,
     "schema_version",
 )
+CLEAN_COLUMNS = (*OBSERVATION_COLUMNS, "channel_looked_up")
 
 
-def clean_observations(
-    raw: DataFrame, columns: Sequence[str] = (*OBSERVATION_COLUMNS, "channel_looked_up")
-) -> DataFrame:
+def clean_observations(raw: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """One typed row per raw row. Repeats and bad rows stay, and an unreadable value becomes null.
 
     ``channel_looked_up`` tells whether all four channel fields were stored at all, readable or not.
@@ -59,14 +58,23 @@ def chronological() -> tuple[Column, ...]:
 
 def dated(observations: DataFrame) -> DataFrame:
     """The observations with a valid ``fetch_date``."""
-    return observations.where("fetch_date IS NOT NULL")
+    return where_known(observations, "fetch_date")
 
 
 def timed(observations: DataFrame) -> DataFrame:
     """The observations with a valid ``fetch_timestamp``."""
-    return observations.where("fetch_timestamp IS NOT NULL")
+    return where_known(observations, "fetch_timestamp")
 
 
 def untimed(observations: DataFrame) -> DataFrame:
     """The observations without a valid ``fetch_timestamp``, which no history can place."""
     return observations.where("fetch_timestamp IS NULL")
+
+
+def where_known(rows: DataFrame, parsed: str) -> DataFrame:
+    """The rows in which a parsed column is not null.
+
+    Spark would push a plain filter below the parsing, and so parse every text twice. It cannot push one
+    through the explosion of a one-element array, which costs next to nothing.
+    """
+    return rows.withColumn(parsed, F.explode(F.array(parsed))).where(F.isnotnull(parsed))

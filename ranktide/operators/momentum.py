@@ -122,7 +122,7 @@ def latest_states(history: DataFrame) -> DataFrame:
     """The newest observation of each video in each market, with its movement."""
     left_out = ("elapsed_hours", "like_growth", "comment_growth")
     measures = [name for name in MOMENTUM_COLUMNS if name not in left_out]
-    newest = timed(history).where("next_seen IS NULL")
+    newest = history.where("fetch_timestamp IS NOT NULL AND next_seen IS NULL")
     return newest.select(*PAIR, "obs_id", "fetch_timestamp", "fetch_date", *_SEEN_COLUMNS, *measures)
 
 

@@ -24,6 +24,8 @@ DEFAULT_CROWDED_ROWS = 200_000
 
 # How many rows the size probe expects to see of a group that is just crowded.
 _PROBE_HITS = 100
+# More crowded keys than this are joined through a shuffle.
+_MAX_BROADCAST_KEYS = 500_000
 
 Order = Sequence[ColumnOrName]
 
@@ -99,6 +101,8 @@ def over_groups(rows: DataFrame, keys: Sequence[str], order: Order, **measures:
     if crowded.isEmpty():
         return _over_whole_groups(rows, keys, order, measures)
     crowded = stage(crowded)
+    if crowded.count() <= _MAX_BROADCAST_KEYS:
+        crowded = F.broadcast(crowded)
     ordinary = _over_whole_groups(attach(rows, crowded, keys, "anti"), keys, order, measures)
     return ordinary.unionByName(over_slices(attach(rows, crowded, keys, "semi"), keys, order, **measures))
 

@@ -75,18 +75,24 @@ def with_market_standing(groups: DataFrame, subject: str, rank_name: str) -> Dat
     return attach(groups.where(F.isnotnull(subject)), levels, ["region_code", "_level"]).drop("_level")
 
 
-def daily_presence(observations: DataFrame, subject: str, change_name: str) -> DataFrame:
-    """Rows and videos of each ``subject`` per market and day, without holes, and the change in rows."""
-    keys, counts = [subject, "region_code"], ["observations", "unique_videos"]
-    daily = summarise(dated(observations).where(F.isnotnull(subject)), [*keys, "fetch_date"], *counts)
+def daily_counts(observations: DataFrame, subject: str, *names: str) -> DataFrame:
+    """The named measures of each ``subject`` per market and day. Rows without a subject form a group too."""
+    return summarise(dated(observations), [subject, *MARKET_DAY], *names)
+
+
+def with_daily_change(daily: DataFrame, subject: str, name: str) -> DataFrame:
+    """The ``daily_counts`` of each subject without holes, and the change in observations from the day before."""
+    keys = [subject, "region_code"]
+    counts = [column for column in daily.columns if column not in (subject, *MARKET_DAY)]
+    calendar = fill_calendar(daily.where(F.isnotnull(subject)), keys, counts)
     day_before = F.lag("observations").over(Window.partitionBy(*keys).orderBy("fetch_date"))
-    return fill_calendar(daily, keys, counts).withColumn(change_name, F.col("observations") - day_before)
+    return calendar.withColumn(name, F.col("observations") - day_before)
 
 
-def with_daily_share(daily: DataFrame, observations: DataFrame, count: str) -> DataFrame:
-    """Add the rows of the market on that day, named or not, and ``count`` as a percentage of them."""
+def with_daily_share(rows: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add the market's total of that day from ``daily_counts``, and ``observations`` as a percentage of it."""
     name = "total_region_observations"
-    totals = dated(observations).groupBy(*MARKET_DAY).agg(F.count("*").alias(name))
-    return attach(daily, totals, MARKET_DAY).withColumns(
-        {name: F.zeroifnull(name), "dominance_pct": percentage(count, name)}
+    totals = daily.groupBy(*MARKET_DAY).agg(F.sum("observations").alias(name))
+    return attach(rows, totals, MARKET_DAY).withColumns(
+        {name: F.zeroifnull(name), "dominance_pct": percentage("observations", name)}
     )

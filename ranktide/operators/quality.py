@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ranktide.domain import EXPECTED_MARKETS, EXPECTED_RECORDS, OBSERVATION, SNAPSHOT
 from ranktide.functions.aggregates import total
 from ranktide.functions.numbers import percentage
-from ranktide.operators.cleaning import CHANNEL_FIELDS, VIDEO_COUNTS, dated, known_channel_fields
+from ranktide.operators.cleaning import CHANNEL_FIELDS, VIDEO_COUNTS, dated, known_channel_fields, where_known
 from ranktide.operators.grouping import attach, labels_table, overall, with_figures
 from ranktide.operators.lenses import with_lens
 from ranktide.operators.performance import measures
@@ -133,7 +133,7 @@ def market_health(observations: DataFrame, expected_markets: Sequence[str] = EXP
 def latest_complete_day(rows: DataFrame, day: str, expected_markets: Sequence[str]) -> DataFrame:
     """At most one row: the newest ``day`` with all expected markets, or else the newest, and its coverage."""
     covered = F.count_distinct(F.when(_is_expected(expected_markets), F.col("region_code"))).cast("int")
-    days = rows.groupBy(F.col(day).alias("latest_complete")).agg(covered.alias("region_coverage")).dropna()
+    days = where_known(rows, day).groupBy(F.col(day).alias("latest_complete")).agg(covered.alias("region_coverage"))
     complete = F.col("region_coverage") == len(set(expected_markets))
     return days.orderBy(complete.desc(), F.desc("latest_complete")).limit(1)
 

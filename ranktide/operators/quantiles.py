@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ranktide.functions.numbers import magnitude_band
 from ranktide.operators.grouping import attach
 from ranktide.operators.ordering import over_parts, running_total
+from ranktide.sources.storage import stage
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -34,7 +35,8 @@ def quantiles(rows: DataFrame, keys: Sequence[str], column: str, **probabilities
         .withColumn("band", magnitude_band("value", _COARSE_BANDS))
     )
     band_keys = [*keys, "band"]
-    wanted = _bands_at(values, keys, list(probabilities.values()))
+    # Once the wanted bands are stored Spark knows how few they are, and can join them without a shuffle.
+    wanted = stage(_bands_at(values, keys, list(probabilities.values())))
     tally = attach(values, wanted, band_keys, "inner").groupBy(*band_keys, "below", "size", "value").count()
     counted = cumulate(tally, band_keys, "value", "count")
     return counted.groupBy(*keys).agg(*[_interpolate(p).alias(name) for name, p in probabilities.items()])

@@ -90,8 +90,14 @@ def reach_by_window(history: DataFrame) -> DataFrame:
     """The spread of reach, and how much faster travelling videos grow, per trailing period and category."""
     lenses = ["time_window", "category_lens"]
     rows = stage(dated(history).select(*PAIR, "fetch_date", "category_name", "view_velocity"))
-    selected = with_category_lens(with_time_window(rows, overall(rows, F.max("fetch_date"))))
-    reach = stage(reach_counts(selected, [*lenses, "id"]))
+    latest_day = F.lit(rows.agg(F.max("fetch_date")).first()[0]).cast("date")
+
+    def selected(table: DataFrame) -> DataFrame:
+        return with_category_lens(with_time_window(table, latest_day))
+
+    # A video reached a market in a trailing period exactly if its last day there lies in that period.
+    last_days = rows.groupBy(*PAIR, "category_name").agg(F.max("fetch_date").alias("fetch_date"))
+    reach = stage(reach_counts(selected(last_days), [*lenses, "id"]))
     markets = F.col("regions_trending")
     spread = reach.groupBy(*lenses).agg(
         F.count("*").alias("videos"),
@@ -99,7 +105,8 @@ def reach_by_window(history: DataFrame) -> DataFrame:
         F.avg(_has_crossed().cast("int")).alias("cross_region_share"),
         F.avg((markets >= WIDE_REACH).cast("int")).alias("four_region_share"),
     )
-    typed = attach(selected, reach, [*lenses, "id"]).withColumn("crossed", _has_crossed())
+    travellers = reach.where(_has_crossed())
+    typed = attach(selected(rows), travellers, [*lenses, "id"]).withColumn("crossed", markets.isNotNull())
     velocities = (
         quantiles(typed, [*lenses, "crossed"], "view_velocity", median=0.5)
         .groupBy(*lenses)

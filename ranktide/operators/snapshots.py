@@ -1,4 +1,4 @@
-"""How full and how regular the snapshots of each market are."""
+"""How full and how regular the snapshots of each market are. All of it follows from ``snapshot_sizes``."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from ranktide.domain import EXPECTED_RECORDS, SNAPSHOT, WINDOW_HOURS
 from ranktide.functions.aggregates import total
 from ranktide.functions.numbers import percentage
 from ranktide.functions.times import hours_between, utc_day, window_start
-from ranktide.operators.cleaning import timed
+from ranktide.operators.cleaning import clean_observations, timed
 from ranktide.operators.ordering import following, over_parts, previous
 from ranktide.operators.quantiles import medians
 from ranktide.sources.storage import stage
@@ -23,10 +23,16 @@ def snapshot_sizes(observations: DataFrame) -> DataFrame:
     return timed(observations).groupBy(*SNAPSHOT).agg(F.count("*").alias("records_received"))
 
 
-def with_neighbour_times(snapshots: DataFrame) -> DataFrame:
+def raw_snapshot_sizes(raw: DataFrame) -> DataFrame:
+    """``snapshot_sizes`` of raw rows. They are counted first, so a time is parsed per snapshot and not per row."""
+    spellings = clean_observations(raw.groupBy(*SNAPSHOT).count(), [*SNAPSHOT, "count"])
+    return timed(spellings).groupBy(*SNAPSHOT).agg(F.sum("count").alias("records_received"))
+
+
+def with_neighbour_times(sizes: DataFrame) -> DataFrame:
     """Add the times of the market's snapshots just before and just after."""
     return over_parts(
-        snapshots,
+        stage(sizes),
         ["region_code"],
         utc_day("fetch_timestamp"),
         ["fetch_timestamp"],
@@ -47,21 +53,15 @@ def with_completion(counts: DataFrame, expected: int = EXPECTED_RECORDS) -> Data
     )
 
 
-def snapshot_completeness(observations: DataFrame, expected: int = EXPECTED_RECORDS) -> DataFrame:
-    """The records received in each snapshot against those expected."""
-    return with_completion(snapshot_sizes(observations), expected)
-
-
 def shortest_snapshots(completeness: DataFrame, count: int = 15) -> DataFrame:
     """The snapshots with the fewest records."""
     return completeness.orderBy("records_received", *SNAPSHOT).limit(count)
 
 
-def window_counts(observations: DataFrame) -> DataFrame:
+def window_counts(sizes: DataFrame) -> DataFrame:
     """The records of each market and collection window, with the first and last fetch in it."""
-    windows = timed(observations).groupBy("region_code", window_start("fetch_timestamp").alias("window_start"))
-    return windows.agg(
-        F.count("*").alias("records_received"),
+    return sizes.groupBy("region_code", window_start("fetch_timestamp").alias("window_start")).agg(
+        F.sum("records_received").alias("records_received"),
         F.min("fetch_timestamp").alias("first_fetch"),
         F.max("fetch_timestamp").alias("last_fetch"),
     )
@@ -108,27 +108,26 @@ def gaps_between(spans: DataFrame) -> DataFrame:
     )
 
 
-def collection_gaps(observations: DataFrame) -> DataFrame:
+def collection_gaps(sizes: DataFrame) -> DataFrame:
     """The outages of each market's collection."""
-    return gaps_between(coverage_spans(window_counts(observations)))
+    return gaps_between(coverage_spans(window_counts(sizes)))
 
 
-def snapshot_intervals(observations: DataFrame) -> DataFrame:
+def snapshot_intervals(sizes: DataFrame) -> DataFrame:
     """Each snapshot with its size and the hours since the market's snapshot before."""
     hours = hours_between("previous_time", "fetch_timestamp").alias("gap_hours")
-    timeline = with_neighbour_times(snapshot_sizes(observations))
-    return timeline.select(*SNAPSHOT, "records_received", "previous_time", hours)
+    return with_neighbour_times(sizes).select(*SNAPSHOT, "records_received", "previous_time", hours)
 
 
-def longest_intervals(observations: DataFrame, count: int = 20) -> DataFrame:
+def longest_intervals(sizes: DataFrame, count: int = 20) -> DataFrame:
     """The longest waits for a snapshot, over all markets."""
-    waits = snapshot_intervals(observations).where("gap_hours IS NOT NULL")
+    waits = snapshot_intervals(sizes).where("gap_hours IS NOT NULL")
     return waits.orderBy(F.desc("gap_hours"), *SNAPSHOT).limit(count)
 
 
-def region_collection_summary(observations: DataFrame, expected: int = EXPECTED_RECORDS) -> DataFrame:
+def region_collection_summary(sizes: DataFrame, expected: int = EXPECTED_RECORDS) -> DataFrame:
     """Per market: the sizes of its snapshots, the distances between them, and the windows lost."""
-    intervals = stage(snapshot_intervals(observations))
+    intervals = stage(snapshot_intervals(sizes))
     records, hours = F.col("records_received"), F.col("gap_hours")
     figures = intervals.groupBy("region_code").agg(
         F.count("*").alias("snapshots"),

@@ -2,6 +2,7 @@
 
 No two snapshots are compared as sets. Each observation already knows when its video was seen just before and
 just after, and comparing these times with those of the market's neighbouring snapshots tells what happened.
+The functions take the video history and its ``snapshot_sizes``.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from ranktide.domain import PAIR, SNAPSHOT
 from ranktide.functions.times import hours_between
 from ranktide.operators.grouping import attach
-from ranktide.operators.snapshots import snapshot_sizes, with_neighbour_times
+from ranktide.operators.snapshots import with_neighbour_times
 
 # Up to this distance two snapshots count as neighbours; beyond it, turnover may be due to an outage.
 EXPECTED_GAP_HOURS = 12
@@ -18,13 +19,14 @@ EXPECTED_GAP_HOURS = 12
 _TRANSITION = ("region_code", "previous_time", "next_time", "gap_hours", "expected_gap")
 
 
-def chart_moves(history: DataFrame) -> DataFrame:
+def chart_moves(history: DataFrame, sizes: DataFrame) -> DataFrame:
     """One row per video and pair of consecutive snapshots of which at least one lists it.
 
     ``event`` is ``stay``, ``first_entry``, ``reentry`` or ``dropout``.
     """
-    timeline = with_neighbour_times(snapshot_sizes(history)).drop("records_received")
+    timeline = with_neighbour_times(sizes).drop("records_received")
     # Of several copies in one snapshot only the first can arrive, and only the last can leave.
+    ends = history.where("NOT (previous_seen <=> fetch_timestamp AND next_seen <=> fetch_timestamp)")
     arrival = F.expr(
         """CASE WHEN previous_seen = previous_time THEN 'stay'
                 WHEN previous_seen < previous_time THEN 'reentry'
@@ -38,14 +40,14 @@ def chart_moves(history: DataFrame) -> DataFrame:
         F.struct("previous_time", now.alias("next_time"), arrival.alias("event")),
         F.struct(now.alias("previous_time"), "next_time", departure.alias("event")),
     )
-    moves = attach(history, timeline, SNAPSHOT, "inner").select(*PAIR, F.inline(both_sides))
+    moves = attach(ends, timeline, SNAPSHOT, "inner").select(*PAIR, F.inline(both_sides))
     gap = hours_between("previous_time", "next_time")
     return moves.where("event IS NOT NULL").withColumns(
         {"gap_hours": gap, "expected_gap": gap <= EXPECTED_GAP_HOURS}
     )
 
 
-def snapshot_transitions(history: DataFrame, with_ids: bool = True) -> DataFrame:
+def snapshot_transitions(history: DataFrame, sizes: DataFrame, with_ids: bool = True) -> DataFrame:
     """The turnover between each two consecutive snapshots of a market.
 
     The id lists are at most as long as one chart. Leave them out if charts are very long.
@@ -65,11 +67,11 @@ def snapshot_transitions(history: DataFrame, with_ids: bool = True) -> DataFrame
     if with_ids:
         for name, event in {"dropped_video_ids": "dropout", "reentered_video_ids": "reentry"}.items():
             figures[name] = F.sort_array(F.collect_list(F.when(F.col("event") == event, F.col("id"))))
-    transitions = chart_moves(history).groupBy(*_TRANSITION)
+    transitions = chart_moves(history, sizes).groupBy(*_TRANSITION)
     return transitions.agg(*[figure.alias(name) for name, figure in figures.items()])
 
 
-def dropouts_and_reentries(history: DataFrame) -> DataFrame:
+def dropouts_and_reentries(history: DataFrame, sizes: DataFrame) -> DataFrame:
     """An event log of every video leaving a market's chart or returning to it."""
-    events = chart_moves(history).where("event IN ('dropout', 'reentry')")
+    events = chart_moves(history, sizes).where("event IN ('dropout', 'reentry')")
     return events.select(*PAIR, "next_time", "event", "previous_time", "gap_hours", "expected_gap")

@@ -1,9 +1,14 @@
-"""The tables from which queries and jobs start."""
+"""The tables from which queries and jobs start.
+
+A ``data_dir`` normally holds the input tables. Where it lacks one but holds what a job wrote in its place, that
+is read: the video history, the folder tree of snapshot files, or the audit log.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranktide.operators.cleaning import clean_observations
+from ranktide.operators.cleaning import CLEAN_COLUMNS, clean_observations
 from ranktide.operators.momentum import video_history
+from ranktide.operators.snapshots import raw_snapshot_sizes, snapshot_sizes
 from ranktide.prediction.experiment import Experiment
 from ranktide.prediction.features import training_dataset
 from ranktide.sources.archive import ARCHIVE_PREFIX, read_archive_folder
@@ -11,17 +16,30 @@ from ranktide.sources.audit_log import AUDIT_FOLDER, read_audit_log
 from ranktide.sources.storage import exists, stage
 from ranktide.sources.tables import read_table, table_path
 
+VIDEO_HISTORY = "video_history"
+
 
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed observations."""
+    if _is_prepared(spark, data_dir):
+        return load_history(spark, data_dir).select(*CLEAN_COLUMNS)
     return clean_observations(read_table(spark, data_dir, "chart_observations"))
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed observations with their momentum."""
+    if _is_prepared(spark, data_dir):
+        return spark.read.parquet(f"{data_dir}/{VIDEO_HISTORY}")
     return video_history(load_observations(spark, data_dir))
 
 
+def load_snapshot_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows of each snapshot."""
+    if _is_prepared(spark, data_dir):
+        return snapshot_sizes(load_history(spark, data_dir))
+    return raw_snapshot_sizes(read_table(spark, data_dir, "chart_observations"))
+
+
 def load_experiment(spark: SparkSession, data_dir: str) -> Experiment:
     """The supervised dataset, split by date."""
     return Experiment(stage(training_dataset(load_history(spark, data_dir))))
@@ -29,17 +47,26 @@ def load_experiment(spark: SparkSession, data_dir: str) -> Experiment:
 
 def load_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive: the ``snapshot_files`` table, or without one the folder tree of snapshot files."""
-    if _only_as_tree(spark, data_dir, "snapshot_files", ARCHIVE_PREFIX):
+    if has_archive_tree(spark, data_dir):
         return read_archive_folder(spark, data_dir)
     return read_table(spark, data_dir, "snapshot_files")
 
 
 def load_run_audits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit records: the ``run_audits`` table, or without one the JSON audit log."""
-    if _only_as_tree(spark, data_dir, "run_audits", AUDIT_FOLDER):
+    if _is_replaced(spark, data_dir, "run_audits", AUDIT_FOLDER):
         return read_audit_log(spark, data_dir)
     return read_table(spark, data_dir, "run_audits")
 
 
-def _only_as_tree(spark: SparkSession, data_dir: str, table: str, tree: str) -> bool:
-    return exists(spark, f"{data_dir}/{tree}") and not exists(spark, table_path(data_dir, table))
+def has_archive_tree(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the archive is there as a folder tree instead of a table."""
+    return _is_replaced(spark, data_dir, "snapshot_files", ARCHIVE_PREFIX)
+
+
+def _is_prepared(spark: SparkSession, data_dir: str) -> bool:
+    return _is_replaced(spark, data_dir, "chart_observations", VIDEO_HISTORY)
+
+
+def _is_replaced(spark: SparkSession, data_dir: str, table: str, folder: str) -> bool:
+    return exists(spark, f"{data_dir}/{folder}") and not exists(spark, table_path(data_dir, table))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ranktide.domain import PAIR
 from ranktide.operators import lifecycle, survival, turnover
 from ranktide.operators.lenses import narrow
-from ranktide.plans.inputs import load_history, load_observations
+from ranktide.plans.inputs import load_history, load_observations, load_snapshot_sizes
 from ranktide.plans.momentum import daily_last_observation
 from ranktide.sources.storage import stage
 
@@ -17,12 +17,13 @@ def video_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many videos stayed, left, entered and returned from each snapshot to the next."""
-    return turnover.snapshot_transitions(load_history(spark, data_dir))
+    return turnover.snapshot_transitions(load_history(spark, data_dir), load_snapshot_sizes(spark, data_dir))
 
 
 def dropout_reentry_events(spark: SparkSession, data_dir: str, video_id: str | None = None) -> DataFrame:
     """Every time that a video, or the given one, left a chart or returned to it."""
-    return narrow(turnover.dropouts_and_reentries(load_history(spark, data_dir)), id=video_id)
+    history = narrow(load_history(spark, data_dir), id=video_id)
+    return turnover.dropouts_and_reentries(history, load_snapshot_sizes(spark, data_dir))
 
 
 def lifecycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:

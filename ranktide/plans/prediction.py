@@ -27,8 +27,7 @@ def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_split(spark: SparkSession, data_dir: str, test_fraction: float = features.TEST_FRACTION) -> DataFrame:
     """Which dates are for training, purged, or for testing."""
-    dataset = features.training_dataset(load_history(spark, data_dir))
-    return features.temporal_split(dataset, test_fraction)
+    return features.temporal_split(features.labelled_ranks(load_observations(spark, data_dir)), test_fraction)
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +37,7 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the commonest label and the plain rank predict: the marks that a model has to beat."""
-    dataset = features.training_dataset(load_history(spark, data_dir))
-    experiment = Experiment(stage(dataset.select("fetch_date", "trending_rank", features.LABEL)))
+    experiment = Experiment(stage(features.labelled_ranks(load_observations(spark, data_dir))))
     return experiment.measure(baselines=[MAJORITY_BASELINE, RANK_BASELINE])
 
 

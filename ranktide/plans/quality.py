@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ranktide.domain import EXPECTED_MARKETS, EXPECTED_RECORDS
 from ranktide.operators import quality, snapshots
 from ranktide.operators.cleaning import OBSERVATION_COLUMNS, untimed
-from ranktide.plans.inputs import load_observations
+from ranktide.plans.inputs import load_observations, load_snapshot_sizes
 
 
 def untimed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,22 +17,22 @@ def untimed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortest_snapshots(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
     """The snapshots that delivered the fewest records."""
-    return snapshots.shortest_snapshots(snapshots.snapshot_completeness(load_observations(spark, data_dir)), count)
+    return snapshots.shortest_snapshots(snapshots.with_completion(load_snapshot_sizes(spark, data_dir)), count)
 
 
 def region_collection_summary(spark: SparkSession, data_dir: str, expected: int = EXPECTED_RECORDS) -> DataFrame:
     """Snapshot sizes, waiting times and lost windows of each market."""
-    return snapshots.region_collection_summary(load_observations(spark, data_dir), expected)
+    return snapshots.region_collection_summary(load_snapshot_sizes(spark, data_dir), expected)
 
 
 def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that a market went too long without a snapshot."""
-    return snapshots.collection_gaps(load_observations(spark, data_dir))
+    return snapshots.collection_gaps(load_snapshot_sizes(spark, data_dir))
 
 
 def longest_snapshot_intervals(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The longest waits between two snapshots of a market."""
-    return snapshots.longest_intervals(load_observations(spark, data_dir), count)
+    return snapshots.longest_intervals(load_snapshot_sizes(spark, data_dir), count)
 
 
 def missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,6 +100,12 @@ def training_dataset(history: DataFrame) -> DataFrame:
     return supervised(match_labels(prediction_features(history), next_day_target(history)))
 
 
+def labelled_ranks(observations: DataFrame) -> DataFrame:
+    """The date, rank and label of each row of ``training_dataset``, without the cost of the other features."""
+    matched = match_labels(last_of_each_day(observations), next_day_target(observations))
+    return supervised(matched).select("fetch_date", "trending_rank", LABEL)
+
+
 def label_distribution(labelled: DataFrame) -> DataFrame:
     """The rows and the date range of each label, and each known label's share of the known ones."""
     counts = labelled.groupBy(LABEL).agg(

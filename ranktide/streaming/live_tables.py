@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ranktide.domain import PAIR, SNAPSHOT
+from ranktide.domain import PAIR
 from ranktide.operators import collection, snapshots
 from ranktide.operators.cleaning import clean_observations
 from ranktide.operators.grouping import attach
@@ -135,7 +135,7 @@ class WindowCounts(LiveTable):
         )
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        new = snapshots.window_counts(clean_observations(rows, SNAPSHOT))
+        new = stage(snapshots.window_counts(snapshots.raw_snapshot_sizes(rows)))
         self._windows.write(snapshots.merge_window_counts(self._windows.lookup(new, batch).unionByName(new)), batch)
 
     def read(self) -> DataFrame:
@@ -163,7 +163,7 @@ class LatestStates(LiveTable):
         )
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        new = clean_observations(rows, self._SEEN)
+        new = stage(clean_observations(rows, self._SEEN))
         self._states.write(fold_into_state(self._states.lookup(new, batch), new), batch)
 
     def read(self) -> DataFrame:
@@ -192,7 +192,7 @@ class GapAlerts(LiveTable):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         stretch = ("region_code", "first_fetch", "last_fetch")
-        new = snapshots.window_counts(clean_observations(rows, SNAPSHOT)).select(*stretch)
+        new = snapshots.window_counts(snapshots.raw_snapshot_sizes(rows)).select(*stretch)
         known = self._spans.lookup(rows, batch).select(*stretch)
         self._spans.write(snapshots.coverage_spans(known.unionByName(new)), batch)
 

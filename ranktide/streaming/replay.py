@@ -8,6 +8,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ranktide.plans.inputs import has_archive_tree
+from ranktide.sources.archive import stream_archive_folder
 from ranktide.sources.storage import ANY_FILE_AGE, exists, is_file, output_folder, write_note
 from ranktide.sources.tables import table_path
 from ranktide.streaming.live_tables import (
@@ -27,8 +29,10 @@ _DELIVERED_MARKER = "_delivered"
 def stream_archive_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Append the items of snapshot files to an observation table as the files arrive."""
+    """Append the items of snapshot files, from the table or a folder tree, to a table as the files arrive."""
     live = ArchivedObservations(spark, f"{output_folder(spark, output_dir)}/live_observations")
+    if has_archive_tree(spark, data_dir):
+        return _follow(live, stream_archive_folder(spark, data_dir))
     return _catch_up(spark, live, table_path(data_dir, "snapshot_files"), batches)
 
 
@@ -70,16 +74,17 @@ def _catch_up(spark: SparkSession, live: LiveTable, source: str, batches: int) -
     A folder is streamed where it lies, so a later run takes in the files added since. A single file cannot be
     read in batches, so its rows are first dealt out into several, once.
     """
-
-    def stored(path: str) -> DataFrame:
-        return spark.read.schema(live.INPUT_SCHEMA).parquet(path)
-
     if is_file(spark, source):
-        table, source = stored(source), f"{live.folder}/landing"
+        table, source = spark.read.schema(live.INPUT_SCHEMA).parquet(source), f"{live.folder}/landing"
         if not exists(spark, f"{source}/{_DELIVERED_MARKER}"):
-            table.repartition(batches * spark.sparkContext.defaultParallelism).write.parquet(source, "overwrite")
+            dealt_out = table.repartition(batches * spark.sparkContext.defaultParallelism)
+            dealt_out.write.mode("overwrite").parquet(source)
             write_note(spark, f"{source}/{_DELIVERED_MARKER}")
-    files_per_batch = max(math.ceil(len(stored(source).inputFiles()) / batches), 1)
-    reader = spark.readStream.schema(live.INPUT_SCHEMA).options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
-    live.start(reader.parquet(source)).awaitTermination()
+    files = spark.read.format("binaryFile").load(source).count()
+    options = {"maxFilesPerTrigger": max(math.ceil(files / batches), 1), **ANY_FILE_AGE}
+    return _follow(live, spark.readStream.schema(live.INPUT_SCHEMA).options(**options).parquet(source))
+
+
+def _follow(live: LiveTable, stream: DataFrame) -> DataFrame:
+    live.start(stream).awaitTermination()
     return live.read()
