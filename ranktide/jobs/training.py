@@ -7,10 +7,10 @@ from ranktide.domain import PAIR_DAY
 from ranktide.operators.grouping import union_all
 from ranktide.plans.inputs import load_experiment, load_history
 from ranktide.prediction import features
-from ranktide.prediction.classifiers import Forest, Logistic
-from ranktide.prediction.experiment import MAJORITY_BASELINE, Experiment
+from ranktide.prediction.classifiers import Forest
+from ranktide.prediction.experiment import Competition, Experiment
 from ranktide.prediction.features import NUMERIC_FEATURES, TEST, TRAIN
-from ranktide.prediction.metrics import MEASURES, best_model, class_report
+from ranktide.prediction.metrics import MEASURES, class_report
 from ranktide.prediction.models import PersistenceModel
 from ranktide.sources.sinks import write_json, write_table
 from ranktide.sources.storage import output_folder, stage
@@ -42,33 +42,36 @@ def train_compare_models(spark: SparkSession, data_dir: str, output_dir: str | N
     """Train both models on the older days, and write and return how they and the baseline do on the newest."""
     folder = output_folder(spark, output_dir)
     experiment = load_experiment(spark, data_dir)
-    metrics, winner = _compete(experiment, folder)
-    comparison = metrics.select(
-        "model",
-        *[F.lit(experiment.row_count(split)).cast("bigint").alias(f"{split}_rows") for split in (TRAIN, TEST)],
-        *MEASURES,
-        (F.col("model") == (winner and winner.name)).alias("selected"),
-    )
-    return write_table(comparison, f"{folder}/model_comparison")
+    return _write_comparison(experiment, experiment.compete(), folder)
 
 
 def evaluate_best_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train both models, save the better one in ``model``, and write and return its quality per class."""
     folder = output_folder(spark, output_dir)
-    metrics, winner = _compete(load_experiment(spark, data_dir), folder)
+    experiment = load_experiment(spark, data_dir)
+    competition = experiment.compete()
+    _write_comparison(experiment, competition, folder)
+    winner = competition.winner
     if winner is None:
-        return class_report(metrics)
+        return class_report(competition.metrics)
+
     winner.save(f"{folder}/model")
+    reloaded = PersistenceModel.load(spark, f"{folder}/model")
+    if not competition.winner_scores.exceptAll(experiment.test_scores(reloaded)).isEmpty():
+        raise RuntimeError(f"The model saved in {folder}/model does not predict what it did before it was saved.")
     inputs = winner.importances() if isinstance(winner.classifier, Forest) else winner.coefficients()
     write_table(inputs, f"{folder}/model_inputs")
-    return write_table(class_report(metrics.where(F.col("model") == winner.name)), f"{folder}/class_report")
+    report = class_report(competition.metrics.where(F.col("model") == winner.name))
+    return write_table(report, f"{folder}/class_report")
 
 
-def _compete(experiment: Experiment, folder: str) -> tuple[DataFrame, PersistenceModel | None]:
-    """Report the split, and return the metrics and the winner; no rows and none if nothing can be trained."""
+def _write_comparison(experiment: Experiment, competition: Competition, folder: str) -> DataFrame:
     write_json(experiment.splits, f"{folder}/split_summary")
-    if not experiment.is_trainable:
-        return experiment.measure([MAJORITY_BASELINE]).limit(0), None
-    models = {kind.NAME: experiment.fit(kind) for kind in (Logistic, Forest)}
-    metrics = stage(experiment.measure([MAJORITY_BASELINE], list(models.values())))
-    return metrics, models[best_model(metrics, list(models)).first().model]
+    best = competition.winner.name if competition.winner else None
+    comparison = competition.metrics.select(
+        "model",
+        *[F.lit(experiment.row_count(split)).cast("bigint").alias(f"{split}_rows") for split in (TRAIN, TEST)],
+        *MEASURES,
+        (F.col("model") == best).alias("selected"),
+    )
+    return write_table(comparison, f"{folder}/model_comparison")

@@ -6,6 +6,7 @@ it, and the parts are then computed side by side. The result is exactly that of
 
 * ``over_parts``: the caller knows a column that cuts every group finely enough, such as the day.
 * ``over_slices``: a range shuffle finds the cuts. For a few groups that are known to be large.
+* ``over_counted_groups``: a plain window or slices, by the size of the largest group, which the caller knows.
 * ``over_groups``: a plain window, except for the groups found to be crowded. For many, mostly small groups.
 """
 
@@ -107,6 +108,15 @@ def over_groups(rows: DataFrame, keys: Sequence[str], order: Order, **measures:
     return ordinary.unionByName(over_slices(attach(rows, crowded, keys, "semi"), keys, order, **measures))
 
 
+def over_counted_groups(
+    rows: DataFrame, keys: Sequence[str], order: Order, largest_group: int, **measures: Measure
+) -> DataFrame:
+    """Add ``measures`` over the groups of ``keys``, none of which has more than ``largest_group`` rows."""
+    if largest_group > _crowded_rows(rows):
+        return over_slices(rows, keys, order, **measures)
+    return _over_whole_groups(rows, keys, order, measures)
+
+
 def over_slices(rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure) -> DataFrame:
     """Add ``measures`` over the groups of ``keys``, or over the whole table, in slices of equal size.
 
@@ -142,8 +152,12 @@ def _over_whole_groups(
     return rows.withColumns({name: measure.value(group, nothing) for name, measure in measures.items()})
 
 
+def _crowded_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+
+
 def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+    limit = _crowded_rows(rows)
     fraction = min(1.0, _PROBE_HITS / limit)
     probed = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
     return probed.where(F.col("count") > limit * fraction).select(*keys)

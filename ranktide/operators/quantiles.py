@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` holds all distinct values of a group in the memory of one task. Here values are counted
 in logarithmic bands first, which shows the few bands in which the wanted positions lie. Only the values in
-those bands are then shuffled and ordered, again in parts. The input is read twice, so stage it if it is
-expensive to compute.
+those bands are then shuffled and ordered, in slices if a band is crowded. The input is read twice, so stage it
+if it is expensive to compute.
 """
 
 from collections.abc import Sequence
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.numbers import magnitude_band
 from ranktide.operators.grouping import attach
-from ranktide.operators.ordering import over_parts, running_total
+from ranktide.operators.ordering import over_counted_groups, over_parts, running_total
 from ranktide.sources.storage import stage
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Bands per doubling of the value: coarse ones to find the wanted positions, fine ones to share out the sort.
+# Bands per doubling of the value: coarse ones to find a quantile, fine ones to share out a running total.
 _COARSE_BANDS = 8
 _FINE_BANDS = 65_536
 
@@ -37,8 +37,9 @@ def quantiles(rows: DataFrame, keys: Sequence[str], column: str, **probabilities
     band_keys = [*keys, "band"]
     # Once the wanted bands are stored Spark knows how few they are, and can join them without a shuffle.
     wanted = stage(_bands_at(values, keys, list(probabilities.values())))
+    fullest_band = wanted.agg(F.max("count")).first()[0] or 0
     tally = attach(values, wanted, band_keys, "inner").groupBy(*band_keys, "below", "size", "value").count()
-    counted = cumulate(tally, band_keys, "value", "count")
+    counted = over_counted_groups(tally, band_keys, ["value"], fullest_band, cumulative=running_total("count"))
     return counted.groupBy(*keys).agg(*[_interpolate(p).alias(name) for name, p in probabilities.items()])
 
 
@@ -95,7 +96,7 @@ def _bands_at(values: DataFrame, keys: Sequence[str], probabilities: Sequence[fl
         }
     )
     holds = [f"(ceil({_position(p)}) >= below AND floor({_position(p)}) < below + count)" for p in probabilities]
-    return located.where(" OR ".join(holds)).drop("count")
+    return located.where(" OR ".join(holds))
 
 
 def _interpolate(probability: float) -> Column:

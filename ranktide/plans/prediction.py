@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ranktide.plans.inputs import load_experiment, load_history, load_observations
 from ranktide.prediction import features
 from ranktide.prediction.classifiers import Forest, Logistic
-from ranktide.prediction.experiment import MAJORITY_BASELINE, RANK_BASELINE, Experiment
+from ranktide.prediction.experiment import Experiment
+from ranktide.prediction.metrics import classification_metrics
 from ranktide.sources.storage import stage
 from ranktide.sources.tables import empty_table
 
@@ -35,10 +36,15 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_profile(stage(prediction_features(spark, data_dir).select(*features.NUMERIC_FEATURES)))
 
 
+def feature_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the feature rows divide by category, by market, and by the number of markets reached that day."""
+    return features.feature_value_counts(prediction_features(spark, data_dir))
+
+
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the commonest label and the plain rank predict: the marks that a model has to beat."""
     experiment = Experiment(stage(features.labelled_ranks(load_observations(spark, data_dir))))
-    return experiment.measure(baselines=[MAJORITY_BASELINE, RANK_BASELINE])
+    return classification_metrics(experiment.baseline_scores())
 
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,16 @@ SELECT dataset.*, split FROM ({TRAINING_DATASET}) dataset JOIN ({TEMPORAL_SPLIT}
 
 FEATURE_PROFILE = describe(PREDICTION_FEATURES, NUMERIC_FEATURES, "feature")
 
+FEATURE_VALUE_COUNTS = f"""
+SELECT feature, value, count(*) AS row_count
+FROM (
+    SELECT unnest(['category_name', 'region_code', 'regions_trending_today']) AS feature,
+           unnest([category_name, region_code, CAST(regions_trending_today AS VARCHAR)]) AS value
+    FROM ({PREDICTION_FEATURES})
+)
+GROUP BY feature, value
+"""
+
 BASELINE_METRICS = f"""
 WITH dataset AS ({SPLIT_DATASET}), scores AS (
     SELECT unnest(['Majority Baseline', 'Rank Baseline']) AS model, still_trending_tomorrow AS label,

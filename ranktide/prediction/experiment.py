@@ -1,17 +1,16 @@
 """Training on the older days of a dataset, and measuring on the newest."""
 
 import math
-from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.domain import EXPECTED_RECORDS, PAIR_DAY
-from ranktide.operators.grouping import union_all
-from ranktide.prediction.classifiers import Classifier
+from ranktide.prediction.classifiers import Classifier, Forest, Logistic
 from ranktide.prediction.features import LABEL, TEST, TEST_FRACTION, TRAIN, split_summary, temporal_split
-from ranktide.prediction.metrics import classification_metrics
+from ranktide.prediction.metrics import best_model, classification_metrics
 from ranktide.prediction.models import PersistenceModel
 from ranktide.prediction.preprocessing import Preprocessing
 from ranktide.sources.storage import stage
@@ -24,6 +23,14 @@ _ROWS_PER_TASK = 500_000
 _MAX_TASKS = 4_096
 
 
+class Competition(NamedTuple):
+    """How the models did on the test rows. There are no rows and no winner if nothing could be trained."""
+
+    metrics: DataFrame
+    winner: PersistenceModel | None = None
+    winner_scores: DataFrame | None = None
+
+
 class Experiment:
     """A supervised dataset, split by date. The dataset is read many times and should be a stored table."""
 
@@ -65,18 +72,24 @@ class Experiment:
         """The model's estimate for each test row, next to its label."""
         return model.score(self.rows(TEST), [*PAIR_DAY, LABEL])
 
-    def measure(self, baselines: Sequence[str] = (), models: Sequence[PersistenceModel] = ()) -> DataFrame:
-        """The classification metrics of the named baselines and of the models on the test rows."""
+    def baseline_scores(self) -> dict[str, DataFrame]:
+        """The test rows as scored by the commonest training label, and by their rank alone."""
         guesses = {
             MAJORITY_BASELINE: F.lit(float(2 * self._train_positives > self.row_count(TRAIN))),
             RANK_BASELINE: F.zeroifnull(1 - F.col("trending_rank") / (EXPECTED_RECORDS + 1)),
         }
-        scores = {name: self.rows(TEST).withColumn("probability", guesses[name]) for name in baselines}
-        scores |= {model.name: self.test_scores(model) for model in models}
-        stacked = union_all(
-            rows.select(F.lit(name).alias("model"), LABEL, "probability") for name, rows in scores.items()
-        )
-        return classification_metrics(stacked, list(scores))
+        return {name: self.rows(TEST).withColumn("probability", guess) for name, guess in guesses.items()}
+
+    def compete(self) -> Competition:
+        """Train both classifiers, and measure them and the majority baseline on the test rows."""
+        scores = {MAJORITY_BASELINE: self.baseline_scores()[MAJORITY_BASELINE]}
+        if not self.is_trainable:
+            return Competition(classification_metrics(scores).limit(0))
+        models = {kind.NAME: self.fit(kind) for kind in (Logistic, Forest)}
+        scores |= {name: self.test_scores(model) for name, model in models.items()}
+        metrics = stage(classification_metrics(scores))
+        best = best_model(metrics, list(models)).first().model
+        return Competition(metrics, models[best], scores[best])
 
     @property
     def _train_positives(self) -> int:

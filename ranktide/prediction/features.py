@@ -157,3 +157,11 @@ def split_summary(days: DataFrame) -> DataFrame:
 def feature_profile(features: DataFrame) -> DataFrame:
     """Missing values, mean, spread and quartiles of each numeric feature."""
     return describe(features, NUMERIC_FEATURES, "feature")
+
+
+def feature_value_counts(features: DataFrame) -> DataFrame:
+    """The rows with each value of the categorical features, and with each daily reach."""
+    discrete = [*CATEGORICAL_FEATURES, "regions_trending_today"]
+    texts = features.select(*[F.col(name).cast("string") for name in discrete])
+    values = texts.unpivot([], discrete, "feature", "value")
+    return values.groupBy("feature", "value").agg(F.count("*").alias("row_count"))

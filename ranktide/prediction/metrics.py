@@ -1,12 +1,12 @@
-"""Exact classification metrics, from rows of ``model``, label and ``probability``. Label 1 is positive."""
+"""Exact classification metrics, from rows with a label and a ``probability``. Label 1 is positive."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.aggregates import total
-from ranktide.operators.grouping import labels_table
+from ranktide.operators.grouping import labels_table, union_all
 from ranktide.operators.quantiles import cumulate
 from ranktide.prediction.features import LABEL
 from ranktide.sources.storage import stage
@@ -23,13 +23,14 @@ def predicts_positive(probability: str) -> Column:
     return F.col(probability) > DECISION_THRESHOLD
 
 
-def classification_metrics(scores: DataFrame, models: Sequence[str]) -> DataFrame:
-    """The confusion counts and ``MEASURES`` of each of ``models``, also of one without scores.
+def classification_metrics(scores: Mapping[str, DataFrame]) -> DataFrame:
+    """The confusion counts and ``MEASURES`` of each named model from its scored rows, even if there are none.
 
     The area under the ROC curve is the share of positive-negative pairs in the right order, ties counting
     half. No pair is formed: each distinct score knows how many negatives lie below it.
     """
-    tally = scores.groupBy("model", "probability").agg(
+    stacked = union_all(rows.select(F.lit(name).alias("model"), LABEL, "probability") for name, rows in scores.items())
+    tally = stacked.groupBy("model", "probability").agg(
         F.sum(LABEL).alias("positives"), F.sum(1 - F.col(LABEL)).alias("negatives")
     )
     positives, negatives, chosen = F.col("positives"), F.col("negatives"), predicts_positive("probability")
@@ -45,7 +46,7 @@ def classification_metrics(scores: DataFrame, models: Sequence[str]) -> DataFram
             F.try_divide(ordered_pairs, F.sum(positives).cast("double") * F.sum(negatives)).alias("roc_auc"),
         )
     )
-    every_model = labels_table(scores.sparkSession, "model", models).join(counted, "model", "left")
+    every_model = labels_table(stacked.sparkSession, "model", list(scores)).join(counted, "model", "left")
     tp, fp, tn, fn = map(F.col, OUTCOMES)
     measures = {"accuracy": _share(tp + tn, tp + fp + tn + fn), **_class_measures(tp, fp, fn)}
     return every_model.fillna(0, list(OUTCOMES)).withColumns(measures).select("model", *OUTCOMES, *MEASURES)

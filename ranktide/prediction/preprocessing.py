@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranktide.operators.grouping import attach, labels_table, union_all
-from ranktide.operators.ordering import over_slices, position
+from ranktide.operators.ordering import over_counted_groups, position
 from ranktide.operators.quantiles import medians
 from ranktide.prediction.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from ranktide.sources.sinks import write_table
@@ -52,12 +52,13 @@ class Preprocessing:
                 for name in NUMERIC_FEATURES
             ]
         ).first()
-        values = train.unpivot([], list(CATEGORICAL_FEATURES), "feature", "value").distinct()
-        numbered = over_slices(values, ["feature"], ["value"], position=position())
-        vocabulary = stage(numbered.selectExpr("feature", "value", "int(position - 1) AS slot"))
-        counts = vocabulary.selectExpr(*[f"count_if(feature = '{name}') AS {name}" for name in SLOT_COLUMNS])
         scalings = {name: Scaling(middle[name], *moments[name]) for name in NUMERIC_FEATURES}
-        return cls(scalings, counts.first().asDict(), vocabulary)
+
+        values = stage(train.unpivot([], list(CATEGORICAL_FEATURES), "feature", "value").distinct())
+        counts = values.selectExpr(*[f"count_if(feature = '{name}') AS {name}" for name in SLOT_COLUMNS]).first()
+        numbered = over_counted_groups(values, ["feature"], ["value"], max(counts), position=position())
+        vocabulary = stage(numbered.selectExpr("feature", "value", "int(position - 1) AS slot"))
+        return cls(scalings, counts.asDict(), vocabulary)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Standardise the numeric features, and add the slots; a value unseen in training has none."""

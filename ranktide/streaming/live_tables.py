@@ -17,12 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ranktide.domain import PAIR
 from ranktide.operators import collection, snapshots
 from ranktide.operators.cleaning import clean_observations
-from ranktide.operators.grouping import attach
 from ranktide.operators.snapshots import MARKET_WINDOW
 from ranktide.operators.state import current_state, fold_into_state
 from ranktide.sources import schemas
 from ranktide.sources.archive import archived_items, malformed_files, parse_files
-from ranktide.sources.batch_tables import AppendTable, UpsertTable
+from ranktide.sources.batch_tables import BatchTable, UpsertTable
 from ranktide.sources.storage import stage
 
 _SNAPSHOT_TIMES = "region_code string, fetch_timestamp string"
@@ -58,8 +57,8 @@ class ArchivedObservations(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._files = AppendTable(spark, f"{folder}/files", "object_key string, is_malformed boolean")
-        self._observations = AppendTable(
+        self._files = UpsertTable(spark, f"{folder}/files", "object_key string, is_malformed boolean", ["object_key"])
+        self._observations = BatchTable(
             spark,
             f"{folder}/observations",
             """object_key string, item_position int, schema_version string, id string, region_code string,
@@ -88,16 +87,20 @@ class FirstSnapshots(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         header = "fetch_id bigint, region_code string, fetched_at timestamp"
-        self._videos = AppendTable(spark, f"{folder}/videos", f"{header}, trending_rank int, {schemas.VIDEO}")
-        self._outcomes = AppendTable(
-            spark, f"{folder}/outcomes", f"{header}, run_id string, window_start timestamp, records int, outcome string"
+        self._videos = BatchTable(spark, f"{folder}/videos", f"{header}, trending_rank int, {schemas.VIDEO}")
+        self._outcomes = UpsertTable(
+            spark,
+            f"{folder}/outcomes",
+            f"{header}, run_id string, window_start timestamp, records int, outcome string",
+            ["fetch_id"],
         )
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         known = self._outcomes.read(batch)
         new = stage(collection.check_fetches(rows).join(known, "fetch_id", "anti"))
         taken = known.where(F.col("outcome") == collection.WRITTEN)
-        outcomes = self._outcomes.write(collection.claim_windows(new, taken), batch)
+        outcomes = stage(collection.claim_windows(new, taken))
+        self._outcomes.write(outcomes, batch)
         self._videos.write(collection.ranked_videos(rows, outcomes), batch)
 
     def read(self) -> DataFrame:
@@ -163,7 +166,7 @@ class LatestStates(LiveTable):
         )
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        new = stage(clean_observations(rows, self._SEEN))
+        new = clean_observations(rows, self._SEEN)
         self._states.write(fold_into_state(self._states.lookup(new, batch), new), batch)
 
     def read(self) -> DataFrame:

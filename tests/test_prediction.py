@@ -95,8 +95,8 @@ def test_nothing_is_trained_on_one_label(spark, tables, query):
 def test_metrics_equal_counting_by_hand(spark):
     labels = [1, 1, 1, 0, 0, 1, 0, 0, 0, 0]
     scores = [0.9, 0.9, 0.6, 0.9, 0.7, 0.5, 0.5, 0.0, -0.1, 0.0]
-    rows = spark.createDataFrame(pa.table({"model": ["m"] * 10, LABEL: labels, "probability": scores}))
-    metrics = classification_metrics(rows, ["m", "unscored"])
+    rows = spark.createDataFrame(pa.table({LABEL: labels, "probability": scores}))
+    metrics = classification_metrics({"m": rows, "unscored": rows.limit(0)})
     measured, unscored = (list(row.values())[1:] for row in records(metrics, "model"))
     assert measured == pytest.approx([3, 2, 4, 1, 0.7, 0.6, 0.75, 2 / 3, roc_auc(labels, scores)])
     assert unscored == [0] * 8 + [None]
@@ -156,8 +156,6 @@ def test_the_forest_has_its_full_size_ignores_test_labels_and_reloads_exactly(sp
     strange = experiment.rows("test").withColumns(
         {"category_name": F.lit("Never seen"), "view_count": F.lit(None).cast("bigint")}
     )
-    scores, reloaded = (
-        records(each.score(strange, PAIR_DAY), *PAIR_DAY) for each in (model, PersistenceModel.load(spark, str(tmp_path)))
-    )
-    assert scores == reloaded
+    scores = records(model.score(strange, PAIR_DAY), *PAIR_DAY)
+    assert scores == records(PersistenceModel.load(spark, str(tmp_path)).score(strange, PAIR_DAY), *PAIR_DAY)
     assert len(scores) == experiment.row_count("test") and all(0 <= row["probability"] <= 1 for row in scores)

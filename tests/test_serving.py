@@ -91,7 +91,8 @@ def test_the_watch_lists_are_the_two_ends_of_one_order(spark):
     )
     watch = records(prediction_watch(states), "watch_list", "position")
     assert "".join(row["id"] for row in watch) == "gdef" + "abcdef"
-    assert {(row["states_scored"], row["median_probability"], row["likely_share"]) for row in watch} == {(7, 0.2, 2 / 7)}
+    summaries = {(row["states_scored"], row["median_probability"], row["likely_share"]) for row in watch}
+    assert summaries == {(7, 0.2, 2 / 7)}
 
 
 def test_the_fact_package_lists_the_leading_rows_whole_and_in_order(spark, awkward_dir, model_dir):
