@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,8 +18,8 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
     """Run an action that starts Spark jobs for each item, and return the results in order.
 
     The threads only submit and wait, so the small last stages of one job overlap with the scans of another.
-    Each inherits the caller's job group and other local properties.
+    Each inherits the caller's job group, other local properties, and staging scope.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [result.result() for result in pending]

@@ -8,9 +8,10 @@ from ranktide.jobs.outputs import write_outputs
 from ranktide.operators import catalog, trend
 from ranktide.plans.catalog import video_catalog
 from ranktide.sources.sinks import write_json, write_table
-from ranktide.sources.storage import output_folder
+from ranktide.sources.storage import output_folder, staging_scope
 
 
+@staging_scope()
 def catalog_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the video catalog, its trends, forecast and channel comparisons, and return its JSON summary."""
     folder = output_folder(spark, output_dir)

@@ -34,7 +34,7 @@ from ranktide.plans.inputs import (
 from ranktide.plans.lifecycle import lifecycle_summary
 from ranktide.plans.runs import DEFAULT_AS_OF
 from ranktide.sources.sinks import write_csv, write_json, write_table
-from ranktide.sources.storage import output_folder, stage
+from ranktide.sources.storage import output_folder, stage, staging_scope
 from ranktide.sources.tables import read_table
 
 # The tables that sum up a video history, and the further reports of the full history job.
@@ -70,6 +70,7 @@ class InconsistentReportError(RuntimeError):
     """Written reports contradict each other or the history."""
 
 
+@staging_scope()
 def history_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -109,6 +110,7 @@ def verify_reports(reports: Mapping[str, DataFrame], history: DataFrame) -> None
         raise InconsistentReportError("; ".join(problems))
 
 
+@staging_scope()
 def build_intelligence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the video history, the six tables drawn from it and their sizes, and return the rising videos.
 
@@ -146,6 +148,7 @@ def snapshot_completeness(
     return stored
 
 
+@staging_scope()
 def channel_size_class(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the size class of each channel, and write a profile of the classes."""
     folder = output_folder(spark, output_dir)
@@ -155,6 +158,7 @@ def channel_size_class(spark: SparkSession, data_dir: str, output_dir: str | Non
     return stored
 
 
+@staging_scope()
 def market_composition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the shares of the largest categories in every market, and write them as a grid."""
     folder = output_folder(spark, output_dir)

@@ -13,10 +13,11 @@ from ranktide.prediction.features import NUMERIC_FEATURES, TEST, TRAIN
 from ranktide.prediction.metrics import MEASURES, class_report
 from ranktide.prediction.models import PersistenceModel
 from ranktide.sources.sinks import write_json, write_table
-from ranktide.sources.storage import output_folder, stage
+from ranktide.sources.storage import output_folder, stage, staging_scope
 from ranktide.sources.tables import read_table
 
 
+@staging_scope()
 def build_training_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the daily features with their known labels, and report how the labels divide."""
     if read_table(spark, data_dir, "chart_observations").isEmpty():
@@ -38,6 +39,7 @@ def preprocess_features(spark: SparkSession, data_dir: str, output_dir: str | No
     return prepared.select(*PAIR_DAY, "split", *NUMERIC_FEATURES, "category_slot", "region_slot")
 
 
+@staging_scope()
 def train_compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train both models on the older days, and write and return how they and the baseline do on the newest."""
     folder = output_folder(spark, output_dir)
@@ -45,33 +47,30 @@ def train_compare_models(spark: SparkSession, data_dir: str, output_dir: str | N
     return _write_comparison(experiment, experiment.compete(), folder)
 
 
+@staging_scope()
 def evaluate_best_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train both models, save the better one in ``model``, and write and return its quality per class."""
     folder = output_folder(spark, output_dir)
     experiment = load_experiment(spark, data_dir)
     competition = experiment.compete()
     _write_comparison(experiment, competition, folder)
-    winner = competition.winner
-    if winner is None:
-        return class_report(competition.metrics)
-
-    winner.save(f"{folder}/model")
-    reloaded = PersistenceModel.load(spark, f"{folder}/model")
-    if not competition.winner_scores.exceptAll(experiment.test_scores(reloaded)).isEmpty():
-        raise RuntimeError(f"The model saved in {folder}/model does not predict what it did before it was saved.")
-    inputs = winner.importances() if isinstance(winner.classifier, Forest) else winner.coefficients()
-    write_table(inputs, f"{folder}/model_inputs")
-    report = class_report(competition.metrics.where(F.col("model") == winner.name))
-    return write_table(report, f"{folder}/class_report")
+    if competition.winner is not None:
+        _save_winner(spark, experiment, competition, folder)
+    return write_table(class_report(competition.metrics.where("selected")), f"{folder}/class_report")
 
 
 def _write_comparison(experiment: Experiment, competition: Competition, folder: str) -> DataFrame:
     write_json(experiment.splits, f"{folder}/split_summary")
-    best = competition.winner.name if competition.winner else None
-    comparison = competition.metrics.select(
-        "model",
-        *[F.lit(experiment.row_count(split)).cast("bigint").alias(f"{split}_rows") for split in (TRAIN, TEST)],
-        *MEASURES,
-        (F.col("model") == best).alias("selected"),
-    )
-    return write_table(comparison, f"{folder}/model_comparison")
+    sizes = [F.lit(experiment.row_count(split)).cast("bigint").alias(f"{split}_rows") for split in (TRAIN, TEST)]
+    return write_table(competition.metrics.select("model", *sizes, *MEASURES, "selected"), f"{folder}/model_comparison")
+
+
+def _save_winner(spark: SparkSession, experiment: Experiment, competition: Competition, folder: str) -> None:
+    """Save the model, make sure that it reloads faithfully, and report the inputs that it relies on."""
+    winner, model_dir = competition.winner, f"{folder}/model"
+    winner.save(model_dir)
+    rescored = experiment.test_scores(PersistenceModel.load(spark, model_dir))
+    if not competition.winner_scores.exceptAll(rescored).isEmpty():
+        raise RuntimeError(f"The model saved in {model_dir} does not predict what it did before it was saved.")
+    inputs = winner.importances() if isinstance(winner.classifier, Forest) else winner.coefficients()
+    write_table(inputs, f"{folder}/model_inputs")

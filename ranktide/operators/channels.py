@@ -19,6 +19,8 @@ from ranktide.operators.performance import (
     PRESENCE,
     daily_counts,
     measures,
+    rank_figures,
+    rank_tally,
     summarise,
     with_daily_change,
     with_daily_share,
@@ -83,11 +85,15 @@ def channel_size_profile(classes: DataFrame) -> DataFrame:
 
 
 def channel_size_performance(observations: DataFrame) -> DataFrame:
-    """The chart performance of each size class, over all rows of its channels."""
+    """The chart performance of each size class, over all rows of its channels.
+
+    The rows are reduced to each channel's videos and ranks before they meet the classes.
+    """
     classes = stage(channel_size_classes(observations).select(CHANNEL, "channel_size"))
-    sized = attach(observations, classes, [CHANNEL], "inner")
-    names = ("unique_channels", "unique_videos", "observations", "average_rank", "median_rank")
-    return summarise(sized, ["channel_size"], *names)
+    videos = attach(observations.select(CHANNEL, "id").distinct(), classes, [CHANNEL], "inner")
+    ranks = attach(rank_tally(observations, [CHANNEL]), classes, [CHANNEL], "inner")
+    variety = summarise(videos, ["channel_size"], "unique_channels", "unique_videos")
+    return variety.join(rank_figures(ranks, ["channel_size"]), "channel_size")
 
 
 def channel_performance(observations: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ _MEASURES = {
     "active_days": "count(DISTINCT fetch_date)",
     "average_rank": "avg(trending_rank)",
     "best_rank": "min(trending_rank)",
-    "average_regions_trending": "avg(regions_trending)",
     "average_view_growth": "avg(view_growth)",
     "average_view_velocity": "avg(view_velocity)",
     "average_like_velocity": "avg(like_velocity)",
@@ -47,11 +46,25 @@ def summarise(rows: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:
     summary = rows.groupBy(*keys).agg(*measures(*[name for name in names if name != _MEDIAN_RANK]))
     if _MEDIAN_RANK not in names:
         return summary
-    tally = rows.groupBy(*keys, "trending_rank").count()
-    median = tally.groupBy(*keys).agg(median_of_tally("trending_rank").alias(_MEDIAN_RANK))
+    median = rank_figures(rank_tally(rows, keys), keys).select(*keys, _MEDIAN_RANK)
     return summary.join(median, list(keys), "left").select(*keys, *names)
 
 
+def rank_tally(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How often each group held each rank."""
+    return rows.groupBy(*keys, "trending_rank").count()
+
+
+def rank_figures(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows and the mean and median rank of each group, from a ``rank_tally`` of these or of finer groups."""
+    ranked_rows = F.sum(F.when(F.isnotnull("trending_rank"), F.col("count")))
+    return tally.groupBy(*keys).agg(
+        F.sum("count").alias("observations"),
+        (F.sum(F.col("trending_rank") * F.col("count")) / ranked_rows).alias("average_rank"),
+        median_of_tally("trending_rank").alias(_MEDIAN_RANK),
+    )
+
+
 def with_market_standing(groups: DataFrame, subject: str, rank_name: str) -> DataFrame:
     """Add each channel's or category's share of its market, and its dense rank there by ``observations``.
 

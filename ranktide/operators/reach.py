@@ -19,7 +19,7 @@ from ranktide.operators.lenses import (
     with_time_window,
 )
 from ranktide.operators.ordering import over_slices, position
-from ranktide.operators.performance import GROWTH, measures, summarise
+from ranktide.operators.performance import GROWTH, measures, rank_figures, rank_tally
 from ranktide.operators.quantiles import quantiles
 from ranktide.sources.storage import stage
 
@@ -80,10 +80,25 @@ def top_local_videos(reach: DataFrame, count: int = 5) -> DataFrame:
 
 
 def reach_performance(history: DataFrame) -> DataFrame:
-    """Videos that cross markets against those that stay in one, measured over their rows."""
-    typed = attach(history, reach_counts(history, ["id"]), ["id"]).withColumn("reach_type", _reach_type())
-    names = ("unique_videos", "observations", "average_regions_trending", "average_rank", "median_rank")
-    return summarise(typed, ["reach_type"], *names, *GROWTH)
+    """Videos that cross markets against those that stay in one, measured over their rows.
+
+    The rows are summed per video first, so they need not be joined to their video's reach.
+    """
+    averaged = ("view_velocity", "engagement_rate")
+    sums = [F.expr(f"{function}({name}) AS {name}_{function}") for name in averaged for function in ("sum", "count")]
+    videos = stage(
+        history.groupBy("id")
+        .agg(F.count_distinct("region_code").alias("regions_trending"), F.count("*").alias("rows"), *sums)
+        .withColumn("reach_type", _reach_type())
+    )
+    figures = videos.groupBy("reach_type").agg(
+        F.count("*").alias("unique_videos"),
+        F.expr("sum(regions_trending * rows) / sum(rows) AS average_regions_trending"),
+        *[F.expr(f"try_divide(sum({name}_sum), sum({name}_count)) AS average_{name}") for name in averaged],
+    )
+    ranks = attach(rank_tally(history, ["id"]), videos.select("id", "reach_type"), ["id"])
+    names = ("unique_videos", "observations", "average_regions_trending", "average_rank", "median_rank", *GROWTH)
+    return figures.join(rank_figures(ranks, ["reach_type"]), "reach_type").select("reach_type", *names)
 
 
 def reach_by_window(history: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ _MAX_TASKS = 4_096
 
 
 class Competition(NamedTuple):
-    """How the models did on the test rows. There are no rows and no winner if nothing could be trained."""
+    """How the models did on the test rows, and which is ``selected``. It is empty if nothing could be trained."""
 
     metrics: DataFrame
     winner: PersistenceModel | None = None
@@ -84,12 +84,12 @@ class Experiment:
         """Train both classifiers, and measure them and the majority baseline on the test rows."""
         scores = {MAJORITY_BASELINE: self.baseline_scores()[MAJORITY_BASELINE]}
         if not self.is_trainable:
-            return Competition(classification_metrics(scores).limit(0))
+            return Competition(classification_metrics(scores).withColumn("selected", F.lit(False)).limit(0))
         models = {kind.NAME: self.fit(kind) for kind in (Logistic, Forest)}
         scores |= {name: self.test_scores(model) for name, model in models.items()}
         metrics = stage(classification_metrics(scores))
         best = best_model(metrics, list(models)).first().model
-        return Competition(metrics, models[best], scores[best])
+        return Competition(metrics.withColumn("selected", F.col("model") == best), models[best], scores[best])
 
     @property
     def _train_positives(self) -> int:

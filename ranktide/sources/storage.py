@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,19 +13,32 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Without this option a file stream ignores a file whose modification time is a week behind the newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
+
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into a scratch table, and return that table.
 
     This is for results that several later steps read. Unlike a cache the table outlives any executor, its
-    readers still prune columns, and Spark knows its real size when it chooses a join.
+    readers still prune columns, and Spark knows its real size when it chooses a join. It is removed at the end
+    of the enclosing ``staging_scope``, or else when the application ends.
     """
     spark = rows.sparkSession
     folder = new_scratch_folder(spark, "stage")
+    if scope := _open_scope.get():
+        scope.callback(_release, spark, folder)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove the tables staged inside a block or function when it ends, for work that stores its own results."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty folder below the session's checkpoint folder. It is removed when the application ends."""
     folder = f"{_scratch_root(spark).rstrip('/')}/ranktide-{purpose}-{uuid.uuid4().hex}"
@@ -86,11 +102,18 @@ def read_note(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def _release(spark: SparkSession, staged_folder: str) -> None:
+    """Remove a folder that ``stage`` made."""
+    file_system, path = _locate(spark, staged_folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     return f"file://{tempfile.gettempdir()}"
 

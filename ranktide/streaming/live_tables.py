@@ -22,7 +22,7 @@ from ranktide.operators.state import current_state, fold_into_state
 from ranktide.sources import schemas
 from ranktide.sources.archive import archived_items, malformed_files, parse_files
 from ranktide.sources.batch_tables import BatchTable, UpsertTable
-from ranktide.sources.storage import stage
+from ranktide.sources.storage import stage, staging_scope
 
 _SNAPSHOT_TIMES = "region_code string, fetch_timestamp string"
 
@@ -46,7 +46,7 @@ class LiveTable(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream from the saved progress: at an interval, or without one until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.apply_batch).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(staging_scope()(self.apply_batch)).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
 

@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
+from ranktide.concurrency import map_concurrently
 from ranktide.sources import sinks
 from ranktide.sources.batch_tables import UpsertTable
-from ranktide.sources.storage import new_scratch_folder, output_folder, stage
+from ranktide.sources.storage import new_scratch_folder, output_folder, stage, staging_scope
 from tests.support.results import records, values
 from tests.support.stops import Stopped, stop_before_marker
 from tests.support.tables import at
@@ -20,6 +21,18 @@ def test_staged_tables_lie_in_the_checkpoint_folder(spark):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_a_scope_removes_what_was_staged_inside_it_and_nothing_else(spark):
+    def folder_of(table):
+        return Path(table.inputFiles()[0].removeprefix("file://")).parent
+
+    before = folder_of(stage(spark.range(1)))
+    with staging_scope():
+        inside = map_concurrently(spark, lambda size: folder_of(stage(spark.range(size))), [1, 2])
+        assert all(folder.exists() for folder in inside)
+    assert not any(folder.exists() for folder in inside)
+    assert before.exists() and folder_of(stage(spark.range(1))).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
