@@ -14,12 +14,14 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
     """Run an action that starts Spark jobs for each item, and return the results in order.
 
     The threads only submit and wait, so the small last stages of one job overlap with the scans of another.
     Each inherits the caller's job group, other local properties, and staging scope.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [result.result() for result in pending]

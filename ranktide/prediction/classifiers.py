@@ -1,5 +1,6 @@
 """The two classifiers, behind one interface. Both are fitted on rows of ``label`` and ``features``."""
 
+import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -31,6 +32,15 @@ FOREST_SEED = 42
 
 _GROVES = 10
 
+# In every pass each task sends statistics as large as the model, however few rows it has, so tasks are large.
+_ROWS_PER_TASK = 500_000
+_MAX_TASKS = 4_096
+
+
+def training_tasks(row_count: int) -> int:
+    """The number of partitions in which a classifier wants its training rows."""
+    return min(math.ceil(row_count / _ROWS_PER_TASK), _MAX_TASKS)
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -69,7 +79,7 @@ class Forest:
     """A random forest, held as equal groves that are each a smaller MLlib forest.
 
     The trees of a forest are independent, so the mean of the groves is the forest. MLlib does much work per
-    node on one thread and ships a whole forest with every task. Groves are grown side by side, several times
+    node on one thread and ships a whole forest with every task. Groves can grow side by side, several times
     faster, and no task has to hold the up to twenty million nodes of all trees.
     """
 
@@ -79,14 +89,19 @@ class Forest:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> Self:
-        """Grow every grove on all rows."""
+        """Grow every grove on all rows.
+
+        A growing grove holds its own binned copy of the rows, so only as many grow at once as keep the cores busy.
+        """
+        spark = rows.sparkSession
 
         def grow(seed: int) -> RandomForestClassificationModel:
             trees = FOREST_TREES // _GROVES
             return RandomForestClassifier(numTrees=trees, seed=seed, cacheNodeIds=True, **TREE_SETTINGS).fit(rows)
 
         seeds = random.Random(FOREST_SEED).sample(range(2**31), _GROVES)
-        return cls(map_concurrently(rows.sparkSession, grow, seeds))
+        at_once = max(2 * spark.sparkContext.defaultParallelism // training_tasks(rows.count()), 1)
+        return cls(map_concurrently(spark, grow, seeds, at_once))
 
     def probabilities(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The ``probability`` of label 1 for each row, under its unique ``keys``."""

@@ -1,6 +1,5 @@
 """Training on the older days of a dataset, and measuring on the newest."""
 
-import math
 from functools import cached_property
 from typing import NamedTuple
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.domain import EXPECTED_RECORDS, PAIR_DAY
-from ranktide.prediction.classifiers import Classifier, Forest, Logistic
+from ranktide.prediction.classifiers import Classifier, Forest, Logistic, training_tasks
 from ranktide.prediction.features import LABEL, TEST, TEST_FRACTION, TRAIN, split_summary, temporal_split
 from ranktide.prediction.metrics import best_model, classification_metrics
 from ranktide.prediction.models import PersistenceModel
@@ -18,10 +17,6 @@ from ranktide.sources.storage import stage
 MAJORITY_BASELINE = "Majority Baseline"
 RANK_BASELINE = "Rank Baseline"
 
-# In every pass each task sends statistics as large as the model, however few rows it has, so tasks are large.
-_ROWS_PER_TASK = 500_000
-_MAX_TASKS = 4_096
-
 
 class Competition(NamedTuple):
     """How the models did on the test rows, and which is ``selected``. It is empty if nothing could be trained."""
@@ -97,7 +92,7 @@ class Experiment:
 
     def _training_vectors(self) -> DataFrame:
         """The training rows in partitions and an order that depend on the data alone, so fits are repeatable."""
-        tasks = min(math.ceil(self.row_count(TRAIN) / _ROWS_PER_TASK), _MAX_TASKS)
+        tasks = training_tasks(self.row_count(TRAIN))
         vectors = self.preprocessing.vectorise(self.rows(TRAIN))
         label = F.col(LABEL).cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})
         return vectors.repartition(tasks, *PAIR_DAY).sortWithinPartitions(*PAIR_DAY).select(label, "features")

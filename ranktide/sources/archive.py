@@ -90,6 +90,12 @@ def archived_windows(files: DataFrame) -> DataFrame:
     return files.select(region.alias("region_code"), start.alias("window_start"))
 
 
+def written_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The windows that ``write_snapshots`` has filled below ``root``. Spark escapes odd folder names."""
+    region = _unescape(F.replace("region_code", F.lit("__HIVE_DEFAULT_PARTITION__")))
+    return archived_windows(read_archive_folder(spark, root)).withColumn("region_code", region)
+
+
 def write_snapshots(videos: DataFrame, root: str) -> None:
     """Add one file per fetch to the archive below ``root``, from its enriched and ranked videos.
 
@@ -134,8 +140,12 @@ def write_snapshots(videos: DataFrame, root: str) -> None:
 
 def _as_files(texts: DataFrame) -> DataFrame:
     url = F.regexp_extract("_metadata.file_path", f".*/({ARCHIVE_PREFIX}.*)", 1)
-    key = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
-    return texts.select(key.alias("object_key"), F.col("value").alias("body"))
+    return texts.select(_unescape(url).alias("object_key"), F.col("value").alias("body"))
+
+
+def _unescape(text: Column) -> Column:
+    """Undo percent encoding, leaving plus signs as they are."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def _parse_body(body: Column) -> Column:

@@ -37,8 +37,8 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def append_missing(rows: DataFrame, folder: str, keys: Sequence[str]) -> None:
-    """Append the rows whose keys a Parquet table lacks, so that a rerun adds nothing."""
-    spark = rows.sparkSession
+    """Append one row for each key that a Parquet table lacks, so that a rerun adds nothing."""
+    spark, rows = rows.sparkSession, rows.dropDuplicates(list(keys))
     if exists(spark, folder):
         stored = spark.read.schema(rows.schema).parquet(folder)
         rows = rows.join(stored, list(keys), "anti").select(rows.columns)
@@ -76,9 +76,14 @@ def read_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Export CSV files with a header in place of the previous ones, and return the rows as stored."""
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(folder)
-    return read_csv(rows.sparkSession, folder, rows.schema)
+    """Export CSV files with a header in place of the previous ones, and return the rows as stored.
+
+    Lists and records, which CSV cannot express, become JSON text.
+    """
+    nested = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType | StructType)]
+    flat = rows.withColumns({name: F.to_json(name, JSON_OPTIONS) for name in nested})
+    flat.write.mode("overwrite").options(**_CSV_OPTIONS).csv(folder)
+    return read_csv(rows.sparkSession, folder, flat.schema)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

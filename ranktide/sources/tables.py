@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranktide.sources.schemas import INPUT_TABLES
+from ranktide.sources.storage import exists
 
 
 class MissingColumnsError(ValueError):
@@ -23,6 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     An explicit schema turns an absent column into nulls without a word, so the stored columns are checked.
     """
     path = table_path(data_dir, name)
+    if not exists(spark, path):
+        raise FileNotFoundError(f"The input table {path} does not exist.")
     table = spark.read.schema(INPUT_TABLES[name]).parquet(path)
     require_columns(spark.read.parquet(path), table.columns, name)
     return table

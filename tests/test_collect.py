@@ -77,6 +77,13 @@ def test_a_window_gets_one_enriched_document_however_often_the_collector_runs(sp
     assert document["items"][0]["statistics"]["viewCount"] == "1000"
 
 
+def test_windows_of_oddly_named_markets_are_not_written_twice(spark, tables, tmp_path):
+    markets = ["", "50% a+b", "a/b:c"]
+    data = tables(chart_fetches=[fetch(number, ids="a", region=market) for number, market in enumerate(markets)])
+    collect_snapshots(spark, data, str(tmp_path))
+    assert values(collect_snapshots(spark, data, str(tmp_path)), "region_code") == markets
+
+
 def test_a_merge_adds_only_new_observations_and_leaves_other_days_alone(spark, tables, tmp_path):
     history = [observation("a", 0, rank=5), observation("a", 0, rank=5), observation("a", 48, rank=6)]
     merge_archive_into_history(spark, tables(chart_observations=history), str(tmp_path))

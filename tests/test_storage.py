@@ -71,6 +71,11 @@ def test_any_text_survives_csv(spark, tmp_path):
     assert values(sinks.write_csv(rows, f"{tmp_path}/rows"), "text", order=["number"]) == texts
 
 
+def test_lists_are_exported_to_csv_as_json(spark, tmp_path):
+    rows = spark.sql("SELECT array('a', 'b,c') AS ids")
+    assert values(sinks.write_csv(rows, f"{tmp_path}/rows"), "ids") == ['["a","b,c"]']
+
+
 def test_upserts_replace_by_key_and_readers_start_at_the_last_whole_batch(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "key string, value bigint", ["key"], compact_every=2)
     assert table.read().count() == 0
