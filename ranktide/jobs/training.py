@@ -5,22 +5,21 @@ from pyspark.sql import functions as F
 
 from ranktide.domain import PAIR_DAY
 from ranktide.operators.grouping import union_all
-from ranktide.plans.inputs import load_experiment, load_history
+from ranktide.plans.inputs import load_experiment, load_history, load_observations
 from ranktide.prediction import features
 from ranktide.prediction.classifiers import Forest
 from ranktide.prediction.experiment import Competition, Experiment
 from ranktide.prediction.features import NUMERIC_FEATURES, TEST, TRAIN
 from ranktide.prediction.metrics import MEASURES, class_report
-from ranktide.prediction.models import PersistenceModel
+from ranktide.prediction.models import MODEL_FOLDER, PersistenceModel
 from ranktide.sources.sinks import write_json, write_table
 from ranktide.sources.storage import output_folder, stage, staging_scope
-from ranktide.sources.tables import read_table
 
 
 @staging_scope()
 def build_training_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the daily features with their known labels, and report how the labels divide."""
-    if read_table(spark, data_dir, "chart_observations").isEmpty():
+    if load_observations(spark, data_dir).isEmpty():
         raise ValueError(f"The history in {data_dir} is empty, so there is nothing to learn from.")
     folder = output_folder(spark, output_dir)
     history = load_history(spark, data_dir)
@@ -67,7 +66,7 @@ def _write_comparison(experiment: Experiment, competition: Competition, folder:
 
 def _save_winner(spark: SparkSession, experiment: Experiment, competition: Competition, folder: str) -> None:
     """Save the model, make sure that it reloads faithfully, and report the inputs that it relies on."""
-    winner, model_dir = competition.winner, f"{folder}/model"
+    winner, model_dir = competition.winner, f"{folder}/{MODEL_FOLDER}"
     winner.save(model_dir)
     rescored = experiment.test_scores(PersistenceModel.load(spark, model_dir))
     if not competition.winner_scores.exceptAll(rescored).isEmpty():

@@ -14,8 +14,10 @@ from ranktide.operators.lenses import with_lens
 from ranktide.operators.momentum import CARD_COLUMNS, strongest_rise_first
 from ranktide.operators.quality import latest_complete_day
 
+# The category lens that selects every state.
 WHOLE_BOARD = "All"
 
+# How many categories the mix shows, and how many states each list.
 MIX_CATEGORIES = 8
 LIST_LENGTHS = {"leaderboard": 10, "climbers": 6, "movers_up": 3, "movers_down": 2}
 

@@ -13,11 +13,13 @@ from ranktide.operators.grouping import attach, first_per_group, top_rows, with_
 from ranktide.operators.lenses import ALL_CATEGORIES
 from ranktide.operators.quantiles import QUARTILES, describe, medians, quantiles
 
+# How a video is flattened.
 OTHER_CATEGORY = "Other"
 DESCRIPTION_LENGTH = 300
 TAG_SEPARATOR = "|"
 ENGAGEMENT_DIGITS = 3
 
+# The sizes of the channel comparison and of the histogram.
 TOP_CHANNELS = 8
 HISTOGRAM_BINS = 40
 

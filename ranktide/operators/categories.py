@@ -23,6 +23,7 @@ from ranktide.sources.storage import stage
 
 CATEGORY = "category_name"
 
+# The videos from which the figures of a category are reliable, and how many categories the two charts name.
 MIN_RELIABLE_VIDEOS = 20
 LABELLED_CATEGORIES = 8
 MIX_CATEGORIES = 6

@@ -35,6 +35,7 @@ CHANNEL = "channel_name"
 SIZE_CLASSES = {"small": "q1", "medium": "q2", "large": "q3"}
 LARGEST_CLASS = "very_large"
 
+# The rows and columns of the correlation matrix.
 CORRELATED_METRICS = ("subscriber_count", "unique_videos", "observations", "average_rank", "best_rank")
 
 _SUBSCRIBERS = "channel_subscriber_count"

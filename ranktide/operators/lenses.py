@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.columns import ColumnOrName, as_column
 
+# The choices that select everything.
 ALL_REGIONS = "All regions"
 ALL_CATEGORIES = "All categories"
 FULL_HISTORY = "Full history"

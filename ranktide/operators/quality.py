@@ -14,8 +14,10 @@ from ranktide.operators.lenses import with_lens
 from ranktide.operators.performance import measures
 from ranktide.sources.storage import stage
 
+# The label of figures over all rows.
 WHOLE_TABLE = "all"
 
+# The fields whose missing values are counted.
 CHECKED_FIELDS = (
     "id",
     "fetch_timestamp",

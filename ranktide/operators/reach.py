@@ -23,6 +23,7 @@ from ranktide.operators.performance import GROWTH, measures, rank_figures, rank_
 from ranktide.operators.quantiles import quantiles
 from ranktide.sources.storage import stage
 
+# The two reach types.
 CROSS_REGION = "cross_region"
 REGION_SPECIFIC = "region_specific"
 

@@ -14,6 +14,7 @@ from ranktide.functions.times import utc_day, week_start
 from ranktide.operators.lenses import with_category_lens
 from ranktide.operators.quantiles import medians
 
+# The degree of a trend, the videos that a week needs to count, and how far a forecast reaches.
 TREND_DEGREE = 3
 MIN_WEEKLY_VIDEOS = 3
 FORECAST_WEEKS = 8

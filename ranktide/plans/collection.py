@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.operators import collection
-from ranktide.plans.inputs import load_snapshot_files
-from ranktide.sources.archive import archived_windows, malformed_files, parse_files
+from ranktide.plans.inputs import load_parsed_archive, load_snapshot_files
+from ranktide.sources.archive import archived_windows, malformed_files
 from ranktide.sources.tables import read_table
 
 
@@ -22,4 +22,4 @@ def channels_to_look_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived files that cannot be read."""
-    return malformed_files(parse_files(load_snapshot_files(spark, data_dir)))
+    return malformed_files(load_parsed_archive(spark, data_dir))

@@ -11,7 +11,7 @@ from ranktide.operators.momentum import video_history
 from ranktide.operators.snapshots import raw_snapshot_sizes, snapshot_sizes
 from ranktide.prediction.experiment import Experiment
 from ranktide.prediction.features import training_dataset
-from ranktide.sources.archive import ARCHIVE_PREFIX, read_archive_folder
+from ranktide.sources.archive import ARCHIVE_PREFIX, parse_files, read_archive_folder
 from ranktide.sources.audit_log import AUDIT_FOLDER, read_audit_log
 from ranktide.sources.storage import exists, stage
 from ranktide.sources.tables import read_table, table_path
@@ -52,6 +52,11 @@ def load_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "snapshot_files")
 
 
+def load_parsed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items of the archive, and its files without any."""
+    return parse_files(load_snapshot_files(spark, data_dir), keys_may_repeat=not has_archive_tree(spark, data_dir))
+
+
 def load_run_audits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit records: the ``run_audits`` table, or without one the JSON audit log."""
     if _is_replaced(spark, data_dir, "run_audits", AUDIT_FOLDER):

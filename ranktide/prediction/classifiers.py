@@ -33,7 +33,7 @@ FOREST_SEED = 42
 _GROVES = 10
 
 # In every pass each task sends statistics as large as the model, however few rows it has, so tasks are large.
-_ROWS_PER_TASK = 500_000
+_ROWS_PER_TASK = 64_000
 _MAX_TASKS = 4_096
 
 

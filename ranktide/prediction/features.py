@@ -37,6 +37,7 @@ NUMERIC_FEATURES = (
 )
 CATEGORICAL_FEATURES = ("category_name", "region_code")
 
+# The share of the dates that is held out, and the parts of the split.
 TEST_FRACTION = 0.2
 TRAIN, PURGED, TEST = "train", "purged", "test"
 

@@ -16,6 +16,9 @@ from ranktide.prediction.metrics import predicts_positive
 from ranktide.prediction.preprocessing import Preprocessing
 from ranktide.sources.storage import exists, read_note, write_note
 
+# Where jobs keep the model below their output folder.
+MODEL_FOLDER = "model"
+
 _CLASSIFIERS = {kind.NAME: kind for kind in (Logistic, Forest)}
 _MANIFEST = "model.json"
 
@@ -64,10 +67,15 @@ class PersistenceModel:
         self.classifier.save(self._spark, f"{folder}/{version}/classifier")
         write_note(self._spark, f"{folder}/{_MANIFEST}", json.dumps({"name": self.name, "version": version}))
 
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether a folder holds a complete model."""
+        return exists(spark, f"{folder}/{_MANIFEST}")
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read the model of a folder."""
-        if not exists(spark, f"{folder}/{_MANIFEST}"):
+        if not cls.is_saved(spark, folder):
             raise ModelNotFoundError(f"No model is saved in {folder}. Train one with evaluate_best_model.")
         manifest = json.loads(read_note(spark, f"{folder}/{_MANIFEST}"))
         parts = f"{folder}/{manifest['version']}"

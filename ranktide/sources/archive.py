@@ -15,6 +15,7 @@ from ranktide.functions.parsing import parse_count, parse_date, parse_instant, p
 from ranktide.functions.times import day_folders, utc_hour, window_start
 from ranktide.sources.storage import ANY_FILE_AGE
 
+# Where snapshot files lie, the version and source that new ones state, and the version of those without one.
 ARCHIVE_PREFIX = "raw/trending/"
 SCHEMA_VERSION = "1.0"
 LEGACY_VERSION = "legacy"
@@ -49,11 +50,12 @@ def stream_archive_folder(spark: SparkSession, root: str, files_per_batch: int =
     return _as_files(reader.format("text").load(f"{root}/{ARCHIVE_PREFIX}"))
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, keys_may_repeat: bool = True) -> DataFrame:
     """The typed items of all snapshot files; a key that was delivered twice counts once.
 
     A file without items leaves one row without an ``item_position``, which tells whether it ``is_malformed``.
-    Bodies are parsed where they are read, so only the typed columns are shuffled.
+    Bodies are parsed where they are read, so only the typed columns are shuffled, and not even those if the
+    files come from a folder tree, where no key can repeat.
     """
     key = F.col("object_key")
     snapshots = files.where(key.startswith(ARCHIVE_PREFIX) & key.endswith(".json"))
@@ -66,11 +68,10 @@ def parse_files(files: DataFrame) -> DataFrame:
         F.coalesce(version, F.lit(LEGACY_VERSION)).alias("schema_version"),
         document["items"].alias("items"),
     ).select("*", F.posexplode_outer("items").alias("place", "text"))
-    return (
-        items.withColumn("item", F.from_json("text", _ITEM))
-        .select(key, "is_malformed", (F.col("place") + 1).alias("item_position"), "schema_version", *_typed_item())
-        .distinct()
+    parsed = items.withColumn("item", F.from_json("text", _ITEM)).select(
+        key, "is_malformed", (F.col("place") + 1).alias("item_position"), "schema_version", *_typed_item()
     )
+    return parsed.distinct() if keys_may_repeat else parsed
 
 
 def archived_items(parsed: DataFrame) -> DataFrame:

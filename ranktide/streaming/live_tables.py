@@ -18,7 +18,7 @@ from ranktide.domain import PAIR
 from ranktide.operators import collection, snapshots
 from ranktide.operators.cleaning import clean_observations
 from ranktide.operators.snapshots import MARKET_WINDOW
-from ranktide.operators.state import current_state, fold_into_state
+from ranktide.operators.state import fold_into_state, state_schema
 from ranktide.sources import schemas
 from ranktide.sources.archive import archived_items, malformed_files, parse_files
 from ranktide.sources.batch_tables import BatchTable, UpsertTable
@@ -152,27 +152,20 @@ class LatestStates(LiveTable):
         obs_id bigint, id string, {_SNAPSHOT_TIMES}, trending_rank int,
         snippet struct<title string>, statistics struct<view_count string>
     """
-    _SEEN = (*PAIR, "obs_id", "fetch_timestamp", "video_title", "trending_rank", "view_count")
+    _TEXTS = ("video_title",)
+    _SEEN = (*PAIR, "obs_id", "fetch_timestamp", *_TEXTS, "trending_rank", "view_count")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._states = UpsertTable(
-            spark,
-            f"{folder}/states",
-            """id string, region_code string, position int, obs_id bigint, fetch_timestamp timestamp,
-               video_title string, trending_rank int, view_count bigint,
-               trending_observations bigint, first_seen timestamp""",
-            PAIR,
-        )
+        self._states = UpsertTable(spark, f"{folder}/states", state_schema(self._TEXTS), PAIR)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         new = clean_observations(rows, self._SEEN)
-        self._states.write(fold_into_state(self._states.lookup(new, batch), new), batch)
+        self._states.write(fold_into_state(self._states.lookup(new, batch), new, self._TEXTS), batch)
 
     def read(self) -> DataFrame:
         movement = ("previous_rank", "rank_movement", "view_growth", "view_velocity")
-        states = current_state(self._states.read())
-        return states.select(*self._SEEN, *movement, "trending_observations", "first_seen")
+        return self._states.read().select(*self._SEEN, *movement, "trending_observations", "first_seen")
 
 
 class GapAlerts(LiveTable):

@@ -131,6 +131,17 @@ def test_the_models_hold_up_on_the_newest_days(spark, sample_dir, tmp_path):
     assert values(read_json(spark, f"{tmp_path}/split_summary"), "split") == ["purged", "test", "train"]
 
 
+def test_the_forest_finds_the_one_input_that_decides(spark, tables):
+    # Each day brings six videos. Those in the top three get a second and last day, far down the chart.
+    rows = [observation(f"{number}-{rank}", 24 * number, rank) for number in range(21) for rank in range(1, 7)]
+    rows += [observation(f"{number}-{rank}", 24 * number + 24, 50) for number in range(20) for rank in range(1, 4)]
+    data = tables(chart_observations=rows)
+    outcomes = values(prediction.forest_scores(spark, data), LABEL, "prediction")
+    assert outcomes == [(0, 0)] * 24 + [(1, 1)] * 12
+    inputs = values(prediction.feature_importance(spark, data), "position", "feature")
+    assert len(inputs) == 20 and inputs[0] == (1, "trending_rank")
+
+
 def test_the_saved_winner_predicts_what_its_evaluation_reports(spark, awkward_dir, tmp_path):
     negatives, positives, *_ = records(training.evaluate_best_model(spark, awkward_dir, str(tmp_path)), "label")
     saved = PersistenceModel.load(spark, f"{tmp_path}/model")

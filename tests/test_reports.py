@@ -3,7 +3,7 @@
 import pytest
 
 from ranktide.jobs import reports
-from ranktide.jobs.reports_sql import HISTORY_REPORTS
+from ranktide.jobs.reports_sql import HISTORY_REPORT_SIZES, HISTORY_REPORTS
 from ranktide.plans import lifecycle, lifecycle_sql, momentum, momentum_sql, quality, quality_sql
 from ranktide.plans.inputs import load_observations
 from ranktide.sources.sinks import read_json
@@ -17,16 +17,14 @@ def report_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def report_sizes(spark, awkward_dir, report_dir):
-    return dict(values(reports.history_report(spark, awkward_dir, report_dir), "report", "row_count"))
+    return reports.history_report(spark, awkward_dir, report_dir).toArrow()
 
 
 def test_every_written_report_equals_its_sql(spark, awkward_dir, report_dir, report_sizes, subtests):
-    assert set(report_sizes) == set(HISTORY_REPORTS)
+    assert_same_table(report_sizes, run_sql(awkward_dir, HISTORY_REPORT_SIZES))
     for name, sql in HISTORY_REPORTS.items():
         with subtests.test(name):
-            expected = run_sql(awkward_dir, sql)
-            assert_same_table(spark.read.parquet(f"{report_dir}/{name}").toArrow(), expected)
-            assert report_sizes[name] == expected.num_rows
+            assert_same_table(spark.read.parquet(f"{report_dir}/{name}").toArrow(), run_sql(awkward_dir, sql))
 
 
 def test_verification_notices_holes_and_lost_videos(spark, awkward_dir, report_dir, report_sizes):

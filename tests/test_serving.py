@@ -64,8 +64,12 @@ def test_the_newest_day_is_scored_as_the_saved_statistics_and_coefficients_say(s
     assert scored == pytest.approx(expected)
     assert all(row["prediction"] == (row["probability"] > 0.5 if row["scored"] else None) for row in states)
 
+    watch = scoring.prediction_watch(spark, awkward_dir, model_dir=model_dir).where("position = 1")
+    extremes = [min(expected.values()), max(expected.values())]
+    assert values(watch, "probability", order=["watch_list"]) == pytest.approx(extremes)
 
-def test_without_a_model_folder_a_starter_model_is_trained_and_kept(spark, awkward_dir, tmp_path):
+
+def test_an_output_folder_without_a_model_gets_one_once(spark, awkward_dir, tmp_path):
     rising = scoring.rising_facts(spark, awkward_dir, str(tmp_path)).toArrow()
     expected = run_sql(awkward_dir, RISING_TODAY)
     assert_same_table(rising.select(expected.column_names), expected)
@@ -73,7 +77,9 @@ def test_without_a_model_folder_a_starter_model_is_trained_and_kept(spark, awkwa
     assert set(columns["strongest_move"]) == {max(columns["rank_movement"])}
     assert set(columns["highest_probability"]) == {max(filter(None, columns["probability"]))}
     assert columns["median_days_trending"][0] == pytest.approx(statistics.median(columns["days_trending"]))
-    assert PersistenceModel.load(spark, f"{tmp_path}/starter_model").name == Logistic.NAME
+
+    assert_same_table(scoring.rising_facts(spark, awkward_dir, str(tmp_path)).toArrow(), rising)
+    assert len(list((tmp_path / "model").glob("version-*"))) == 1
 
 
 def test_the_watch_lists_are_the_two_ends_of_one_order(spark):
