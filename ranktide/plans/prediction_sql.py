@@ -20,10 +20,11 @@ FROM history JOIN reach USING (id, fetch_date) WHERE obs_id IN (SELECT obs_id FR
 
 NEXT_DAY_TARGET = f"""
 WITH days AS (SELECT DISTINCT id, region_code, fetch_date FROM ({CLEAN_HISTORY}) WHERE fetch_date IS NOT NULL),
-eves AS (SELECT region_code, fetch_date - 1 AS fetch_date, list(id) AS tomorrow FROM days GROUP BY ALL)
-SELECT id, region_code, fetch_date, tomorrow IS NOT NULL AS has_next_day_collection,
-       CAST(list_contains(tomorrow, id) AS INT) AS still_trending_tomorrow
-FROM days LEFT JOIN eves USING (region_code, fetch_date)
+eves AS (SELECT id, region_code, fetch_date - 1 AS fetch_date, 1 AS stayed FROM days),
+market_eves AS (SELECT DISTINCT region_code, fetch_date, true AS collected FROM eves)
+SELECT id, region_code, fetch_date, coalesce(collected, false) AS has_next_day_collection,
+       if(collected, coalesce(stayed, 0), NULL) AS still_trending_tomorrow
+FROM days LEFT JOIN market_eves USING (region_code, fetch_date) LEFT JOIN eves USING (id, region_code, fetch_date)
 """
 
 TARGET_DISTRIBUTION = f"""

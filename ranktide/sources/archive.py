@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ranktide.functions.aggregates import ordered_list
 from ranktide.functions.parsing import parse_count, parse_date, parse_instant, parse_rank
 from ranktide.functions.times import day_folders, utc_hour, window_start
+from ranktide.sources.sinks import appender
 from ranktide.sources.storage import ANY_FILE_AGE
 
 # Where snapshot files lie, the version and source that new ones state, and the version of those without one.
@@ -136,7 +137,7 @@ def write_snapshots(videos: DataFrame, root: str) -> None:
         "window": F.format_string("%02d", utc_hour(window_start("fetched_at"))),
     }
     files = charts.withColumns({"metadata": metadata, **folders}).select("metadata", "items", *folders)
-    files.write.mode("append").partitionBy(*folders).json(f"{root}/{ARCHIVE_PREFIX}")
+    appender(files).partitionBy(*folders).json(f"{root}/{ARCHIVE_PREFIX}")
 
 
 def _as_files(texts: DataFrame) -> DataFrame:

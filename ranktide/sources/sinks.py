@@ -1,6 +1,7 @@
 """Writing results as Parquet, JSON or CSV, and reading them back."""
 
 import json
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -36,13 +37,22 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends to a folder in which an earlier application may have died while writing.
+
+    Hadoop's committer publishes all finished task files that it finds under its attempt number, which is
+    normally 0 for every job. With a number of its own it discards those of the dead job instead of adding them.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
 def append_missing(rows: DataFrame, folder: str, keys: Sequence[str]) -> None:
     """Append one row for each key that a Parquet table lacks, so that a rerun adds nothing."""
     spark, rows = rows.sparkSession, rows.dropDuplicates(list(keys))
     if exists(spark, folder):
         stored = spark.read.schema(rows.schema).parquet(folder)
         rows = rows.join(stored, list(keys), "anti").select(rows.columns)
-    rows.write.mode("append").parquet(folder)
+    appender(rows).parquet(folder)
 
 
 def partitioned_append(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
@@ -50,7 +60,7 @@ def partitioned_append(rows: DataFrame, partition_by: Sequence[str]) -> DataFram
 
     Rebalancing gives a small partition one file, and spreads a large one over as many tasks as it needs.
     """
-    return rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by)
+    return appender(rows.hint("rebalance", *partition_by)).partitionBy(*partition_by)
 
 
 def write_json(rows: DataFrame, folder: str) -> DataFrame:

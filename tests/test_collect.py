@@ -109,6 +109,18 @@ def test_a_merge_adds_only_new_observations_and_leaves_other_days_alone(spark, t
     assert values(spark.read.parquet(f"{tmp_path}/quarantine/items"), "item_position") == [1, 2]
 
 
+def test_files_that_a_killed_merge_had_not_committed_are_not_adopted(spark, tables, tmp_path):
+    data = tables(chart_observations=[observation("a", 0)], snapshot_files=[snapshot_file("1.json", [item("a", 24)])])
+    merge_archive_into_history(spark, data, str(tmp_path))
+    # This is where a finished task's files lie when the application dies before the job is committed.
+    uncommitted = tmp_path / "history/_temporary/0/task_202501060000_0001_m_000000"
+    uncommitted.mkdir(parents=True)
+    (tmp_path / "history/day=2025-01-07").rename(uncommitted / "day=2025-01-07")
+
+    days = merge_archive_into_history(spark, data, str(tmp_path))
+    assert values(days, "day", "inserted_rows") == [(day(0), 0), (day(1), 1)]
+
+
 def test_the_latest_state_survives_stops_and_late_files(spark, tables, tmp_path):
     inputs = {
         "chart_observations": [observation(video("a", views=100), 0, rank=9)] * 2,
