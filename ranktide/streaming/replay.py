@@ -7,11 +7,13 @@ again with the same ``output_dir``, it resumes from its saved progress.
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ranktide.plans.inputs import has_archive_tree
 from ranktide.sources.archive import stream_archive_folder
+from ranktide.sources.sinks import write_table
 from ranktide.sources.storage import ANY_FILE_AGE, exists, is_file, output_folder, write_note
-from ranktide.sources.tables import table_path
+from ranktide.sources.tables import require_columns, table_path
 from ranktide.streaming.live_tables import (
     ArchivedObservations,
     FirstSnapshots,
@@ -74,17 +76,28 @@ def _catch_up(spark: SparkSession, live: LiveTable, source: str, batches: int) -
     A folder is streamed where it lies, so a later run takes in the files added since. A single file cannot be
     read in batches, so its rows are first dealt out into several, once.
     """
-    if is_file(spark, source):
-        table, source = spark.read.schema(live.INPUT_SCHEMA).parquet(source), f"{live.folder}/landing"
-        if not exists(spark, f"{source}/{_DELIVERED_MARKER}"):
-            dealt_out = table.repartition(batches * spark.sparkContext.defaultParallelism)
-            dealt_out.write.mode("overwrite").parquet(source)
-            write_note(spark, f"{source}/{_DELIVERED_MARKER}")
-    files = spark.read.format("binaryFile").load(source).count()
-    options = {"maxFilesPerTrigger": max(math.ceil(files / batches), 1), **ANY_FILE_AGE}
+    single_file = is_file(spark, source)
+    if single_file or _count_files(spark, source):
+        require_columns(spark.read.parquet(source), StructType.fromDDL(live.INPUT_SCHEMA).names, source)
+    if single_file:
+        source = _deal_out(spark.read.schema(live.INPUT_SCHEMA).parquet(source), f"{live.folder}/landing", batches)
+    options = {"maxFilesPerTrigger": max(math.ceil(_count_files(spark, source) / batches), 1), **ANY_FILE_AGE}
     return _follow(live, spark.readStream.schema(live.INPUT_SCHEMA).options(**options).parquet(source))
 
 
+def _deal_out(table: DataFrame, folder: str, batches: int) -> str:
+    """Write a table as enough files to give every core one in each batch, unless that was done before."""
+    spark, marker = table.sparkSession, f"{folder}/{_DELIVERED_MARKER}"
+    if not exists(spark, marker):
+        write_table(table.repartition(batches * spark.sparkContext.defaultParallelism), folder)
+        write_note(spark, marker)
+    return folder
+
+
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return spark.read.format("binaryFile").load(folder).count()
+
+
 def _follow(live: LiveTable, stream: DataFrame) -> DataFrame:
     live.start(stream).awaitTermination()
     return live.read()

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from ranktide.plans.collection_sql import FETCH_OUTCOMES
 from ranktide.sources import batch_tables
+from ranktide.sources.tables import MissingColumnsError
 from ranktide.streaming import replay
 from ranktide.streaming.live_tables import ArchivedObservations, FirstSnapshots
 from tests.support.results import only, records, run_sql, values
@@ -40,6 +41,14 @@ class Feed:
             self.catch_up()
 
 
+def test_a_stream_may_start_empty_but_not_without_its_columns(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "chart_observations", replay.stream_window_counts)
+    assert feed.catch_up().count() == 0
+    pq.write_table(arrow_table(feed.table, [observation()]).drop_columns("fetch_timestamp"), feed.files / "0.parquet")
+    with pytest.raises(MissingColumnsError, match="fetch_timestamp"):
+        feed.catch_up()
+
+
 def test_a_file_is_loaded_once_across_batches_and_a_restart(spark, tmp_path):
     feed = Feed(spark, tmp_path, "snapshot_files", replay.stream_archive_ingest)
     first = snapshot_file("1.json", [item("a")])
