@@ -28,6 +28,8 @@ _PROBE_HITS = 100
 # More crowded keys than this are joined through a shuffle.
 _MAX_BROADCAST_KEYS = 500_000
 
+_PART = "_part"
+
 Order = Sequence[ColumnOrName]
 
 
@@ -120,29 +122,42 @@ def over_counted_groups(
 def over_slices(rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure) -> DataFrame:
     """Add ``measures`` over the groups of ``keys``, or over the whole table, in slices of equal size.
 
-    The slices are stored, because a second evaluation of a range shuffle could cut elsewhere.
+    The slices are stored, because a second evaluation of a range shuffle could cut elsewhere. So are their
+    carries: Spark then sees how small they are, and joins them without a shuffle.
     """
-    sliced = stage(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    return over_parts(sliced, keys, F.col("_slice"), order, **measures).drop("_slice")
+    sliced = stage(rows.repartitionByRange(*keys, *order).withColumn(_PART, F.spark_partition_id()))
+    return _over_each_part(sliced, stage(_carries(sliced, keys, order, measures)), keys, order, measures)
 
 
 def over_parts(
     rows: DataFrame, keys: Sequence[str], part: Column, order: Order, **measures: Measure
 ) -> DataFrame:
     """Add ``measures`` over the groups of ``keys``, cut by a ``part`` that never decreases along the order."""
-    rows = rows.withColumn("_part", part)
-    part_keys = [*keys, "_part"]
-    parts = Window.partitionBy(*keys).orderBy("_part")
-    carried = {name: f"_carried_{name}" for name in measures}
-    carries = (
-        rows.groupBy(*part_keys)
+    parted = rows.withColumn(_PART, part)
+    return _over_each_part(parted, _carries(parted, keys, order, measures), keys, order, measures)
+
+
+def _carries(parted: DataFrame, keys: Sequence[str], order: Order, measures: dict[str, Measure]) -> DataFrame:
+    """One row per part, with what the other parts of its group carry into it."""
+    parts = Window.partitionBy(*keys).orderBy(_PART)
+    return (
+        parted.groupBy(*keys, _PART)
         .agg(*[measure.summary(order).alias(name) for name, measure in measures.items()])
-        .withColumns({carried[name]: measure.carry(name, parts) for name, measure in measures.items()})
+        .withColumns({_carried(name): measure.carry(name, parts) for name, measure in measures.items()})
         .drop(*measures)
     )
-    within = Window.partitionBy(*part_keys).orderBy(*order)
-    values = {name: measure.value(within, F.col(carried[name])) for name, measure in measures.items()}
-    return attach(rows, carries, part_keys).withColumns(values).drop("_part", *carried.values())
+
+
+def _over_each_part(
+    parted: DataFrame, carries: DataFrame, keys: Sequence[str], order: Order, measures: dict[str, Measure]
+) -> DataFrame:
+    within = Window.partitionBy(*keys, _PART).orderBy(*order)
+    values = {name: measure.value(within, F.col(_carried(name))) for name, measure in measures.items()}
+    return attach(parted, carries, [*keys, _PART]).withColumns(values).drop(_PART, *map(_carried, measures))
+
+
+def _carried(name: str) -> str:
+    return f"_carried_{name}"
 
 
 def _over_whole_groups(
