@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial, wraps
+from typing import ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Without this option a file stream ignores a file whose modification time is a week behind the newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-_open_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
+Parameters = ParamSpec("Parameters")
+Result = TypeVar("Result")
+
+# The tables staged in a scope: for the name of each folder, the call that removes it.
+_Scope = dict[str, Callable[[], None]]
+_open_scope: ContextVar[_Scope | None] = ContextVar("staging_scope", default=None)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -25,18 +32,41 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_scratch_folder(spark, "stage")
-    if scope := _open_scope.get():
-        scope.callback(_release, spark, folder)
+    if (scope := _open_scope.get()) is not None:
+        scope[folder.rpartition("/")[2]] = partial(_release, spark, folder)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def staging_scope() -> Iterator[None]:
+def staging_scope() -> Iterator[_Scope]:
     """Remove the tables staged inside a block or function when it ends, for work that stores its own results."""
-    with ExitStack() as scope:
-        scope.callback(_open_scope.reset, _open_scope.set(scope))
-        yield
+    scope: _Scope = {}
+    outer = _open_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _open_scope.reset(outer)
+        for release in scope.values():
+            release()
+
+
+def frees_scratch(function: Callable[Parameters, Result]) -> Callable[Parameters, Result]:
+    """Make a function remove the tables that it staged, except those that its result still reads.
+
+    The result is a DataFrame, or an object with DataFrames as attributes. Its tables pass to the enclosing scope.
+    """
+
+    @wraps(function)
+    def tidy(*arguments: Parameters.args, **options: Parameters.kwargs) -> Result:
+        with staging_scope() as scope:
+            result = function(*arguments, **options)
+            needed = {name: scope.pop(name) for name in _folders_read(result) if name in scope} if scope else {}
+        if (outer := _open_scope.get()) is not None:
+            outer.update(needed)
+        return result
+
+    return tidy
 
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -66,6 +96,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with the scheme and authority of its file system, for readers that do not know Spark's default."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether a single file is there."""
     file_system, path = _locate(spark, location)
@@ -109,11 +145,29 @@ def _release(spark: SparkSession, staged_folder: str) -> None:
     file_system.cancelDeleteOnExit(path)
 
 
+def _folders_read(result: object) -> Iterator[str]:
+    """The names of the folders that a result scans. ``DataFrame.inputFiles`` would miss those of subqueries."""
+    if not isinstance(result, DataFrame):
+        for part in vars(result).values():
+            yield from _folders_read(part) if isinstance(part, DataFrame) else ()
+        return
+    converters = result.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters
+
+    def items(sequence):
+        return converters.asJava(sequence).toArray()
+
+    plan = result._jdf.queryExecution().analyzed()
+    leaves = [leaf for query in (plan, *items(plan.subqueriesAll())) for leaf in items(query.collectLeaves())]
+    for relation in (leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"):
+        if relation.getClass().getSimpleName() == "HadoopFsRelation":
+            yield from (path.getName() for path in items(relation.location().rootPaths().take(1)))
+
+
 def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     return f"file://{tempfile.gettempdir()}"
 

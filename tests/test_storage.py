@@ -10,21 +10,22 @@ import pytest
 from ranktide.concurrency import map_concurrently
 from ranktide.sources import sinks
 from ranktide.sources.batch_tables import UpsertTable
-from ranktide.sources.storage import new_scratch_folder, output_folder, stage, staging_scope
+from ranktide.sources.storage import frees_scratch, full_uri, new_scratch_folder, output_folder, stage, staging_scope
 from tests.support.results import records, values
 from tests.support.stops import Stopped, stop_before_marker
 from tests.support.tables import at
 
 
+def folder_of(table):
+    return Path(table.inputFiles()[0].removeprefix("file://")).parent
+
+
 def test_staged_tables_lie_in_the_checkpoint_folder(spark):
     (file,) = stage(spark.range(3, numPartitions=1)).inputFiles()
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
 def test_a_scope_removes_what_was_staged_inside_it_and_nothing_else(spark):
-    def folder_of(table):
-        return Path(table.inputFiles()[0].removeprefix("file://")).parent
-
     before = folder_of(stage(spark.range(1)))
     with staging_scope():
         inside = map_concurrently(spark, lambda size: folder_of(stage(spark.range(size))), [1, 2])
@@ -33,8 +34,29 @@ def test_a_scope_removes_what_was_staged_inside_it_and_nothing_else(spark):
     assert before.exists() and folder_of(stage(spark.range(1))).exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_function_keeps_only_the_staged_tables_that_its_result_reads(spark):
+    folders = {}
+
+    @frees_scratch
+    def count_twice():
+        large = stage(spark.range(10))
+        direct, in_subquery = stage(large.groupBy().count()), stage(large.groupBy().count())
+        folders.update(large=folder_of(large), direct=folder_of(direct), in_subquery=folder_of(in_subquery))
+        return direct.withColumn("again", in_subquery.scalar())
+
+    with staging_scope():
+        assert values(count_twice(), "count", "again") == [(10, 10)]
+        assert [name for name, folder in folders.items() if folder.exists()] == ["direct", "in_subquery"]
+    assert not any(folder.exists() for folder in folders.values())
+
+
+def test_a_plain_path_gets_the_scheme_of_its_file_system(spark, tmp_path):
+    assert full_uri(spark, f"{tmp_path}/a b") == (tmp_path / "a b").as_uri()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "stage")
 
