@@ -28,6 +28,8 @@ OBSERVATION_COLUMNS = (
 )
 CLEAN_COLUMNS = (*OBSERVATION_COLUMNS, "channel_looked_up")
 
+_TYPED = {"already_typed": True}
+
 
 def clean_observations(raw: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """One typed row per raw row. Repeats and bad rows stay, and an unreadable value becomes null.
@@ -71,10 +73,17 @@ def untimed(observations: DataFrame) -> DataFrame:
     return observations.where("fetch_timestamp IS NULL")
 
 
+def already_typed(stored: DataFrame) -> DataFrame:
+    """Mark stored observations as needing no parsing, so that filters on their times may reach the scan."""
+    return stored.withMetadata("fetch_date", _TYPED).withMetadata("fetch_timestamp", _TYPED)
+
+
 def where_known(rows: DataFrame, parsed: str) -> DataFrame:
     """The rows in which a parsed column is not null.
 
     Spark would push a plain filter below the parsing, and so parse every text twice. It cannot push one
     through the explosion of a one-element array, which costs next to nothing.
     """
+    if rows.schema[parsed].metadata == _TYPED:
+        return rows.where(F.isnotnull(parsed))
     return rows.withColumn(parsed, F.explode(F.array(parsed))).where(F.isnotnull(parsed))

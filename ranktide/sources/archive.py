@@ -7,14 +7,18 @@ or lie outside a window folder. Files are handled as rows of ``object_key`` and
 from a folder tree or from a table.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranktide.functions.aggregates import ordered_list
 from ranktide.functions.parsing import parse_count, parse_date, parse_instant, parse_rank
 from ranktide.functions.times import day_folders, utc_hour, window_start
+from ranktide.operators.cleaning import CHANNEL_COUNTS, CHANNEL_FIELDS
+from ranktide.operators.ordering import over_counted_groups, running_total
 from ranktide.sources.sinks import appender
-from ranktide.sources.storage import ANY_FILE_AGE
+from ranktide.sources.storage import ANY_FILE_AGE, stage
 
 # Where snapshot files lie, the version and source that new ones state, and the version of those without one.
 ARCHIVE_PREFIX = "raw/trending/"
@@ -22,18 +26,23 @@ SCHEMA_VERSION = "1.0"
 LEGACY_VERSION = "legacy"
 SOURCE_NAME = "chart_service"
 
+# What names an item of the archive, and gives the order in which items count as loaded.
+ITEM_KEY = ("object_key", "item_position")
+
 # One schema for the items of every version, in the chart service's spelling. All values are read as text,
 # so that one of the wrong type cannot spoil its item.
 _SNIPPET = """struct<publishedAt string, channelId string, title string, description string,
                      channelTitle string, tags array<string>, categoryId string>"""
 _STATISTICS = "struct<viewCount string, likeCount string, commentCount string>"
 _ITEM = f"""
-    id string, snippet struct<channelId string, title string>, statistics {_STATISTICS},
+    id string, snippet {_SNIPPET}, contentDetails struct<duration string>, statistics {_STATISTICS},
     fetch_timestamp string, fetch_date string, region_code string, trending_rank string,
     category_name string, channel_name string,
     channel_subscriber_count string, channel_view_count string, channel_video_count string
 """
 _FILE = "struct<metadata string, items array<string>>"
+# A string in a list that starts with a brace, or with an escape that may hide one.
+_QUOTED_OBJECT = r'[\[,]\s*+"\s*+(?:\{|\\[nrt]|\\u00[027])'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _WINDOW_FOLDER = rf"(?s)\A{ARCHIVE_PREFIX}year=(\d{{4}})/month=(\d\d)/day=(\d\d)/region=(.*?)/window=(\d\d)/.*"
@@ -45,32 +54,90 @@ def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
     return _as_files(spark.read.options(**_TREE_OPTIONS).format("text").load(f"{root}/{ARCHIVE_PREFIX}"))
 
 
-def stream_archive_folder(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files of the archive below ``root`` as they arrive."""
-    reader = spark.readStream.options(**_TREE_OPTIONS, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+def stream_archive_folder(spark: SparkSession, root: str, batch_bytes: int) -> DataFrame:
+    """The files of the archive below ``root`` as they arrive, in batches of about that size at most."""
+    reader = spark.readStream.options(**_TREE_OPTIONS, **ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
     return _as_files(reader.format("text").load(f"{root}/{ARCHIVE_PREFIX}"))
 
 
-def parse_files(files: DataFrame, keys_may_repeat: bool = True) -> DataFrame:
-    """The typed items of all snapshot files; a key that was delivered twice counts once.
+def observation_fields() -> dict[str, Column]:
+    """An item as a typed observation."""
+    return {
+        "id": _field("id"),
+        "region_code": _field("region_code"),
+        "fetch_timestamp": parse_instant("item.fetch_timestamp"),
+        "fetch_date": parse_date("item.fetch_date"),
+        "trending_rank": parse_rank("item.trending_rank"),
+        "video_title": _field("snippet.title"),
+        "channel_id": _field("snippet.channelId"),
+        "category_name": _field("category_name"),
+        "channel_name": _field("channel_name"),
+        **{name: parse_count(f"item.{name}") for name in CHANNEL_COUNTS},
+        "view_count": parse_count("item.statistics.viewCount"),
+        "like_count": parse_count("item.statistics.likeCount"),
+        "comment_count": parse_count("item.statistics.commentCount"),
+        "channel_looked_up": F.isnotnull(F.concat(*map(_field, CHANNEL_FIELDS))),
+    }
+
+
+def video_fields() -> dict[str, Column]:
+    """An item's video as the raw history holds it, with the texts that only the catalog needs."""
+    listed_tags = F.try_variant_get(F.try_parse_json("text"), "$.snippet.tags", "array<variant>")
+    tags = F.transform("item.snippet.tags", lambda tag, place: _plain(tag, F.get(listed_tags, place)))
+
+    def fields(parent: str, **names: str) -> list[Column]:
+        return [_field(f"{parent}.{stored}").alias(name) for name, stored in names.items()]
+
+    return {
+        "id": F.coalesce(_field("id"), F.lit("")),
+        "snippet": F.struct(
+            *fields("snippet", published_at="publishedAt", channel_id="channelId", title="title"),
+            *fields("snippet", description="description", channel_title="channelTitle", category_id="categoryId"),
+            tags.alias("tags"),
+        ),
+        "content_details": F.struct(*fields("contentDetails", duration="duration")),
+        "statistics": F.struct(
+            *fields("statistics", view_count="viewCount", like_count="likeCount", comment_count="commentCount")
+        ),
+        "fetch_date": F.col("item.fetch_date"),
+    }
+
+
+def snapshot_files(files: DataFrame) -> DataFrame:
+    """The files that are snapshots by their key."""
+    return files.where(F.col("object_key").startswith(ARCHIVE_PREFIX) & F.col("object_key").endswith(".json"))
+
+
+def parse_files(
+    files: DataFrame, keys_may_repeat: bool = True, fields: Callable[[], dict[str, Column]] = observation_fields
+) -> DataFrame:
+    """The ``fields`` of the items of all snapshot files; a key that was delivered twice counts once.
 
     A file without items leaves one row without an ``item_position``, which tells whether it ``is_malformed``.
+    An object or list in place of a value is null, and an item that is no object has only nulls.
+
     Bodies are parsed where they are read, so only the typed columns are shuffled, and not even those if the
     files come from a folder tree, where no key can repeat.
     """
-    key = F.col("object_key")
-    snapshots = files.where(key.startswith(ARCHIVE_PREFIX) & key.endswith(".json"))
-    documents = snapshots.select(key, _parse_body(F.col("body")).alias("parsed"))
-    document = F.expr("if(array_size(parsed) = 2, parsed[0], NULL)")
-    version = F.get_json_object(document["metadata"], "$.schema_version")
-    items = documents.select(
-        key,
-        document.isNull().alias("is_malformed"),
+    body, metadata = F.col("body"), F.col("document.metadata")
+    documents = snapshot_files(files).select(
+        "object_key", _parse_body(body).alias("document"), _quoted_items(body).alias("quoted")
+    )
+    version = _plain(F.get_json_object(metadata, "$.schema_version"), _value_at(metadata, "schema_version"))
+    entries = documents.select(
+        "object_key",
+        F.isnull("document").alias("is_malformed"),
         F.coalesce(version, F.lit(LEGACY_VERSION)).alias("schema_version"),
-        document["items"].alias("items"),
+        "document.items",
+        "quoted",
     ).select("*", F.posexplode_outer("items").alias("place", "text"))
-    parsed = items.withColumn("item", F.from_json("text", _ITEM)).select(
-        key, "is_malformed", (F.col("place") + 1).alias("item_position"), "schema_version", *_typed_item()
+    unquoted = F.when(F.get("quoted", F.col("place")), None).otherwise(F.col("text"))
+    parsed = entries.withColumn("item", F.from_json(unquoted, _ITEM)).select(
+        "object_key",
+        "is_malformed",
+        (F.col("place") + 1).alias("item_position"),
+        "schema_version",
+        *[value.alias(name) for name, value in fields().items()],
     )
     return parsed.distinct() if keys_may_repeat else parsed
 
@@ -80,6 +147,14 @@ def archived_items(parsed: DataFrame) -> DataFrame:
     return parsed.where("item_position IS NOT NULL").drop("is_malformed")
 
 
+def number_items(items: DataFrame) -> DataFrame:
+    """Add an ``obs_id`` that rises with ``ITEM_KEY``. Only the files are sorted, not their items."""
+    files = stage(items.groupBy("object_key").agg(F.max("item_position").alias("items")))
+    ends = over_counted_groups(files, [], ["object_key"], files.count(), end=running_total("items"))
+    obs_id = F.col("end") - F.col("items") + F.col("item_position")
+    return items.join(ends, "object_key").select(obs_id.alias("obs_id"), *items.columns)
+
+
 def malformed_files(parsed: DataFrame) -> DataFrame:
     """The keys of the files that are not a JSON object or list."""
     return parsed.where("is_malformed").select("object_key")
@@ -151,31 +226,49 @@ def _unescape(text: Column) -> Column:
 
 
 def _parse_body(body: Column) -> Column:
-    """A body of either shape, parsed as the list ``[document, null]``.
+    """The metadata and items of a body of either shape; null unless it is exactly one JSON object or list.
 
-    Spark stops reading at the end of the first JSON value. Inside a list it has to read on to the closing
-    null, so text after the document is noticed as well as a document that is cut off.
+    Spark stops reading at the end of the first JSON value. So the body is read as the first element of a list, whose
+    second and last must turn out to be the body's own digest. No body can supply that itself, so text after the
+    document is noticed as well as a document that is cut off.
     """
-    document = F.when(body.rlike(r"\A\s*\["), F.concat(F.lit('{"items":'), body, F.lit("}"))).otherwise(body)
-    return F.from_json(F.concat(F.lit("["), document, F.lit(",null]")), f"array<{_FILE}>", _STRICT_JSON)
+    seal = F.md5(body)
 
+    def sealed(before: str, after: str, element: str) -> Column:
+        listed = F.concat(F.lit("["), body, F.lit(f',{before}"'), seal, F.lit(f'"{after}]'))
+        return F.array(F.from_json(listed, f"array<{element}>", _STRICT_JSON))
 
-def _typed_item() -> list[Column]:
-    typed = {
-        "id": F.col("item.id"),
-        "region_code": F.col("item.region_code"),
-        "fetch_timestamp": parse_instant("item.fetch_timestamp"),
-        "fetch_date": parse_date("item.fetch_date"),
-        "trending_rank": parse_rank("item.trending_rank"),
-        "video_title": F.col("item.snippet.title"),
-        "channel_id": F.col("item.snippet.channelId"),
-        "category_name": F.col("item.category_name"),
-        "channel_name": F.col("item.channel_name"),
-        "channel_subscriber_count": parse_count("item.channel_subscriber_count"),
-        "channel_view_count": parse_count("item.channel_view_count"),
-        "channel_video_count": parse_count("item.channel_video_count"),
-        "view_count": parse_count("item.statistics.viewCount"),
-        "like_count": parse_count("item.statistics.likeCount"),
-        "comment_count": parse_count("item.statistics.commentCount"),
-    }
-    return [value.alias(name) for name, value in typed.items()]
+    def whole_document(pair: Column) -> Column:
+        return F.when((F.array_size(pair) == 2) & (F.get(pair, 1)["metadata"] == seal), pair[0])
+
+    def whole_list(pair: Column) -> Column:
+        document = F.struct(F.lit(None).cast("string").alias("metadata"), pair[0].alias("items"))
+        return F.when((F.array_size(pair) == 2) & (F.get(pair, 1) == F.array(seal)), document)
+
+    as_list = F.transform(sealed("[", "]", "array<string>"), whole_list)
+    as_document = F.transform(sealed('{"metadata":', "}", _FILE), whole_document)
+    return F.when(body.rlike(r"\A\s*\["), as_list).otherwise(as_document)[0]
+
+
+def _quoted_items(body: Column) -> Column:
+    """For each item whether it is a string; null, without a second parse, if no string could pass for an object."""
+    path = F.when(body.rlike(r"\A\s*\["), "$").otherwise("$.items")
+    items = F.try_variant_get(F.try_parse_json(body), path, "array<variant>")
+    return F.when(body.rlike(_QUOTED_OBJECT), F.transform(items, lambda item: F.schema_of_variant(item) == "STRING"))
+
+
+def _field(path: str) -> Column:
+    return _plain(F.col(f"item.{path}"), _value_at(F.col("text"), path))
+
+
+def _value_at(json: Column, path: str) -> Column:
+    return F.try_variant_get(F.try_parse_json(json), f"$.{path}", "variant")
+
+
+def _plain(text: Column, value: Column) -> Column:
+    """The ``text`` that Spark read for a JSON ``value``, or null if that is an object or a list.
+
+    Spark gives these as their JSON. The value's type is only looked up where the text starts with a bracket.
+    """
+    is_nested = (text.startswith("{") | text.startswith("[")) & (F.schema_of_variant(value) != "STRING")
+    return F.when(is_nested, None).otherwise(text)

@@ -37,6 +37,20 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def write_partitioned(rows: DataFrame, folder: str, column: str) -> DataFrame:
+    """Like ``write_table``, with a folder for each value of a column. The schema is stored last, and marks the end."""
+    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy=column)
+    write_note(rows.sparkSession, f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
+    return read_partitioned(rows.sparkSession, folder)
+
+
+def read_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Read what ``write_partitioned`` wrote, even if that was no row. Fails on a folder that was left incomplete."""
+    schema = _stored_schema(spark, folder)
+    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+
+
 def appender(rows: DataFrame) -> DataFrameWriter:
     """A writer that appends to a folder in which an earlier application may have died while writing.
 
@@ -81,8 +95,7 @@ def write_json(rows: DataFrame, folder: str) -> DataFrame:
 
 def read_json(spark: SparkSession, folder: str) -> DataFrame:
     """Read what ``write_json`` wrote, with its schema. Fails on a folder that was left incomplete."""
-    schema = StructType.fromJson(json.loads(read_note(spark, f"{folder}/{_SCHEMA_FILE}")))
-    return spark.read.schema(schema).options(**JSON_OPTIONS, mode="FAILFAST").json(folder)
+    return spark.read.schema(_stored_schema(spark, folder)).options(**JSON_OPTIONS, mode="FAILFAST").json(folder)
 
 
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
@@ -101,6 +114,10 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine="true", nullValue="\0").csv(folder)
 
 
+def _stored_schema(spark: SparkSession, folder: str) -> StructType:
+    return StructType.fromJson(json.loads(read_note(spark, f"{folder}/{_SCHEMA_FILE}")))
+
+
 def _holds_floats(data_type: DataType) -> bool:
     if isinstance(data_type, ArrayType):
         return _holds_floats(data_type.elementType)

@@ -69,6 +69,11 @@ def frees_scratch(function: Callable[Parameters, Result]) -> Callable[Parameters
     return tidy
 
 
+def stores_result(function: Callable[Parameters, DataFrame]) -> Callable[Parameters, DataFrame]:
+    """Make a function stage its result and remove all else that it staged: for small results of large tables."""
+    return frees_scratch(wraps(function)(lambda *arguments, **options: stage(function(*arguments, **options))))
+
+
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty folder below the session's checkpoint folder. It is removed when the application ends."""
     folder = f"{_scratch_root(spark).rstrip('/')}/ranktide-{purpose}-{uuid.uuid4().hex}"

@@ -18,6 +18,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an input table is there."""
+    return exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its explicit schema.
 
@@ -31,6 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
+def read_if_stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A Parquet table that a job keeps; without rows before its first write."""
+    return spark.read.schema(schema).parquet(folder) if exists(spark, folder) else empty_table(spark, schema)
+
+
 def require_columns(table: DataFrame, expected: Iterable[str], name: str) -> None:
     """Fail with the names of all expected columns that a table lacks."""
     present = set(table.columns)
