@@ -13,7 +13,7 @@ from ranktide.prediction.features import NUMERIC_FEATURES, TEST, TRAIN
 from ranktide.prediction.metrics import MEASURES, class_report
 from ranktide.prediction.models import MODEL_FOLDER, PersistenceModel
 from ranktide.sources.sinks import write_json, write_table
-from ranktide.sources.storage import output_folder, stage, staging_scope
+from ranktide.sources.storage import frees_scratch, output_folder, stage, staging_scope
 
 
 @staging_scope()
@@ -22,13 +22,13 @@ def build_training_dataset(spark: SparkSession, data_dir: str, output_dir: str |
     if load_observations(spark, data_dir).isEmpty():
         raise ValueError(f"The history in {data_dir} is empty, so there is nothing to learn from.")
     folder = output_folder(spark, output_dir)
-    history = load_history(spark, data_dir)
-    matched = stage(features.match_labels(features.prediction_features(history), features.next_day_target(history)))
+    matched = stage(features.labelled_features(load_history(spark, data_dir)))
     features.check_one_to_one(matched)
     write_json(features.label_distribution(matched), f"{folder}/label_distribution")
     return write_table(features.supervised(matched), f"{folder}/training_dataset")
 
 
+@frees_scratch
 def preprocess_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the preprocessing, and return the training and test rows as the models see them."""
     experiment = load_experiment(spark, data_dir)

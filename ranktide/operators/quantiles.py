@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.numbers import magnitude_band
 from ranktide.operators.grouping import attach
-from ranktide.operators.ordering import over_counted_groups, over_parts, running_total
+from ranktide.operators.ordering import over_counted_groups, running_total
 from ranktide.sources.storage import stage
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Bands per doubling of the value: coarse ones to find a quantile, fine ones to share out a running total.
-_COARSE_BANDS = 8
-_FINE_BANDS = 65_536
+_BANDS_PER_DOUBLING = 8
 
 
 def quantiles(rows: DataFrame, keys: Sequence[str], column: str, **probabilities: float) -> DataFrame:
@@ -32,7 +30,7 @@ def quantiles(rows: DataFrame, keys: Sequence[str], column: str, **probabilities
     values = (
         rows.select(*keys, F.col(column).cast("double").alias("value"))
         .where("value IS NOT NULL")
-        .withColumn("band", magnitude_band("value", _COARSE_BANDS))
+        .withColumn("band", magnitude_band("value", _BANDS_PER_DOUBLING))
     )
     band_keys = [*keys, "band"]
     # Once the wanted bands are stored Spark knows how few they are, and can join them without a shuffle.
@@ -74,8 +72,8 @@ def describe(rows: DataFrame, columns: Sequence[str], name: str = "metric") -> D
 
 def cumulate(tally: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
     """Add ``cumulative``: the group's weight up to and including each of its distinct values."""
-    part = magnitude_band(value, _FINE_BANDS)
-    return over_parts(tally, keys, part, [value], cumulative=running_total(weight))
+    tally = stage(tally)
+    return over_counted_groups(tally, keys, [value], tally.count(), cumulative=running_total(weight))
 
 
 def with_average_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

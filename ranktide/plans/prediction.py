@@ -7,7 +7,7 @@ from ranktide.prediction import features
 from ranktide.prediction.classifiers import Forest, Logistic
 from ranktide.prediction.experiment import Experiment
 from ranktide.prediction.metrics import classification_metrics
-from ranktide.sources.storage import stage
+from ranktide.sources.storage import frees_scratch, stage, stores_result
 from ranktide.sources.tables import empty_table
 
 
@@ -21,32 +21,38 @@ def next_day_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.next_day_target(load_observations(spark, data_dir))
 
 
+@stores_result
 def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the next-day labels divide into stayed, left and unknown."""
     return features.label_distribution(next_day_target(spark, data_dir))
 
 
+@stores_result
 def temporal_split(spark: SparkSession, data_dir: str, test_fraction: float = features.TEST_FRACTION) -> DataFrame:
     """Which dates are for training, purged, or for testing."""
     return features.temporal_split(features.labelled_ranks(load_observations(spark, data_dir)), test_fraction)
 
 
+@stores_result
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each numeric feature."""
     return features.feature_profile(stage(prediction_features(spark, data_dir).select(*features.NUMERIC_FEATURES)))
 
 
+@stores_result
 def feature_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the feature rows divide by category, by market, and by the number of markets reached that day."""
     return features.feature_value_counts(prediction_features(spark, data_dir))
 
 
+@stores_result
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the commonest label and the plain rank predict: the marks that a model has to beat."""
     experiment = Experiment(stage(features.labelled_ranks(load_observations(spark, data_dir))))
     return classification_metrics(experiment.baseline_scores())
 
 
+@stores_result
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the logistic regression; no rows if it cannot be trained."""
     experiment = load_experiment(spark, data_dir)
@@ -55,6 +61,7 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.fit(Logistic).coefficients()
 
 
+@frees_scratch
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random forest's estimates for the test days; no rows if it cannot be trained."""
     experiment = load_experiment(spark, data_dir)
@@ -64,6 +71,7 @@ def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.test_scores(experiment.fit(Forest))
 
 
+@stores_result
 def feature_importance(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The inputs that matter most to the random forest; no rows if it cannot be trained."""
     experiment = load_experiment(spark, data_dir)

@@ -19,27 +19,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranktide.concurrency import map_concurrently
-from ranktide.operators.grouping import union_all
-from ranktide.sources.storage import child_names, stage
+from ranktide.sources.storage import child_names, frees_scratch, stage
 
-# The optimiser stops when its last twenty steps together gained less than ``tol`` of the objective.
-LOGISTIC_SETTINGS = {"maxIter": 2_000, "tol": 1e-4}
+LOGISTIC_ITERATIONS = 2_000
 
 # The size of the forest, the limits of its trees, and its seed.
 FOREST_TREES = 300
 TREE_SETTINGS = {"maxDepth": 15, "minInstancesPerNode": 5, "featureSubsetStrategy": "sqrt"}
 FOREST_SEED = 42
 
-_GROVES = 10
+# The groves in which the forest is grown. Fewer of them prepare the rows less often, but each is a larger model.
+GROVES_SETTING = "spark.ranktide.forestGroves"
+DEFAULT_GROVES = 10
 
 # In every pass each task sends statistics as large as the model, however few rows it has, so tasks are large.
-_ROWS_PER_TASK = 64_000
-_MAX_TASKS = 4_096
+ROWS_PER_TASK_SETTING = "spark.ranktide.trainingRowsPerTask"
+DEFAULT_ROWS_PER_TASK = 64_000
 
+# A scoring task carries the groves that it applies. Beyond this many nodes the rest is applied in another pass.
+_NODES_PER_PASS = 500_000
 
-def training_tasks(row_count: int) -> int:
+
+def training_tasks(spark: SparkSession, row_count: int) -> int:
     """The number of partitions in which a classifier wants its training rows."""
-    return min(math.ceil(row_count / _ROWS_PER_TASK), _MAX_TASKS)
+    return math.ceil(row_count / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))))
 
 
 @dataclass(frozen=True)
@@ -53,12 +56,12 @@ class Logistic:
     @classmethod
     def fit(cls, rows: DataFrame) -> Self:
         """MLlib averages the loss instead of summing it, so the penalty is divided by the number of rows."""
-        estimator = LogisticRegression(regParam=1 / rows.count(), standardization=False, **LOGISTIC_SETTINGS)
+        estimator = LogisticRegression(regParam=1 / rows.count(), standardization=False, maxIter=LOGISTIC_ITERATIONS)
         return cls(estimator.fit(rows))
 
-    def probabilities(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The ``probability`` of label 1 for each row, under its unique ``keys``."""
-        return _estimates(self.model, rows, keys)
+    def probabilities(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """The ``kept`` columns of each row, and its ``probability`` of label 1."""
+        return _estimates(self.model, rows, kept)
 
     def input_weights(self) -> np.ndarray:
         """The coefficient of each input."""
@@ -94,22 +97,33 @@ class Forest:
         A growing grove holds its own binned copy of the rows, so only as many grow at once as keep the cores busy.
         """
         spark = rows.sparkSession
+        groves = int(spark.conf.get(GROVES_SETTING, str(DEFAULT_GROVES)))
+        if groves < 1 or FOREST_TREES % groves:
+            raise ValueError(f"{GROVES_SETTING} must divide the {FOREST_TREES} trees, which {groves} does not.")
 
         def grow(seed: int) -> RandomForestClassificationModel:
-            trees = FOREST_TREES // _GROVES
+            trees = FOREST_TREES // groves
             return RandomForestClassifier(numTrees=trees, seed=seed, cacheNodeIds=True, **TREE_SETTINGS).fit(rows)
 
-        seeds = random.Random(FOREST_SEED).sample(range(2**31), _GROVES)
-        at_once = max(2 * spark.sparkContext.defaultParallelism // training_tasks(rows.count()), 1)
+        seeds = random.Random(FOREST_SEED).sample(range(2**31), groves)
+        at_once = max(2 * spark.sparkContext.defaultParallelism // training_tasks(spark, rows.count()), 1)
         return cls(map_concurrently(spark, grow, seeds, at_once))
 
-    def probabilities(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The ``probability`` of label 1 for each row, under its unique ``keys``."""
-        inputs = stage(rows.select(*keys, "features"))
-        votes = map_concurrently(rows.sparkSession, lambda grove: stage(_estimates(grove, inputs, keys)), self.groves)
-        # Decimals add up the same in any order, so equal inputs get exactly equal probabilities.
-        mean = F.avg(F.col("probability").cast("decimal(16,15)")).cast("double")
-        return union_all(votes).groupBy(*keys).agg(mean.alias("probability"))
+    @frees_scratch
+    def probabilities(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """The ``kept`` columns of each row, and its ``probability`` of label 1.
+
+        The groves vote within the row and in a fixed order, so nothing is shuffled, and equal inputs get exactly
+        equal probabilities. The result is stored, so that later steps do not carry the trees along.
+        """
+        carried, nodes = [*kept, "features", "votes"], 0
+        rows = stage(rows.select(*kept, "features", F.lit(0.0).alias("votes")))
+        for grove in self.groves:
+            if nodes and nodes + grove.totalNumNodes > _NODES_PER_PASS:
+                rows, nodes = stage(rows), 0
+            voted = _estimates(grove, rows, carried).withColumn("votes", F.col("votes") + F.col("probability"))
+            rows, nodes = voted.drop("probability"), nodes + grove.totalNumNodes
+        return stage(rows.select(*kept, (F.col("votes") / len(self.groves)).alias("probability")))
 
     def input_weights(self) -> np.ndarray:
         """Each input's share of a tree's decrease in impurity, averaged over the trees."""
@@ -137,5 +151,5 @@ class Forest:
 Classifier = Logistic | Forest
 
 
-def _estimates(model: Transformer, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return model.transform(rows).select(*keys, vector_to_array("probability")[1].alias("probability"))
+def _estimates(model: Transformer, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias("probability"))

@@ -3,7 +3,7 @@
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.domain import EXPECTED_RECORDS, PAIR_DAY
@@ -18,6 +18,11 @@ MAJORITY_BASELINE = "Majority Baseline"
 RANK_BASELINE = "Rank Baseline"
 
 
+def rank_guess() -> Column:
+    """A probability from the rank alone: the higher on the chart, the likelier to stay."""
+    return F.zeroifnull(1 - F.col("trending_rank") / (EXPECTED_RECORDS + 1))
+
+
 class Competition(NamedTuple):
     """How the models did on the test rows, and which is ``selected``. It is empty if nothing could be trained."""
 
@@ -71,7 +76,7 @@ class Experiment:
         """The test rows as scored by the commonest training label, and by their rank alone."""
         guesses = {
             MAJORITY_BASELINE: F.lit(float(2 * self._train_positives > self.row_count(TRAIN))),
-            RANK_BASELINE: F.zeroifnull(1 - F.col("trending_rank") / (EXPECTED_RECORDS + 1)),
+            RANK_BASELINE: rank_guess(),
         }
         return {name: self.rows(TEST).withColumn("probability", guess) for name, guess in guesses.items()}
 
@@ -92,7 +97,7 @@ class Experiment:
 
     def _training_vectors(self) -> DataFrame:
         """The training rows in partitions and an order that depend on the data alone, so fits are repeatable."""
-        tasks = training_tasks(self.row_count(TRAIN))
+        tasks = training_tasks(self.dataset.sparkSession, self.row_count(TRAIN))
         vectors = self.preprocessing.vectorise(self.rows(TRAIN))
         label = F.col(LABEL).cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})
         return vectors.repartition(tasks, *PAIR_DAY).sortWithinPartitions(*PAIR_DAY).select(label, "features")

@@ -1,16 +1,19 @@
 """Features, labels and the split by date. Nothing that a row sees lies after the end of its day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.domain import PAIR, PAIR_DAY, UNKNOWN_CATEGORY
 from ranktide.functions.numbers import percentage
 from ranktide.operators.cleaning import dated
-from ranktide.operators.grouping import attach
-from ranktide.operators.momentum import last_of_each_day
+from ranktide.operators.grouping import attach, first_per_group
+from ranktide.operators.momentum import HISTORY_ORDER
 from ranktide.operators.performance import MARKET_DAY
 from ranktide.operators.quantiles import describe
-from ranktide.operators.reach import CROSS_REACH, reach_counts
+from ranktide.operators.reach import CROSS_REACH
+from ranktide.sources.storage import stage
 
 LABEL = "still_trending_tomorrow"
 
@@ -47,44 +50,31 @@ _FEATURE_NAMES = {
     "days_trending": "days_trending_so_far",
     "engagement_rate_movement": "engagement_movement",
 }
+_INPUTS = ("category_name", *NUMERIC_FEATURES)
+# The inputs that a row of the history holds itself.
+_MEASURED = tuple(name for name in _INPUTS if name not in ("regions_trending_today", "cross_region_today"))
+_TARGET = ("has_next_day_collection", LABEL)
 
 
 def prediction_features(history: DataFrame) -> DataFrame:
     """The model inputs of each video and market at the end of each day, with their nulls."""
-    video_day = ["id", "fetch_date"]
-    reach = reach_counts(dated(history), video_day, "regions_trending_today")
-    rows = attach(last_of_each_day(history), reach, video_day).withColumnsRenamed(_FEATURE_NAMES)
-    return (
-        rows.withColumn("cross_region_today", (F.col("regions_trending_today") >= CROSS_REACH).cast("int"))
-        .fillna({"category_name": UNKNOWN_CATEGORY})
-        .select(*PAIR_DAY, "fetch_timestamp", "category_name", *NUMERIC_FEATURES)
-    )
+    return _with_inputs(_pair_days(history, _MEASURED)).select(*PAIR_DAY, "fetch_timestamp", *_INPUTS)
 
 
 def next_day_target(observations: DataFrame) -> DataFrame:
     """Whether each video is on the same chart the next day; null if that market was not collected then."""
-    present = dated(observations).select(*PAIR_DAY)
-    eves = (
-        present.select(*MARKET_DAY)
-        .distinct()
-        .withColumns({"fetch_date": F.date_sub("fetch_date", 1), "has_next_day_collection": F.lit(True)})
-    )
-    # A pair has one distinct row per calendar day.
-    next_day_seen = F.lead("fetch_date").over(Window.partitionBy(*PAIR).orderBy("fetch_date"))
-    days = present.distinct().withColumn(LABEL, F.datediff(next_day_seen, "fetch_date").eqNullSafe(1).cast("int"))
-    collected = F.isnotnull("has_next_day_collection")
-    return attach(days, eves, MARKET_DAY).select(
-        *PAIR_DAY, collected.alias("has_next_day_collection"), F.when(collected, F.col(LABEL)).alias(LABEL)
-    )
+    days = _with_next_day(dated(observations).select(*PAIR_DAY).distinct())
+    return _with_label(days, days).select(*PAIR_DAY, *_TARGET)
 
 
-def match_labels(features: DataFrame, targets: DataFrame) -> DataFrame:
-    """All feature rows with their target. ``has_next_day_collection`` is null for a row that found none."""
-    return features.drop("fetch_timestamp").join(targets, list(PAIR_DAY), "left")
+def labelled_features(history: DataFrame) -> DataFrame:
+    """All feature rows with their target, from one pass over the history."""
+    days = _pair_days(history, _MEASURED)
+    return _with_label(_with_inputs(days), days).select(*PAIR_DAY, *_INPUTS, *_TARGET)
 
 
 def check_one_to_one(matched: DataFrame) -> None:
-    """Fail unless each row of ``match_labels`` found a target, and no key occurs twice."""
+    """Fail unless each row of ``labelled_features`` found a target, and no key occurs twice."""
     keys = matched.groupBy(*PAIR_DAY).agg(F.count("*").alias("rows"), F.count("has_next_day_collection").alias("found"))
     broken = keys.where("rows != 1 OR found != 1").count()
     if broken:
@@ -98,12 +88,13 @@ def supervised(matched: DataFrame) -> DataFrame:
 
 def training_dataset(history: DataFrame) -> DataFrame:
     """The features of each video, market and day whose label is known, with that label."""
-    return supervised(match_labels(prediction_features(history), next_day_target(history)))
+    return supervised(labelled_features(history))
 
 
 def labelled_ranks(observations: DataFrame) -> DataFrame:
     """The date, rank and label of each row of ``training_dataset``, without the cost of the other features."""
-    matched = match_labels(last_of_each_day(observations), next_day_target(observations))
+    days = _pair_days(observations, ["trending_rank"])
+    matched = _with_label(days.where("fetch_timestamp IS NOT NULL"), days)
     return supervised(matched).select("fetch_date", "trending_rank", LABEL)
 
 
@@ -166,3 +157,36 @@ def feature_value_counts(features: DataFrame) -> DataFrame:
     texts = features.select(*[F.col(name).cast("string") for name in discrete])
     values = texts.unpivot([], discrete, "feature", "value")
     return values.groupBy("feature", "value").agg(F.count("*").alias("row_count"))
+
+
+def _pair_days(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The last row of each video, market and day, stored. It has no ``fetch_timestamp`` if no row of the day has.
+
+    Such a day has no features, but it still shows that the video was on the chart.
+    """
+    last = first_per_group(dated(history), PAIR_DAY, [F.desc_nulls_last(name) for name in HISTORY_ORDER])
+    return _with_next_day(last.withColumnsRenamed(_FEATURE_NAMES).select(*PAIR_DAY, "fetch_timestamp", *columns))
+
+
+def _with_next_day(days: DataFrame) -> DataFrame:
+    """Add whether a pair ``returns`` the next day, and store the rows. The calendar bounds those of a pair."""
+    next_day_seen = F.lead("fetch_date").over(Window.partitionBy(*PAIR).orderBy("fetch_date"))
+    return stage(days.withColumn("returns", F.datediff(next_day_seen, "fetch_date").eqNullSafe(1)))
+
+
+def _with_label(rows: DataFrame, days: DataFrame) -> DataFrame:
+    eves = days.select("region_code", F.date_sub("fetch_date", 1).alias("fetch_date"), F.lit(True).alias("is_eve"))
+    collected = F.isnotnull("is_eve")
+    return attach(rows, eves.distinct(), MARKET_DAY).withColumns(
+        {"has_next_day_collection": collected, LABEL: F.when(collected, F.col("returns").cast("int"))}
+    )
+
+
+def _with_inputs(days: DataFrame) -> DataFrame:
+    video_day = ["id", "fetch_date"]
+    reach = days.groupBy(*video_day).agg(F.count("*").alias("regions_trending_today"))
+    return (
+        attach(days.where("fetch_timestamp IS NOT NULL"), reach, video_day)
+        .withColumn("cross_region_today", (F.col("regions_trending_today") >= CROSS_REACH).cast("int"))
+        .fillna({"category_name": UNKNOWN_CATEGORY})
+    )

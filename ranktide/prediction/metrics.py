@@ -9,7 +9,6 @@ from ranktide.functions.aggregates import total
 from ranktide.operators.grouping import labels_table, union_all
 from ranktide.operators.quantiles import cumulate
 from ranktide.prediction.features import LABEL
-from ranktide.sources.storage import stage
 
 DECISION_THRESHOLD = 0.5
 
@@ -24,21 +23,29 @@ def predicts_positive(probability: str) -> Column:
 
 
 def classification_metrics(scores: Mapping[str, DataFrame]) -> DataFrame:
-    """The confusion counts and ``MEASURES`` of each named model from its scored rows, even if there are none.
+    """The confusion counts and ``MEASURES`` of each named model from its scored rows, even if there are none."""
+    stacked = union_all(rows.select(F.lit(name).alias("model"), LABEL, "probability") for name, rows in scores.items())
+    models = labels_table(stacked.sparkSession, "model", list(scores))
+    measured = models.join(grouped_metrics(stacked, ["model"]), "model", "left")
+    return measured.fillna(0, [*OUTCOMES, "accuracy", *CLASS_MEASURES]).select("model", *OUTCOMES, *MEASURES)
+
+
+def grouped_metrics(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of ``rows``, the confusion counts and the ``MEASURES`` of each group of scored rows.
 
     The area under the ROC curve is the share of positive-negative pairs in the right order, ties counting
     half. No pair is formed: each distinct score knows how many negatives lie below it.
     """
-    stacked = union_all(rows.select(F.lit(name).alias("model"), LABEL, "probability") for name, rows in scores.items())
-    tally = stacked.groupBy("model", "probability").agg(
+    tally = scored.groupBy(*keys, "probability").agg(
         F.sum(LABEL).alias("positives"), F.sum(1 - F.col(LABEL)).alias("negatives")
     )
     positives, negatives, chosen = F.col("positives"), F.col("negatives"), predicts_positive("probability")
     ordered_pairs = F.sum(positives * (F.col("cumulative") - negatives / 2))
     counted = (
-        cumulate(stage(tally), ["model"], "probability", "negatives")
-        .groupBy("model")
+        cumulate(tally, keys, "probability", "negatives")
+        .groupBy(*keys)
         .agg(
+            F.sum(positives + negatives).alias("rows"),
             total(F.when(chosen, positives)).alias("true_positives"),
             total(F.when(chosen, negatives)).alias("false_positives"),
             total(F.when(~chosen, negatives)).alias("true_negatives"),
@@ -46,10 +53,8 @@ def classification_metrics(scores: Mapping[str, DataFrame]) -> DataFrame:
             F.try_divide(ordered_pairs, F.sum(positives).cast("double") * F.sum(negatives)).alias("roc_auc"),
         )
     )
-    every_model = labels_table(stacked.sparkSession, "model", list(scores)).join(counted, "model", "left")
     tp, fp, tn, fn = map(F.col, OUTCOMES)
-    measures = {"accuracy": _share(tp + tn, tp + fp + tn + fn), **_class_measures(tp, fp, fn)}
-    return every_model.fillna(0, list(OUTCOMES)).withColumns(measures).select("model", *OUTCOMES, *MEASURES)
+    return counted.withColumns({"accuracy": _share(tp + tn, F.col("rows")), **_class_measures(tp, fp, fn)})
 
 
 def best_model(metrics: DataFrame, candidates: Sequence[str]) -> DataFrame:

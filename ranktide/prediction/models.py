@@ -39,10 +39,12 @@ class PersistenceModel:
         """The kind of classifier."""
         return self.classifier.NAME
 
-    def score(self, features: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The ``probability`` and ``prediction`` of each feature row, under its unique ``keys``."""
-        estimates = self.classifier.probabilities(self.preprocessing.vectorise(features), keys)
-        return estimates.withColumn("prediction", predicts_positive("probability").cast("int"))
+    def score(self, features: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """The ``kept`` columns of each feature row, unchanged, with its ``probability`` and ``prediction``."""
+        vectors = self.preprocessing.vectorise(features.withColumn("kept", F.struct(*kept)))
+        estimates = self.classifier.probabilities(vectors, ["kept"])
+        prediction = predicts_positive("probability").cast("int")
+        return estimates.select("kept.*", "probability", prediction.alias("prediction"))
 
     def coefficients(self) -> DataFrame:
         """The terms of a logistic regression, the intercept included."""

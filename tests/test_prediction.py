@@ -73,7 +73,7 @@ def test_repeated_or_missing_labels_are_noticed(spark, tables):
     targets = prediction.next_day_target(spark, data)
     faulty = targets.where("id != 'a'").unionByName(targets.where("id = 'b'"))
     with pytest.raises(ValueError, match="for 2 video days"):
-        features.check_one_to_one(features.match_labels(prediction.prediction_features(spark, data), faulty))
+        features.check_one_to_one(prediction.prediction_features(spark, data).join(faulty, list(PAIR_DAY), "left"))
 
 
 @pytest.mark.parametrize(
