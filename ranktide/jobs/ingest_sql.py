@@ -5,11 +5,17 @@ from ranktide.plans.collection_sql import SNAPSHOT_BODIES
 from ranktide.plans.inputs_sql import CLEAN_HISTORY, count_of, date_of, hours, instant_of, utc_day
 
 
-def _field(path: str) -> str:
-    return f"json_extract_string(item, '$.{path}')"
+def item_field(path: str) -> str:
+    """SQL for the text of a value of an ``item``; null for an object or a list."""
+    return plain_text(f"json_extract(item, '$.{path}')")
 
 
-ARCHIVED_ITEMS = f"""
+def plain_text(value: str) -> str:
+    """SQL for the text of a JSON value; null for an object or a list."""
+    return f"if(json_type({value}) IN ('OBJECT', 'ARRAY'), NULL, json_extract_string({value}, '$'))"
+
+
+JSON_ITEMS = f"""
 WITH documents AS (
     SELECT object_key, if(json_valid(body), body, 'null') AS document FROM ({SNAPSHOT_BODIES})
 ), lists AS (
@@ -17,25 +23,34 @@ WITH documents AS (
            json_extract(document, '$[*]') || json_extract(document, '$.items[*]') AS items
     FROM documents
 )
+SELECT object_key, version, unnest(items) AS item, CAST(generate_subscripts(items, 1) AS INT) AS item_position
+FROM lists
+"""
+
+TYPED_ITEMS = f"""
 SELECT object_key, item_position, coalesce(version, 'legacy') AS schema_version,
-       {_field("id")} AS id, {_field("region_code")} AS region_code,
-       {instant_of(_field("fetch_timestamp"))} AS fetch_timestamp,
-       {date_of(_field("fetch_date"))} AS fetch_date,
-       TRY_CAST({count_of(_field("trending_rank"))} AS INT) AS trending_rank,
-       {_field("snippet.title")} AS video_title, {_field("snippet.channelId")} AS channel_id,
-       {_field("category_name")} AS category_name, {_field("channel_name")} AS channel_name,
-       {count_of(_field("channel_subscriber_count"))} AS channel_subscriber_count,
-       {count_of(_field("statistics.viewCount"))} AS view_count,
-       {count_of(_field("statistics.likeCount"))} AS like_count,
-       {count_of(_field("statistics.commentCount"))} AS comment_count
-FROM (SELECT *, unnest(items) AS item, CAST(generate_subscripts(items, 1) AS INT) AS item_position FROM lists)
+       {item_field("id")} AS id, {item_field("region_code")} AS region_code,
+       {instant_of(item_field("fetch_timestamp"))} AS fetch_timestamp,
+       {date_of(item_field("fetch_date"))} AS fetch_date,
+       TRY_CAST({count_of(item_field("trending_rank"))} AS INT) AS trending_rank,
+       {item_field("snippet.title")} AS video_title, {item_field("snippet.channelId")} AS channel_id,
+       {item_field("category_name")} AS category_name, {item_field("channel_name")} AS channel_name,
+       {count_of(item_field("channel_subscriber_count"))} AS channel_subscriber_count,
+       {count_of(item_field("statistics.viewCount"))} AS view_count,
+       {count_of(item_field("statistics.likeCount"))} AS like_count,
+       {count_of(item_field("statistics.commentCount"))} AS comment_count,
+       {count_of(item_field("channel_view_count"))} AS channel_view_count,
+       {count_of(item_field("channel_video_count"))} AS channel_video_count
+FROM ({JSON_ITEMS})
 """
 
-_MERGED = f"""
+ARCHIVED_ITEMS = f"SELECT * EXCLUDE (channel_view_count, channel_video_count) FROM ({TYPED_ITEMS})"
+
+MERGED_HISTORY = f"""
 WITH history AS ({CLEAN_HISTORY})
-SELECT *, 'history' AS source FROM history WHERE fetch_timestamp IS NOT NULL
+SELECT *, 'history' AS source FROM history
 UNION ALL BY NAME
-SELECT *, 'archive' AS source FROM ({ARCHIVED_ITEMS}) ANTI JOIN history USING (id, region_code, fetch_timestamp)
+SELECT *, 'archive' AS source FROM ({TYPED_ITEMS}) ANTI JOIN history USING (id, region_code, fetch_timestamp)
 WHERE id IS NOT NULL AND region_code IS NOT NULL AND fetch_timestamp IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id, region_code, fetch_timestamp ORDER BY object_key, item_position) = 1
 """
@@ -45,16 +60,18 @@ SELECT region_code, {utc_day("fetch_timestamp")} AS day,
        count(*) FILTER (source = 'history') AS existing_rows, count(*) FILTER (source = 'archive') AS inserted_rows,
        count(DISTINCT id) AS unique_videos, count(DISTINCT fetch_timestamp) AS snapshots,
        CAST(coalesce(sum(trending_rank), 0) AS BIGINT) AS rank_sum
-FROM ({_MERGED}) GROUP BY ALL
+FROM ({MERGED_HISTORY}) WHERE fetch_timestamp IS NOT NULL GROUP BY ALL
+"""
+
+COMBINED_HISTORY = f"""
+WITH merged AS ({MERGED_HISTORY})
+SELECT * FROM merged
+UNION ALL BY NAME
+SELECT *, 'collected' AS source FROM ({COLLECTED_ITEMS}) ANTI JOIN merged USING (id, region_code, fetch_timestamp)
 """
 
 COMBINED_LATEST_STATE = f"""
-WITH merged AS ({_MERGED}), combined AS (
-    SELECT * FROM merged
-    UNION ALL BY NAME
-    SELECT *, 'collected' AS source
-    FROM ({COLLECTED_ITEMS}) ANTI JOIN merged USING (id, region_code, fetch_timestamp)
-)
+WITH combined AS (FROM ({COMBINED_HISTORY}) WHERE fetch_timestamp IS NOT NULL)
 SELECT id, region_code, source, fetch_timestamp, video_title, category_name, trending_rank, view_count,
        row_number() OVER pair AS trending_observations,
        CAST(lag(trending_rank) OVER pair AS BIGINT) - trending_rank AS rank_movement,

@@ -1,45 +1,74 @@
 """The tables from which queries and jobs start.
 
 A ``data_dir`` normally holds the input tables. Where it lacks one but holds what a job wrote in its place, that
-is read: the video history, the folder tree of snapshot files, or the audit log.
+is read. The observations are the first of these that is there:
+
+1. the table ``chart_observations``;
+2. ``history/``, which the merging and collecting jobs keep;
+3. ``video_history/``, which ``build_intelligence`` writes;
+4. the snapshot archive, as a table or a folder tree.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranktide.operators.cleaning import CLEAN_COLUMNS, clean_observations
+from ranktide.domain import PAIR
+from ranktide.operators.cleaning import CLEAN_COLUMNS, already_typed, clean_observations
 from ranktide.operators.momentum import video_history
 from ranktide.operators.snapshots import raw_snapshot_sizes, snapshot_sizes
 from ranktide.prediction.experiment import Experiment
 from ranktide.prediction.features import training_dataset
-from ranktide.sources.archive import ARCHIVE_PREFIX, parse_files, read_archive_folder
+from ranktide.sources.archive import (
+    ARCHIVE_PREFIX,
+    archived_items,
+    number_items,
+    parse_files,
+    read_archive_folder,
+    video_fields,
+)
 from ranktide.sources.audit_log import AUDIT_FOLDER, read_audit_log
-from ranktide.sources.storage import exists, stage
-from ranktide.sources.tables import read_table, table_path
+from ranktide.sources.history_table import HistoryTable
+from ranktide.sources.sinks import read_partitioned
+from ranktide.sources.storage import exists, frees_scratch, stage
+from ranktide.sources.tables import has_table, read_table
 
 VIDEO_HISTORY = "video_history"
 
+_RAW_HISTORY = "chart_observations"
+
 
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed observations."""
     if _is_prepared(spark, data_dir):
         return load_history(spark, data_dir).select(*CLEAN_COLUMNS)
-    return clean_observations(read_table(spark, data_dir, "chart_observations"))
+    return load_original_observations(spark, data_dir)
+
+
+def load_original_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed observations from their source, even if a video history has been made of them."""
+    if not has_table(spark, data_dir, _RAW_HISTORY):
+        if (stored := HistoryTable(spark, data_dir)).is_stored:
+            return stored.read().select(*CLEAN_COLUMNS)
+        if has_archive(spark, data_dir):
+            items = archived_items(load_parsed_archive(spark, data_dir)).dropna(subset=PAIR)
+            return number_items(stage(items)).select(*CLEAN_COLUMNS)
+    return clean_observations(read_table(spark, data_dir, _RAW_HISTORY))
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed observations with their momentum."""
     if _is_prepared(spark, data_dir):
-        return spark.read.parquet(f"{data_dir}/{VIDEO_HISTORY}")
-    return video_history(load_observations(spark, data_dir))
+        return already_typed(read_partitioned(spark, f"{data_dir}/{VIDEO_HISTORY}"))
+    return video_history(load_original_observations(spark, data_dir))
 
 
 def load_snapshot_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows of each snapshot."""
-    if _is_prepared(spark, data_dir):
-        return snapshot_sizes(load_history(spark, data_dir))
-    return raw_snapshot_sizes(read_table(spark, data_dir, "chart_observations"))
+    if has_table(spark, data_dir, _RAW_HISTORY):
+        return raw_snapshot_sizes(read_table(spark, data_dir, _RAW_HISTORY))
+    return snapshot_sizes(load_observations(spark, data_dir))
 
 
+@frees_scratch
 def load_experiment(spark: SparkSession, data_dir: str) -> Experiment:
     """The supervised dataset, split by date."""
     return Experiment(stage(training_dataset(load_history(spark, data_dir))))
@@ -57,6 +86,11 @@ def load_parsed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_files(load_snapshot_files(spark, data_dir), keys_may_repeat=not has_archive_tree(spark, data_dir))
 
 
+def load_archived_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with the texts of the videos. A file that was delivered twice is there twice, to spare a shuffle."""
+    return parse_files(load_snapshot_files(spark, data_dir), keys_may_repeat=False, fields=video_fields)
+
+
 def load_run_audits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit records: the ``run_audits`` table, or without one the JSON audit log."""
     if _is_replaced(spark, data_dir, "run_audits", AUDIT_FOLDER):
@@ -64,14 +98,19 @@ def load_run_audits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_audits")
 
 
+def has_archive(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the archive is there in either form."""
+    return has_table(spark, data_dir, "snapshot_files") or has_archive_tree(spark, data_dir)
+
+
 def has_archive_tree(spark: SparkSession, data_dir: str) -> bool:
     """Whether the archive is there as a folder tree instead of a table."""
     return _is_replaced(spark, data_dir, "snapshot_files", ARCHIVE_PREFIX)
 
 
 def _is_prepared(spark: SparkSession, data_dir: str) -> bool:
-    return _is_replaced(spark, data_dir, "chart_observations", VIDEO_HISTORY)
+    return _is_replaced(spark, data_dir, _RAW_HISTORY, VIDEO_HISTORY) and not HistoryTable(spark, data_dir).is_stored
 
 
 def _is_replaced(spark: SparkSession, data_dir: str, table: str, folder: str) -> bool:
-    return exists(spark, f"{data_dir}/{folder}") and not exists(spark, table_path(data_dir, table))
+    return exists(spark, f"{data_dir}/{folder}") and not has_table(spark, data_dir, table)

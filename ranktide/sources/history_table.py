@@ -1,57 +1,107 @@
-"""The stored history: typed observations in a Parquet table with one folder per UTC day."""
+"""The stored history: typed observations in a Parquet table with one folder per UTC day and load."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ranktide.domain import OBSERVATION
+from ranktide.domain import OBSERVATION, PAIR
 from ranktide.functions.times import utc_day
+from ranktide.operators.cleaning import already_typed
+from ranktide.sources.ledgers import Ledger
 from ranktide.sources.sinks import partitioned_append
-from ranktide.sources.storage import exists, write_note
+from ranktide.sources.storage import exists, stage
+from ranktide.sources.tables import read_if_stored
 
-SEED_SOURCE = "history"
+HISTORY_FOLDER = "history"
 
-# ``source`` tells where a row came from and ``load`` which load added it. Only seeded rows have an obs_id.
+# Where rows come from. If several have the same observation, the first of these counts.
+SOURCES = LOADED_SOURCE, ARCHIVE_SOURCE, COLLECTED_SOURCE = ("history", "archive", "collected")
+
+# ``source`` tells where a row came from and ``load`` which load added it.
 _SCHEMA = """
     obs_id bigint, id string, region_code string, fetch_timestamp timestamp, fetch_date date, trending_rank int,
     video_title string, channel_id string, category_name string, channel_name string,
     view_count bigint, like_count bigint, comment_count bigint,
     channel_subscriber_count bigint, channel_view_count bigint, channel_video_count bigint,
-    schema_version string, source string, load bigint, day date
+    schema_version string, channel_looked_up boolean, source string, day date, load bigint
 """
-_SEEDED_MARKER = "_seeded"
 
 
 @dataclass(frozen=True)
 class HistoryTable:
-    """A history that only grows. Every write first leaves out what is stored, so it is safe to repeat."""
+    """The history below an output folder. Every write first leaves out what is stored, so it is safe to repeat.
+
+    Files are only ever added. A row from a snapshot file is superseded if its observation later arrives from a
+    source that counts first; it is then listed as such, and no longer read.
+    """
 
     spark: SparkSession
-    folder: str
+    root: str
+
+    @property
+    def is_stored(self) -> bool:
+        """Whether anything has been written."""
+        return exists(self.spark, self._folder)
 
     def read(self) -> DataFrame:
-        """All stored rows. Those without a time have no ``day``."""
-        return self.spark.read.schema(_SCHEMA).parquet(self.folder)
-
-    def seed(self, observations: DataFrame) -> None:
-        """Fill the table with the loaded history, repeats included, unless that was done before."""
-        marker = f"{self.folder}/{_SEEDED_MARKER}"
-        if exists(self.spark, marker):
-            return
-        if exists(self.spark, self.folder):
-            observations = observations.join(self.read(), "obs_id", "anti")
-        self._append(observations.withColumn("source", F.lit(SEED_SOURCE)), load=0)
-        write_note(self.spark, marker)
+        """All rows that count. Those without a time have no ``day``."""
+        stored = read_if_stored(self.spark, self._folder, _SCHEMA)
+        counted = stored.join(self._superseded.read(), ["source", *OBSERVATION], "anti")
+        return already_typed(counted.select(*stored.columns))
+
+    def corrected_pairs(self, load: int) -> DataFrame:
+        """The videos and markets of which a load superseded a row."""
+        return self._superseded.read().where(F.col("load") == load).select(*PAIR).distinct()
+
+    def add_loaded(self, observations: DataFrame, load: int) -> None:
+        """Add the rows of the loaded history whose obs_id is new, repeated observations included."""
+        new = observations.withColumn("source", F.lit(LOADED_SOURCE))
+        if self.is_stored:
+            new = stage(new.join(self.read().where(F.col("source") == LOADED_SOURCE), "obs_id", "anti"))
+            self._supersede(self._days_of(new), new, load)
+        self._append(new, load)
 
     def insert_new(self, candidates: DataFrame, load: int) -> None:
-        """Add those of the distinct ``candidates`` that the table lacks. Only their days are read or written."""
+        """Add those of the distinct ``candidates`` that the table lacks. Only their days are read or written.
+
+        Each gets an obs_id that depends on the observation alone, and lies above those of the loaded history.
+        """
+        stored = self._days_of(candidates)
+        unrivalled = F.coalesce(precedence() < F.col("rival"), F.lit(True))
+        new = stage(candidates.join(_best_sources(stored), list(OBSERVATION), "left").where(unrivalled))
+        self._supersede(stored, new, load)
+        self._append(new.withColumn("obs_id", F.shiftrightunsigned(F.xxhash64(*OBSERVATION), 2) + 2**62), load)
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.root}/{HISTORY_FOLDER}"
+
+    @property
+    def _superseded(self) -> Ledger:
+        schema = "source string, id string, region_code string, fetch_timestamp timestamp, load bigint"
+        return Ledger(self.spark, f"{self.root}/ledgers/superseded_rows", schema)
+
+    def _days_of(self, rows: DataFrame) -> DataFrame:
         # One value per calendar day, which lets Spark skip all other folders.
-        days = [day for (day,) in candidates.select(utc_day("fetch_timestamp")).distinct().collect()]
-        stored = self.read().where(F.col("day").isin(days)).select(*OBSERVATION).distinct()
-        self._append(candidates.join(stored, list(OBSERVATION), "anti"), load)
+        days = [day for (day,) in rows.select(utc_day("fetch_timestamp")).dropna().distinct().collect()]
+        return self.read().where(F.col("day").isin(days))
+
+    def _supersede(self, stored: DataFrame, new: DataFrame, load: int) -> None:
+        from_files = stored.where(F.col("source") != LOADED_SOURCE)
+        outranked = from_files.join(_best_sources(new), list(OBSERVATION)).where(F.col("rival") < precedence())
+        self._superseded.record(outranked.select("source", *OBSERVATION, F.lit(load).cast("bigint").alias("load")))
 
     def _append(self, rows: DataFrame, load: int) -> None:
         stamped = rows.withColumns({"load": F.lit(load), "day": utc_day("fetch_timestamp")})
-        partitioned_append(stamped.to(StructType.fromDDL(_SCHEMA)), ["day"]).parquet(self.folder)
+        partitioned_append(stamped.to(StructType.fromDDL(_SCHEMA)), ["day", "load"]).parquet(self._folder)
+
+
+def precedence() -> Column:
+    """The place of a row's ``source`` in ``SOURCES``."""
+    return F.array_position(F.lit(list(SOURCES)), F.col("source"))
+
+
+def _best_sources(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*OBSERVATION).agg(F.min(precedence()).alias("rival"))

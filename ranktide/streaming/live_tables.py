@@ -21,7 +21,7 @@ from ranktide.operators.snapshots import MARKET_WINDOW
 from ranktide.operators.state import fold_into_state, state_schema
 from ranktide.sources import schemas
 from ranktide.sources.archive import archived_items, malformed_files, parse_files
-from ranktide.sources.batch_tables import BatchTable, UpsertTable
+from ranktide.sources.batch_tables import BatchTable, KeyedTable, UpsertTable
 from ranktide.sources.storage import stage, staging_scope
 
 _SNAPSHOT_TIMES = "region_code string, fetch_timestamp string"
@@ -57,7 +57,9 @@ class ArchivedObservations(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._files = UpsertTable(spark, f"{folder}/files", "object_key string, is_malformed boolean", ["object_key"])
+        self._files = KeyedTable(
+            spark, f"{folder}/files", "object_key string, day string, is_malformed boolean", ["object_key", "day"]
+        )
         self._observations = BatchTable(
             spark,
             f"{folder}/observations",
@@ -67,9 +69,11 @@ class ArchivedObservations(LiveTable):
         )
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        parsed = stage(parse_files(rows).join(self._files.read(batch), "object_key", "anti"))
+        day = F.substring_index("object_key", "/region=", 1)
+        seen = stage(self._files.lookup(rows.withColumn("day", day), batch))
+        parsed = stage(parse_files(rows.join(seen, "object_key", "anti")))
         self._observations.write(archived_items(parsed), batch)
-        self._files.write(parsed.where("item_position IS NULL OR item_position = 1"), batch)
+        self._files.write(parsed.where("item_position IS NULL OR item_position = 1").withColumn("day", day), batch)
 
     def read(self) -> DataFrame:
         return self._observations.read()
@@ -88,18 +92,18 @@ class FirstSnapshots(LiveTable):
         super().__init__(folder)
         header = "fetch_id bigint, region_code string, fetched_at timestamp"
         self._videos = BatchTable(spark, f"{folder}/videos", f"{header}, trending_rank int, {schemas.VIDEO}")
-        self._outcomes = UpsertTable(
+        self._outcomes = KeyedTable(
             spark,
             f"{folder}/outcomes",
             f"{header}, run_id string, window_start timestamp, records int, outcome string",
-            ["fetch_id"],
+            MARKET_WINDOW,
         )
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        known = self._outcomes.read(batch)
-        new = stage(collection.check_fetches(rows).join(known, "fetch_id", "anti"))
+        checked = stage(collection.check_fetches(rows))
+        known = self._outcomes.lookup(checked, batch)
         taken = known.where(F.col("outcome") == collection.WRITTEN)
-        outcomes = stage(collection.claim_windows(new, taken))
+        outcomes = stage(collection.claim_windows(checked.join(known, "fetch_id", "anti"), taken))
         self._outcomes.write(outcomes, batch)
         self._videos.write(collection.ranked_videos(rows, outcomes), batch)
 

@@ -1,18 +1,19 @@
 """Catching the live tables up with the input tables: functions of ``(spark, data_dir, output_dir)``.
 
-Each streams an input table in several micro-batches and returns the live table when it has caught up. Run
-again with the same ``output_dir``, it resumes from its saved progress.
-"""
+Each streams the files of an input table, in micro-batches of at most ``batch_bytes`` but at least one file, and
+returns the live table when it has caught up. Run again with the same ``output_dir``, it takes in the files added since.
 
-import math
+A stream cannot take back what it has read. So it fails, and names the file, if one has been replaced or removed.
+``files_may_expire`` allows removals, for inputs whose old files are cleared away.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ranktide.plans.inputs import has_archive_tree
-from ranktide.sources.archive import stream_archive_folder
-from ranktide.sources.sinks import write_table
-from ranktide.sources.storage import ANY_FILE_AGE, exists, is_file, output_folder, write_note
+from ranktide.sources.archive import ARCHIVE_PREFIX, stream_archive_folder
+from ranktide.sources.ledgers import FILE_VERSIONS, Ledger, file_versions, require_unchanged
+from ranktide.sources.storage import ANY_FILE_AGE, is_file, output_folder
 from ranktide.sources.tables import require_columns, table_path
 from ranktide.streaming.live_tables import (
     ArchivedObservations,
@@ -23,81 +24,84 @@ from ranktide.streaming.live_tables import (
     WindowCounts,
 )
 
-BATCHES = 3
-
-_DELIVERED_MARKER = "_delivered"
+BATCH_BYTES = 16 << 30
 
 
 def stream_archive_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    files_may_expire: bool = False,
 ) -> DataFrame:
     """Append the items of snapshot files, from the table or a folder tree, to a table as the files arrive."""
     live = ArchivedObservations(spark, f"{output_folder(spark, output_dir)}/live_observations")
-    if has_archive_tree(spark, data_dir):
-        return _follow(live, stream_archive_folder(spark, data_dir))
-    return _catch_up(spark, live, table_path(data_dir, "snapshot_files"), batches)
+    if not has_archive_tree(spark, data_dir):
+        return _catch_up(spark, live, table_path(data_dir, "snapshot_files"), batch_bytes, files_may_expire)
+    snapshots = file_versions(spark, f"{data_dir}/{ARCHIVE_PREFIX}").where("endswith(path, '.json')")
+    return _follow(live, stream_archive_folder(spark, data_dir, batch_bytes), snapshots, files_may_expire)
 
 
 def stream_first_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    files_may_expire: bool = False,
 ) -> DataFrame:
     """Store the first good fetch of each market and window as fetches arrive."""
     live = FirstSnapshots(spark, f"{output_folder(spark, output_dir)}/live_snapshots")
-    return _catch_up(spark, live, table_path(data_dir, "chart_fetches"), batches)
+    return _catch_up(spark, live, table_path(data_dir, "chart_fetches"), batch_bytes, files_may_expire)
 
 
 def stream_window_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    files_may_expire: bool = False,
 ) -> DataFrame:
     """Count the records of each market and window as observations arrive."""
     live = WindowCounts(spark, f"{output_folder(spark, output_dir)}/live_window_counts")
-    return _catch_up(spark, live, table_path(data_dir, "chart_observations"), batches)
+    return _catch_up(spark, live, table_path(data_dir, "chart_observations"), batch_bytes, files_may_expire)
 
 
 def stream_latest_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    files_may_expire: bool = False,
 ) -> DataFrame:
     """Update the state of each video and market as observations arrive."""
     live = LatestStates(spark, f"{output_folder(spark, output_dir)}/live_states")
-    return _catch_up(spark, live, table_path(data_dir, "chart_observations"), batches)
+    return _catch_up(spark, live, table_path(data_dir, "chart_observations"), batch_bytes, files_may_expire)
 
 
 def stream_gap_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    files_may_expire: bool = False,
 ) -> DataFrame:
     """Raise and correct outage alerts as observations arrive."""
     live = GapAlerts(spark, f"{output_folder(spark, output_dir)}/live_gap_alerts")
-    return _catch_up(spark, live, table_path(data_dir, "chart_observations"), batches)
-
+    return _catch_up(spark, live, table_path(data_dir, "chart_observations"), batch_bytes, files_may_expire)
 
-def _catch_up(spark: SparkSession, live: LiveTable, source: str, batches: int) -> DataFrame:
-    """Stream a Parquet table into a live table.
 
-    A folder is streamed where it lies, so a later run takes in the files added since. A single file cannot be
-    read in batches, so its rows are first dealt out into several, once.
-    """
-    single_file = is_file(spark, source)
-    if single_file or _count_files(spark, source):
+def _catch_up(spark: SparkSession, live: LiveTable, source: str, batch_bytes: int, files_may_expire: bool) -> DataFrame:
+    """Stream a Parquet table, where it lies, into a live table."""
+    files = file_versions(spark, source)
+    if not files.isEmpty():
         require_columns(spark.read.parquet(source), StructType.fromDDL(live.INPUT_SCHEMA).names, source)
-    if single_file:
-        source = _deal_out(spark.read.schema(live.INPUT_SCHEMA).parquet(source), f"{live.folder}/landing", batches)
-    options = {"maxFilesPerTrigger": max(math.ceil(_count_files(spark, source) / batches), 1), **ANY_FILE_AGE}
-    return _follow(live, spark.readStream.schema(live.INPUT_SCHEMA).options(**options).parquet(source))
-
-
-def _deal_out(table: DataFrame, folder: str, batches: int) -> str:
-    """Write a table as enough files to give every core one in each batch, unless that was done before."""
-    spark, marker = table.sparkSession, f"{folder}/{_DELIVERED_MARKER}"
-    if not exists(spark, marker):
-        write_table(table.repartition(batches * spark.sparkContext.defaultParallelism), folder)
-        write_note(spark, marker)
-    return folder
-
-
-def _count_files(spark: SparkSession, folder: str) -> int:
-    return spark.read.format("binaryFile").load(folder).count()
+    # Spark streams folders and patterns only, so a single file is named by a pattern that fits nothing else.
+    pattern = f"{source[:-1]}[{source[-1]}]" if is_file(spark, source) else source
+    reader = spark.readStream.schema(live.INPUT_SCHEMA).options(**ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
+    return _follow(live, reader.parquet(pattern), files, files_may_expire)
 
 
-def _follow(live: LiveTable, stream: DataFrame) -> DataFrame:
+def _follow(live: LiveTable, stream: DataFrame, files: DataFrame, files_may_expire: bool) -> DataFrame:
+    require_unchanged(Ledger(files.sparkSession, f"{live.folder}/input_files", FILE_VERSIONS), files, files_may_expire)
     live.start(stream).awaitTermination()
     return live.read()

@@ -1,17 +1,22 @@
 """The collector and the loading jobs: what they store, and that repeating or restarting them is safe."""
 
 import json
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
+from ranktide.jobs import collect, ingest
 from ranktide.jobs.collect import collect_run_audit, collect_snapshots
 from ranktide.jobs.ingest import collect_to_latest_state, merge_archive_into_history
 from ranktide.plans.collection import validate_fetches
 from ranktide.plans.runs import failure_types
-from ranktide.sources import batch_tables, history_table
-from tests.support.results import only, values
+from ranktide.sources import batch_tables
+from ranktide.sources.audit_log import read_audit_log
+from ranktide.sources.ledgers import Ledger
+from tests.support.results import only, records, values
 from tests.support.stops import Stopped, stop_before_marker
-from tests.support.tables import day, fetch, item, observation, snapshot_file, video
+from tests.support.tables import arrow_table, day, fetch, item, observation, snapshot_file, video
 
 WINDOW = "year=2025/month=01/day=06/region=US/window=06"
 
@@ -102,7 +107,7 @@ def test_a_merge_adds_only_new_observations_and_leaves_other_days_alone(spark, t
     ]
     merged = files_below(tmp_path / "history")
     assert seeded.items() <= merged.items()
-    assert {path.parent.name for path in merged.keys() - seeded.keys()} == {"day=2025-01-06"}
+    assert {path.parts[0] for path in merged.keys() - seeded.keys()} == {"day=2025-01-06"}
 
     merge_archive_into_history(spark, data, str(tmp_path))
     assert files_below(tmp_path / "history") == merged
@@ -111,8 +116,9 @@ def test_a_merge_adds_only_new_observations_and_leaves_other_days_alone(spark, t
 
 def test_files_that_a_killed_merge_had_not_committed_are_not_adopted(spark, tables, tmp_path):
     data = tables(chart_observations=[observation("a", 0)], snapshot_files=[snapshot_file("1.json", [item("a", 24)])])
-    merge_archive_into_history(spark, data, str(tmp_path))
-    # This is where a finished task's files lie when the application dies before the job is committed.
+    # An application that dies before its job is committed has recorded no file as read, and leaves its tasks' here.
+    with patch.object(Ledger, "record"):
+        merge_archive_into_history(spark, data, str(tmp_path))
     uncommitted = tmp_path / "history/_temporary/0/task_202501060000_0001_m_000000"
     uncommitted.mkdir(parents=True)
     (tmp_path / "history/day=2025-01-07").rename(uncommitted / "day=2025-01-07")
@@ -127,8 +133,9 @@ def test_the_latest_state_survives_stops_and_late_files(spark, tables, tmp_path)
         "chart_fetches": [fetch(1, hours=12, ids="a")],
     }
     data, output = tables(**inputs), str(tmp_path)
-    for module, marker in [(history_table, "_seeded"), (batch_tables, "batch=1/")]:
-        with stop_before_marker(module, marker), pytest.raises(Stopped):
+    before_files_are_recorded = patch.object(Ledger, "record", side_effect=Stopped)
+    for stop in (before_files_are_recorded, stop_before_marker(batch_tables, "latest_state/batch=1/")):
+        with stop, pytest.raises(Stopped):
             collect_to_latest_state(spark, data, output)
 
     shown = ("source", "trending_observations", "rank_movement", "view_velocity")
@@ -137,3 +144,54 @@ def test_the_latest_state_survives_stops_and_late_files(spark, tables, tmp_path)
     late_file = snapshot_file("late.json", [item("a", 6, rank=4, views="400")])
     updated = collect_to_latest_state(spark, tables(**inputs, snapshot_files=[late_file]), output)
     assert values(updated, *shown) == [("collected", 4, 3, 100)]
+
+
+def test_a_failing_write_leaves_one_failed_record(spark, tables, tmp_path):
+    data = tables(chart_fetches=[fetch(1, hours=0), fetch(2, hours=1)])
+    for _ in range(2):
+        with patch.object(collect, "write_snapshots", side_effect=OSError("disk full")), pytest.raises(OSError):
+            collect_snapshots(spark, data, str(tmp_path))
+    shown = ("run_id", "status", "records_fetched", "records_written", "error_type", "error_message")
+    assert values(read_audit_log(spark, str(tmp_path)), *shown) == [
+        ("run1", "FAILED", 2, 0, "OSError", "disk full"),
+        ("run2", "SUCCESS", 2, 0, None, None),
+    ]
+
+
+def test_a_run_that_stopped_before_its_audit_is_credited_with_what_it_stored(spark, tables, tmp_path):
+    data = tables(chart_fetches=[fetch(1, hours=0), fetch(2, hours=1)])
+    with patch.object(collect, "append_to_audit_log", side_effect=Stopped), pytest.raises(Stopped):
+        collect_snapshots(spark, data, str(tmp_path))
+    assert collect_snapshots(spark, data, str(tmp_path)).count() == 2
+    assert values(read_audit_log(spark, str(tmp_path)), "run_id", "records_written") == [("run1", 2), ("run2", 0)]
+
+
+def test_after_the_loaded_history_grows_a_rerun_equals_a_fresh_run(spark, tables, tmp_path):
+    files = {"snapshot_files": [snapshot_file("1.json", [item("a", 6, rank=4), item("c", 6)])]}
+    history = [observation("a", 0, rank=9), observation("c", 0)]
+    collect_to_latest_state(spark, tables(chart_observations=history, **files), str(tmp_path))
+
+    # One new video, and one observation that had so far been known from the archive alone.
+    grown = tables(chart_observations=[*history, observation("b", 0), observation("a", 6, rank=3)], **files)
+    rerun = collect_to_latest_state(spark, grown, str(tmp_path))
+    assert records(rerun, "id") == records(collect_to_latest_state(spark, grown), "id")
+    assert values(rerun, "id", "source", "trending_observations", "rank_movement") == [
+        ("a", "history", 2, 6),
+        ("b", "history", 1, None),
+        ("c", "archive", 2, 0),
+    ]
+
+
+def test_a_rerun_with_one_new_file_parses_one_body_and_reads_one_day(spark, tables, tmp_path):
+    files = [snapshot_file(f"{number}.json", [item("a", 24 * number)]) for number in range(3)]
+    data = tables(chart_observations=[observation("b", 48)], snapshot_files=files[:2])
+    ingest.update_history(spark, data, str(tmp_path), collect=False)
+    # The other days are made unreadable on purpose, so that opening them would fail.
+    for stored in (tmp_path / "history").glob("day=2025-01-0[67]/*/part-*"):
+        stored.write_bytes(b"unreadable")
+
+    pq.write_table(arrow_table("snapshot_files", files), f"{data}/snapshot_files.parquet")
+    with patch.object(ingest, "parse_files", wraps=ingest.parse_files) as parse:
+        history = ingest.update_history(spark, data, str(tmp_path), collect=False)
+    assert values(parse.call_args.args[0], "object_key") == ["raw/trending/2.json"]
+    assert values(history.read().where("day = DATE '2025-01-08'"), "id") == ["a", "b"]

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ranktide.concurrency import map_concurrently
@@ -105,4 +106,14 @@ def test_upserts_replace_by_key_and_readers_start_at_the_last_whole_batch(spark,
         table.write(spark.createDataFrame(pa.table({"key": list(keys), "value": [batch] * len(keys)})), batch)
     assert dict(values(table.read(), "key", "value")) == {"a": 3, "b": 1, "c": 2, "d": 2}
     assert dict(values(table.read(before=2), "key", "value")) == {"a": 0, "b": 1, "c": 1}
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
+    assert {Path(file).parents[1].name for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.write(spark.range(100), 0)
+    # The files that do not hold the key are made unreadable on purpose, so that opening them would fail.
+    others = [file for file in tmp_path.rglob("part-*") if 7 not in pq.read_table(file)["id"].to_pylist()]
+    for file in others:
+        file.write_bytes(b"unreadable")
+    assert len(others) > 30 and values(table.lookup(spark.range(7, 8), 1), "id") == [7]

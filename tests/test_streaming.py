@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from ranktide.plans.collection_sql import FETCH_OUTCOMES
 from ranktide.sources import batch_tables
+from ranktide.sources.ledgers import ChangedInputError
 from ranktide.sources.tables import MissingColumnsError
 from ranktide.streaming import replay
 from ranktide.streaming.live_tables import ArchivedObservations, FirstSnapshots
 from tests.support.results import only, records, run_sql, values
 from tests.support.stops import stop_before_marker
-from tests.support.tables import arrow_table, at, fetch, item, observation, snapshot_file, video
+from tests.support.tables import arrow_table, at, fetch, item, observation, snapshot_file, video, write_tables
 
 
 class Feed:
@@ -32,9 +33,9 @@ class Feed:
         pq.write_table(arrow_table(self.table, list(rows)), path)
         os.utime(path, (at(number).timestamp(),) * 2)
 
-    def catch_up(self):
+    def catch_up(self, **options):
         """Run the job with one delivery per batch."""
-        return self.job(self.spark, str(self.folder), self.output, batches=100)
+        return self.job(self.spark, str(self.folder), self.output, batch_bytes=1, **options)
 
     def stop_in_second_batch(self, table):
         with stop_before_marker(batch_tables, f"{table}/batch=1/"), pytest.raises(StreamingQueryException):
@@ -126,3 +127,26 @@ def test_late_snapshots_split_shorten_and_withdraw_alerts(spark, tmp_path):
 
     feed.deliver(observation("a", 9), observation("a", 14))
     assert values(feed.catch_up(), "gap_start", "gap_end") == [(at(14), at(30))]
+
+
+def test_a_replaced_input_file_is_named_instead_of_ignored(spark, tmp_path):
+    data, output = write_tables(tmp_path, chart_observations=[observation("a", 0)]), f"{tmp_path}/output"
+    for _ in range(2):
+        assert values(replay.stream_window_counts(spark, data, output), "records_received") == [1]
+    write_tables(tmp_path, chart_observations=[observation("a", hours) for hours in (0, 6, 12)])
+    with pytest.raises(ChangedInputError, match="chart_observations.parquet"):
+        replay.stream_window_counts(spark, data, output)
+
+
+def test_batches_are_bounded_by_bytes_and_files_expire_only_if_allowed(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "chart_observations", replay.stream_window_counts)
+    for hours in range(5):
+        feed.deliver(observation("a", hours))
+    room_for_two = int(2.5 * (feed.files / "0.parquet").stat().st_size)
+    replay.stream_window_counts(spark, str(tmp_path), feed.output, batch_bytes=room_for_two)
+    assert len(list((tmp_path / "output/live_window_counts/windows").glob("batch=*"))) == 3
+
+    (feed.files / "0.parquet").unlink()
+    with pytest.raises(ChangedInputError, match="0.parquet"):
+        feed.catch_up()
+    assert values(feed.catch_up(files_may_expire=True), "records_received") == [5]
