@@ -3,8 +3,8 @@
 import argparse
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -20,16 +20,17 @@ _WRITERS = {"parquet": write_table, "json": write_json, "csv": write_csv}
 _OPTION_TYPES = {
     int: {"type": int},
     float: {"type": float},
-    datetime: {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},
+    bool: {"action": "store_true"},
+    datetime | None: {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},
     Sequence[str]: {"nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},
     Callable[[str], str] | None: {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"},
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one query or job, show the start of its result, and export the result if asked to."""
-    parser = build_parser()
+    parser = parser or build_parser()
     options = vars(parser.parse_args(arguments))
     function, master, export_dir, export_format, shown = (
         options.pop(name) for name in ("function", "master", "export_dir", "format", "show")
@@ -45,11 +46,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(shown, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="ranktide", description="Analytics for snapshots of video charts.")
+def build_parser(
+    functions: Mapping[str, Callable[..., DataFrame]] | None = None,
+    program: str = "ranktide",
+    purpose: str = "Analytics for snapshots of video charts.",
+) -> argparse.ArgumentParser:
+    """The parser of a subcommand for each of ``functions``, by default for all chart queries and jobs."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="QUERY_OR_JOB")
-    for name, function in entry_points().items():
+    for name, function in (functions or entry_points()).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_parameters(command, function)
@@ -64,11 +69,10 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_parameters(command: argparse.ArgumentParser, function: Callable[..., DataFrame]) -> None:
     command.add_argument("data_dir", help="folder of the input tables")
     for parameter in list(inspect.signature(function).parameters.values())[2:]:
-        default = datetime.now(UTC) if parameter.annotation is datetime else parameter.default
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            default=default,
+            default=parameter.default,
             required=parameter.name == "output_dir",
-            help=None if default is None else "default: %(default)s",
+            help=None if parameter.default is None else "default: %(default)s",
             **_OPTION_TYPES.get(parameter.annotation, {}),
         )

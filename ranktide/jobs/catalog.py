@@ -1,21 +1,48 @@
-"""The catalog job."""
+"""The catalog jobs: one row per video, and the reports on those rows."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ranktide.functions.aggregates import total
 from ranktide.jobs.outputs import write_outputs
+from ranktide.jobs.quarantine import quarantine_files
 from ranktide.operators import catalog, trend
-from ranktide.plans.catalog import video_catalog
+from ranktide.operators.grouping import overall
+from ranktide.plans.catalog import catalog_of_files, video_catalog
+from ranktide.plans.inputs import load_archived_videos
 from ranktide.sources.sinks import write_json, write_table
-from ranktide.sources.storage import output_folder, staging_scope
+from ranktide.sources.storage import output_folder, stage, staging_scope
+from ranktide.sources.tables import read_table
 
 
 @staging_scope()
 def catalog_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the video catalog, its trends, forecast and channel comparisons, and return its JSON summary."""
     folder = output_folder(spark, output_dir)
-    videos = write_table(video_catalog(spark, data_dir), f"{folder}/video_catalog")
+    return _write_reports(write_table(video_catalog(spark, data_dir), f"{folder}/video_catalog"), folder)
+
+
+@staging_scope()
+def archive_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the same outputs from the snapshot archive alone, and return the catalog with the item behind each row.
+
+    Malformed files are quarantined, and ``load_counts`` tells how many files, items and videos there were.
+    """
+    folder, categories = output_folder(spark, output_dir), read_table(spark, data_dir, "video_categories")
+    parsed = stage(load_archived_videos(spark, data_dir))
+    quarantine_files(parsed, folder)
+    videos = write_table(catalog_of_files(parsed, categories), f"{folder}/video_catalog")
+    files = parsed.where("NOT is_malformed").groupBy("object_key").agg(F.max("item_position").alias("items"))
+    counts = files.agg(F.count("*").alias("files_loaded"), total("items").alias("raw_items"))
+    write_json(counts.withColumn("catalog_videos", overall(videos, F.count("*"))), f"{folder}/load_counts")
+    _write_reports(videos, folder)
+    return videos
+
+
+def _write_reports(videos: DataFrame, folder: str) -> DataFrame:
+    """Write the reports on a stored catalog, and return its summary."""
     outputs = {
         "weekly_trend_fit": lambda: trend.weekly_trend_fit(trend.weekly_medians(videos)),
         "top_channels": partial(catalog.top_channels, videos),
@@ -23,7 +50,7 @@ def catalog_analysis(spark: SparkSession, data_dir: str, output_dir: str | None
         "engagement_leaders": partial(catalog.engagement_leaders, videos),
         "catalog_profile": partial(catalog.catalog_profile, videos),
     }
-    tables = write_outputs(spark, folder, outputs)
+    tables = write_outputs(videos.sparkSession, folder, outputs)
     fit = tables["weekly_trend_fit"]
     forecast = write_table(trend.weekly_views_forecast(fit), f"{folder}/weekly_views_forecast")
     summary = catalog.catalog_summary(videos, tables["top_channels"], fit, forecast)

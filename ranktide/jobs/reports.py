@@ -1,7 +1,7 @@
 """Report jobs: load the history once, and write tables from it."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ranktide.domain import EXPECTED_RECORDS
 from ranktide.functions.aggregates import total
+from ranktide.jobs.intelligence import TREND_REPORTS
 from ranktide.jobs.outputs import row_counts, write_outputs
 from ranktide.operators import (
     categories,
@@ -22,28 +23,13 @@ from ranktide.operators import (
     snapshots,
     turnover,
 )
-from ranktide.operators.cleaning import clean_observations
 from ranktide.operators.grouping import overall
-from ranktide.plans.inputs import (
-    VIDEO_HISTORY,
-    load_history,
-    load_observations,
-    load_run_audits,
-    load_snapshot_sizes,
-)
+from ranktide.plans.inputs import load_history, load_observations, load_run_audits, load_snapshot_sizes
 from ranktide.plans.lifecycle import lifecycle_summary
-from ranktide.plans.runs import DEFAULT_AS_OF
 from ranktide.sources.sinks import write_csv, write_json, write_table
-from ranktide.sources.storage import output_folder, stage, staging_scope
-from ranktide.sources.tables import read_table
-
-# The tables that sum up a video history, and the further reports of the full history job.
-TREND_REPORTS = {
-    "channel_trends": channels.channel_trends,
-    "category_trends": categories.category_trends,
-    "regional_trends": markets.regional_trends,
-    "reach_performance": reach.reach_performance,
-}
+from ranktide.sources.storage import frees_scratch, output_folder, stage, staging_scope
+
+# The reports that need nothing but the video history.
 HISTORY_REPORTS = {
     "channel_size_performance": channels.channel_size_performance,
     "subscriber_rank_correlation": channels.subscriber_rank_correlation,
@@ -72,7 +58,7 @@ class InconsistentReportError(RuntimeError):
 
 @staging_scope()
 def history_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Write and verify all lifecycle, channel, category, market, quality and run reports; return their sizes."""
     folder = output_folder(spark, output_dir)
@@ -84,7 +70,7 @@ def history_report(
         "snapshot_transitions": partial(turnover.snapshot_transitions, history, sizes),
         "snapshot_completeness": partial(snapshots.with_completion, sizes),
         "collection_gaps": partial(snapshots.collection_gaps, sizes),
-        "run_health_summary": partial(runs.run_health_summary, audits, as_of),
+        "run_health_summary": partial(runs.run_health_summary, audits, as_of or datetime.now(UTC)),
         "daily_run_health": partial(runs.daily_run_health, audits),
         "failure_types": partial(runs.failure_types, audits),
     }
@@ -110,27 +96,6 @@ def verify_reports(reports: Mapping[str, DataFrame], history: DataFrame) -> None
         raise InconsistentReportError("; ".join(problems))
 
 
-@staging_scope()
-def build_intelligence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the video history, the six tables drawn from it and their sizes, and return the rising videos.
-
-    The output folder can then be the ``data_dir`` of the queries on the history. They read the stored video
-    history, and neither parse nor sort it again.
-    """
-    folder = output_folder(spark, output_dir)
-    measured = momentum.video_history(clean_observations(read_table(spark, data_dir, "chart_observations")))
-    history = write_table(momentum.with_acceleration(measured), f"{folder}/{VIDEO_HISTORY}")
-    states = momentum.latest_states(history)
-    outputs = {
-        "latest_video_state": lambda: states,
-        "rising_videos": partial(momentum.rising_videos, states),
-        **{name: partial(report, history) for name, report in TREND_REPORTS.items()},
-    }
-    tables = {VIDEO_HISTORY: history, **write_outputs(spark, folder, outputs)}
-    write_json(row_counts(tables, "output").coalesce(1), f"{folder}/row_counts")
-    return tables["rising_videos"]
-
-
 def data_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the headline figures of data quality as one JSON document, and return them."""
     health = quality.data_health(load_observations(spark, data_dir))
@@ -168,21 +133,21 @@ def market_composition(spark: SparkSession, data_dir: str, output_dir: str | Non
     return stored
 
 
+@frees_scratch
 def lifecycle_explorer(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     region: str | None = None,
     category: str | None = None,
-    band: str | None = "Rank 11-50",
-    title: str | None = "live",
+    band: str | None = None,
+    title: str | None = None,
 ) -> DataFrame:
     """Search the lifecycles, export all matches as CSV, and return the 500 longest.
 
-    The default is the standing search for live content that entered in mid-chart. An empty band or title
-    matches everything.
+    Only the criteria that are given apply: a market, a category, an entry band such as "Rank 11-50", and a text
+    that the title must hold.
     """
-    found = lifecycle.search_lifecycles(lifecycle_summary(spark, data_dir), region, category, band or None, title)
-    matches = stage(found)
+    matches = stage(lifecycle.search_lifecycles(lifecycle_summary(spark, data_dir), region, category, band, title))
     write_csv(matches.orderBy(*lifecycle.longest_first()), f"{output_folder(spark, output_dir)}/lifecycles")
-    return lifecycle.longest_lifecycles(matches)
+    return stage(lifecycle.longest_lifecycles(matches))

@@ -1,6 +1,8 @@
 """DuckDB SQL for what the serving artifacts hold, as far as it does not depend on the model."""
 
-from ranktide.plans.inputs_sql import utc_day
+from ranktide.jobs.ingest_sql import COMBINED_HISTORY
+from ranktide.plans.inputs_sql import VIDEO_HISTORY, on_history, utc_day
+from ranktide.plans.lifecycle_sql import LIFECYCLE_SUMMARY
 from ranktide.plans.momentum_sql import DAILY_LAST_OBSERVATION, LATEST_VIDEO_STATE, STRONGEST_RISE
 
 RISING_TODAY = f"""
@@ -23,3 +25,26 @@ WITH states AS ({LATEST_VIDEO_STATE}), daily AS ({DAILY_LAST_OBSERVATION}), reco
 SELECT artifact, region_code, count(*) AS row_count, count(DISTINCT id) AS unique_videos
 FROM records GROUP BY ALL
 """
+
+_MARKET_FIGURES = f"""
+WITH history AS (
+    SELECT region_code, count(*) AS observations, avg(view_velocity) AS velocity FROM ({VIDEO_HISTORY}) GROUP BY ALL
+), daily AS (
+    SELECT region_code, count(*) AS days, count(*) FILTER (fetch_date = newest_day) AS scored
+    FROM (SELECT *, max(fetch_date) OVER () AS newest_day FROM ({DAILY_LAST_OBSERVATION})) GROUP BY ALL
+), states AS (
+    SELECT region_code, count(*) AS pairs, count(*) FILTER (rank_movement > 0) AS rising, max(fetch_timestamp) AS newest
+    FROM ({LATEST_VIDEO_STATE}) GROUP BY ALL
+), lives AS (
+    SELECT region_code, max(observed_lifetime_days) AS longest_life_days FROM ({LIFECYCLE_SUMMARY}) GROUP BY ALL
+), risers AS (
+    SELECT region_code, list(id ORDER BY position) AS ids FROM ({RISING_TODAY}) GROUP BY ALL
+)
+SELECT region_code, observations, velocity AS average_view_velocity, coalesce(days, 0) AS daily_rows,
+       coalesce(pairs, 0) AS states, coalesce(rising, 0) AS rising_states, newest AS newest_snapshot,
+       coalesce(scored, 0) AS scored_states, longest_life_days, coalesce(ids, []) AS rising_ids
+FROM history LEFT JOIN daily USING (region_code) LEFT JOIN states USING (region_code)
+LEFT JOIN lives USING (region_code) LEFT JOIN risers USING (region_code)
+"""
+
+REFRESHED_MARKET_FIGURES = on_history(_MARKET_FIGURES, COMBINED_HISTORY, "obs_id")

@@ -4,7 +4,7 @@ The library calls no language model itself. The caller passes any function from
 one, each brief is a plain sentence filled in from the package.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -56,25 +56,63 @@ TOPICS = {
     ),
 }
 
-NO_EVIDENCE = "The fact package holds nothing on this."
+_IN_THREE_SECTIONS = " Answer under three headings: what stands out, the evidence for it, and what to watch next."
+_SCORED_RISERS = "filter(rising_videos, video -> video.probability IS NOT NULL)"
+
+# The executive briefs.
+LENSES = {
+    lens: topic._replace(question=topic.question + _IN_THREE_SECTIONS)
+    for lens, topic in {
+        "overall": TOPICS["trend_summary"],
+        "momentum": TOPICS["rising_videos"]._replace(question="Which videos are gaining ranks and views fastest?"),
+        "prediction": Topic(
+            "Which of the rising videos are likely to stay on their chart tomorrow, and which are at risk?",
+            ("rising_videos",),
+            f"""concat('The model expects ', size(filter(rising_videos, video -> video.prediction = 1)), ' of the ',
+                       nullif(size({_SCORED_RISERS}), 0), ' scored risers to stay on their chart tomorrow.')""",
+        ),
+        "regional": TOPICS["market_comparison"],
+    }.items()
+}
 
+# The package grows with the markets, and a prompt must not. It lists this many at most.
+MAX_MARKETS = 25
 
-def prompt(question: str, sections: tuple[str, ...] = tuple(SECTIONS)) -> Column:
-    """The prompt that puts a question about a fact package, as a column of that package."""
-    facts = F.to_json(F.struct("metadata", *sections), JSON_OPTIONS)
-    return F.concat_ws("\n\n", F.lit(INSTRUCTIONS), facts, F.lit(question))
+NO_EVIDENCE = "The fact package holds nothing on this."
 
 
-def write_briefs(package: DataFrame, language_model: Callable[[str], str] | None = None) -> DataFrame:
+def prompt(question: str, sections: tuple[str, ...] = tuple(SECTIONS), max_markets: int = MAX_MARKETS) -> Column:
+    """The prompt that puts a question about a fact package, as a column of that package.
+
+    Of more than ``max_markets`` markets it lists those with the most observations, and says so.
+    """
+    by_size = "array_sort(regional_trends, (left, right) -> int(sign(right.observations - left.observations)))"
+    is_cut = F.size("regional_trends") > max_markets
+    listed = F.when(is_cut, F.slice(F.expr(by_size), 1, max_markets)).otherwise(F.col("regional_trends"))
+    shown = F.struct(
+        F.col("metadata").withField("regions", listed["region_code"]).alias("metadata"),
+        *[listed.alias(name) if name == "regional_trends" else name for name in sections],
+    )
+    caveat = F.format_string(f"Only the {max_markets} largest of %d markets are listed.", F.size("regional_trends"))
+    parts = [F.lit(INSTRUCTIONS), F.to_json(shown, JSON_OPTIONS), F.when(is_cut, caveat), F.lit(question)]
+    return F.concat_ws("\n\n", *parts)
+
+
+def write_briefs(
+    package: DataFrame,
+    language_model: Callable[[str], str] | None = None,
+    topics: Mapping[str, Topic] = TOPICS,
+    max_markets: int = MAX_MARKETS,
+) -> DataFrame:
     """One row per topic with its prompt, its text, and the ``author`` of that text."""
     drafts = [
         F.struct(
             F.lit(name).alias("topic"),
             F.lit("template" if language_model is None else "language_model").alias("author"),
             F.coalesce(F.expr(topic.sentence), F.lit(NO_EVIDENCE)).alias("brief"),
-            prompt(topic.question, topic.sections).alias("prompt"),
+            prompt(topic.question, topic.sections, max_markets).alias("prompt"),
         )
-        for name, topic in TOPICS.items()
+        for name, topic in topics.items()
     ]
     briefs = package.select(F.inline(F.array(*drafts)))
     if language_model is None:

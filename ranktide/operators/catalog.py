@@ -2,6 +2,8 @@
 
 from functools import reduce
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +35,10 @@ MEASURED_COLUMNS = ("channel_title", "category", "published_at", *VIDEO_COUNTS,
 _CHANNEL = "channel_title"
 
 
-def video_catalog(raw: DataFrame, categories: DataFrame) -> DataFrame:
+def video_catalog(raw: DataFrame, categories: DataFrame, load_order: Sequence[str]) -> DataFrame:
     """Each video's first loaded row with a valid publication time, if it had views then.
 
-    Missing text becomes empty, and a missing or unreadable count 0.
+    The columns of ``load_order`` are kept. Missing text becomes empty, and a missing or unreadable count 0.
     """
     texts = {
         "title": F.col("snippet.title"),
@@ -48,20 +50,21 @@ def video_catalog(raw: DataFrame, categories: DataFrame) -> DataFrame:
         "tags": F.array_join("snippet.tags", TAG_SEPARATOR),
     }
     flat = raw.select(
-        "obs_id",
+        *load_order,
         F.col("id").alias("video_id"),
         *[text.alias(name) for name, text in texts.items()],
         "statistics.*",
         parse_instant("snippet.published_at").alias("published_at"),
         "fetch_date",
     )
-    first = first_per_group(where_known(flat, "published_at"), ["video_id"], ["obs_id"])
+    first = first_per_group(where_known(flat, "published_at"), ["video_id"], load_order)
     counts = {name: F.zeroifnull(parse_count(name)) for name in VIDEO_COUNTS}
     viewed = first.withColumns({**counts, "fetch_date": parse_date("fetch_date")}).where("view_count > 0")
     titled = attach(viewed, categories.withColumnRenamed("title", "category"), ["category_id"])
     reactions = (F.col("like_count") + F.col("comment_count")) * 100
     return titled.fillna({**dict.fromkeys(texts, ""), "category": OTHER_CATEGORY}).select(
         "video_id",
+        *load_order,
         *texts,
         *counts,
         "category",

@@ -9,6 +9,7 @@ from ranktide.functions.aggregates import median_of_tally
 from ranktide.functions.numbers import percentage
 from ranktide.operators.cleaning import dated
 from ranktide.operators.grouping import attach, fill_calendar
+from ranktide.sources.storage import stage
 
 MARKET_DAY = ("region_code", "fetch_date")
 
@@ -72,7 +73,7 @@ def with_market_standing(groups: DataFrame, subject: str, rank_name: str) -> Dat
     and are then dropped. Only the distinct counts of a market are ranked: ``n`` rows cannot make more than
     ``sqrt(2 * n)`` of them, however many subjects there are.
     """
-    groups = groups.withColumn("_level", F.when(F.isnotnull(subject), F.col("observations")))
+    groups = stage(groups).withColumn("_level", F.when(F.isnotnull(subject), F.col("observations")))
     market = Window.partitionBy("region_code")
     levels = (
         groups.groupBy("region_code", "_level")

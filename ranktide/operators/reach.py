@@ -10,7 +10,7 @@ from ranktide.functions.aggregates import last_known
 from ranktide.functions.numbers import per_positive
 from ranktide.functions.times import week_start
 from ranktide.operators.cleaning import chronological, dated
-from ranktide.operators.grouping import attach, overall
+from ranktide.operators.grouping import attach, overall, top_per_group
 from ranktide.operators.lenses import (
     FULL_HISTORY,
     with_category_lens,
@@ -48,15 +48,7 @@ def cross_region_rank(observations: DataFrame) -> DataFrame:
 
 def video_reach(observations: DataFrame) -> DataFrame:
     """The markets of each video. ``local_position`` ranks the videos that stayed in one market by their rows."""
-    videos = observations.groupBy("id").agg(
-        F.sort_array(F.collect_set("region_code")).alias("region_list"),
-        *measures("observations"),
-        F.min("fetch_timestamp").alias("first_seen"),
-        F.max("fetch_timestamp").alias("last_seen"),
-        last_known("video_title", "region_code", *chronological()).alias("video_title"),
-    )
-    videos = videos.withColumn("regions_trending", F.size("region_list").cast("bigint"))
-    videos = videos.withColumn("home", F.when(~_has_crossed(), F.col("region_list")[0]))
+    videos = _videos(observations).withColumn("home", F.when(~_has_crossed(), F.col("region_list")[0]))
     numbered = over_slices(videos, ["home"], [F.desc("observations"), "id"], position=position())
     all_regions = overall(observations, F.count_distinct("region_code"))
     return numbered.select(
@@ -73,11 +65,16 @@ def video_reach(observations: DataFrame) -> DataFrame:
     )
 
 
-def top_local_videos(reach: DataFrame, count: int = 5) -> DataFrame:
+def reach_types(observations: DataFrame) -> DataFrame:
+    """The ``reach_type`` of each video."""
+    return reach_counts(observations, ["id"]).select("id", _reach_type().alias("reach_type"))
+
+
+def top_local_videos(observations: DataFrame, count: int = 5) -> DataFrame:
     """The leading videos of each market among those that trended nowhere else."""
-    home = F.col("region_list")[0].alias("region_code")
-    leading = reach.where(F.col("local_position") <= count)
-    return leading.select(home, "local_position", "id", "video_title", "observations")
+    local = _videos(observations).where(~_has_crossed()).withColumn("region_code", F.col("region_list")[0])
+    leading = top_per_group(local, ["region_code"], [F.desc("observations"), "id"], count)
+    return leading.selectExpr("region_code", "position AS local_position", "id", "video_title", "observations")
 
 
 def reach_performance(history: DataFrame) -> DataFrame:
@@ -159,6 +156,17 @@ def approx_distinct_reach(observations: DataFrame, precision_bits: int = 14) ->
     )
 
 
+def _videos(observations: DataFrame) -> DataFrame:
+    videos = observations.groupBy("id").agg(
+        F.sort_array(F.collect_set("region_code")).alias("region_list"),
+        *measures("observations"),
+        F.min("fetch_timestamp").alias("first_seen"),
+        F.max("fetch_timestamp").alias("last_seen"),
+        last_known("video_title", "region_code", *chronological()).alias("video_title"),
+    )
+    return videos.withColumn("regions_trending", F.size("region_list").cast("bigint"))
+
+
 def _has_crossed() -> Column:
     return F.col("regions_trending") >= CROSS_REACH
 

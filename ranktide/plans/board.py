@@ -7,7 +7,7 @@ from ranktide.operators import board
 from ranktide.operators.lenses import narrow
 from ranktide.operators.momentum import CARD_COLUMNS
 from ranktide.plans.momentum import latest_video_state
-from ranktide.sources.storage import stage
+from ranktide.sources.storage import stage, stores_result
 
 
 def current_board(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
@@ -16,16 +16,19 @@ def current_board(spark: SparkSession, data_dir: str, category: str | None = Non
     return narrow(board.current_board(states), category_name=category)
 
 
+@stores_result
 def pulse_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many videos on the board are rising or new, and of which categories they are."""
     return board.pulse_kpis(current_board(spark, data_dir))
 
 
+@stores_result
 def board_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-ranked videos on the board, and those that moved most."""
     return board.board_leaders(stage(current_board(spark, data_dir)))
 
 
+@stores_result
 def momentum_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board's fastest climb and fastest growth, and how the two are correlated."""
     return board.momentum_kpis(current_board(spark, data_dir))

@@ -3,26 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.operators import catalog, trend
-from ranktide.sources.storage import stage
-from ranktide.sources.tables import read_table
+from ranktide.plans.inputs import has_archive, load_archived_videos
+from ranktide.sources.archive import ITEM_KEY, archived_items
+from ranktide.sources.history_table import HistoryTable
+from ranktide.sources.storage import stage, stores_result
+from ranktide.sources.tables import has_table, read_table
 
 
 def video_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One flat, cleaned row per video."""
+    """One flat, cleaned row per video: of the loaded history, or of the archive if that is all there is."""
+    categories = read_table(spark, data_dir, "video_categories")
+    has_history = has_table(spark, data_dir, "chart_observations") or HistoryTable(spark, data_dir).is_stored
+    if not has_history and has_archive(spark, data_dir):
+        return catalog_of_files(load_archived_videos(spark, data_dir), categories).drop(*ITEM_KEY)
     raw = read_table(spark, data_dir, "chart_observations")
-    return catalog.video_catalog(raw, read_table(spark, data_dir, "video_categories"))
+    return catalog.video_catalog(raw, categories, ["obs_id"]).drop("obs_id")
 
 
+def catalog_of_files(parsed: DataFrame, categories: DataFrame) -> DataFrame:
+    """The catalog of the videos in parsed snapshot files, with the key of the item that each row comes from."""
+    return catalog.video_catalog(archived_items(parsed), categories, ITEM_KEY)
+
+
+@stores_result
 def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of views, likes, comments and engagement over videos."""
     return catalog.catalog_profile(_measured_catalog(spark, data_dir))
 
 
+@stores_result
 def top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels whose videos have the most views."""
     return catalog.top_channels(_measured_catalog(spark, data_dir))
 
 
+@stores_result
 def top_channel_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical views of the leading channels' videos, month by month."""
     return catalog.top_channel_monthly(_measured_catalog(spark, data_dir))
@@ -33,21 +48,25 @@ def engagement_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.engagement_leaders(video_catalog(spark, data_dir))
 
 
+@stores_result
 def category_engagement_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """A box plot of engagement for each category."""
     return catalog.category_engagement_spread(_measured_catalog(spark, data_dir))
 
 
+@stores_result
 def log_views_histogram(spark: SparkSession, data_dir: str, bins: int = catalog.HISTOGRAM_BINS) -> DataFrame:
     """A histogram of views per video on a logarithmic scale."""
     return catalog.log_views_histogram(_measured_catalog(spark, data_dir), bins)
 
 
+@stores_result
 def weekly_trend_fit(spark: SparkSession, data_dir: str, degree: int = trend.TREND_DEGREE) -> DataFrame:
     """Weekly median views and likes with their polynomial trends."""
     return trend.weekly_trend_fit(trend.weekly_medians(_measured_catalog(spark, data_dir)), degree)
 
 
+@stores_result
 def weekly_views_forecast(spark: SparkSession, data_dir: str, degree: int = trend.TREND_DEGREE) -> DataFrame:
     """Where the trend of weekly median views leads in the next eight weeks."""
     return trend.weekly_views_forecast(trend.weekly_medians(_measured_catalog(spark, data_dir)), degree)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.operators import categories
 from ranktide.plans.inputs import load_history, load_observations
+from ranktide.sources.storage import stores_result
 
 
 def category_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,7 @@ def category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_trends(load_history(spark, data_dir))
 
 
+@stores_result
 def content_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share, median velocity and median engagement of each category, with the leaders marked."""
     return categories.content_leaders(load_history(spark, data_dir))

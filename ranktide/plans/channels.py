@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.operators import channels
 from ranktide.plans.inputs import load_history, load_observations
-from ranktide.sources.storage import stage
+from ranktide.sources.storage import stage, stores_result
 
 
 def channel_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +24,13 @@ def channel_daily_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.channel_daily_dominance(load_observations(spark, data_dir))
 
 
+@stores_result
 def channel_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of subscribers over channels, and the number of channels of each size."""
     return channels.channel_size_profile(stage(channels.channel_size_classes(load_observations(spark, data_dir))))
 
 
+@stores_result
 def channel_size_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How channels of each size perform on the charts."""
     return channels.channel_size_performance(load_observations(spark, data_dir))
@@ -39,6 +41,7 @@ def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.channel_performance(load_observations(spark, data_dir))
 
 
+@stores_result
 def subscriber_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation matrix of channel size and chart performance."""
     return channels.subscriber_rank_correlation(load_observations(spark, data_dir))
@@ -52,6 +55,7 @@ def compare_channels(spark: SparkSession, data_dir: str, names: Sequence[str] |
     return channels.compare_channels(observations, names)
 
 
+@stores_result
 def channel_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a few channels hold much of the chart."""
     return channels.channel_concentration(load_observations(spark, data_dir))

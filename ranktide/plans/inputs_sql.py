@@ -116,3 +116,14 @@ FROM rated LEFT JOIN stepped USING (obs_id)
 PRESENCE = """count(*) AS observations, count(DISTINCT id) AS unique_videos,
               count(DISTINCT fetch_date) AS active_days"""
 GROWTH = "avg(view_velocity) AS average_view_velocity, avg(engagement_rate) AS average_engagement_rate"
+
+
+def on_history(query: str, history: str, load_order: str) -> str:
+    """A query over ``CLEAN_HISTORY``, put to other typed observations, whose obs_id follows ``load_order``."""
+    return f"""
+    WITH other_history AS MATERIALIZED (
+        SELECT row_number() OVER (ORDER BY {load_order}) AS obs_id, COLUMNS(lambda name: name != 'obs_id')
+        FROM ({history})
+    )
+    FROM ({query.replace(CLEAN_HISTORY, "FROM other_history")})
+    """

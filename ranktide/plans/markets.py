@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranktide.operators import markets, reach
+from ranktide.operators import markets, reach, spread
 from ranktide.operators.lenses import narrow
 from ranktide.plans.inputs import load_history, load_observations
+from ranktide.sources.storage import stores_result
 
 
 def regional_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,19 +35,27 @@ def video_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_local_videos(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each market's most observed videos among those that trended only there."""
-    return reach.top_local_videos(video_reach(spark, data_dir), count)
+    return reach.top_local_videos(load_observations(spark, data_dir), count)
 
 
+@stores_result
 def reach_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank, velocity and engagement of travelling videos against local ones."""
     return reach.reach_performance(load_history(spark, data_dir))
 
 
+@stores_result
 def reach_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach and the velocity lift of travelling videos, by trailing period and category."""
     return reach.reach_by_window(load_history(spark, data_dir))
 
 
+@stores_result
+def market_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which markets share videos, which one gets them first, and how long the other takes to follow."""
+    return spread.market_spread(load_observations(spark, data_dir))
+
+
 def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass estimates of the distinct videos and channels by market and week."""
     return reach.approx_distinct_reach(load_observations(spark, data_dir))

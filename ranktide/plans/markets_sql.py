@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries on markets and reach."""
 
-from ranktide.plans.inputs_sql import CLEAN_HISTORY, GROWTH, VIDEO_HISTORY, category_lens
+from ranktide.plans.inputs_sql import CLEAN_HISTORY, GROWTH, VIDEO_HISTORY, category_lens, hours, window_start
 
 _RANKS = "avg(trending_rank) AS average_rank, median(trending_rank) AS median_rank"
 _LAST_TITLE = """last(video_title ORDER BY region_code, fetch_timestamp NULLS LAST, obs_id)
@@ -89,7 +89,7 @@ FROM ({VIDEO_REACH}) WHERE local_position <= 5
 """
 
 REACH_PERFORMANCE = f"""
-WITH reach AS (SELECT id, count(DISTINCT region_code) AS regions_trending FROM chart_observations GROUP BY id)
+WITH reach AS (SELECT id, count(DISTINCT region_code) AS regions_trending FROM ({CLEAN_HISTORY}) GROUP BY id)
 SELECT {_REACH_TYPE}, count(DISTINCT id) AS unique_videos, count(*) AS observations,
        avg(regions_trending) AS average_regions_trending, {_RANKS}, {GROWTH}
 FROM ({VIDEO_HISTORY}) JOIN reach USING (id) GROUP BY reach_type
@@ -109,3 +109,20 @@ SELECT time_window, category_lens, count(DISTINCT id) AS videos,
        if(local_velocity > 0, cross_velocity / local_velocity, NULL) AS velocity_lift
 FROM selected JOIN reach USING (time_window, category_lens, id) GROUP BY time_window, category_lens
 """
+
+MARKET_SPREAD = f"""
+WITH entries AS (
+    SELECT id, region_code, min({window_start("fetch_timestamp")}) AS entry,
+           min(entry) OVER (PARTITION BY region_code) AS opening, count(*) OVER (PARTITION BY region_code) AS videos
+    FROM ({CLEAN_HISTORY}) WHERE fetch_timestamp IS NOT NULL GROUP BY id, region_code
+), shared AS (
+    SELECT a.region_code AS from_region, b.region_code AS to_region, a.videos, {hours("a.entry", "b.entry")} AS gap,
+           a.entry > a.opening AND a.entry > b.opening AND b.entry > a.opening AND b.entry > b.opening AS comparable
+    FROM entries a JOIN entries b ON a.id = b.id AND a.region_code != b.region_code
+)
+SELECT from_region, to_region, count(*) AS shared_videos, count(*) / max(videos) AS overlap_share,
+       count(*) FILTER (comparable) AS comparable_videos, count(*) FILTER (comparable AND gap > 0) AS led_videos,
+       count(*) FILTER (comparable AND gap = 0) AS simultaneous_videos,
+       median(gap) FILTER (comparable AND gap > 0) AS median_lead_hours
+FROM shared GROUP BY from_region, to_region
+"""

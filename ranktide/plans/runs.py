@@ -8,13 +8,10 @@ from ranktide.operators import runs
 from ranktide.operators.quality import data_health
 from ranktide.plans.inputs import load_observations, load_run_audits
 
-# Freshness is measured against a stated time so that a result can be reproduced. The command line passes now.
-DEFAULT_AS_OF = datetime(2025, 2, 9, tzinfo=UTC)
 
-
-def run_health_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The collector's record over all its runs, and how long ago it last succeeded."""
-    return runs.run_health_summary(load_run_audits(spark, data_dir), as_of)
+def run_health_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The collector's record over all its runs, and how long before ``as_of``, or now, it last succeeded."""
+    return runs.run_health_summary(load_run_audits(spark, data_dir), as_of or datetime.now(UTC))
 
 
 def run_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +39,7 @@ def failure_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.failure_types(load_run_audits(spark, data_dir))
 
 
-def health_verdict(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Whether collection and data are healthy, and if not, why."""
+def health_verdict(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Whether collection and data are healthy at ``as_of``, or now, and if not, why."""
     health = data_health(load_observations(spark, data_dir))
-    return runs.health_verdict(health, load_run_audits(spark, data_dir), as_of)
+    return runs.health_verdict(health, load_run_audits(spark, data_dir), as_of or datetime.now(UTC))

@@ -1,12 +1,13 @@
 """The queries and jobs by name: every public function of these modules that runs on ``(spark, data_dir)``."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from ranktide.jobs import catalog as catalog_job
-from ranktide.jobs import collect, ingest, reports, scoring, serving, training
+from ranktide.jobs import collect, ingest, intelligence, monitoring, reports, scoring, serving, training
 from ranktide.plans import (
     board,
     catalog,
@@ -23,16 +24,16 @@ from ranktide.plans import (
 from ranktide.streaming import replay
 
 _MODULES = (
-    *(collect, ingest, reports, catalog_job, training, scoring, serving, replay),
+    *(collect, ingest, intelligence, reports, catalog_job, training, scoring, serving, monitoring, replay),
     *(collection, momentum, lifecycle, board, channels, categories, markets, quality, runs, prediction, catalog),
 )
 
 
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
-    """All queries and jobs, under the names of their functions."""
+def entry_points(modules: Iterable[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """All queries and jobs of the modules, under the names of their functions."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_entry_point(member)
     }

@@ -1,12 +1,16 @@
 """Reading results, and comparing them with DuckDB."""
 
 import math
+from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
 
 from tests.support.tables import SCHEMAS
 
+# The moment that the SQL measures freshness against.
+SQL_AS_OF = datetime(2025, 2, 9, tzinfo=UTC)
+
 
 def run_sql(data_dir, query):
     """The result of DuckDB SQL over the input tables of a folder, as an Arrow table."""

@@ -2,12 +2,32 @@
 
 import json
 
+from ranktide.jobs.catalog import archive_catalog
 from ranktide.jobs.ingest import load_snapshot_archive
-from tests.support.results import assert_same_table, values
+from ranktide.jobs.intelligence import archive_intelligence
+from ranktide.plans.momentum import latest_video_state
+from ranktide.sources.sinks import read_json
+from ranktide.streaming.live_tables import ArchivedObservations
+from ranktide.streaming.replay import stream_archive_ingest
+from tests.support.results import assert_same_table, only, values
 from tests.support.tables import item, snapshot_file
 
 ITEMS = [item("a"), item('é "\U0001f600"', rank="2", views=7)]
 DOCUMENT = json.dumps({"metadata": {"schema_version": "1.0"}, "items": ITEMS})
+REPAIRED_BY_WRAPPING = [
+    json.dumps(ITEMS) + ', "metadata": {"schema_version": "9"}',
+    json.dumps(ITEMS) + ',["x"]] junk',
+    DOCUMENT + ",{}] junk",
+    DOCUMENT + ",null]",
+    DOCUMENT + ",{}",
+]
+
+
+def write_tree(folder, *files):
+    for file in files:
+        path = folder / file["object_key"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(file["body"], encoding="utf-8")
 
 
 def test_every_shape_and_layout_gives_the_same_items(spark, tables):
@@ -59,6 +79,7 @@ def test_malformed_files_give_no_rows_and_are_quarantined_once(spark, tables, tm
         json.dumps(ITEMS)[:-1],
         json.dumps(ITEMS) + "}",
         "{'items': [{'id': 'a'}]}",
+        *REPAIRED_BY_WRAPPING,
     ]
     broken = [snapshot_file(f"{number:02}.json", body) for number, body in enumerate(malformed)]
     harmless = [
@@ -80,10 +101,61 @@ def test_a_folder_tree_reads_like_the_table(spark, tables, tmp_path):
         snapshot_file(f"{folder}/window=00/a+b 100%.json", DOCUMENT),
         snapshot_file(f"{folder}/legacy.json", json.dumps(ITEMS, indent=1, ensure_ascii=False)),
     ]
-    for file in files:
-        path = tmp_path / file["object_key"]
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text(file["body"], encoding="utf-8")
+    write_tree(tmp_path, *files)
     from_tree = load_snapshot_archive(spark, str(tmp_path)).toArrow()
     assert from_tree.num_rows == 4
     assert_same_table(from_tree, load_snapshot_archive(spark, tables(snapshot_files=files)).toArrow())
+
+
+def test_objects_and_lists_are_no_text_and_a_string_is_no_item(spark, tables):
+    items = [
+        item({"k": 1}, category_name=["x"], snippet={"title": {}, "tags": "no list", "channelId": "c"}),
+        item('{"k":1}', category_name='["x"]', snippet={"title": "[Live] {1}"}),
+        json.dumps(item("quoted")),
+    ]
+    files = [snapshot_file("document.json", items), snapshot_file("list.json", json.dumps(items))]
+    loaded = load_snapshot_archive(spark, tables(snapshot_files=files))
+    shown = ("id", "category_name", "video_title", "channel_id")
+    assert values(loaded, *shown, order=["object_key", "item_position"]) == 2 * [
+        (None, None, None, "c"),
+        ('{"k":1}', '["x"]', "[Live] {1}", None),
+        (None, None, None, None),
+    ]
+
+
+def test_a_stream_is_as_strict(spark, tables, tmp_path):
+    files = [snapshot_file(f"{number}.json", body) for number, body in enumerate(REPAIRED_BY_WRAPPING)]
+    assert stream_archive_ingest(spark, tables(snapshot_files=files), str(tmp_path)).count() == 0
+    assert ArchivedObservations(spark, f"{tmp_path}/live_observations").quarantine().count() == len(files)
+
+
+def test_a_growing_folder_tree_is_all_that_the_analytics_need(spark, tmp_path):
+    tree, output = tmp_path / "tree", f"{tmp_path}/output"
+    write_tree(tree, snapshot_file("b.json", [item("a", 0, rank=9), item("a", 6, rank=7), item(None)]))
+    assert values(archive_intelligence(spark, str(tree), output), "rank_movement") == [2]
+
+    # Both are at hour 12. The file with the larger key counts as loaded later.
+    write_tree(tree, snapshot_file("c.json", [item("a", 12, rank=1)]), snapshot_file("a.json", [item("a", 12, rank=5)]))
+    shown = ("object_key", "rank_movement", "trending_observations", "rising_position", "reach_average_rank")
+    assert values(archive_intelligence(spark, str(tree), output), *shown) == [("raw/trending/c.json", 4, 4, 1, 5.5)]
+    assert values(spark.read.parquet(f"{output}/quarantine/items"), "item_position") == [3]
+    assert values(latest_video_state(spark, str(tree)), "trending_rank", "rank_movement") == [(1, 4)]
+
+
+def test_the_catalog_takes_the_first_published_item_of_each_video(spark, tables, tmp_path):
+    snippet = {"publishedAt": "2025-01-01T00:00:00Z", "categoryId": 1, "description": ["no text"]}
+    items = [
+        item("a", views="5"),
+        item("a", views="7", snippet={**snippet, "tags": ["x", {"no": "tag"}, "[y]"]}),
+        item("b", views="0", snippet=snippet),
+        item(None, snippet={**snippet, "tags": "no list"}, contentDetails={"duration": "PT1S"}),
+    ]
+    files = [snapshot_file("1.json", items), snapshot_file("2.json", [item(name, snippet=snippet) for name in "ab"])]
+    categories = [{"category_id": "1", "title": "Tunes"}]
+    data = tables(snapshot_files=[*files, *files, snapshot_file("3.json", "{")], video_categories=categories)
+    shown = ("video_id", "item_position", "view_count", "tags", "description", "duration", "category")
+    assert values(archive_catalog(spark, data, str(tmp_path)), *shown) == [
+        ("", 4, 1000, "", "", "PT1S", "Tunes"),
+        ("a", 2, 7, "x|[y]", "", "", "Tunes"),
+    ]
+    assert only(read_json(spark, f"{tmp_path}/load_counts")) == {"files_loaded": 2, "raw_items": 6, "catalog_videos": 2}

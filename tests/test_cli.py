@@ -9,7 +9,7 @@ from ranktide import cli
 from ranktide.registry import entry_points
 from ranktide.sources.sinks import read_json
 from tests.support.results import values
-from tests.support.tables import observation
+from tests.support.tables import at, audit, observation
 
 
 @pytest.fixture(autouse=True)
@@ -29,9 +29,10 @@ def test_a_query_takes_its_parameters_as_options_and_can_be_exported(spark, tabl
     assert values(read_json(spark, f"{tmp_path}/video_drilldown.json"), "id") == ["a", "c"]
 
 
-def test_freshness_is_measured_against_now_by_default():
-    options = cli.build_parser().parse_args(["run_health_summary", "tables"])
-    assert abs(options.as_of - datetime.now(UTC)) < timedelta(minutes=1)
+def test_freshness_is_measured_against_now_by_default(spark, tables, tmp_path):
+    cli.main(["run_health_summary", tables(run_audits=[audit("a")]), "--export-dir", str(tmp_path), "--format", "json"])
+    (hours,) = values(read_json(spark, f"{tmp_path}/run_health_summary.json"), "freshness_hours")
+    assert abs(at(hours) - datetime.now(UTC)) < timedelta(minutes=1)
 
 
 def test_a_job_needs_an_output_folder(capsys):

@@ -63,7 +63,7 @@ def test_the_search_is_literal_and_exports_every_match(spark, tables, tmp_path):
     title = ' STRASSE (1.), "live"\r\n\U0001f600 \\ '
     rows = [observation(video(f"v{number}", title=title), rank=20) for number in range(503)]
     rows += [observation(video("other", title="Strasse 1x"), rank=20), observation(video("none", title=None))]
-    page = lifecycle_explorer(spark, tables(chart_observations=rows), str(tmp_path), band="", title=" straße (1.) ")
+    page = lifecycle_explorer(spark, tables(chart_observations=rows), str(tmp_path), title=" straße (1.) ")
     assert values(page, "position", "matches") == [(position, 503) for position in range(1, 501)]
 
     exported = []

@@ -1,10 +1,19 @@
 """The physical plans read no more, and shuffle no more, than they have to."""
 
 import re
+from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
-
-from ranktide.plans import collection, lifecycle, momentum, quality
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
+
+from ranktide.plans import categories, collection, lifecycle, markets, momentum, quality
+from ranktide.plans.inputs import load_history
+from ranktide.prediction import classifiers, features
+from tests.support.results import values
 from tests.support.spark import final_plan, settings
 
 
@@ -48,3 +57,42 @@ def test_chosen_videos_are_filtered_in_the_scan(plan_of):
 def test_taken_windows_are_found_without_reading_file_bodies(plan_of):
     read = columns_read(plan_of(collection.validate_fetches))
     assert "object_key" in read and "body" not in read
+
+
+def test_the_top_local_videos_need_no_sort_of_all_videos(plan_of):
+    plan = plan_of(markets.top_local_videos)
+    assert "WindowGroupLimit" in plan and "rangepartitioning" not in plan and "ranktide-stage" not in plan
+
+
+def test_the_training_dataset_scans_and_shuffles_the_history_once(spark, tiny_dir, capsys):
+    with patch.object(features, "stage", wraps=features.stage) as stage:
+        dataset = features.training_dataset(load_history(spark, tiny_dir))
+    (reduction,) = (final_plan(call.args[0], capsys) for call in stage.call_args_list)
+    assert (reduction.count("FileScan"), reduction.count("Exchange ")) == (1, 1)
+    assert not any("chart_observations" in file for file in dataset.inputFiles())
+
+
+def test_a_forest_scores_without_a_shuffle_in_any_number_of_passes(spark, capsys, monkeypatch):
+    vector = array_to_vector(F.array(F.col("id") % 7 / 1, F.col("id") % 5 / 1))
+    rows = spark.range(200).select("id", (F.col("id") % 7 > 2).cast("double").alias("label"), vector.alias("features"))
+    groves = [RandomForestClassifier(numTrees=2, maxDepth=2, seed=seed).fit(rows) for seed in range(3)]
+    votes = [grove.transform(rows).withColumn("vote", vector_to_array("probability")[1]) for grove in groves]
+    expected = [sum(row) / 3 for row in zip(*(values(voted, "vote", order=["id"]) for voted in votes))]
+
+    def explained(table, stage=classifiers.stage):
+        table.explain()
+        return stage(table)
+
+    monkeypatch.setattr(classifiers, "stage", explained)
+    for nodes in (1, 1000):
+        monkeypatch.setattr(classifiers, "_NODES_PER_PASS", nodes)
+        assert values(classifiers.Forest(groves).probabilities(rows, ["id"]), "probability", order=["id"]) == expected
+        assert "Exchange" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("query", [markets.reach_by_window, categories.content_leaders])
+def test_a_summary_leaves_nothing_in_scratch_but_itself(spark, tiny_dir, query):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    result = query(spark, tiny_dir)
+    assert [pq.read_table(folder).num_rows for folder in set(scratch.iterdir()) - before] == [result.count()]

@@ -1,13 +1,16 @@
 """The jobs that write many tables from one load of the history."""
 
+import re
+
 import pytest
 
-from ranktide.jobs import reports
+from ranktide.jobs import intelligence, reports
 from ranktide.jobs.reports_sql import HISTORY_REPORT_SIZES, HISTORY_REPORTS
 from ranktide.plans import lifecycle, lifecycle_sql, momentum, momentum_sql, quality, quality_sql
 from ranktide.plans.inputs import load_observations
 from ranktide.sources.sinks import read_json
-from tests.support.results import assert_same_table, run_sql, values
+from tests.support.results import SQL_AS_OF, assert_same_table, run_sql, values
+from tests.support.spark import final_plan
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +20,7 @@ def report_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def report_sizes(spark, awkward_dir, report_dir):
-    return reports.history_report(spark, awkward_dir, report_dir).toArrow()
+    return reports.history_report(spark, awkward_dir, report_dir, SQL_AS_OF).toArrow()
 
 
 def test_every_written_report_equals_its_sql(spark, awkward_dir, report_dir, report_sizes, subtests):
@@ -38,15 +41,15 @@ def test_verification_notices_holes_and_lost_videos(spark, awkward_dir, report_d
         reports.verify_reports(damaged, load_observations(spark, awkward_dir))
 
 
-def test_a_rerun_replaces_the_intelligence_and_queries_can_start_from_it(spark, tiny_dir, awkward_dir, tmp_path):
-    reports.build_intelligence(spark, tiny_dir, str(tmp_path))
-    reports.build_intelligence(spark, awkward_dir, str(tmp_path))
+def test_a_rerun_replaces_the_intelligence_and_queries_start_from_it(spark, tiny_dir, awkward_dir, tmp_path, capsys):
+    intelligence.build_intelligence(spark, tiny_dir, str(tmp_path))
+    intelligence.build_intelligence(spark, awkward_dir, str(tmp_path))
 
     outputs = {
         "video_history": momentum_sql.VIDEO_MOMENTUM,
         "latest_video_state": momentum_sql.LATEST_VIDEO_STATE,
         "rising_videos": momentum_sql.RISING_VIDEOS,
-        **{name: HISTORY_REPORTS[name] for name in reports.TREND_REPORTS},
+        **{name: HISTORY_REPORTS[name] for name in intelligence.TREND_REPORTS},
     }
     sizes = dict(values(read_json(spark, f"{tmp_path}/row_counts"), "output", "row_count"))
     assert sizes == {name: run_sql(awkward_dir, sql).num_rows for name, sql in outputs.items()}
@@ -58,3 +61,6 @@ def test_a_rerun_replaces_the_intelligence_and_queries_can_start_from_it(spark,
         quality.market_health: quality_sql.MARKET_HEALTH,
     }.items():
         assert_same_table(query(spark, str(tmp_path)).toArrow(), run_sql(awkward_dir, sql))
+
+    one_day = momentum.daily_last_observation(spark, str(tmp_path)).where("fetch_date = DATE '2025-01-07'")
+    assert re.search(r"PartitionFilters: \[[^]]*= 2025-01-07", final_plan(one_day, capsys))

@@ -3,15 +3,20 @@
 import json
 import math
 import statistics
+from itertools import groupby
 
 import pyarrow as pa
 import pytest
 
 from ranktide.jobs import scoring, serving
-from ranktide.jobs.serving_sql import ARTIFACT_INVENTORY, RISING_TODAY
+from ranktide.jobs.monitoring import monitor_predictions
+from ranktide.jobs.monitoring_sql import MONITORED_ROWS
+from ranktide.jobs.serving_sql import ARTIFACT_INVENTORY, REFRESHED_MARKET_FIGURES, RISING_TODAY
+from ranktide.jobs.training import build_training_dataset
 from ranktide.operators import briefs
 from ranktide.plans import categories_sql, channels_sql, lifecycle_sql, markets_sql, momentum_sql, quality_sql
 from ranktide.plans.inputs import load_experiment
+from ranktide.plans.momentum import latest_video_state
 from ranktide.plans.prediction_sql import PREDICTION_FEATURES
 from ranktide.prediction.classifiers import Logistic
 from ranktide.prediction.features import CATEGORICAL_FEATURES
@@ -20,6 +25,7 @@ from ranktide.prediction.scoring import prediction_watch
 from ranktide.sources import sinks
 from tests.support.results import assert_same_table, only, records, run_sql, values
 from tests.support.stops import Stopped, stop_before_marker
+from tests.support.tables import at, day, fetch, item, observation, snapshot_file, video
 
 
 @pytest.fixture(scope="module")
@@ -40,10 +46,14 @@ def serving_dir(spark, awkward_dir, model_dir, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("job", [scoring.score_latest_day, serving.publish_serving_artifacts])
-def test_a_missing_model_is_reported_before_any_input_is_read(spark, tmp_path, job):
+@pytest.mark.parametrize("folder", ["model_dir", "output_dir"])
+@pytest.mark.parametrize(
+    "job",
+    [scoring.score_latest_day, serving.publish_serving_artifacts, serving.collect_to_serving, monitor_predictions],
+)
+def test_a_missing_model_is_reported_before_any_input_is_read(spark, tmp_path, job, folder):
     with pytest.raises(ModelNotFoundError):
-        job(spark, f"{tmp_path}/no tables", model_dir=str(tmp_path))
+        job(spark, f"{tmp_path}/no tables", **{folder: str(tmp_path)})
 
 
 def test_the_newest_day_is_scored_as_the_saved_statistics_and_coefficients_say(spark, awkward_dir, model_dir):
@@ -69,8 +79,8 @@ def test_the_newest_day_is_scored_as_the_saved_statistics_and_coefficients_say(s
     assert values(watch, "probability", order=["watch_list"]) == pytest.approx(extremes)
 
 
-def test_an_output_folder_without_a_model_gets_one_once(spark, awkward_dir, tmp_path):
-    rising = scoring.rising_facts(spark, awkward_dir, str(tmp_path)).toArrow()
+def test_a_model_is_trained_on_request_and_then_only_loaded(spark, awkward_dir, tmp_path):
+    rising = scoring.rising_facts(spark, awkward_dir, str(tmp_path), train_first=True).toArrow()
     expected = run_sql(awkward_dir, RISING_TODAY)
     assert_same_table(rising.select(expected.column_names), expected)
     columns = rising.to_pydict()
@@ -182,3 +192,69 @@ def test_without_a_language_model_briefs_are_marked_as_templates(spark, awkward_
     (leader,) = run_sql(awkward_dir, f"FROM ({RISING_TODAY}) WHERE position = 1").to_pylist()
     assert note["author"] == "template"
     assert f"up {leader['rank_movement']} places to rank {leader['trending_rank']}" in note["brief"]
+
+
+def test_the_prompts_of_the_four_lenses_list_a_bounded_number_of_markets(spark, serving_dir):
+    package = serving.read_artifact(spark, str(serving_dir), "ai_fact_package")
+    markets = only(package)["regional_trends"]
+    written = records(briefs.write_briefs(package, topics=briefs.LENSES, max_markets=1), "topic")
+    assert [row["topic"] for row in written] == ["momentum", "overall", "prediction", "regional"]
+    _, facts, caveat, question = written[-1]["prompt"].split("\n\n")
+    largest = max(markets, key=lambda market: market["observations"])["region_code"]
+    assert [market["region_code"] for market in json.loads(facts)["regional_trends"]] == [largest]
+    assert f"of {len(markets)} markets" in caveat and "three headings" in question
+
+
+def test_a_new_fetch_reaches_the_artifacts_the_queries_and_the_training(spark, tables, model_dir, tmp_path):
+    inputs = {
+        "chart_observations": [observation(video("a", views=100), 0, rank=9)] * 2,
+        "snapshot_files": [snapshot_file("1.json", [item("a", 6, rank=4, views="400")])],
+    }
+    first = only(serving.collect_to_serving(spark, tables(**inputs), str(tmp_path), model_dir))
+    assert (first["observations"], first["newest_snapshot"]) == (3, at(6))
+
+    grown = tables(**inputs, chart_fetches=[fetch(1, hours=30, ids="ba")])
+    assert only(serving.collect_to_serving(spark, grown, str(tmp_path), model_dir)) == {
+        "region_code": "US",
+        "observations": 5,
+        "average_view_velocity": (50 + 25) / 2,
+        "daily_rows": 3,
+        "states": 2,
+        "rising_states": 1,
+        "newest_snapshot": at(30),
+        "scored_states": 2,
+        "longest_life_days": 2,
+        "rising_ids": ["a"],
+        "prediction_date": day(1),
+        "latest_complete": day(1),
+        "enrichment_pct": 40,
+        "duplicate_count": 1,
+    }
+    assert values(latest_video_state(spark, str(tmp_path)), "id", "rank_movement") == [("a", 2), ("b", None)]
+    dataset = build_training_dataset(spark, str(tmp_path))
+    assert values(dataset, "id", "trending_rank", "still_trending_tomorrow") == [("a", 4, 1)]
+
+
+def test_refreshed_artifacts_equal_a_full_rebuild(spark, awkward_dir, model_dir):
+    expected = run_sql(awkward_dir, REFRESHED_MARKET_FIGURES)
+    markets = serving.collect_to_serving(spark, awkward_dir, model_dir=model_dir)
+    assert_same_table(markets.select(expected.column_names).toArrow(), expected)
+
+
+def test_newly_archived_days_are_scored_and_measured_as_by_hand(spark, tiny_dir, model_dir):
+    def area_under_curve(rows, score):
+        stayed, left = ([score(row) for row in rows if row["still_trending_tomorrow"] == label] for label in (1, 0))
+        return statistics.fmean((a > b) + (a == b) / 2 for a in stayed for b in left) if stayed and left else None
+
+    monitored, expected = monitor_predictions(spark, tiny_dir, model_dir=model_dir), run_sql(tiny_dir, MONITORED_ROWS)
+    assert expected.num_rows > 0
+    assert_same_table(monitored.select(expected.column_names).toArrow(), expected)
+    for _, group in groupby(records(monitored, "fetch_date"), lambda row: row["fetch_date"]):
+        rows = list(group)
+        assert [rows[0][name] for name in ("day_accuracy", "day_roc_auc", "day_rank_auc")] == pytest.approx(
+            [
+                statistics.fmean(row["prediction"] == row["still_trending_tomorrow"] for row in rows),
+                area_under_curve(rows, lambda row: row["probability"]),
+                area_under_curve(rows, lambda row: 0 if row["trending_rank"] is None else 101 - row["trending_rank"]),
+            ]
+        )
