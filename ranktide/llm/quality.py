@@ -5,13 +5,14 @@ a vector that lies far from the robust estimate of its cohort, by Mahalanobis di
 is thus learnt: symbols may be usual in a source of code, and capitals in German. Only DataFrame functions are used.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.llm.expressions import WORD, let, or_empty, row_key
-from ranktide.llm.robust_estimates import chi_square_quantile, fit_cohorts, squared_distance
+from ranktide.llm.robust_estimates import chi_square_quantile, fit_cohorts, with_squared_distance
 from ranktide.llm.tables import join_results, lookup_join
 from ranktide.operators.grouping import first_per_group
 from ranktide.sources.storage import frees_scratch, stage
@@ -37,8 +38,11 @@ _FEATURES = {
     "sqrt(n_doubled_words / (n_words + 20))": 0.05,
 }
 
+_SOURCE = ("lang", "source")
 # From the finest cohort to the widest.
-_COHORTS = {"source": ("lang", "source"), "language": ("lang",), "corpus": ()}
+_COHORTS = {"source": _SOURCE, "language": ("lang",), "corpus": ()}
+# Any position in an array fits into this many bits.
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -70,11 +74,12 @@ def text_statistics(text: Column, window_words: int = 5) -> Column:
     """
     text = or_empty(text)
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(parts: Column) -> Column:
+        words, lines = parts["words"], parts["lines"]
         values = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _CHARACTER_CLASSES.items()},
+            "word_chars": F.length(F.concat_ws("", words)),
+            **{name: F.regexp_count(parts["notable"], F.lit(pattern)) for name, pattern in _CHARACTER_CLASSES.items()},
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words, window_words),
@@ -82,9 +87,13 @@ def text_statistics(text: Column, window_words: int = 5) -> Column:
         }
         return F.struct(*[value.cast("bigint").alias(name) for name, value in values.items()])
 
-    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(all_words, lambda words: let(filled_lines, lambda lines: counts(words, lines)))
+    parts = F.struct(
+        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        # Most characters are in none of the classes. Removing them once spares four passes over them.
+        F.regexp_replace(text, "[a-z ]+", "").alias("notable"),
+    )
+    return let(parts, counts)
 
 
 @frees_scratch
@@ -116,9 +125,9 @@ def judge_quality(documents: DataFrame, settings: QualitySettings = QualitySetti
             "vector": F.array(*map(F.expr, _FEATURES)),
         }
     )
-    compared = lookup_join(described, _models_by_source(described, settings), ["lang", "source"], "n_docs", "left")
+    compared = lookup_join(described, _models_by_source(described, settings), _SOURCE, "n_docs", "left")
     limit = chi_square_quantile(1 - settings.tail_share, len(_FEATURES)) ** 0.5
-    return compared.withColumn("distance", F.sqrt(squared_distance(len(_FEATURES)))).select(
+    return with_squared_distance(compared, len(_FEATURES)).withColumn("distance", F.sqrt("squared_distance")).select(
         "row_key",
         "doc_id",
         "counts.*",
@@ -138,47 +147,62 @@ def drop_low_quality(documents: DataFrame, settings: QualitySettings = QualitySe
 
 def _models_by_source(described: DataFrame, settings: QualitySettings) -> DataFrame:
     """For each language and source, the estimate of the finest cohort around it that is large enough."""
-    cohorts = F.posexplode(
-        F.array(*[F.to_json(F.array(F.lit(name), *keys)) for name, keys in _COHORTS.items()])
-    ).alias("level", "cohort")
-    texts = described.where(~F.col("base_failed")).select("lang", "source", "text_hash", "vector").distinct()
-    members = stage(texts.drop("text_hash")).select("vector", cohorts)
-    models = fit_cohorts(members, list(_FEATURES.values()), settings.support, settings.min_cohort_size)
-    sources = described.groupBy("lang", "source").agg(F.count("*").alias("n_docs"))
-    candidates = lookup_join(sources.select("*", cohorts), models, ["cohort"], "size")
-    finest = first_per_group(candidates, ["lang", "source"], ["level"])
+    names = [F.to_json(F.array(F.lit(name), *keys)) for name, keys in _COHORTS.items()]
+    texts = stage(described.where(~F.col("base_failed")).select(*_SOURCE, "text_hash", "vector").distinct())
+    counted = described.selectExpr(*_SOURCE, "false AS is_text").union(texts.selectExpr(*_SOURCE, "true"))
+    memberships = stage(
+        counted.groupBy(*_SOURCE)
+        .agg(F.count_if(~F.col("is_text")).alias("n_docs"), F.count_if("is_text").alias("n_texts"))
+        .select("*", F.posexplode(F.array(*names)).alias("level", "cohort"))
+    )
+    cohorts = memberships.groupBy("cohort").agg(F.sum("n_texts").alias("size"), F.count("*").alias("n_sources"))
+    large = stage(cohorts.where(F.col("size") >= settings.min_cohort_size).drop("size"))
+    finest = stage(first_per_group(lookup_join(memberships, large, ["cohort"], "n_sources"), _SOURCE, ["level"]))
+
+    # A wide cohort is only estimated if some source falls back on it.
+    used = lookup_join(memberships, stage(finest.select(*large.columns).distinct()), ["cohort"], "n_sources")
+    used_by_source = stage(used.groupBy(*_SOURCE, "n_texts").agg(F.collect_list("cohort").alias("cohorts")))
+    members = lookup_join(texts, used_by_source, _SOURCE, "n_texts").selectExpr("explode(cohorts) AS cohort", "vector")
+    models = fit_cohorts(stage(members), list(_FEATURES.values()), settings.support, settings.min_cohort_size)
     compared_with = F.lit(list(_COHORTS))[F.col("level")].alias("compared_with")
-    return stage(finest.select("lang", "source", "n_docs", compared_with, "centre", "precision"))
+    modelled = lookup_join(finest, models, ["cohort"], "size")
+    return stage(modelled.select(*_SOURCE, "n_docs", compared_with, "centre", "precision"))
 
 
 def _repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a window of ``width`` words that the text holds twice or more.
 
-    Most texts have none, which their hashes show cheaply. In the others, sorting the windows themselves brings equal
-    ones together, so the count is exact and takes ``n log n`` steps.
+    Sorting numbers that hold a window's hash and its start finds the few windows that may be repeated. Only those are
+    then sorted and compared by their words, so the count is exact and takes ``n log n`` steps.
     """
-    count = F.size(words) - width + 1
-    starts = F.sequence(F.lit(0), count - 1)
 
     def window(start: Column) -> list[Column]:
         return [words[start + offset] for offset in range(width)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, index - 1)["words"], F.get(ordered, index + 1)["words"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
-
-    def covered(found: Column) -> Column:
-        new_words = F.transform(found, lambda start, index: F.least(start - F.get(found, index - 1), F.lit(width)))
+    def covered(starts: Column) -> Column:
+        new_words = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(width)))
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    windows = F.transform(
-        starts, lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
-    )
-    return (
-        F.when(count < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == count, 0)
-        .otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+    numbers = F.transform(
+        F.sequence(F.lit(0), F.size(words) - width),
+        lambda start: F.shiftleft(F.xxhash64(*window(start)), _START_BITS) + start,
     )
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, spelt_out), lambda entry: entry["words"])
+    return F.when(F.size(words) > width, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries of an array whose ``key`` another one has too. Sorting them must bring equal keys together."""
+
+    def among_sorted(ordered: Column) -> Column:
+        def next_to_a_twin(keys: Column) -> Column:
+            return F.filter(ordered, lambda _, i: (keys[i] == F.get(keys, i - 1)) | (keys[i] == F.get(keys, i + 1)))
+
+        return let(F.transform(ordered, key), next_to_a_twin)
+
+    return let(F.sort_array(entries), among_sorted)

@@ -37,8 +37,11 @@ def fit_cohorts(members: DataFrame, min_spreads: Sequence[float], support: float
     """
     dimensions = len(min_spreads)
 
+    def measured(current: DataFrame) -> DataFrame:
+        return with_squared_distance(lookup_join(members, current, ["cohort"], "size"), dimensions)
+
     def concentrate(current: DataFrame, share: float) -> DataFrame:
-        nearest = _nearest_share(lookup_join(members, current, ["cohort"], "size"), dimensions, share)
+        nearest = _nearest_share(measured(current), dimensions, share)
         return stage(_estimates(nearest, min_spreads, _consistency_factor(share, dimensions)))
 
     # Medians say nothing of a cohort's shape. It is first learnt from a smaller core, which outliers hardly reach.
@@ -47,21 +50,24 @@ def fit_cohorts(members: DataFrame, min_spreads: Sequence[float], support: float
         models = concentrate(models, support)
         if step and models.where(F.col("gain") > _SETTLED_LOG_GAIN).isEmpty():
             break
-    plausible = lookup_join(members, models, ["cohort"], "size").where(
-        squared_distance(dimensions) <= chi_square_quantile(_REWEIGHTED_SHARE, dimensions)
-    )
-    moments = plausible.groupBy("cohort", "size", "log_det").agg(*_sums(dimensions))
+    # Both sides of the limit are summed, because Spark would copy a filter's whole formula into the join.
+    plausible = F.col("squared_distance") <= chi_square_quantile(_REWEIGHTED_SHARE, dimensions)
+    sides = measured(models).groupBy("cohort", "size", "log_det", plausible)
+    moments = sides.agg(*_sums(dimensions), F.every(plausible).alias("inside")).where("inside")
     return stage(_estimates(moments, min_spreads).drop("gain"))
 
 
-def squared_distance(dimensions: int) -> Column:
-    """The squared Mahalanobis distance of a row's ``vector`` from its ``centre``, given its ``precision``."""
-    offsets = [f"(vector[{i}] - centre[{i}])" for i in range(dimensions)]
-    terms = (
-        f"{2 - (i == j)} * `precision`[{i * dimensions + j}] * {offsets[i]} * {offsets[j]}"
-        for i, j in combinations_with_replacement(range(dimensions), 2)
-    )
-    return F.abs(F.expr(" + ".join(terms)))
+def with_squared_distance(rows: DataFrame, dimensions: int) -> DataFrame:
+    """Add the ``squared_distance``, after Mahalanobis, of ``vector`` from ``centre``, given the ``precision``."""
+    offsets = {f"offset_{i}": F.expr(f"vector[{i}] - centre[{i}]") for i in range(dimensions)}
+
+    def upper_row(i: int) -> str:
+        diagonal = f"`precision`[{i * dimensions + i}] * offset_{i}"
+        beyond = [f"`precision`[{i * dimensions + j}] * offset_{j}" for j in range(i + 1, dimensions)]
+        return f"offset_{i} * ({diagonal} + 2 * ({' + '.join(beyond) or 0}))"
+
+    squared = F.abs(F.expr(" + ".join(map(upper_row, range(dimensions)))))
+    return rows.withColumns(offsets).withColumn("squared_distance", squared).drop(*offsets)
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:
@@ -108,7 +114,7 @@ def _sums(dimensions: int) -> list[Column]:
 
 def _nearest_share(measured: DataFrame, dimensions: int, share: float) -> DataFrame:
     """The moments of that share of each cohort which lies nearest to its centre."""
-    ring = F.floor(F.log1p(squared_distance(dimensions)) * _RINGS_PER_E_FOLD).alias("ring")
+    ring = F.floor(F.log1p("squared_distance") * _RINGS_PER_E_FOLD).alias("ring")
     rings = measured.groupBy("cohort", "size", "log_det", ring).agg(*_sums(dimensions))
     inside = F.sum("n").over(Window.partitionBy("cohort").orderBy("ring")) - F.col("n")
     return (
