@@ -7,6 +7,8 @@ from html import unescape
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words of a class or id that mark advertising.
+ADVERTS = frozenset("ad ads adsense advert advertisement advertising adverts promo sponsor sponsored".split())
 
 # Elements of HTML by how they affect text: they do not break it, have no content, or have none that is read.
 _INLINE = frozenset(
@@ -97,9 +99,10 @@ class _PageReader:
 
     def open(self, tag: str, attributes: str) -> None:
         names, hidden = _describe(attributes) if attributes else (frozenset(), False)
-        hidden = hidden and tag not in ("html", "body") or tag in _UNREAD
+        # Scripts show a hidden body again. An inline advert has no block of its own that could be labelled.
+        hidden = hidden and tag not in ("html", "body") or tag in _UNREAD or tag in _INLINE and bool(names & ADVERTS)
         breaks_text = tag not in _INLINE and tag not in _UNREAD
-        if breaks_text:
+        if breaks_text and tag != "br":
             while (around := self._stack[-1].element.tag) == "p" or tag in _ENDED_BY.get(around, ()):
                 self.close(around)
         outer = self._stack[-1]

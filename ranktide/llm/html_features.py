@@ -5,16 +5,15 @@ from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from ranktide.llm.html_blocks import HEADINGS, Block, Element
+from ranktide.llm.html_blocks import ADVERTS, HEADINGS, Block, Element
 
 # Tags, and words of a class, id or role, that mark the furniture of a page, an article, or the page's main part.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr head "
-    "header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+_FURNITURE_NAMES = ADVERTS.union(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disclaimer discussion foot footer gdpr head header login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup recommended related replies reply respond search share sharing side "
+    "sidebar signup social subscribe toolbar topbar widget".split()
 )
 _HEADER_NAMES = frozenset({"head", "header"})
 _ARTICLE_NAMES = frozenset("article entry post story".split())

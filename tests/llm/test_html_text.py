@@ -20,7 +20,8 @@ FRAGMENTS = "< > </ <p> </p> <a> </a> <li> <nav> <article> <h1> <!-- = ' & x".sp
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><p>Our motto.</p></header><nav><ul>{MENU}</ul></nav>
         <div class="cookieNotice"><p>{NOISE}</p></div><main><article><header><h1>Title</h1><p>By someone</p></header>
-        <p>{ONE}</p><div class="ad">{NOISE}</div><p>Yes.</p><form><label>Mail</label><input></form><p>{TWO}</p>
+        <p>{ONE}</p><p class="ad">{NOISE}<br>{NOISE}</p><p>Yes.<span class="sponsored">Buy now.</span></p>
+        <form><label>Mail</label><input></form><p>{TWO}</p>
         <section id="comments"><article><p>{prose(4, 900)}</p></article></section></article>
         <aside><p>{NOISE}</p></aside></main><p>{NOISE}</p><footer>{NOISE}</footer>""",
     "class names": f"""<body class="has-sidebar"><div id="top-menu">{MENU}</div><div class="content"><h1>Title</h1>
