@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from ranktide import cli
 from ranktide.concurrency import map_concurrently
 from ranktide.llm import queries, queries_sql
+from ranktide.llm.__main__ import PARSER
 from tests.llm.support import odd_tables, run_corpus_sql
 from tests.support.results import assert_same_table
 
@@ -64,6 +66,12 @@ def test_plans_have_no_python_and_no_shuffle_where_they_need_none(spark, tiny_di
         assert query not in WITHOUT_SHUFFLE or "Exchange" not in plan
 
 
+def test_a_query_runs_from_the_command_line(spark, odd_corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    cli.main(["nearest_neighbours", odd_corpus, "--k", "2", "--export-dir", str(tmp_path)], PARSER)
+    assert spark.read.parquet(f"{tmp_path}/nearest_neighbours.parquet").count() == 3 * 2
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/pages.parquet")
     with pytest.raises(ValueError, match="page_id, url, html"):
