@@ -71,7 +71,7 @@ class NeighbourIndex:
             "dimensions int, shard int, node int, vec_ids array<bigint>, "
             f"vector {dict(vectors.dtypes)['vector']}, neighbours array<int>"
         )
-        grouped = dealt.repartitionByRange(shards, "shard").groupBy("shard", "dimensions")
+        grouped = dealt.repartitionById(shards, "shard").groupBy("shard", "dimensions")
         return cls(shards, stage(grouped.applyInArrow(lambda rows: _build_shard(rows, settings), schema)))
 
     @classmethod
@@ -98,16 +98,17 @@ class NeighbourIndex:
         first_task = F.col("shard").cast("bigint") * blocks
         visits = asked.withColumn("task", F.explode(F.sequence(block, F.lit(tasks - 1), F.lit(blocks))))
         graphs = self.nodes.withColumn("task", F.explode(F.sequence(first_task, first_task + blocks - 1)))
-        # The work is far heavier than its bytes suggest, so Spark must not merge these partitions.
-        partitions = min(4 * tasks, 16 * asked.sparkSession.sparkContext.defaultParallelism)
-        graphs, visits = (side.repartition(partitions, "task", "dimensions") for side in (graphs, visits))
-        matches = (
-            graphs.groupBy("task", "dimensions")
-            .cogroup(visits.groupBy("task", "dimensions"))
-            .applyInArrow(
-                lambda nodes, block: _search_shard(nodes, block, k, settings, exact),
-                "query_id bigint, vec_id bigint, score double",
-            )
+        # The work is far heavier than its bytes suggest, so it is dealt out evenly and Spark must not merge it.
+        partitions = min(tasks, max(self.shards, 16 * asked.sparkSession.sparkContext.defaultParallelism))
+        graph_groups, visit_groups = (
+            side.withColumn("partition", (F.col("task") % partitions).cast("int"))
+            .repartitionById(partitions, "partition")
+            .groupBy("partition", "task", "dimensions")
+            for side in (graphs, visits)
+        )
+        matches = graph_groups.cogroup(visit_groups).applyInArrow(
+            lambda nodes, block: _search_shard(nodes, block, k, settings, exact),
+            "query_id bigint, vec_id bigint, score double",
         )
         best = top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
