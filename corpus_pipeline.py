@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage is a function of a session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns of ``documents``, and leave out any others. Nulls, repeated rows and empty tables are treated
-as the operator of each stage describes.
+last return the columns of ``documents``, and leave out any others. Each reads whole texts, and turns an empty table
+into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +21,19 @@ DOCUMENT_COLUMNS = CORPUS_TABLES["documents"]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive, or outliers of their language and source."""
+    """Drop the documents that are too short, too repetitive, or outliers of their language and source.
+
+    A null or empty text is too short. A null language or source is one of its own, and repeated rows share a verdict.
+    """
     return drop_low_quality(docs.select(*DOCUMENT_COLUMNS))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each widely shared line in one document. Every row stays, and one that loses no line is unchanged."""
+    """Leave each widely shared line only in the document with the largest id.
+
+    Every row stays, even if no line of it does. One that loses no line, such as one with a null text, is unchanged.
+    Rows that share an id count as one document, and a null id ranks lowest.
+    """
     changed = F.col("n_dropped") > 0
     updates = {
         "text": F.when(changed, F.col("kept_text")).otherwise(F.col("text")),
@@ -36,17 +43,26 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of repeated rows one stays, and so does one of all null and blank texts. A null id comes last.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, so that each source gets its target share. A repeat keeps its doc_id."""
+    """Leave out or repeat whole documents, so that each source gets its target share. A repeat keeps its doc_id.
+
+    A null source is one of its own. A text without words is left out, and equal rows are taken equally often.
+    """
     return mix_documents(docs.select(*DOCUMENT_COLUMNS), cyclic_weights(docs, SOURCE_WEIGHTS), MIX_SETTINGS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack every row: one row per piece of a document, with its token ids and its place in a sequence."""
+    """Tokenise and pack every row: one row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is just the end id. ``doc_number`` tells apart the rows that share a doc_id or have none.
+    """
     return sequence_pieces(pack_documents(docs, default_tokenizer_file()))
 
 

@@ -69,7 +69,7 @@ def extract_main_text(pages: DataFrame, weights: BlockFeatures = PRIOR_WEIGHTS,
     siblings. Pages are read whole and where they lie, without a shuffle.
 
     Null html, or a page without content, gives an empty text. A block that costs the same either way is dropped.
-    Every row gets a result, also with a null or repeated id or URL. Other columns are ignored.
+    Every row gets a result, also with a null or repeated id or URL, and an empty table none. Other columns are ignored.
     """
 
     def extract(rows: Iterator[tuple]) -> Iterator[tuple]:

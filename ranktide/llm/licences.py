@@ -98,8 +98,8 @@ def scan_licences(
     it. ``licences`` are the confirmed families in text order. ``licence`` is the likeliest of them, of equals the
     first, with its ``probability``; or else ``unknown`` and null. ``paragraph_break`` is a regular expression.
 
-    A null or empty text has no findings. Every row gets a result, also with a null or repeated id. Other columns are
-    ignored.
+    Texts are read whole, and a null or empty one has no findings. Every row gets a result, also with a null or
+    repeated id, and an empty table none. Other columns are ignored.
     """
     templates = constant(model.templates, "array<array<array<string>>>")
 

@@ -57,6 +57,8 @@ class LineIndex:
 
     Rows that share a doc_id count as one document, so adding a document again changes nothing. Rows with a null
     id count as one document that ranks below all others. A null text is one empty line.
+
+    An update reads only the texts that it is given, but writes the counts anew. So make updates in large batches.
     """
 
     settings: LineSettings
@@ -109,7 +111,8 @@ class LineIndex:
         """Each row of ``documents`` without the common lines that it does not own.
 
         Adds ``kept_text``, ``n_lines``, ``n_dropped`` and the positions of the ``dropped_lines``, from 0. They
-        replace input columns of these names; ``text`` and all others stay as they are.
+        replace input columns of these names; ``text`` and all others stay as they are. Texts are read whole, and
+        one that is null or loses all its lines is kept as empty. Repeated rows all stay, and no rows give none.
         """
         return self._without_common(documents, stage(_keyed_lines(documents, self.settings.min_chars)))
 

@@ -76,7 +76,8 @@ def plan_mix(documents: DataFrame, weights: DataFrame, settings: MixSettings = M
 
     A null source is a source of its own. One without a positive weight gives nothing, and repeated weights add
     up. A null or blank text has size 0. Every row is a document, also with a null or repeated id. Equal quotients
-    go to the first source by code point. Other columns are ignored.
+    go to the first source by code point. A long text spans as many blocks as it needs, and an empty table gives an
+    empty mix. Other columns are ignored.
     """
     sizes = stage(
         documents.select(

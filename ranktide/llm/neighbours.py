@@ -54,7 +54,7 @@ class NeighbourIndex:
 
     In the indexed rows and in queries (vec_id, embedding), a row takes no part if its id is null, or if its vector
     is null, zero, or holds a null or non-finite component. A repeated id counts once, with its smallest vector.
-    Vectors are only compared with those of the same length. Other columns are ignored.
+    Vectors are only compared with those of the same length. An empty index finds nothing. Other columns are ignored.
     """
 
     shards: int

@@ -81,7 +81,10 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, settings: PackSett
     are unique, not consecutive. With ``cut_to_fill`` only the last sequence of a pool can have a gap.
 
     A null or empty text is just the end id. Every row is packed, also with a null or repeated id; a piece's
-    ``doc_number`` tells such rows apart. Equally long documents are taken last first. Other columns are ignored.
+    ``doc_number`` tells such rows apart. Equally long documents are taken last first, and one of any length is
+    packed whole. An empty table gives no sequences. Other columns are ignored.
+
+    The packing depends on the partitions and the order of the rows, so it is repeatable for a stored table.
     """
     encoder = TextEncoder(documents.sparkSession, tokenizer_file)
     end = np.array([settings.end_id], np.uint32)

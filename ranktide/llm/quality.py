@@ -106,7 +106,7 @@ def judge_quality(documents: DataFrame, settings: QualitySettings = QualitySetti
 
     A null text is empty, and so fails. A null language or source is one of its own. Copies of a text count once in
     an estimate, however many there are. Every row gets a result, also with a null or repeated id, and a distance
-    exactly at the limit is kept. Other columns are ignored.
+    exactly at the limit is kept. Texts are measured whole. An empty table gives no rows. Other columns are ignored.
     """
     measured = stage(
         documents.select(

@@ -82,14 +82,19 @@ def group_fingerprints(fingerprints: DataFrame, settings: SimHashSettings = SimH
 def near_duplicate_groups(documents: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """The fingerprint and group of every row of ``documents``, also of those with a null or repeated id.
 
-    See ``fingerprint_documents`` and ``group_fingerprints`` for the columns. Other input columns are ignored.
+    See ``fingerprint_documents`` and ``group_fingerprints`` for the columns. Texts are read whole, however long.
+    An empty table gives an empty result. Other input columns are ignored.
     """
     return group_fingerprints(fingerprint_documents(documents, settings), settings)
 
 
 @frees_scratch
 def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
-    """One row of each group, with all its columns: that with the smallest doc_id, and of repeated rows one."""
+    """One row of each of the ``near_duplicate_groups``, with all its columns, whatever they are called.
+
+    It is the row with the smallest doc_id, where a null id comes last. Rows that tie in id and text are told apart
+    by their other values. Null and blank texts are copies of each other, so one of them stays.
+    """
     groups = near_duplicate_groups(documents, settings)
     firsts = stage(groups.where(F.col("row_key") == F.col("first_row_key")).select("row_key").distinct())
     kept = join_results(documents, firsts, row_key("text"), "semi")

@@ -79,7 +79,8 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path and is judged like any other. Null labels are
     ignored, and a template without labels is never rejected. Every row counts and gets a result, also with a null
-    or repeated id. Of equally long rules, one that blocks wins. Other columns are ignored.
+    or repeated id, and an empty table none. Of equally long rules, one that blocks wins. URLs may have any length.
+    Other columns are ignored.
     """
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"A rule must allow or block, not: {', '.join(sorted(unknown))}")

@@ -65,7 +65,7 @@ def write_warc(
 
     Null html is an empty payload. A null URL becomes ``about:blank``, and spaces and control characters in one are
     percent-encoded. A null id ranks lowest, and rows that tie for the largest are all responses. An empty table
-    makes no archive. Other columns are ignored.
+    makes no archive. A payload of any size is stored whole. Other columns are ignored.
     """
     spark = pages.sparkSession
     if any(name.endswith(_SUFFIX) for name in child_names(spark, folder)):
