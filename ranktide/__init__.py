@@ -1,3 +1,3 @@
 """Spark analytics for repeated snapshots of video popularity charts."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

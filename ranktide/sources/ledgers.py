@@ -55,7 +55,7 @@ def among(rows: DataFrame, value: Column, wanted: DataFrame) -> DataFrame:
 
 
 def require_unchanged(ledger: Ledger, present: DataFrame, files_may_expire: bool) -> None:
-    """Record the ``file_versions`` of an input, but fail if one recorded earlier has been replaced or is missed."""
+    """Record the ``file_versions`` of an input. Fail if an earlier one was replaced, or removed without leave."""
     changed = ledger.read().subtract(present)
     if example := (changed.join(present, "path", "semi") if files_may_expire else changed).first():
         raise ChangedInputError(

@@ -116,9 +116,10 @@ def test_a_merge_adds_only_new_observations_and_leaves_other_days_alone(spark, t
 
 def test_files_that_a_killed_merge_had_not_committed_are_not_adopted(spark, tables, tmp_path):
     data = tables(chart_observations=[observation("a", 0)], snapshot_files=[snapshot_file("1.json", [item("a", 24)])])
-    # An application that dies before its job is committed has recorded no file as read, and leaves its tasks' here.
+    # An application that dies before its job is committed has recorded no input as read.
     with patch.object(Ledger, "record"):
         merge_archive_into_history(spark, data, str(tmp_path))
+    # This is where the files of its finished tasks then lie.
     uncommitted = tmp_path / "history/_temporary/0/task_202501060000_0001_m_000000"
     uncommitted.mkdir(parents=True)
     (tmp_path / "history/day=2025-01-07").rename(uncommitted / "day=2025-01-07")
