@@ -15,7 +15,7 @@ from ranktide.llm.quality import drop_low_quality
 from ranktide.llm.queries import MIX_SETTINGS, SOURCE_WEIGHTS, default_tokenizer_file
 from ranktide.llm.simhash import drop_near_duplicates
 from ranktide.llm.tables import CORPUS_TABLES, read_corpus_table
-from ranktide.sources.storage import frees_scratch, stage
+from ranktide.sources.storage import frees_scratch, stores_result
 
 DOCUMENT_COLUMNS = CORPUS_TABLES["documents"]
 
@@ -77,17 +77,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
-    return _apply(spark, sf_dir, len(STAGES) - 1)
+    return _apply(spark, sf_dir, STAGES)
 
 
 @frees_scratch
-def _apply(spark: SparkSession, sf_dir: str, position: int) -> DataFrame:
-    _, function = STAGES[position]
-    docs = _stored_result(spark, sf_dir, position - 1) if position else read_corpus_table(spark, sf_dir, "documents")
+def _apply(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    """The last stage on the stored result of the earlier ones. A stored result is removed once the next is there."""
+    *earlier, (_, function) = stages
+    docs = stores_result(_apply)(spark, sf_dir, earlier) if earlier else read_corpus_table(spark, sf_dir, "documents")
     return function(spark, docs, sf_dir)
-
-
-@frees_scratch
-def _stored_result(spark: SparkSession, sf_dir: str, position: int) -> DataFrame:
-    """A stage's result as Parquet in the checkpoint folder. That of the stage before it is removed once it is there."""
-    return stage(_apply(spark, sf_dir, position))

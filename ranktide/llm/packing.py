@@ -78,7 +78,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, settings: PackSett
 
     A row has its ``sequence_id``, the ``tier`` that it is to be padded to, its ``step`` and ``rank``, its unpadded
     ``token_ids`` as little-endian 32-bit integers, and the ``pieces`` of documents in it. Ids of sequences and steps
-    are unique, not consecutive. With ``cut_to_fill`` only the last sequence of a pool can have a gap.
+    are unique, not consecutive. With ``cut_to_fill`` only the last sequence of a pool can have a gap. Only a
+    partition's last step of each tier can have too few sequences.
 
     A null or empty text is just the end id. Every row is packed, also with a null or repeated id; a piece's
     ``doc_number`` tells such rows apart. Equally long documents are taken last first, and one of any length is
