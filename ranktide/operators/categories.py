@@ -77,9 +77,10 @@ def categorised(observations: DataFrame) -> DataFrame:
 def content_leaders(history: DataFrame) -> DataFrame:
     """Which categories lead by share and by median view velocity, overall and per market."""
     keys = ["region_lens", CATEGORY]
-    selected = with_region_lens(stage(categorised(history).select("region_code", CATEGORY, *_CONTENT_METRICS)))
+    rows = stage(categorised(history).select("region_code", CATEGORY, *_CONTENT_METRICS))
+    selected, counts = with_region_lens(rows), with_region_lens(rows.groupBy("region_code", CATEGORY).count())
     middles = medians(selected, keys, median_velocity="view_velocity", median_engagement="engagement_rate")
-    figures = summarise(selected, keys, "observations").join(middles, keys, "left")
+    figures = counts.groupBy(*keys).agg(F.sum("count").alias("observations")).join(middles, keys, "left")
     lens = Window.partitionBy("region_lens")
 
     def among_first(count: int, measure: str, eligible: Column) -> Column:
