@@ -13,19 +13,21 @@ from ranktide.sources.storage import stage
 
 MARKET_DAY = ("region_code", "fetch_date")
 
-# Every measure skips its own nulls.
+# The columns whose distinct values are counted, and those that are averaged. Every measure skips its own nulls.
+_DISTINCT = {"unique_videos": "id", "unique_channels": "channel_name", "active_days": "fetch_date"}
+_AVERAGED = {
+    "average_rank": "trending_rank",
+    "average_view_growth": "view_growth",
+    "average_view_velocity": "view_velocity",
+    "average_like_velocity": "like_velocity",
+    "average_comment_velocity": "comment_velocity",
+    "average_engagement_rate": "engagement_rate",
+}
 _MEASURES = {
     "observations": "count(*)",
-    "unique_videos": "count(DISTINCT id)",
-    "unique_channels": "count(DISTINCT channel_name)",
-    "active_days": "count(DISTINCT fetch_date)",
-    "average_rank": "avg(trending_rank)",
     "best_rank": "min(trending_rank)",
-    "average_view_growth": "avg(view_growth)",
-    "average_view_velocity": "avg(view_velocity)",
-    "average_like_velocity": "avg(like_velocity)",
-    "average_comment_velocity": "avg(comment_velocity)",
-    "average_engagement_rate": "avg(engagement_rate)",
+    **{name: f"count(DISTINCT {column})" for name, column in _DISTINCT.items()},
+    **{name: f"avg({column})" for name, column in _AVERAGED.items()},
 }
 _MEDIAN_RANK = "median_rank"
 
@@ -39,16 +41,21 @@ def measures(*names: str) -> list[Column]:
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:
-    """The named measures, which may include ``median_rank``, for each group.
+    """The named measures, which may include ``median_rank``, for each group, from one pass over the rows.
 
-    The median comes from a tally of its own. Next to distinct counts it would force the whole aggregate off
-    Spark's compiled hash aggregation, which is several times faster.
+    Next to distinct counts a median would force the whole aggregate off Spark's compiled hash aggregation, which
+    is several times faster. So it is taken last, when a group is down to one row per rank.
     """
-    summary = rows.groupBy(*keys).agg(*measures(*[name for name in names if name != _MEDIAN_RANK]))
     if _MEDIAN_RANK not in names:
-        return summary
-    median = rank_figures(rank_tally(rows, keys), keys).select(*keys, _MEDIAN_RANK)
-    return summary.join(median, list(keys), "left").select(*keys, *names)
+        return rows.groupBy(*keys).agg(*measures(*names))
+    figures = {
+        "observations": F.sum("count"),
+        "best_rank": F.min("rank"),
+        _MEDIAN_RANK: median_of_tally("rank"),
+        **{name: F.sum(name) for name in _DISTINCT if name in names},
+        **{name: F.expr(f"try_divide(sum({name}_sum), sum({name}_count))") for name in _AVERAGED if name in names},
+    }
+    return _subtotals_by_rank(rows, keys, names).groupBy(*keys).agg(*[figures[name].alias(name) for name in names])
 
 
 def rank_tally(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -110,3 +117,24 @@ def with_daily_share(rows: DataFrame, daily: DataFrame) -> DataFrame:
     return attach(rows, totals, MARKET_DAY).withColumns(
         {name: F.zeroifnull(name), "dominance_pct": percentage("observations", name)}
     )
+
+
+def _subtotals_by_rank(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Parts of the named measures that add up, per group and ``rank``. The distinct counts lie under a null rank.
+
+    One grouping set holds the sums of each rank, and every other one the distinct values of a column.
+    """
+    distinct = {name: column for name, column in _DISTINCT.items() if name in names}
+    sums = {"count": "count(*)"}
+    for name in (name for name in names if name in _AVERAGED):
+        sums |= {f"{name}_sum": f"sum(double({_AVERAGED[name]}))", f"{name}_count": f"count({_AVERAGED[name]})"}
+    columns = ["rank", *distinct.values()]
+    cells = (
+        rows.withColumn("rank", F.col("trending_rank"))
+        .groupingSets([[*keys, column] for column in columns], *keys, *columns)
+        .agg(*[F.expr(f"IF(grouping(rank) = 0, {value}, 0) AS {name}") for name, value in sums.items()])
+    )
+    return cells.groupBy(*keys, "rank").agg(
+        *[F.expr(f"sum({name}) AS {name}") for name in sums],
+        *[F.expr(f"count({column}) AS {name}") for name, column in distinct.items()],
+    )

@@ -36,6 +36,12 @@ def test_momentum_takes_one_shuffle_and_one_sort(plan_of, query):
     assert (plan.count("Exchange "), plan.count(" Sort [")) == (1, 1)
 
 
+@pytest.mark.parametrize("query", [categories.category_trends, markets.regional_trends])
+def test_trends_take_their_medians_from_the_same_scan_as_the_rest(plan_of, query):
+    plan = plan_of(query)
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_only_the_columns_in_use_are_read(plan_of):
     keys = {"obs_id", "id", "region_code", "fetch_timestamp"}
     assert columns_read(plan_of(momentum.rank_volatility)) == {*keys, "trending_rank"}
