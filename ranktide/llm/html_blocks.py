@@ -2,13 +2,19 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words of a class or id that mark advertising.
-ADVERTS = frozenset("ad ads adsense advert advertisement advertising adverts promo sponsor sponsored".split())
+ADVERTS = frozenset(
+    "ad adbox ads adsbygoogle adsense adslot advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+# What follows such a word in a class tells what an element has or is about, not what it is: ``no-sidebar``.
+_QUALIFIERS = frozenset("category has no tag topic with without".split())
 
 # Elements of HTML by how they affect text: they do not break it, have no content, or have none that is read.
 _INLINE = frozenset(
@@ -31,6 +37,8 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# A slash that ends an unquoted value belongs to that value.
+_SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # ``unescape`` fails on decimal references with thousands of digits. Eight digits say the same as any more.
@@ -39,10 +47,11 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element that is not inline. ``names`` are the lower-case words of its class, id and role."""
+    """An element that is not inline. ``names`` are the lower-case words of its class, id, role and short label."""
 
     tag: str
     names: frozenset[str] = frozenset()
+    role: str = ""
     parent: "Element | None" = field(default=None, repr=False)
 
 
@@ -98,7 +107,8 @@ class _PageReader:
             self._parts, self._linked_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
-        names, hidden = _describe(attributes) if attributes else (frozenset(), False)
+        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        names, hidden = _describe(values) if values else (frozenset(), False)
         # Scripts show a hidden body again. An inline advert has no block of its own that could be labelled.
         hidden = hidden and tag not in ("html", "body") or tag in _UNREAD or tag in _INLINE and bool(names & ADVERTS)
         breaks_text = tag not in _INLINE and tag not in _UNREAD
@@ -108,12 +118,13 @@ class _PageReader:
         outer = self._stack[-1]
         if breaks_text and not hidden and not outer.hidden:
             self.end_block()
-        if tag in _VOID or attributes.endswith("/") and tag != "a":
+        if tag in _VOID or _SELF_CLOSING.search(attributes[-2:]) and tag != "a":
             return
         if tag not in _INLINE:
-            self.elements.append(Element(tag, names, outer.element))
+            self.elements.append(Element(tag, names, values.get("role", "").lower(), outer.element))
         element = outer.element if tag in _INLINE else self.elements[-1]
-        self._stack.append(_Open(tag, element, outer.in_link or tag == "a", outer.hidden or hidden))
+        in_link = outer.in_link or tag == "a" and ("href" in values or not values.keys() & {"id", "name"})
+        self._stack.append(_Open(tag, element, in_link, outer.hidden or hidden))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -130,9 +141,14 @@ class _PageReader:
                 return
 
 
-def _describe(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words that name an element, and whether it is hidden."""
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
-    return frozenset(map(str.lower, _NAME_PART.findall(naming))), hidden
+def _describe(attributes: dict[str, str]) -> tuple[frozenset[str], bool]:
+    """The words that name an element, and whether it is hidden. A label of over two words is a title, not a name."""
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
+    if len(label := attributes.get("aria-label", "").split()) <= 2:
+        names += label
+    hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")) is not None
+    return frozenset(word for name in names for word in _naming_words(name)), hidden
+
+
+def _naming_words(name: str) -> Iterator[str]:
+    return takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_PART.findall(name)))

@@ -1,6 +1,7 @@
 """What is known about each block of a page: the meaning of the markup around it, and the shape of its text."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -10,18 +11,33 @@ from ranktide.llm.html_blocks import ADVERTS, HEADINGS, Block, Element
 # Tags, and words of a class, id or role, that mark the furniture of a page, an article, or the page's main part.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_NAMES = ADVERTS.union(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog disclaimer discussion foot footer gdpr head header login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup recommended related replies reply respond search share sharing side "
-    "sidebar signup social subscribe toolbar topbar widget".split()
+    "alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disclaimer discussion disqus foot footer gdpr head header login mainmenu mainnav masthead menu "
+    "modal nav navbar navigation newsletter notice pager pagination popup recommended related replies reply respond "
+    "search share sharing side sidebar sidenav signup social submenu subnav subscribe toolbar topbar topnav "
+    "widget".split()
+)
+# Subheadings that open reader comments or a list of other articles, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader )?comments?|kommentare?|commentaires?|comentarios?|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories))(?: \(\d+\))?:?",
+    re.IGNORECASE,
 )
 _HEADER_NAMES = frozenset({"head", "header"})
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _MAIN_NAMES = frozenset("content main".split())
 
+_PAGE_TAGS = frozenset({"", "html", "body"})
 # The names of these elements describe the page or a topic, not a part of the layout.
-_NAMELESS_TAGS = HEADINGS | {"html", "body"}
+_NAMELESS_TAGS = HEADINGS | _PAGE_TAGS
+_SUBHEADINGS = HEADINGS - {"h1"}
 _PROSE_TAGS = frozenset("blockquote p pre".split())
+_GROUPING_TAGS = _PROSE_TAGS.union("dl figure ol table tbody tfoot thead tr ul".split())
+_ITEM_TAGS = frozenset("caption dd dt figcaption li td th".split())
+# A headline is at most this many blocks ahead of its text, which leaves room for a date and an author.
+_HEADLINE_REACH = 3
+_MAX_NAME_CHARS = 40
+_MIN_THREAD_POSTS = 3
 # Headlines often link to their own page, and menus are seldom made of paragraphs.
 _LINK_RELEVANCE = {"h1": 0, "p": 0.5}
 _SENTENCE_ENDS = tuple(".!?…。！？”\"")
@@ -46,6 +62,10 @@ class BlockFeatures(NamedTuple):
     is_heading: float
     # The unlinked text of the block and its siblings, relative to the richest such family of the page.
     family_share: float
+    # The same for headlines, items of lists and cells of tables, which are short wherever they stand; else 0.
+    short_member_share: float
+    # Outside of any article, the family is one of a run that each open with a name, as reader comments do.
+    in_thread: float
 
 
 MARKUP_FEATURES = BlockFeatures._fields.index("constant")
@@ -58,14 +78,14 @@ class _Place(NamedTuple):
     in_article_header: bool = False
     article: Element | None = None
     in_main: bool = False
+    # Inside an article or the declared main part, a header is that of the article and not of the site.
+    owns_headers: bool = False
 
 
 def block_features(elements: Sequence[Element], blocks: Sequence[Block]) -> list[BlockFeatures]:
     """The features of each block of a page."""
-    places = _places(elements, blocks)
-    # Text that lies loosely in an element, beside other blocks, is a child of that element. A paragraph is not its own.
-    children = Counter(element.parent for element in elements) + Counter(block.element for block in blocks)
-    family = {element: element if children[element] > 1 else element.parent for _, _, element in blocks}
+    places, family = _places(elements, blocks), _families(elements, blocks)
+    posts = _thread_posts(blocks, family)
     articles, families, has_main = Counter(), Counter(), False
     for text, link_share, element in blocks:
         if not (place := places[element]).in_furniture:
@@ -75,8 +95,16 @@ def block_features(elements: Sequence[Element], blocks: Sequence[Block]) -> list
     del articles[None]
     largest_article, richest_family = max(articles.values(), default=0), max(families.values(), default=0)
 
+    if richest_family:
+        ((body, _),) = (articles if largest_article else families).most_common(1)
+        inside = [element for _, _, element in blocks if body in (places[element].article, family[element])]
+        inside = [element for element in inside if not places[element].in_furniture]
+        if (headline := _outer_headline(body, inside, blocks)) and not places[headline].in_furniture:
+            places[headline], family[headline] = places[inside[0]], family[inside[0]]
+
     def describe(text: str, link_share: float, element: Element) -> BlockFeatures:
         place, is_heading = places[element], element.tag in HEADINGS
+        family_share = families[family[element]] / richest_family if richest_family else 0
         return BlockFeatures(
             in_furniture=place.in_furniture or place.in_article_header and not is_heading,
             in_article=articles[place.article] / largest_article if largest_article else 0,
@@ -88,46 +116,111 @@ def block_features(elements: Sequence[Element], blocks: Sequence[Block]) -> list
             ends_sentence=text.endswith(_SENTENCE_ENDS),
             is_prose=element.tag in _PROSE_TAGS,
             is_heading=is_heading,
-            family_share=families[family[element]] / richest_family if richest_family else 0,
+            family_share=family_share,
+            short_member_share=family_share * (element.tag == "h1" or element.tag in _ITEM_TAGS),
+            in_thread=place.article is None and family[element] in posts,
         )
 
     return [describe(*block) for block in blocks]
 
 
+def _families(elements: Sequence[Element], blocks: Sequence[Block]) -> dict[Element, Element]:
+    """For each element with text, the element whose running text it is part of.
+
+    Text that lies loosely in an element, beside other blocks, belongs to that element. Paragraphs, lists, tables of
+    plain cells and the sections below a headline belong to the element around them.
+    """
+    children = Counter(element.parent for element in elements) + Counter(block.element for block in blocks)
+    headed = {element.parent for element in elements if element.tag == "h1"}
+    holders = {None: elements[0]}
+    for element in elements:
+        is_plain_item = element.tag in _ITEM_TAGS and children[element] == 1
+        is_chapter = element.tag == "section" and holders[element.parent] in headed
+        is_part = element.tag in _GROUPING_TAGS or is_plain_item or is_chapter
+        holders[element] = holders[element.parent] if is_part else element
+    return {element: holders[element if children[element] > 1 else element.parent] for _, _, element in blocks}
+
+
+def _thread_posts(blocks: Sequence[Block], family: dict[Element, Element]) -> set[Element]:
+    """The families that open with a short line that is no heading or sentence, if enough of their siblings do too."""
+    openers = {family[block.element]: block for block in reversed(blocks)}
+    signed = [
+        post
+        for post, (text, _, element) in openers.items()
+        if len(text) <= _MAX_NAME_CHARS and element.tag not in HEADINGS and not text.endswith(_SENTENCE_ENDS)
+    ]
+    siblings = Counter((post.parent, post.tag, post.names) for post in signed)
+    return {post for post in signed if siblings[post.parent, post.tag, post.names] >= _MIN_THREAD_POSTS}
+
+
+def _outer_headline(body: Element, inside: Sequence[Element], blocks: Sequence[Block]) -> Element | None:
+    """The ``h1`` that stands just before the untitled text of a body, and shares more than the page with it."""
+    if inside[0].tag in HEADINGS or any(element.tag == "h1" for element in inside):
+        return None
+    around = {element for element in (body, body.parent) if element and element.tag not in _PAGE_TAGS}
+    first = next(number for number, block in enumerate(blocks) if block.element is inside[0])
+    for _, _, element in reversed(blocks[max(first - _HEADLINE_REACH, 0) : first]):
+        if element.tag == "h1" and around & {element.parent, element.parent.parent}:
+            return element
+    return None
+
+
 def _places(elements: Sequence[Element], blocks: Sequence[Block]) -> dict[Element | None, _Place]:
-    wrappers, places = _wrappers(elements, blocks), {None: _Place()}
+    wrappers, announced, places = _wrappers(elements, blocks), _announced_furniture(elements, blocks), {None: _Place()}
     for element in elements:
         place, tag = places[element.parent], element.tag
         names = frozenset() if tag in _NAMELESS_TAGS else element.names
         marks = names & _FURNITURE_NAMES | _FURNITURE_TAGS & {tag}
-        if marks and element not in wrappers:
-            heads_article = place.article is not None and marks <= _HEADER_NAMES
+        if (marks or element in announced) and element not in wrappers:
+            heads_article = place.owns_headers and marks <= _HEADER_NAMES and element not in announced
             place = place._replace(in_article_header=True) if heads_article else place._replace(in_furniture=True)
         elif place.article is None and (tag == "article" or names & _ARTICLE_NAMES):
-            place = place._replace(article=element)
-        elif tag == "main" or names & _MAIN_NAMES:
+            place = place._replace(article=element, owns_headers=True)
+        elif _is_main(element):
+            place = place._replace(in_main=True, owns_headers=True)
+        elif names & _MAIN_NAMES:
             place = place._replace(in_main=True)
         places[element] = place
     return places
 
 
+def _is_main(element: Element) -> bool:
+    return "main" in (element.tag, element.role)
+
+
+def _announced_furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
+    """The parts of a page that open with a subheading such as "3 comments"."""
+    first_children = {element.parent: element for element in reversed(elements)}
+    return {
+        element.parent
+        for text, _, element in blocks
+        if element.tag in _SUBHEADINGS
+        and element.parent.tag in ("div", "section")
+        and first_children[element.parent] is element
+        and _FURNITURE_HEADING.fullmatch(text)
+    }
+
+
 def _wrappers(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
     """The elements that hold the body of the page, whatever they are called.
 
     Sites put whole pages into a form, or into a layout named after its sidebar. Such an element has a good part of
-    all text, and in it the main part, or a headline and prose.
+    all text, and in it the main part, or a headline and prose. A form that holds an article is one too.
     """
     chars, prose = Counter(), Counter()
     for text, _, element in blocks:
         chars[element] += len(text)
         prose[element] += len(text) * (element.tag in _PROSE_TAGS)
-    with_main, with_headline = set(), set()
-    for element in reversed(elements):
+    with_main, with_headline, with_article = set(), set(), set()
+    for element in reversed(elements[1:]):
         chars[element.parent] += chars[element]
         prose[element.parent] += prose[element]
-        if element.tag == "main" or element in with_main:
+        if _is_main(element) or element in with_main:
             with_main.update((element, element.parent))
         if element.tag == "h1" or element in with_headline:
             with_headline.add(element.parent)
+        if element.tag == "article" or element in with_article:
+            with_article.add(element.parent)
     holders = with_main | {element for element in with_headline if 2 * prose[element] > chars[element]}
-    return {element for element in holders if 3 * chars[element] > chars[None]}
+    holders |= {element for element in with_article if element.tag == "form"}
+    return {element for element in holders if 3 * chars[element] > chars[elements[0]]}

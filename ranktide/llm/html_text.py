@@ -35,6 +35,8 @@ PRIOR_WEIGHTS = BlockFeatures(
     is_prose=1.0,
     is_heading=1.5,
     family_share=3.0,
+    short_member_share=1.5,
+    in_thread=-2.0,
 )
 
 # Capacities are whole hundredths of a unit of log-odds, so that flows are exact.

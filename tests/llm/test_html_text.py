@@ -16,7 +16,13 @@ from tests.support.results import values
 
 ONE, TWO, NOISE = prose(1), prose(2), prose(3, 40)
 MENU = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6))
-FRAGMENTS = "< > </ <p> </p> <a> </a> <li> <nav> <article> <h1> <!-- = ' & x".split()
+FRAGMENTS = (
+    "< > </ <p> </p> <a> </a> <li> <nav> <article> <main> <form> <div> </div> <section> <td> <h1> </h1> <h2> <!-- "
+    "= ' & / x Comments"
+).split()
+NAV, FOOTER = f"<nav><ul>{MENU}</ul></nav>", f"<footer>{NOISE}</footer>"
+BODY = f"<p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
+COMMENTS = "".join(f"<div><b>Reader {n}</b><p>{prose(20 + n, 60)}</p></div>" for n in range(8))
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><p>Our motto.</p></header><nav><ul>{MENU}</ul></nav>
         <div class="cookieNotice"><p>{NOISE}</p></div><main><article><header><h1>Title</h1><p>By someone</p></header>
@@ -31,6 +37,24 @@ LAYOUTS = {
     "a table": f"""<table><tr><td><ul>{MENU}</ul><td><div><h1>Title</h1>{ONE}<br>Yes.<br><br>{TWO}</div></table>""",
     "a form around all": f"""<form><div class="layout-with-sidebar"><nav>{MENU}</nav>
         <div><h1><a href="/">Title</a></h1><p>{ONE}</p><p><a href="/">Yes.</a></p><p>{TWO}</p></div></div></form>""",
+    "a form around an article": f"<form>{NAV}<article><h2>Title</h2>{BODY}</article>{FOOTER}</form>",
+    "a form around a main role": f'<form>{NAV}<div role="main"><h2>Title</h2>{BODY}</div>{FOOTER}</form>',
+    "a class for what is absent": f'{NAV}<div class="page no-sidebar"><h2>Title</h2>{BODY}</div>{FOOTER}',
+    "classes for topics": f'{NAV}<article class="post category-social tag-search"><h2>Title</h2>{BODY}</article>',
+    "more comments than article": f"""<article class="post has-comments"><h1>Title</h1>{BODY}</article>
+        <div id="comments">{COMMENTS}</div>""",
+    "comments under a heading": f"<article><h1>Title</h1>{BODY}<section><h3>8 Comments</h3>{COMMENTS}</article>",
+    "comments with a label": f'<article><h1>Title</h1>{BODY}<section aria-label="Comments">{COMMENTS}</article>',
+    "comments without hints": f"<div><ul>{MENU}</ul></div><div><h1>Title</h1>{BODY}</div><div>{COMMENTS}</div>",
+    "names of joined words": f"""<article><h1>Title</h1>{BODY}<div class="adbox">{NOISE}</div>
+        <ol class="commentlist">{COMMENTS}</ol></article>""",
+    "a headline beside the text": f'{NAV}<div><h1>Title</h1><div class="entry-content">{BODY}</div></div>{FOOTER}',
+    "a headline in its own box": f'<main><div class="post-title"><h1>Title</h1></div><div class="post-body">{BODY}',
+    "a header in the main part": f"{NAV}<main><header><h1>Title</h1><p>Today</p></header>{BODY}</main>{FOOTER}",
+    "the site's name before all": f"<div><h1>Site</h1><article><h2>Title</h2>{BODY}</article></div>",
+    "sections": f"{NAV}<div><h1>Title</h1><section><p>{ONE}</section><section><p>Yes.</section><section><p>{TWO}",
+    "an anchor left open": f'{NAV}<a name="top"><div><h1>Title</h1><div>{ONE}</div><div>Yes.</div><div>{TWO}</div>',
+    "a value that ends in a slash": f"<div class=sidebar data-url=/x/><p>{NOISE}</p></div><div><h1>Title</h1>{BODY}",
 }
 
 
@@ -83,6 +107,14 @@ def test_the_article_is_found_in_any_layout(layout, trained):
     assert main_text(LAYOUTS[layout]) == main_text(LAYOUTS[layout], trained) == ["Title", ONE, "Yes.", TWO]
 
 
+@pytest.mark.parametrize("around", ["div", "main", "article"])
+def test_lists_and_tables_stay_with_their_article_and_lists_of_links_do_not(around, trained):
+    items = [f"Item {n}" for n in range(12)]
+    listed = "<ul><li>" + "<li>".join(items) + "</ul><table><tr><th>Key<td>Value</table>"
+    page = f"{NAV}<{around}><h1>Title</h1>{BODY}{listed}</{around}><div><ul>{MENU}<li>More</ul></div>{FOOTER}"
+    assert main_text(page) == main_text(page, trained) == ["Title", ONE, "Yes.", TWO, *items, "Key", "Value"]
+
+
 def test_smoothness_keeps_a_link_that_stands_between_paragraphs():
     page = f'<div><p>{ONE}</p><p><a href="/">The full report</a></p><p>{TWO}</p></div>'
     assert main_text(page, smoothness=0) == [ONE, TWO]
