@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 UNKNOWN = "unknown"
+RESERVED = "all-rights-reserved"
 
 _LINE_WORDS = 14
 
@@ -103,7 +104,7 @@ FAMILIES = {
             "This work is in the public domain.",
         ),
     ),
-    "all-rights-reserved": Family(
+    RESERVED: Family(
         (),
         (
             *("All rights reserved.", "Alle Rechte vorbehalten.", "Tous droits réservés."),

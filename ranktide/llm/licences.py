@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.llm.expressions import constant, let, or_empty
-from ranktide.llm.licence_catalog import FAMILIES, UNKNOWN, Family, catalog_examples
+from ranktide.llm.licence_catalog import FAMILIES, RESERVED, UNKNOWN, Family, catalog_examples
 from ranktide.llm.tables import bounded_sample, constant_table
 from ranktide.operators.grouping import union_all
 from ranktide.sources.storage import stage, staging_scope
@@ -95,8 +95,11 @@ def scan_licences(
 
     ``findings`` lists the paragraphs that are a notice with a probability of ``min_confidence`` or more: position
     (from 0), likeliest family, its probability, the similarity to its nearest template, and whether that confirms
-    it. ``licences`` are the confirmed families in text order. ``licence`` is the likeliest of them, of equals the
-    first, with its ``probability``; or else ``unknown`` and null. ``paragraph_break`` is a regular expression.
+    it. ``licences`` are the confirmed families in text order. ``paragraph_break`` is a regular expression.
+
+    ``licence`` is the first of them, as a work states its own terms before those of the parts that it bundles. But
+    "all rights reserved" counts only where nothing is granted, since many open licences begin with these words.
+    ``probability`` is that of the family's likeliest paragraph. Without any family they are ``unknown`` and null.
 
     Texts are read whole, and a null or empty one has no findings. Every row gets a result, also with a null or
     repeated id, and an empty table none. Other columns are ignored.
@@ -131,14 +134,12 @@ def scan_licences(
     # A generator keeps Spark from copying the whole scan into each of the columns and filters that use its result.
     scanned = documents.select("doc_id", F.explode(F.array(findings)).alias("findings"))
     confirmed = F.filter("findings", lambda found: found["confirmed"])
-    probability = F.array_max(confirmed["probability"])
-    likeliest = F.get(confirmed["family"], F.array_position(confirmed["probability"], probability).cast("int") - 1)
-    return scanned.select(
-        "doc_id",
-        F.coalesce(likeliest, F.lit(UNKNOWN)).alias("licence"),
-        probability.alias("probability"),
-        F.array_distinct(confirmed["family"]).alias("licences"),
-        "findings",
+    licence = F.coalesce(F.get(F.array_remove("licences", RESERVED), 0), F.get("licences", 0), F.lit(UNKNOWN))
+    deciding = let(F.col("licence"), lambda family: F.filter(confirmed, lambda found: found["family"] == family))
+    return (
+        scanned.withColumn("licences", F.array_distinct(confirmed["family"]))
+        .withColumn("licence", licence)
+        .select("doc_id", "licence", F.array_max(deciding["probability"]).alias("probability"), "licences", "findings")
     )
 
 

@@ -69,6 +69,19 @@ def test_odd_rows_and_notices_deep_inside_long_texts(spark, model):
     ]
 
 
+def test_the_first_grant_outranks_reserved_rights_and_the_licences_of_bundled_parts(spark, model):
+    reserved = "Copyright 2011 Widget Works.\nAll rights reserved."
+    grant = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided"
+    bundled = "\n".join(["One part is licensed under the GNU General Public License."] * 3)
+    texts = [reserved, f"{reserved}\n{grant}", f"{reserved}\n{grant}\n{bundled}"]
+    found = scan_licences(frame(spark, enumerate(texts), "documents"), model)
+    assert values(found, "licence", "licences", order=["doc_id"]) == [
+        ("all-rights-reserved", ["all-rights-reserved"]),
+        ("BSD", ["all-rights-reserved", "BSD"]),
+        ("BSD", ["all-rights-reserved", "BSD", "GPL"]),
+    ]
+
+
 def test_a_prediction_that_no_template_confirms_does_not_count(spark):
     model = LicenceModel(["unknown", "X"], [0.0, -2.0], {"x": [0.0, 3.0], "x terms": [0.0, 1.0]}, [[], [["x terms"]]])
     documents = frame(spark, enumerate(["x x", "X terms"]), "documents")
