@@ -25,12 +25,12 @@ from ranktide.llm.batches import map_records
 from ranktide.llm.expressions import utf8
 from ranktide.llm.tables import lookup_join
 from ranktide.llm.warc_members import (
-    BLANK_LINE,
     DamagedArchiveError,
     Member,
     compress_record,
     members_in_range,
     parse_fields,
+    split_http,
 )
 from ranktide.sources.storage import child_names, frees_scratch, full_uri, output_folder, stage, write_note
 
@@ -99,6 +99,7 @@ def read_warc(spark: SparkSession, folder: str, range_bytes: int = 32 << 20) ->
     ``file``, ``offset`` and ``length`` locate the record. ``payload`` is its block without any HTTP header, and null
     for a revisit; ``payload_bytes`` and the declared ``payload_digest`` (SHA-1 in hex) describe the full payload
     even then. ``page_id`` and ``refers_to``, the page that a revisit repeats, are null in archives from elsewhere.
+    The chunks of a chunked transfer are joined, while a content encoding such as gzip is part of the payload.
 
     Empty files and folders give no rows. A damaged or cut-off archive fails with the name of the file and the place.
     """
@@ -178,7 +179,7 @@ def _target(url: str | None) -> str:
 def _record_row(member: Member) -> tuple:
     fields, payload, http = member.fields, member.block, b""
     if fields.get("content-type", "").lower().startswith("application/http"):
-        http, _, payload = payload.partition(BLANK_LINE)
+        http, payload = split_http(payload)
     is_revisit = fields.get("warc-type") == REVISIT
     return (
         member.start,

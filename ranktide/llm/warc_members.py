@@ -1,5 +1,6 @@
 """WARC records as gzip members: making one, and finding those that start within any byte range of a file."""
 
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
@@ -14,6 +15,11 @@ _READ_BYTES = 1 << 14
 # bytes at the latest, so records that follow each other without a break for longer than that are the file's own.
 _CONFIRMING_BYTES = 1 << 16
 
+# Crawlers store what a server sent, and some servers end their lines without a carriage return.
+_END_OF_HTTP_HEADER = re.compile(rb"\r?\n\r?\n|\Z")
+_CHUNKED = re.compile(rb"\ntransfer-encoding:.*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})(?:[ ;].*|\r)?\n")
+
 
 class DamagedArchiveError(ValueError):
     """There is no complete record where one should start."""
@@ -37,11 +43,18 @@ def compress_record(fields: Mapping[str, object], block: bytes, level: int) -> b
 
 def parse_fields(header: bytes) -> dict[str, str]:
     """The ``name: value`` lines that follow the first line of a WARC or HTTP header, by lower-case name."""
-    unfolded = header.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
-    pairs = (line.partition(":") for line in unfolded.split("\r\n")[1:])
+    unfolded = header.decode(errors="replace").replace("\r\n", "\n").replace("\n ", " ").replace("\n\t", " ")
+    pairs = (line.partition(":") for line in unfolded.split("\n")[1:])
     return {name.lower(): value.strip(" \t") for name, _, value in pairs}
 
 
+def split_http(message: bytes) -> tuple[bytes, bytes]:
+    """The header of an HTTP message, and its body without the framing of a chunked transfer."""
+    border = _END_OF_HTTP_HEADER.search(message)
+    header, body = message[: border.start()], message[border.end() :]
+    return header, _join_chunks(body) if _CHUNKED.search(header) else body
+
+
 def members_in_range(file: BinaryIO, start: int, end: int, file_size: int) -> Iterator[Member]:
     """The records that start in ``[start, end)``, wherever they end. Ranges that tile a file get each record once."""
     position = 0 if start == 0 else _first_record(file, start, end, file_size)
@@ -55,6 +68,17 @@ def members_in_range(file: BinaryIO, start: int, end: int, file_size: int) -> It
     _confirm(file, position, file_size)
 
 
+def _join_chunks(body: bytes) -> bytes:
+    """A body that is no complete series of chunks stays as it is: some crawlers join them, but keep the header."""
+    chunks, position = [], 0
+    while found := _CHUNK_SIZE.match(body, position):
+        if not (size := int(found[1], 16)):
+            return b"".join(chunks)
+        position = found.end() + size
+        chunks.append(body[found.end() : position])
+    return body
+
+
 def _first_record(file: BinaryIO, start: int, end: int, file_size: int) -> int | None:
     for candidate in _magic_positions(file, start, end):
         try:

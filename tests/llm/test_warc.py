@@ -85,3 +85,18 @@ def test_archives_from_elsewhere_are_read_and_a_damaged_one_is_named(spark, tmp_
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record)[:-3])
     with pytest.raises(PythonException, match="cut.warc.gz: no complete record at byte 0"):
         read_warc(spark, str(tmp_path)).collect()
+
+
+def test_payloads_of_other_crawlers_come_without_header_and_chunk_framing(spark, tmp_path):
+    # Made-up answers of web servers.
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
+    payloads = {
+        b"HTTP/1.0 200 OK\nServer: old\n\n<p>bare</p>": b"<p>bare</p>",
+        b"HTTP/1.0 200 OK\n\none\r\n\r\ntwo": b"one\r\n\r\ntwo",
+        chunked + b"3\r\n<p>\r\nA;note=1\r\n0\r\n\r\n56789\r\n0\r\n\r\n": b"<p>0\r\n\r\n56789",
+        chunked + b"face\r\nalready joined": b"face\r\nalready joined",
+        b"HTTP/1.1 204 No Content": b"",
+    }
+    fields = {"WARC-Type": "response", "Content-Type": "application/http; msgtype=response"}
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(compress_record(fields, block, 1) for block in payloads))
+    assert values(read_warc(spark, str(tmp_path)), "payload", order=["offset"]) == list(payloads.values())
