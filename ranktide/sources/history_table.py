@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from ranktide.domain import OBSERVATION, PAIR
 from ranktide.functions.times import utc_day
 from ranktide.operators.cleaning import already_typed
-from ranktide.sources.ledgers import Ledger
+from ranktide.sources.ledgers import ChangedInputError, Ledger
 from ranktide.sources.sinks import partitioned_append
 from ranktide.sources.storage import exists, stage
 from ranktide.sources.tables import read_if_stored
@@ -56,10 +56,18 @@ class HistoryTable:
         return self._superseded.read().where(F.col("load") == load).select(*PAIR).distinct()
 
     def add_loaded(self, observations: DataFrame, load: int) -> None:
-        """Add the rows of the loaded history whose obs_id is new, repeated observations included."""
+        """Add the rows of the loaded history whose obs_id is new, repeated observations included.
+
+        Fails, before anything is written, if a stored row comes again with other values. One that no longer comes
+        stays, so that raw files may expire.
+        """
         new = observations.withColumn("source", F.lit(LOADED_SOURCE))
         if self.is_stored:
-            new = stage(new.join(self.read().where(F.col("source") == LOADED_SOURCE), "obs_id", "anti"))
+            loaded = self.read().where(F.col("source") == LOADED_SOURCE)
+            known = loaded.select("obs_id", F.lit(True).alias("is_known")).distinct()
+            delivered = stage(new.join(known, "obs_id", "left"))
+            _require_as_stored(delivered.where("is_known"), loaded)
+            new = delivered.where(F.isnull("is_known"))
             self._supersede(self._days_of(new), new, load)
         self._append(new, load)
 
@@ -103,5 +111,20 @@ def precedence() -> Column:
     return F.array_position(F.lit(list(SOURCES)), F.col("source"))
 
 
+def _require_as_stored(repeated: DataFrame, stored: DataFrame) -> None:
+    """Fail if a row differs from the stored one with its obs_id. Only ids and digests are shuffled."""
+    if repeated.isEmpty():
+        return
+    texts = [F.col(name).cast("string") for name in stored.columns if name in repeated.columns]
+    version = ["obs_id", F.xxhash64(F.to_json(F.array(*texts)))]
+    changed = repeated.select(version).subtract(stored.select(version))
+    count, first = changed.agg(F.count("*"), F.min("obs_id")).first()
+    if count:
+        raise ChangedInputError(
+            f"Rows changed after they had been loaded: {count}, from obs_id {first} on. "
+            "Restore them, or start again with another output folder."
+        )
+
+
 def _best_sources(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*OBSERVATION).agg(F.min(precedence()).alias("rival"))

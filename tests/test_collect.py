@@ -13,7 +13,7 @@ from ranktide.plans.collection import validate_fetches
 from ranktide.plans.runs import failure_types
 from ranktide.sources import batch_tables
 from ranktide.sources.audit_log import read_audit_log
-from ranktide.sources.ledgers import Ledger
+from ranktide.sources.ledgers import ChangedInputError, Ledger
 from tests.support.results import only, records, values
 from tests.support.stops import Stopped, stop_before_marker
 from tests.support.tables import arrow_table, day, fetch, item, observation, snapshot_file, video
@@ -183,6 +183,23 @@ def test_after_the_loaded_history_grows_a_rerun_equals_a_fresh_run(spark, tables
     ]
 
 
+def test_a_loaded_row_that_comes_again_with_other_values_fails_the_merge(spark, tables, tmp_path):
+    history = [observation("a", 0), observation("b", 0, rank=2)]
+    merge_archive_into_history(spark, tables(chart_observations=history), str(tmp_path))
+    stored = files_below(tmp_path / "history")
+
+    for changed in (observation("b", 0, rank=3), observation("b", 48, rank=2)):
+        data = tables(chart_observations=[history[0], changed, observation("c", 0)])
+        with pytest.raises(ChangedInputError, match="loaded: 1, from obs_id"):
+            merge_archive_into_history(spark, data, str(tmp_path))
+        assert files_below(tmp_path / "history") == stored
+
+    restored = tables(chart_observations=[*history, observation("c", 0)])
+    assert values(merge_archive_into_history(spark, restored, str(tmp_path)), "existing_rows") == [3]
+    expired = tables(chart_observations=history[:1])
+    assert values(merge_archive_into_history(spark, expired, str(tmp_path)), "existing_rows") == [3]
+
+
 def test_a_rerun_with_one_new_file_parses_one_body_and_reads_one_day(spark, tables, tmp_path):
     files = [snapshot_file(f"{number}.json", [item("a", 24 * number)]) for number in range(3)]
     data = tables(chart_observations=[observation("b", 48)], snapshot_files=files[:2])
