@@ -14,10 +14,10 @@ from ranktide.llm.packing import pack_documents, sequence_pieces
 from ranktide.llm.quality import judge_quality
 from ranktide.llm.simhash import near_duplicate_groups
 from ranktide.llm.tables import read_corpus_table
-from ranktide.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, url_path
+from ranktide.llm.url_filter import ALLOW, BLOCK, URL_LABELS, UrlRule, judge_urls
 from ranktide.llm.warc import read_warc, write_warc
-from ranktide.operators.grouping import attach
 from ranktide.sources.storage import frees_scratch, output_folder
+from ranktide.sources.tables import empty_table, has_table
 
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
@@ -40,15 +40,11 @@ def default_tokenizer_file() -> str:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block the URL of every page, by the longest fitting rule or else by its host's path templates.
 
-    Labels are kept by document, and the last number in a page's path is taken for the id of the document that it
-    shows. A URL is bad if that document is labelled as of low quality or as toxic. Other URLs have no label.
+    Templates are judged by the table ``url_labels`` (url, is_bad). In a folder without one, the rules decide alone.
     """
-    pages = read_corpus_table(spark, data_dir, "pages")
-    is_bad = F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("is_bad")
-    labels = read_corpus_table(spark, data_dir, "labels").dropna(subset="doc_id").groupBy("doc_id").agg(is_bad)
-    shown = F.regexp_extract(url_path(F.col("url")), r"(?<![0-9])([0-9]++)[^0-9]*+$", 1).try_cast("bigint")
-    numbered = pages.select("url", shown.alias("doc_id")).dropna()
-    return judge_urls(pages, attach(numbered, labels, ["doc_id"], "inner"), URL_RULES)
+    is_labelled = has_table(spark, data_dir, "url_labels")
+    labels = read_corpus_table(spark, data_dir, "url_labels") if is_labelled else empty_table(spark, URL_LABELS)
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), labels, URL_RULES)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ CORPUS_TABLES = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
     "pages": ("page_id", "url", "html"),
     "embeddings": ("vec_id", "embedding"),
-    "labels": ("doc_id", "quality", "toxic"),
+    "url_labels": ("url", "is_bad"),
 }
 
 _DRAWS = 2**40

@@ -22,6 +22,7 @@ from ranktide.operators.grouping import union_all
 from ranktide.sources.storage import frees_scratch, stage
 
 ALLOW, BLOCK = "allow", "block"
+URL_LABELS = "url string, is_bad boolean"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)\b"

@@ -11,7 +11,6 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>",
-    "labels": "doc_id bigint, quality int, toxic int",
 }
 
 # Names that the operators use for columns of their own.
@@ -64,12 +63,11 @@ def odd_tables():
     ]
     embeddings = [(n, [n % 5 - 2.5, n % 7 - 3.0, 1.0]) for n in range(45)]
     embeddings += [(60, None), (80, [0.0, 0.0, 0.0]), (100, [1.0, None, 1.0]), (None, [9.0, 9.0, 9.0])]
-    labels = [(1, 0, 0), (1, 1, 0), (2, None, None), (None, 0, 1), (3, 1, 1)]
-    return {"documents": documents, "pages": pages, "embeddings": embeddings, "labels": labels}
+    return {"documents": documents, "pages": pages, "embeddings": embeddings}
 
 
 def write_corpus(spark, folder, **tables):
-    """Write the four corpus tables, empty where no rows are given, and return their folder."""
+    """Write the corpus tables, empty where no rows are given, and return their folder."""
     for name in SCHEMAS:
         with_clashing_columns(frame(spark, tables.get(name, []), name)).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)

@@ -2,15 +2,15 @@
 
 import pytest
 
-from ranktide.llm.queries import URL_RULES
-from ranktide.llm.url_filter import TemplateSettings, UrlRule, judge_urls
+from ranktide.llm.queries import URL_RULES, url_verdicts
+from ranktide.llm.url_filter import URL_LABELS, TemplateSettings, UrlRule, judge_urls
 from tests.llm.support import frame, with_clashing_columns
-from tests.support.results import records
+from tests.support.results import records, values
 
 
 def judged(spark, urls, labels=(), rules=(), **settings):
     pages = with_clashing_columns(frame(spark, enumerate(urls), "pages"))
-    result = judge_urls(pages, frame(spark, labels, "url string, is_bad boolean"), rules, TemplateSettings(**settings))
+    result = judge_urls(pages, frame(spark, labels, URL_LABELS), rules, TemplateSettings(**settings))
     return records(result, "page_id")
 
 
@@ -71,6 +71,16 @@ def test_identifiers_and_very_deep_paths_are_generalised(spark):
     assert [row["template"] for row in rows] == ["/{id}/v{n}", "/x/x/**", "/"]
 
 
+def test_the_query_learns_from_the_labels_of_its_folder_if_there_are_any(spark, tmp_path):
+    pages = frame(spark, enumerate(["http://a.test/ads/99", "http://a.test/news/99", "http://a.net/es/"]), "pages")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    assert values(url_verdicts(spark, str(tmp_path)), "verdict", order=["page_id"]) == ["allow", "allow", "block"]
+
+    labels = [(f"http://a.test/{part}/{n}", part == "ads") for part in ("ads", "news") for n in range(20)]
+    frame(spark, [*labels, (None, True), (None, None)], URL_LABELS).write.parquet(f"{tmp_path}/url_labels.parquet")
+    assert values(url_verdicts(spark, str(tmp_path)), "verdict", order=["page_id"]) == ["block", "allow", "block"]
+
+
 def test_a_rule_must_allow_or_block(spark):
     with pytest.raises(ValueError, match="deny"):
         judged(spark, [], rules=[UrlRule("deny", "test", "/")])
