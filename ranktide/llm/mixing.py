@@ -11,11 +11,11 @@ Sources and blocks are tables throughout, and a source of any size is lined up i
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.llm.expressions import WORD, or_empty, row_key
-from ranktide.llm.tables import join_results, lookup_join
+from ranktide.llm.tables import lookup_join
 from ranktide.operators.grouping import attach
 from ranktide.operators.ordering import over_counted_groups, over_slices, position, running_total
 from ranktide.sources.storage import frees_scratch, stage
@@ -107,12 +107,31 @@ def mix_documents(documents: DataFrame, weights: DataFrame, settings: MixSetting
 
     No text is cut: the one document in which a source's last block ends counts if at least half of it is taken.
     Rows that are alike in id, text and source are all taken equally often.
+
+    A source's winning blocks are the first of its line, so a row need only compare its own draw with that of the last
+    document taken. Texts therefore stay where they lie, unless there are more sources than ``lookup_join`` broadcasts.
     """
-    planned = plan_mix(documents, weights, settings).documents
-    passes = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int")
-    wanted = stage(planned.groupBy("row_key").agg(passes.alias("passes")).where(F.col("passes") > 0))
-    chosen = join_results(documents, wanted, row_key("text", "source"))
-    return chosen.withColumn("pass", F.explode(F.sequence(F.lit(1), "passes"))).select("document.*")
+    ends = stage(_last_taken(plan_mix(documents, weights, settings).documents, settings))
+    rows = documents.where(F.col("text").rlike(WORD)).select(
+        row_key("text", "source"), F.col("source").cast("string"), F.struct("*").alias("document")
+    )
+    misses_last_pass = _draw(F.col("last.pass"), settings) > F.col("last.draw")
+    copies = F.array_repeat(F.lit(0), F.col("last.pass") - misses_last_pass.cast("int"))
+    return lookup_join(rows, ends, ["source"], "n_docs").withColumn("copy", F.explode(copies)).select("document.*")
+
+
+def _draw(pass_number: Column, settings: MixSettings) -> Column:
+    """A row's seeded place in the line of its source, during one pass."""
+    return F.xxhash64(F.lit(settings.seed), pass_number, "row_key")
+
+
+def _last_taken(planned: DataFrame, settings: MixSettings) -> DataFrame:
+    """For each source, the pass and the draw of the ``last`` whole document taken; pass 0 if it gives none."""
+    passes = F.round(F.sum("taken") / F.sum("size")).cast("int")
+    distinct = planned.where(F.col("size") > 0).groupBy("source", "row_key")
+    rounded = distinct.agg(passes.alias("pass"), F.count("*").alias("copies"))
+    last = F.max(F.struct("pass", _draw(F.col("pass"), settings).alias("draw")))
+    return rounded.groupBy("source").agg(last.alias("last"), F.sum("copies").alias("n_docs"))
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
@@ -148,9 +167,7 @@ def _cut_into_blocks(sizes: DataFrame, sources: DataFrame, block_words: int, set
     passes = lookup_join(sizes.where(F.col("size") > 0), wanted, ["source"], "n_docs").withColumn(
         "pass", F.explode(F.sequence(F.lit(1), F.lit(settings.max_passes)))
     )
-    drawn = passes.select(
-        "row", "doc_id", "source", "size", "pass", F.xxhash64(F.lit(settings.seed), "pass", "row_key").alias("draw")
-    )
+    drawn = passes.select("row", "doc_id", "source", "size", "pass", _draw(F.col("pass"), settings).alias("draw"))
     lined_up = over_slices(drawn, ["source"], ["pass", "draw", "doc_id", "row"], end=running_total("size"))
     start, block_start = F.col("end") - F.col("size"), F.col("block") * block_words
     touched = F.expr(f"sequence((end - size) DIV {block_words}, (end - 1) DIV {block_words})")

@@ -9,6 +9,7 @@ from ranktide.llm.mixing import MixSettings, cyclic_weights, mix_documents, plan
 from ranktide.llm.queries import source_mix
 from tests.llm.support import frame, with_clashing_columns
 from tests.support.results import records, values
+from tests.support.spark import final_plan
 
 WEIGHTS = "source string, weight double"
 
@@ -80,6 +81,25 @@ def test_whole_rows_are_repeated_and_equal_rows_equally_often(spark):
     assert Counter(values(mixed, "doc_id", "text")) == {(1, "a b"): 4, (None, "c d"): 2, (3, "e " * 6): 1}
 
 
+@pytest.mark.parametrize("scale", [0.002, 0.4, 1.7, 3.0])
+def test_whole_rows_are_taken_as_often_as_planned_and_no_text_is_shuffled(spark, few_broadcasts, capsys, scale):
+    documents = corpus(spark, {"a": range(70), None: range(0, 90, 3), "b": [400, 1], "unweighted": [5]})
+    weights, settings = frame(spark, [("a", 5.0), (None, 2.0), ("b", 1.0)], WEIGHTS), MixSettings(scale, 3)
+    planned = values(plan_mix(documents, weights, settings).documents.where("size > 0"), "doc_id", "taken", "size")
+    expected = [doc_id for doc_id, taken, size in planned for _ in range((2 * taken + size) // (2 * size))]
+
+    mixed = mix_documents(documents, weights, settings)
+    assert values(mixed, "doc_id") == expected
+    plan = final_plan(mixed, capsys)
+    assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
+
+
+def test_more_sources_than_can_be_broadcast_are_mixed_alike(spark, few_broadcasts):
+    documents = corpus(spark, {"hot": [4] * 40} | {f"s{n}": [4] * 5 for n in range(8)})
+    mixed = mix_documents(documents, cyclic_weights(documents, [1]), MixSettings(1.25, 2))
+    assert Counter(values(mixed, "source")) == {"hot": 20} | {f"s{n}": 10 for n in range(8)}
+
+
 def test_every_sample_source_comes_near_its_target(spark, tiny_dir):
     rows = records(source_mix(spark, tiny_dir))
     targets, taken = {row["source"]: row["target"] for row in rows}, Counter()
