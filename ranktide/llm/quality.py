@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from ranktide.llm.expressions import WORD, let, or_empty, row_key
+from ranktide.llm.expressions import WORD, let, or_empty
 from ranktide.llm.robust_estimates import chi_square_quantile, fit_cohorts, with_squared_distance
-from ranktide.llm.tables import join_results, lookup_join
+from ranktide.llm.tables import lookup_join
 from ranktide.operators.grouping import first_per_group
 from ranktide.sources.storage import frees_scratch, stage
 
@@ -108,10 +109,28 @@ def judge_quality(documents: DataFrame, settings: QualitySettings = QualitySetti
     an estimate, however many there are. Every row gets a result, also with a null or repeated id, and a distance
     exactly at the limit is kept. Texts are measured whole. An empty table gives no rows. Other columns are ignored.
     """
+    judged = _judge(documents, F.col("doc_id").cast("bigint"), settings)
+    return judged.select("doc_id", "counts.*", "base_failed", "compared_with", "distance", "kept")
+
+
+@frees_scratch
+def drop_low_quality(documents: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with all their columns.
+
+    Each row is stored beside its statistics while the estimates are made, and these are then sent to the rows. So texts
+    stay where they lie, unless there are more pairs of language and source than ``lookup_join`` broadcasts.
+    """
+    # Parquet cannot hold two fields of the same name, so the columns are stored by their position.
+    stored = StructType([StructField(f"_{place}", field.dataType) for place, field in enumerate(documents.schema)])
+    judged = _judge(documents, F.struct("*").cast(stored).alias("document"), settings)
+    return judged.where("kept").select("document.*").toDF(*documents.columns)
+
+
+def _judge(documents: DataFrame, carried: Column, settings: QualitySettings) -> DataFrame:
+    """The ``counts`` and the verdict of each row, beside the ``carried`` column."""
     measured = stage(
         documents.select(
-            row_key("text", "lang", "source"),
-            F.col("doc_id").cast("bigint"),
+            carried,
             F.col("lang").cast("string"),
             F.col("source").cast("string"),
             F.xxhash64(or_empty("text")).alias("text_hash"),
@@ -127,22 +146,8 @@ def judge_quality(documents: DataFrame, settings: QualitySettings = QualitySetti
     )
     compared = lookup_join(described, _models_by_source(described, settings), _SOURCE, "n_docs", "left")
     limit = chi_square_quantile(1 - settings.tail_share, len(_FEATURES)) ** 0.5
-    return with_squared_distance(compared, len(_FEATURES)).withColumn("distance", F.sqrt("squared_distance")).select(
-        "row_key",
-        "doc_id",
-        "counts.*",
-        "base_failed",
-        "compared_with",
-        "distance",
-        (~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))).alias("kept"),
-    )
-
-
-@frees_scratch
-def drop_low_quality(documents: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    rejected = stage(judge_quality(documents, settings).where(~F.col("kept")).select("row_key").distinct())
-    return join_results(documents, rejected, row_key("text", "lang", "source"), "anti").select("document.*")
+    placed = with_squared_distance(compared, len(_FEATURES)).withColumn("distance", F.sqrt("squared_distance"))
+    return placed.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True)))
 
 
 def _models_by_source(described: DataFrame, settings: QualitySettings) -> DataFrame:

@@ -9,6 +9,7 @@ from ranktide.llm.queries import quality_verdicts
 from ranktide.llm.robust_estimates import chi_square_quantile, fit_cohorts
 from tests.llm.support import frame, prose, with_clashing_columns
 from tests.support.results import records, values
+from tests.support.spark import final_plan
 
 
 def test_statistics_of_hand_counted_texts(spark):
@@ -74,6 +75,17 @@ def test_with_too_few_texts_the_fixed_rules_decide_and_rows_keep_their_columns(s
     assert values(kept, "doc_id", "text") == [(None, twice), (1, ten), (1, ten)]
 
 
+def test_outliers_go_without_a_shuffle_of_the_texts_whatever_other_columns_there_are(spark, few_broadcasts, capsys):
+    rows = [(n, prose(n), "en", "a") for n in range(60)] + [(60, prose(60).replace(" ", "$$$ "), "en", "a")]
+    extras = ("1 AS twice", "'two' AS twice", "NULL AS nothing", "map('k', array(3)) AS `a.b c`", "false AS kept")
+    documents = frame(spark, rows, "documents").selectExpr("*", *extras)
+    kept = drop_low_quality(documents)
+    assert kept.dtypes == documents.dtypes
+    assert sorted(kept.collect()) == sorted(documents.where("doc_id < 60").collect())
+    plan = final_plan(kept, capsys)
+    assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
+
+
 def test_verdicts_agree_with_labels_that_the_method_never_sees(spark, sample_dir):
     labelled = quality_verdicts(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
     shares = labelled.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept"))
