@@ -28,6 +28,8 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)\b"
 _COUNTS = ("pages", "labelled", "bad")
 _NODE = ("host", "template")
+# With more levels than this to go, it pays to look ahead for the next fork. The templates are the same either way.
+_LOOK_AHEAD_LEVELS = 4
 
 
 class UrlRule(NamedTuple):
@@ -52,8 +54,8 @@ class TemplateSettings:
     prior_labels: float = 5.0
     # The smoothed share of bad labels from which a template is rejected.
     min_purity: float = 0.7
-    # Segments below this depth are one trailing wildcard, ``**``.
-    max_depth: int = 6
+    # Paths are read whole. Only if a depth is given here are the segments below it one trailing wildcard, ``**``.
+    max_depth: int | None = None
 
 
 def url_host(url: Column) -> Column:
@@ -112,12 +114,14 @@ def _locate(urls: DataFrame, carried: str, settings: TemplateSettings) -> DataFr
     """Host, path, and the segments of the path with its numbers and identifiers blanked."""
     path = url_path(F.col("url"))
     shape = F.regexp_replace(F.regexp_replace(path, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
-    segments = let(
-        F.array_remove(F.split(shape, "/"), ""),
-        lambda parts: F.when(F.size(parts) <= settings.max_depth, parts).otherwise(
-            F.array_append(F.slice(parts, 1, settings.max_depth), "**")
-        ),
-    )
+    segments = F.array_remove(F.split(shape, "/"), "")
+    if settings.max_depth is not None:
+        segments = let(
+            segments,
+            lambda parts: F.when(F.size(parts) <= settings.max_depth, parts).otherwise(
+                F.array_append(F.slice(parts, 1, settings.max_depth), "**")
+            ),
+        )
     return urls.select(carried, url_host(F.col("url")).alias("host"), path.alias("path"), segments.alias("segments"))
 
 
@@ -125,17 +129,55 @@ def _totals(counted: DataFrame, *keys: str) -> DataFrame:
     return counted.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _COUNTS], F.count("*").alias("members"))
 
 
+def _is_supported(settings: TemplateSettings) -> Column:
+    return F.greatest("pages", "labelled") >= settings.min_support
+
+
 def _generalise(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Give every shape its ``template``, one level of the tree at a time."""
-    depth = shapes.agg(F.max(F.size("segments"))).first()[0] or 0
-    growing, finished = shapes.drop("members").withColumn("template", F.lit("")), []
-    for level in range(depth):
-        finished.append(growing.where(F.size("segments") == level))
-        deeper = growing.where(F.size("segments") > level).withColumn("segment", F.get("segments", level))
-        named = lookup_join(deeper, _fixed_branches(deeper, settings), [*_NODE, "segment"], "members", "left")
-        template = F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))
-        growing = stage(named.withColumn("template", template).select(*growing.columns))
-    return union_all([*finished, growing])
+    """Give every shape its ``template``, from the root to its last segment. ``level`` counts the segments done."""
+    growing, finished = shapes.drop("members").withColumns({"template": F.lit(""), "level": F.lit(0)}), []
+    to_go = F.size("segments") - F.col("level")
+    while levels := growing.agg(F.max(to_go)).first()[0]:
+        if levels > _LOOK_AHEAD_LEVELS:
+            growing = stage(_descend_to_forks(growing, settings))
+        finished.append(growing.where(to_go == 0))
+        growing = stage(_descend_one_level(growing.where(to_go > 0), settings))
+    return union_all([*finished, growing]).drop("level")
+
+
+def _descend_one_level(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    deeper = shapes.withColumn("segment", F.get("segments", "level"))
+    named = lookup_join(deeper, _fixed_branches(deeper, settings), [*_NODE, "segment"], "members", "left")
+    return _extend_templates(named, F.array(F.coalesce("name", F.lit("*")))).select(*shapes.columns)
+
+
+def _descend_to_forks(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Take the shapes of each node, in one step, through all levels before the first at which they may part.
+
+    They stay together where they all have the same segment, or only variable ones. So the Spark jobs that a long
+    path takes grow with its forks, and not with its length.
+    """
+    to_go = F.size("segments") - F.col("level")
+    # A digest stands for the node, so that a long template is not repeated for each segment below it.
+    keyed = shapes.withColumn("node", F.unhex(F.sha2(F.concat(*_NODE), 256)))
+    ahead = F.posexplode(F.slice("segments", F.col("level") + 1, to_go)).alias("step", "segment")
+    branches = _totals(keyed.select("node", *_COUNTS, ahead), "node", "step", "segment")
+    fixed = F.max(F.when(_is_supported(settings), F.col("segment")))
+    steps = branches.groupBy("node", "step").agg(
+        F.coalesce(fixed, F.lit("*")).alias("name"),
+        (fixed.isNotNull() & (F.count("*") > 1)).alias("forks"),
+        F.sum("members").alias("members"),
+    )
+    names = F.sort_array(F.collect_list(F.struct("step", "name")))["name"]
+    unforked = F.coalesce(F.min(F.when(F.col("forks"), F.col("step"))), F.max("step") + 1)
+    runs = steps.groupBy("node").agg(F.slice(names, 1, unforked).alias("run"), F.max("members").alias("members"))
+    joined = lookup_join(keyed, stage(runs.where(F.size("run") > 0)), ["node"], "members", "left")
+    return _extend_templates(joined, F.slice(F.coalesce("run", F.array()), 1, to_go)).select(*shapes.columns)
+
+
+def _extend_templates(shapes: DataFrame, names: Column) -> DataFrame:
+    template = F.concat_ws("/", "template", names)
+    return shapes.withColumns({"template": template, "level": F.col("level") + F.size(names)})
 
 
 def _fixed_branches(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
@@ -148,7 +190,7 @@ def _fixed_branches(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     leaning = F.when(share > 0.5, "{mostly-bad}").otherwise("{mostly-good}")
     branches = stage(
         _totals(shapes, *_NODE, "segment")
-        .where(F.greatest("pages", "labelled") >= settings.min_support)
+        .where(_is_supported(settings))
         .withColumn("pool", F.when(F.col("labelled") >= settings.min_labels, leaning))
     )
     pools = branches.groupBy(*_NODE, "pool").agg(

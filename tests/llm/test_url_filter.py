@@ -1,5 +1,7 @@
 """URL rules and path templates. All hosts are made up."""
 
+from itertools import product
+
 import pytest
 
 from ranktide.llm.queries import URL_RULES, url_verdicts
@@ -71,6 +73,31 @@ def test_identifiers_and_very_deep_paths_are_generalised(spark):
     assert [row["template"] for row in rows] == ["/{id}/v{n}", "/x/x/**", "/"]
 
 
+def test_branches_that_differ_only_at_the_seventh_segment_get_their_own_verdicts(spark):
+    stories = [f"http://a.test/en/news/2024/05/12/{''.join(slug)}" for slug in product("ghijklmnop", repeat=2)]
+    labels = [(f"{story}/{view}", view == "print") for story in stories for view in ("print", "page/2")]
+    urls = [f"http://a.test/en/news/2025/01/31/unseen/{view}" for view in ("print", "page/3")]
+    assert [(row["template"], row["labelled"], row["verdict"]) for row in judged(spark, urls, labels)] == [
+        ("/en/news/{n}/{n}/{n}/*/print", 100, "block"),
+        ("/en/news/{n}/{n}/{n}/*/page/{n}", 100, "allow"),
+    ]
+
+
+def test_very_long_paths_are_read_to_their_end(spark, few_broadcasts):
+    stem = "/x" * 5_000
+    slugs = ["".join(slug) for slug in product("ghij", repeat=2)]
+    labels = [(f"http://a.test{stem}/{slug}{stem}/{end}", end == "ads") for slug in slugs for end in ("ads", "news")]
+    paths = [f"{stem}/new{stem}/ads", f"{stem}/new{stem}/news", f"{stem}/new{stem}/ads{stem}", "/x/x", "/"]
+    rows = judged(spark, [f"http://a.test{path}" for path in paths], labels)
+    assert [(row["template"].replace(stem, "/stem"), row["verdict"]) for row in rows] == [
+        ("/stem/*/stem/ads", "block"),
+        ("/stem/*/stem/news", "allow"),
+        ("/stem/*/stem/ads" + "/*" * 5_000, "allow"),
+        ("/x/x", "allow"),
+        ("/", "allow"),
+    ]
+
+
 def test_the_query_learns_from_the_labels_of_its_folder_if_there_are_any(spark, tmp_path):
     pages = frame(spark, enumerate(["http://a.test/ads/99", "http://a.test/news/99", "http://a.net/es/"]), "pages")
     pages.write.parquet(f"{tmp_path}/pages.parquet")
