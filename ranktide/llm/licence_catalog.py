@@ -16,6 +16,16 @@ class Family(NamedTuple):
     passages: tuple[str, ...] = ()
 
 
+def _gnu_notices(*names: str) -> tuple[str, ...]:
+    """The GNU licences share their notice, so each is taught with it and only the name tells them apart."""
+    return tuple(
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+        "published by the Free Software Foundation"
+        for name in names
+        for work in ("program", "library")
+    )
+
+
 # Names of well-known licences, and short passages of their published texts and notices.
 FAMILIES = {
     "Apache": Family(
@@ -60,15 +70,16 @@ FAMILIES = {
             *("GNU General Public License", "GNU General Public License, version 3", "GNU General Public Licence"),
             *("GNU GPL", "GPL-3.0", "GPL-2.0", "GPL v3", "GPL v2", "GPLv3 license", "GPLv2 license", "GPL license"),
         ),
-        (
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation",
-        ),
+        _gnu_notices("GNU General Public License"),
     ),
     "LGPL": Family(
-        ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL-3.0", "LGPL-2.1")
+        ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL-3.0", "LGPL-2.1"),
+        _gnu_notices("GNU Lesser General Public License", "GNU Library General Public License"),
+    ),
+    "AGPL": Family(
+        ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPL v3", "AGPLv3 license"),
+        _gnu_notices("GNU Affero General Public License"),
     ),
-    "AGPL": Family(("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPL v3", "AGPLv3 license")),
     "MPL": Family(
         ("Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0"),
         ("If a copy of the MPL was not distributed with this file, You can obtain one at",),
@@ -155,15 +166,21 @@ _LOOKALIKES = (
     "Creative people meet on the commons, and attribution of the painting is disputed.",
     "Register a public domain name for this work before the program starts.",
     "Send a copy by mail, with the office in cc, by 4 o'clock.",
+    *_gnu_notices("Example Community License"),
 )
 
 
 def catalog_examples(families: Mapping[str, Family]) -> Iterator[tuple[str, str]]:
-    """Paragraphs with their family: names in every way of citing, and passages whole and as wrapped lines."""
+    """Paragraphs with their family: names in every way of citing, and passages whole and as wrapped lines.
+
+    A line that the passages of several families hold speaks for none of them.
+    """
     for family, (names, passages) in {**families, UNKNOWN: Family(_OTHER_NAMES, _LOOKALIKES)}.items():
         yield from ((citation.format(name), family) for name in names for citation in _CITATIONS)
         for passage in passages:
             yield from ((surrounding.format(passage), family) for surrounding in _SURROUNDINGS)
             words = passage.split()
             for start in range(0, len(words) - _LINE_WORDS + 1, 2):
-                yield " ".join(words[start : start + _LINE_WORDS]), family
+                line = " ".join(words[start : start + _LINE_WORDS])
+                holders = sum(any(line in text for text in other.passages) for other in families.values())
+                yield line, UNKNOWN if holders > 1 else family

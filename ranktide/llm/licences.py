@@ -37,6 +37,9 @@ _UNKNOWN_SHIFTS = tuple(step / 2 for step in range(-6, 13))
 _WEIGHT_MAPS = 4096
 # A paragraph counts as a part of a longer template only from this many word pairs on.
 _MIN_EXCERPT_PAIRS = 8
+_FINDING = ("paragraph", "family", "probability", "similarity", "confirmed")
+_WORD = r"[\p{L}\p{N}]+"
+_SENTENCE_END = r"[.!?][^\p{L}\p{N}.!?,]*+$"
 
 
 @dataclass(frozen=True)
@@ -97,6 +100,9 @@ def scan_licences(
     (from 0), likeliest family, its probability, the similarity to its nearest template, and whether that confirms
     it. ``licences`` are the confirmed families in text order. ``paragraph_break`` is a regular expression.
 
+    A break within a sentence may be a hard wrap, so the lines that such breaks separate are also classified together.
+    If that is confirmed, it takes the place of the findings of those lines, except of notices of other licences.
+
     ``licence`` is the first of them, as a work states its own terms before those of the parts that it bundles. But
     "all rights reserved" counts only where nothing is granted, since many open licences begin with these words.
     ``probability`` is that of the family's likeliest paragraph. Without any family they are ``unknown`` and null.
@@ -117,6 +123,8 @@ def scan_licences(
                 chances[best].alias("probability"),
                 similarity.alias("similarity"),
                 (similarity >= min_similarity).alias("confirmed"),
+                pairs.alias("pairs"),
+                templates[best].alias("templates"),
             ),
         )
         return F.when(1 - chances[0] >= min_confidence, described)
@@ -130,7 +138,17 @@ def scan_licences(
             ),
         )
 
-    findings = F.array_compact(F.transform(F.split(or_empty("text"), paragraph_break), examine))
+    def examine_run(run: Column) -> Column:
+        lines, count = run["lines"], F.size(run["lines"])
+        texts = F.when(count > 1, F.array_prepend(lines, F.array_join(lines, " "))).otherwise(lines)
+        examined = F.transform(texts, lambda text, index: examine(text, run["first"] + F.greatest(index - 1, F.lit(0))))
+        return let(examined, lambda found: _outrank(found[0], F.array_compact(F.slice(found, -count, count))))
+
+    def reported(found: Column) -> Column:
+        return F.struct(*[found[name].alias(name) for name in _FINDING])
+
+    runs = let(F.split(or_empty("text"), paragraph_break), _wrapped_runs)
+    findings = F.transform(F.flatten(F.transform(runs, examine_run)), reported)
     # A generator keeps Spark from copying the whole scan into each of the columns and filters that use its result.
     scanned = documents.select("doc_id", F.explode(F.array(findings)).alias("findings"))
     confirmed = F.filter("findings", lambda found: found["confirmed"])
@@ -143,6 +161,44 @@ def scan_licences(
     )
 
 
+def _wrapped_runs(lines: Column) -> Column:
+    """All ``lines`` in runs that end with a sentence or at a line without words, each with its ``first`` position."""
+
+    def end_of_run(line: Column, index: Column) -> Column:
+        goes_on = or_empty(F.get(lines, index + 1)).rlike(_WORD) & line.rlike(_WORD) & ~line.rlike(_SENTENCE_END)
+        return F.when(~goes_on, index + 1)
+
+    def run(first: Column, end: Column) -> Column:
+        return F.struct(first.alias("first"), F.slice(lines, first + 1, end - first).alias("lines"))
+
+    return let(
+        F.array_compact(F.transform(lines, end_of_run)),
+        lambda ends: F.transform(ends, lambda end, index: run(F.coalesce(F.get(ends, index - 1), F.lit(0)), end)),
+    )
+
+
+def _outrank(whole: Column, of_lines: Column) -> Column:
+    """The findings of a run in text order. That of the ``whole``, if confirmed, stands for the lines it explains.
+
+    A line of another family stands alone if it holds an entire template, or over twice as much of that family's
+    wording as of the whole's.
+    """
+
+    def shared_pairs(line: Column, found: Column) -> Column:
+        return F.size(F.array_intersect(line["pairs"], F.flatten(found["templates"])))
+
+    def stands_alone(line: Column) -> Column:
+        entire = F.exists(line["templates"], lambda template: F.size(F.array_except(template, line["pairs"])) == 0)
+        unrelated = shared_pairs(line, line) > 2 * shared_pairs(line, whole)
+        return line["confirmed"] & (line["family"] != whole["family"]) & (entire | unrelated)
+
+    explained = F.filter(of_lines, lambda line: line["confirmed"] & ~stands_alone(line))
+    placed = whole.withField("paragraph", F.coalesce(F.array_min(explained["paragraph"]), whole["paragraph"]))
+    merged = F.array_append(F.filter(of_lines, stands_alone), placed)
+    in_order = F.array_sort(merged, lambda one, other: one["paragraph"] - other["paragraph"])
+    return F.when(whole["confirmed"], in_order).otherwise(of_lines)
+
+
 def _words_and_pairs(paragraph: Column) -> Column:
     """A struct of a paragraph's ``words`` in lower case, and its ``pairs`` of neighbouring words."""
 
@@ -151,7 +207,7 @@ def _words_and_pairs(paragraph: Column) -> Column:
         pairs = F.transform(later, lambda word, index: F.concat(words[index], F.lit(" "), word))
         return F.struct(words.alias("words"), pairs.alias("pairs"))
 
-    return let(F.regexp_extract_all(F.lower(paragraph), F.lit(r"[\p{L}\p{N}]+"), 0), with_pairs)
+    return let(F.regexp_extract_all(F.lower(paragraph), F.lit(_WORD), 0), with_pairs)
 
 
 def _template_pairs(text: str) -> list[str]:

@@ -1,6 +1,7 @@
 """The licence classifier, on wording that it was not trained on. All notices and firms are made up."""
 
 import json
+import textwrap
 from dataclasses import asdict
 
 import pytest
@@ -26,6 +27,7 @@ HELD_OUT = {
     "© 1998-2024 Widget Works. ALL RIGHTS RESERVED": "all-rights-reserved",
     "Copyright 2011 Widget Works. All rights reserved. Licensed under the Apache License.": "Apache",
     "Licensed under the Widget Works Evaluation License.": "unknown",
+    "This program is free software; you can redistribute it and/or modify\nit on the same terms as Widget.": "unknown",
     "The pilot's license was renewed under the new rules.": "unknown",
     "Researchers at MIT released a study of the general public.": "unknown",
     "We use Apache Spark, version 4.0.": "unknown",
@@ -82,6 +84,35 @@ def test_the_first_grant_outranks_reserved_rights_and_the_licences_of_bundled_pa
     ]
 
 
+def test_a_hard_wrapped_notice_is_judged_as_one_paragraph(spark, model):
+    header = (
+        "{} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+        "any later version."
+    )
+    expected = {
+        textwrap.fill(header.format(work, kind), width, initial_indent=margin, subsequent_indent=margin): family
+        for kind, family in {"Affero ": "AGPL", "Lesser ": "LGPL", "Library ": "LGPL", "": "GPL"}.items()
+        for work in ("This program", "This library", "Widget")
+        for width, margin in ((30, ""), (52, "# "), (64, " * "), (70, ""), (80, "// "), (1000, ""))
+    }
+    found = records(scan_licences(frame(spark, enumerate(expected), "documents"), model), "doc_id")
+    assert [(row["licence"], row["licences"]) for row in found] == [(family, [family]) for family in expected.values()]
+
+
+def test_a_name_is_read_across_lines_and_adjacent_notices_stay_apart(spark, model):
+    expected = {
+        "Widget.\n\nReleased under the MIT\r\nLicense.": [(2, "MIT")],
+        "Widget\nLicense: MIT\nLicense: GPL-3.0\nLicense: LGPL-2.1": [(1, "MIT"), (2, "GPL"), (3, "LGPL")],
+        "GNU General Public License\nGNU Affero General Public License": [(0, "GPL"), (1, "AGPL")],
+        "License: MIT\nPermission to use, copy, modify, and distribute this software for any\n"
+        "purpose with or without fee is hereby granted, provided that the above\n"
+        "copyright notice and this permission notice appear in all copies.": [(0, "MIT"), (1, "ISC")],
+    }
+    found = records(scan_licences(frame(spark, enumerate(expected), "documents"), model), "doc_id")
+    assert [[(each["paragraph"], each["family"]) for each in row["findings"]] for row in found] == [*expected.values()]
+
+
 def test_a_prediction_that_no_template_confirms_does_not_count(spark):
     model = LicenceModel(["unknown", "X"], [0.0, -2.0], {"x": [0.0, 3.0], "x terms": [0.0, 1.0]}, [[], [["x terms"]]])
     documents = frame(spark, enumerate(["x x", "X terms"]), "documents")
