@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ranktide.llm.pruned_graph import beam_search, build_graph, lift, lift_queries
 from ranktide.operators.grouping import top_per_group
@@ -42,10 +43,11 @@ class SearchSettings:
     """How hard a search tries."""
 
     width: int = 64
-    # Each task checks its first queries by brute force, and doubles the beam until they reach this recall.
+    # Each task checks a sample of its queries by brute force, and doubles the beam until they reach this recall.
     target_recall: float = 0.95
     # The queries that one task holds.
     block_rows: int = 20_000
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -212,12 +214,18 @@ def _build_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
     )
 
 
+def _calibration_sample(queries: np.ndarray, seed: int) -> np.ndarray:
+    """Distinct queries, drawn by a hash of their vectors, so that neither ids nor copies decide which are checked."""
+    draws = np.array([xxh64_intdigest(query.tobytes(), seed) for query in queries], np.uint64)
+    return queries[np.unique(draws, return_index=True)[1][:_CALIBRATION_QUERIES]]
+
+
 def _search_shard(nodes: pa.Table, block: pa.Table, k: int, settings: SearchSettings, exact: bool) -> pa.Table:
     if not len(nodes) or not len(block):
         return _MATCHES.empty_table()
     shard, block = _Shard(nodes), block.sort_by("vec_id")
     ids, queries = block["vec_id"].to_numpy(), _matrix(block)
-    width = 2 * k if exact else shard.sufficient_width(queries[:_CALIBRATION_QUERIES], k, settings)
+    width = 2 * k if exact else shard.sufficient_width(_calibration_sample(queries, settings.seed), k, settings)
     find = shard.scan if exact else shard.explore
     step = int(np.clip(_COMPONENTS_AT_ONCE // (width * queries.shape[1]), 1, 256))
     portions = (slice(start, start + step) for start in range(0, len(ids), step))

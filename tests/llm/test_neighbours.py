@@ -55,6 +55,20 @@ def test_recall_over_shards_and_blocks_with_unequal_lengths_and_a_crowd(spark, t
         assert score == pytest.approx(vectors[query].astype(float) @ vectors[found].astype(float), rel=1e-12)
 
 
+@pytest.mark.parametrize("crowd, spread", [(1000, 0), (40, 0.001)])
+def test_easy_queries_with_the_smallest_ids_do_not_keep_the_beam_narrow(spark, crowd, spread):
+    chance = np.random.default_rng(2)
+    vectors, others = np.split(chance.normal(size=(2300, 48)).astype(np.float32), [2000])
+    # The longest vectors are where searches start, so a query along them finds its neighbours at once.
+    vectors[:, 0], others[:, 0] = np.where(np.arange(2000) < 10, 12, 0), 0
+    easy = np.eye(48)[0] + chance.normal(0, spread, (crowd, 48))
+    index = NeighbourIndex.build(frame(spark, enumerate(vectors.tolist()), "embeddings"), GraphSettings(degree=6))
+    asked = frame(spark, enumerate([*easy.tolist(), *others.tolist()], 5000 - crowd), "embeddings")
+
+    truth = {(query, found) for query, row in enumerate(np.argsort(-others @ vectors.T), 5000) for found in row[:10]}
+    assert len(set(values(index.search(asked, 10), "query_id", "vec_id")) & truth) / len(truth) >= 0.9
+
+
 def test_recall_on_the_sample_embeddings(spark, sample_dir):
     vectors = np.array(values(spark.read.parquet(f"{sample_dir}/embeddings.parquet"), "embedding", order=["vec_id"]))
     truth = true_neighbours(vectors, range(0, len(vectors), 20), 20)
