@@ -1,5 +1,6 @@
-"""The two classifiers, behind one interface. Both are fitted on rows of ``label`` and ``features``."""
+"""The two classifiers, behind one interface. Each is fitted on rows of ``label`` and its ``INPUTS``."""
 
+import json
 import math
 import random
 from collections.abc import Sequence
@@ -7,25 +8,25 @@ from dataclasses import dataclass
 from typing import ClassVar, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Transformer
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import DenseVector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranktide.concurrency import map_concurrently
-from ranktide.sources.storage import child_names, frees_scratch, stage
+from ranktide.prediction.preprocessing import COMPACT_INPUTS
+from ranktide.prediction.trees import Binning, Grower, Tree, binned_blocks
+from ranktide.sources.storage import child_names, exists, frees_scratch, read_note, stage, write_note
 
 LOGISTIC_ITERATIONS = 2_000
 
 # The size of the forest, the limits of its trees, and its seed.
 FOREST_TREES = 300
-TREE_SETTINGS = {"maxDepth": 15, "minInstancesPerNode": 5, "featureSubsetStrategy": "sqrt"}
+MAX_DEPTH = 15
+MIN_LEAF_ROWS = 5
 FOREST_SEED = 42
 
 # The groves in which the forest is grown. Fewer of them prepare the rows less often, but each is a larger model.
@@ -36,9 +37,14 @@ DEFAULT_GROVES = 10
 ROWS_PER_TASK_SETTING = "spark.ranktide.trainingRowsPerTask"
 DEFAULT_ROWS_PER_TASK = 64_000
 
+# Binned rows are small, so a task of the forest takes those of several partitions.
+_BLOCKS_PER_TASK = 8
+
 # A scoring task carries the groves that it applies. Beyond this many nodes the rest is applied in another pass.
 _NODES_PER_PASS = 500_000
 
+_GROWER_FILE = "grower.json"
+
 
 def training_tasks(spark: SparkSession, row_count: int) -> int:
     """The number of partitions in which a classifier wants its training rows."""
@@ -50,6 +56,7 @@ class Logistic:
     """A logistic regression that minimises the summed log loss plus half the squared coefficients."""
 
     NAME: ClassVar[str] = "Logistic Regression"
+    INPUTS: ClassVar[str] = "features"
 
     model: LogisticRegressionModel
 
@@ -77,36 +84,105 @@ class Logistic:
         return cls(LogisticRegressionModel.read().session(spark).load(folder))
 
 
+@dataclass(frozen=True)
+class Grove:
+    """Some trees of a forest. It answers to the names of an MLlib forest, so that either can be a grove."""
+
+    grower: Grower
+    trees: Sequence[Tree]
+
+    @property
+    def getNumTrees(self) -> int:
+        """The number of trees."""
+        return len(self.trees)
+
+    @property
+    def totalNumNodes(self) -> int:
+        """The number of nodes of all trees."""
+        return sum(len(tree.child) for tree in self.trees)
+
+    @property
+    def featureImportances(self) -> DenseVector:
+        """Each input's share of a tree's decrease in impurity, averaged over the trees."""
+        inputs = len(self.grower.binning.input_columns)
+        return DenseVector(sum(tree.importances(inputs) for tree in self.trees) / len(self.trees))
+
+    def getMaxDepth(self) -> int:
+        """The depth that no tree exceeds."""
+        return self.grower.max_depth
+
+    def getMinInstancesPerNode(self) -> int:
+        """The fewest rows that a split leaves on either side."""
+        return self.grower.min_leaf_rows
+
+    def getFeaturesCol(self) -> str:
+        """The column from which the inputs are read."""
+        return COMPACT_INPUTS
+
+    def probability(self, spark: SparkSession) -> Column:
+        """The share of label 1 in the leaf that a row reaches, averaged over the trees."""
+        grower, trees = self.grower, spark.sparkContext.broadcast(self.trees)
+
+        @F.arrow_udf("double")
+        def vote(inputs: pa.Array) -> pa.Array:
+            codes, rows, votes = grower.binning.codes(inputs), np.arange(len(inputs)), np.zeros(len(inputs))
+            for tree in trees.value:
+                nodes = np.zeros_like(rows)
+                for _ in range(grower.max_depth):
+                    nodes = tree.descend(codes, rows, nodes)
+                votes += (tree.positives / np.maximum(tree.rows, 1)).take(nodes)
+            return pa.array(votes / len(trees.value))
+
+        return vote(COMPACT_INPUTS)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the grove in a new folder, with one row per tree."""
+        trees = pa.Table.from_pylist([{"number": number, **tree._asdict()} for number, tree in enumerate(self.trees)])
+        spark.createDataFrame(trees).write.parquet(f"{folder}/trees")
+        write_note(spark, f"{folder}/{_GROWER_FILE}", json.dumps(self.grower._asdict()))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read what ``save`` stored."""
+        settings = json.loads(read_note(spark, f"{folder}/{_GROWER_FILE}"))
+        stored = spark.read.parquet(f"{folder}/trees").toArrow().sort_by("number").select(Tree._fields)
+        trees = [Tree(*(nodes.values.to_numpy() for nodes in tree)) for tree in zip(*stored.columns)]
+        return cls(Grower(**settings | {"binning": Binning(*settings["binning"])}), trees)
+
+
 @dataclass(frozen=True)
 class Forest:
-    """A random forest, held as equal groves that are each a smaller MLlib forest.
+    """A random forest, held as equal groves. Those of a model that an earlier version saved are MLlib forests.
 
-    The trees of a forest are independent, so the mean of the groves is the forest. MLlib does much work per
-    node on one thread and ships a whole forest with every task. Groves can grow side by side, several times
-    faster, and no task has to hold the up to twenty million nodes of all trees.
+    The trees of a forest are independent, so the mean of the groves is the forest. Groves can grow side by side,
+    and no task has to hold the up to twenty million nodes of all trees.
     """
 
     NAME: ClassVar[str] = "Random Forest"
+    INPUTS: ClassVar[str] = COMPACT_INPUTS
 
-    groves: Sequence[RandomForestClassificationModel]
+    groves: Sequence[Grove | RandomForestClassificationModel]
 
     @classmethod
     def fit(cls, rows: DataFrame) -> Self:
-        """Grow every grove on all rows.
+        """Bin the rows once, and grow every grove on all of them.
 
-        A growing grove holds its own binned copy of the rows, so only as many grow at once as keep the cores busy.
+        A growing grove tracks the rows through its trees, so only as many grow at once as keep the cores busy.
         """
         spark = rows.sparkSession
         groves = int(spark.conf.get(GROVES_SETTING, str(DEFAULT_GROVES)))
         if groves < 1 or FOREST_TREES % groves:
             raise ValueError(f"{GROVES_SETTING} must divide the {FOREST_TREES} trees, which {groves} does not.")
+        tasks = math.ceil(training_tasks(spark, rows.count()) / _BLOCKS_PER_TASK)
+        binning = Binning.fit(rows)
+        blocks = binned_blocks(rows, binning, tasks)
 
-        def grow(seed: int) -> RandomForestClassificationModel:
-            trees = FOREST_TREES // groves
-            return RandomForestClassifier(numTrees=trees, seed=seed, cacheNodeIds=True, **TREE_SETTINGS).fit(rows)
+        def grow(seed: int) -> Grove:
+            grower = Grower(binning, MAX_DEPTH, MIN_LEAF_ROWS, seed)
+            return Grove(grower, grower.grow(blocks, FOREST_TREES // groves))
 
         seeds = random.Random(FOREST_SEED).sample(range(2**31), groves)
-        at_once = max(2 * spark.sparkContext.defaultParallelism // training_tasks(spark, rows.count()), 1)
+        at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / tasks) + 1
         return cls(map_concurrently(spark, grow, seeds, at_once))
 
     @frees_scratch
@@ -116,8 +192,9 @@ class Forest:
         The groves vote within the row and in a fixed order, so nothing is shuffled, and equal inputs get exactly
         equal probabilities. The result is stored, so that later steps do not carry the trees along.
         """
-        carried, nodes = [*kept, "features", "votes"], 0
-        rows = stage(rows.select(*kept, "features", F.lit(0.0).alias("votes")))
+        inputs = self.groves[0].getFeaturesCol()
+        carried, nodes = [*kept, inputs, "votes"], 0
+        rows = stage(rows.select(*kept, inputs, F.lit(0.0).alias("votes")))
         for grove in self.groves:
             if nodes and nodes + grove.totalNumNodes > _NODES_PER_PASS:
                 rows, nodes = stage(rows), 0
@@ -134,7 +211,11 @@ class Forest:
         """Store the classifier in a new folder."""
 
         def store(index: int) -> None:
-            self.groves[index].write().session(spark).save(f"{folder}/grove-{index}")
+            grove, place = self.groves[index], f"{folder}/grove-{index}"
+            if isinstance(grove, Grove):
+                grove.save(spark, place)
+            else:
+                grove.write().session(spark).save(place)
 
         map_concurrently(spark, store, range(len(self.groves)))
 
@@ -142,7 +223,9 @@ class Forest:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what ``save`` stored."""
 
-        def restore(name: str) -> RandomForestClassificationModel:
+        def restore(name: str) -> Grove | RandomForestClassificationModel:
+            if exists(spark, f"{folder}/{name}/{_GROWER_FILE}"):
+                return Grove.load(spark, f"{folder}/{name}")
             return RandomForestClassificationModel.read().session(spark).load(f"{folder}/{name}")
 
         return cls(map_concurrently(spark, restore, sorted(child_names(spark, folder))))
@@ -151,5 +234,7 @@ class Forest:
 Classifier = Logistic | Forest
 
 
-def _estimates(model: Transformer, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+def _estimates(model: Grove | Transformer, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    if isinstance(model, Grove):
+        return rows.select(*kept, model.probability(rows.sparkSession).alias("probability"))
     return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias("probability"))

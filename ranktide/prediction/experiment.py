@@ -62,7 +62,7 @@ class Experiment:
         """Train a classifier on the training rows."""
         if not self.is_trainable:
             raise ValueError("No model can be trained: the training days do not hold both labels.")
-        vectors = self._training_vectors().persist()
+        vectors = self._training_vectors(kind.INPUTS).persist()
         try:
             return PersistenceModel(self.preprocessing, kind.fit(vectors))
         finally:
@@ -95,9 +95,9 @@ class Experiment:
     def _train_positives(self) -> int:
         return self._parts[TRAIN].positives if TRAIN in self._parts else 0
 
-    def _training_vectors(self) -> DataFrame:
+    def _training_vectors(self, inputs: str) -> DataFrame:
         """The training rows in partitions and an order that depend on the data alone, so fits are repeatable."""
         tasks = training_tasks(self.dataset.sparkSession, self.row_count(TRAIN))
         vectors = self.preprocessing.vectorise(self.rows(TRAIN))
         label = F.col(LABEL).cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})
-        return vectors.repartition(tasks, *PAIR_DAY).sortWithinPartitions(*PAIR_DAY).select(label, "features")
+        return vectors.repartition(tasks, *PAIR_DAY).sortWithinPartitions(*PAIR_DAY).select(label, inputs)

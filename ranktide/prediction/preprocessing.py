@@ -21,6 +21,9 @@ from ranktide.sources.storage import read_note, stage, write_note
 
 SLOT_COLUMNS = dict(zip(CATEGORICAL_FEATURES, ("category_slot", "region_slot")))
 
+# The inputs as an array of the numbers and then the slots, whose length does not grow with the vocabulary.
+COMPACT_INPUTS = "compact_inputs"
+
 _VOCABULARY_SCHEMA = "feature string, value string, slot int"
 
 
@@ -74,7 +77,7 @@ class Preprocessing:
         return scaled
 
     def vectorise(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``: the standardised numbers, then one indicator for every slot."""
+        """Add ``features``: the standardised numbers, then one indicator for every slot; and ``COMPACT_INPUTS``."""
         # An unseen value takes the slot after the last, which the encoder drops. Declaring the number of slots
         # spares the encoder a pass over the rows.
         slots = {
@@ -87,7 +90,9 @@ class Preprocessing:
         indicators = [f"{slot}_indicators" for slot in slots]
         encoded = OneHotEncoder(inputCols=list(slots), outputCols=indicators).fit(slotted).transform(slotted)
         assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *indicators], outputCol="features")
-        return assembler.transform(encoded).drop(*slots, *indicators)
+        layout = {"slot_counts": [self.slot_counts[feature] for feature in SLOT_COLUMNS]}
+        compact = F.array(*NUMERIC_FEATURES, *slots).alias(COMPACT_INPUTS, metadata=layout)
+        return assembler.transform(encoded).select("*", compact).drop(*slots, *indicators)
 
     def input_names(self) -> DataFrame:
         """The ``name`` of each ``index`` of the feature vector."""
