@@ -1,5 +1,7 @@
 """The forest counts every row, chooses the best splits, and does not pay for indicators that are not set."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ranktide.prediction.classifiers import Forest, Grove
@@ -27,3 +29,34 @@ def test_one_market_of_many_is_found_from_three_codes_a_row(rows, grove):
     assert [codes.shape for codes, _ in binned_blocks(rows, grove.grower.binning, 1).collect()] == [(3, 10_000)] * 3
     weights = Forest([grove]).input_weights()
     assert (len(weights), weights.argmax(), weights.sum()) == (2 + MARKETS, 2 + 7, pytest.approx(1))
+
+
+def test_trees_hold_the_exact_counts_of_all_partitions(rows, grove):
+    binned = binned_blocks(rows, grove.grower.binning, 1).collect()
+    blocks = [grove.grower._bootstrap(len(grove.trees), block) for block in binned]
+    codes, labels, draws, _ = zip(*blocks)
+    codes, labels = np.hstack(codes).astype(int), np.hstack(labels)
+    for tree, times in zip(grove.trees, np.hstack(draws)):
+        reached = {0: np.arange(len(labels))}
+        for node, (column, low, width, child, count, positives) in enumerate(zip(*tree)):
+            here = reached[node]
+            assert (count, positives) == (times[here].sum(), (times * labels)[here].sum()) and count >= 5
+            if width:
+                is_sent = (low <= codes[column, here]) & (codes[column, here] < low + width)
+                reached |= {child: here[~is_sent], child + 1: here[is_sent]}
+
+
+def test_a_split_is_the_best_of_all_cuts(spark):
+    chance = np.random.default_rng(1)
+    x = chance.integers(20, size=2_000)
+    labels = chance.random(len(x)) < x / 20
+    table = pa.table({"label": labels.astype(float), COMPACT_INPUTS: [[value, 0.0] for value in x.astype(float)]})
+    rows = spark.createDataFrame(table).coalesce(1).withMetadata(COMPACT_INPUTS, {"slot_counts": [1]})
+    grower = Grower(Binning.fit(rows), 1, 5, 42)
+    binned = binned_blocks(rows, grower.binning, 1)
+    (tree,), (times,) = grower.grow(binned, 1), grower._bootstrap(1, binned.first()).draws
+
+    def impurity(side):
+        return times[side & labels].sum() * times[side & ~labels].sum() / times[side].sum()
+
+    assert tree.low[0] == min(range(1, 20), key=lambda cut: impurity(x < cut) + impurity(x >= cut))
