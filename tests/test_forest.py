@@ -2,11 +2,15 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 
 from ranktide.prediction.classifiers import Forest, Grove
 from ranktide.prediction.preprocessing import COMPACT_INPUTS
 from ranktide.prediction.trees import Binning, Grower, binned_blocks
+from tests.support.results import values
 
 MARKETS = 1_000
 
@@ -60,3 +64,18 @@ def test_a_split_is_the_best_of_all_cuts(spark):
         return times[side & labels].sum() * times[side & ~labels].sum() / times[side].sum()
 
     assert tree.low[0] == min(range(1, 20), key=lambda cut: impurity(x < cut) + impurity(x >= cut))
+
+
+def test_a_grove_is_saved_as_one_row_per_tree_and_reloads_exactly(spark, grove, tmp_path):
+    Forest([grove]).save(spark, str(tmp_path))
+    assert pq.read_table(tmp_path / "grove-0" / "trees").num_rows == len(grove.trees)
+    (loaded,) = Forest.load(spark, str(tmp_path)).groves
+    assert loaded.grower == grove.grower
+    np.testing.assert_equal(loaded.trees, grove.trees)
+
+
+def test_a_saved_mllib_forest_still_scores(spark, rows, tmp_path):
+    vectors = rows.where("id < 90").select("id", "label", array_to_vector(COMPACT_INPUTS).alias("features"))
+    Forest([RandomForestClassifier(numTrees=1, bootstrap=False).fit(vectors)]).save(spark, str(tmp_path))
+    scores = Forest.load(spark, str(tmp_path)).probabilities(vectors, ["id"])
+    assert values(scores, "probability", order=["id"]) == [1, 0, 0] * 30
