@@ -79,3 +79,11 @@ def test_a_saved_mllib_forest_still_scores(spark, rows, tmp_path):
     Forest([RandomForestClassifier(numTrees=1, bootstrap=False).fit(vectors)]).save(spark, str(tmp_path))
     scores = Forest.load(spark, str(tmp_path)).probabilities(vectors, ["id"])
     assert values(scores, "probability", order=["id"]) == [1, 0, 0] * 30
+
+
+def test_known_and_unseen_markets_are_scored_without_indicator_vectors(spark, grove):
+    markets = [7, 8, MARKETS]
+    table = pa.table({"market": markets, COMPACT_INPUTS: [[1.0, 1.0, market] for market in markets]})
+    scores = Forest([grove]).probabilities(spark.createDataFrame(table), ["market"])
+    deciding, other, unseen = values(scores, "probability", order=["market"])
+    assert 0 <= min(other, unseen) <= max(other, unseen) < deciding <= 1
