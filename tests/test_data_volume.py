@@ -1,11 +1,16 @@
 """The jobs shuffle and store no more than their results need."""
 
+import gzip
+import json
 import re
 from types import SimpleNamespace
 
 import pytest
 
+from ranktide.jobs import serving
+from ranktide.jobs.scoring import ScoringRun
 from ranktide.operators import collection
+from ranktide.plans.inputs import load_history
 from ranktide.sources.tables import read_table
 from tests.support.spark import settings
 from tests.support.tables import fetch, observation
@@ -35,3 +40,10 @@ def test_the_videos_of_a_fetch_are_enriched_and_regrouped_in_one_shuffle(spark,
     videos = collection.ranked_videos(fetches, fetches.selectExpr("fetch_id", "'written' AS outcome"))
     collection.enrich_videos(videos, *lookups).groupBy("fetch_id", "category_name", "channel_name").count().explain()
     assert re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out) == ["fetch_id"] * 2
+
+
+def test_published_records_are_compressed_json_lines(spark, data, tmp_path):
+    serving.write_artifacts(ScoringRun.over(load_history(spark, data), MODEL, str(tmp_path)))
+    files = (tmp_path / "content_regions_history").glob("*.json.gz")
+    lines = [line for file in files for line in gzip.decompress(file.read_bytes()).decode().splitlines()]
+    assert sorted(json.loads(line)["id"] for line in lines) == ["a", "a", "ended", "ended"]
