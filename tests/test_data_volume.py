@@ -4,14 +4,17 @@ import gzip
 import json
 import re
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from ranktide.jobs import serving
 from ranktide.jobs.scoring import ScoringRun
 from ranktide.operators import collection
-from ranktide.plans.inputs import load_history
+from ranktide.plans.inputs import load_history, load_observations
+from ranktide.sources import history_table
 from ranktide.sources.tables import read_table
+from tests.support.results import assert_same_table
 from tests.support.spark import settings
 from tests.support.tables import fetch, observation
 
@@ -47,3 +50,11 @@ def test_published_records_are_compressed_json_lines(spark, data, tmp_path):
     files = (tmp_path / "content_regions_history").glob("*.json.gz")
     lines = [line for file in files for line in gzip.decompress(file.read_bytes()).decode().splitlines()]
     assert sorted(json.loads(line)["id"] for line in lines) == ["a", "a", "ended", "ended"]
+
+
+def test_rows_that_fill_their_files_join_the_history_without_a_shuffle(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(history_table, "_ROWS_PER_FILE", 2)
+    history, observations = history_table.HistoryTable(spark, str(tmp_path)), load_observations(spark, data)
+    with patch.object(history_table, "partitioned_append", side_effect=AssertionError("shuffled")):
+        history.add_loaded(observations, 0)
+    assert_same_table(history.read().select(observations.columns).toArrow(), observations.toArrow())
