@@ -120,21 +120,26 @@ def with_daily_share(rows: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def _subtotals_by_rank(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Parts of the named measures that add up, per group and ``rank``. The distinct counts lie under a null rank.
+    """Parts of the named measures that add up, per group and ``rank``. All but ``count`` lie under a null rank.
 
-    One grouping set holds the sums of each rank, and every other one the distinct values of a column.
+    One grouping set counts the rows of each rank, one holds the sums of the whole group, and every other one the
+    distinct values of a column. A task meets few rows of each group and rank, so sums per rank would hardly shrink.
     """
     distinct = {name: column for name, column in _DISTINCT.items() if name in names}
-    sums = {"count": "count(*)"}
+    sums = {}
     for name in (name for name in names if name in _AVERAGED):
         sums |= {f"{name}_sum": f"sum(double({_AVERAGED[name]}))", f"{name}_count": f"count({_AVERAGED[name]})"}
     columns = ["rank", *distinct.values()]
+    is_whole_group = " AND ".join(f"grouping({column}) = 1" for column in columns)
     cells = (
         rows.withColumn("rank", F.col("trending_rank"))
-        .groupingSets([[*keys, column] for column in columns], *keys, *columns)
-        .agg(*[F.expr(f"IF(grouping(rank) = 0, {value}, 0) AS {name}") for name, value in sums.items()])
+        .groupingSets([list(keys), *([*keys, column] for column in columns)], *keys, *columns)
+        .agg(
+            F.expr("IF(grouping(rank) = 0, count(*), 0) AS count"),
+            *[F.expr(f"{value} FILTER (WHERE {is_whole_group}) AS {name}") for name, value in sums.items()],
+        )
     )
     return cells.groupBy(*keys, "rank").agg(
-        *[F.expr(f"sum({name}) AS {name}") for name in sums],
+        *[F.expr(f"sum({name}) AS {name}") for name in ("count", *sums)],
         *[F.expr(f"count({column}) AS {name}") for name, column in distinct.items()],
     )

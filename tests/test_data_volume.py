@@ -10,11 +10,11 @@ import pytest
 
 from ranktide.jobs import serving
 from ranktide.jobs.scoring import ScoringRun
-from ranktide.operators import collection
+from ranktide.operators import collection, performance
 from ranktide.plans.inputs import load_history, load_observations
 from ranktide.sources import history_table
 from ranktide.sources.tables import read_table
-from tests.support.results import assert_same_table
+from tests.support.results import assert_same_table, values
 from tests.support.spark import settings
 from tests.support.tables import fetch, observation
 
@@ -58,3 +58,9 @@ def test_rows_that_fill_their_files_join_the_history_without_a_shuffle(spark, da
     with patch.object(history_table, "partitioned_append", side_effect=AssertionError("shuffled")):
         history.add_loaded(observations, 0)
     assert_same_table(history.read().select(observations.columns).toArrow(), observations.toArrow())
+
+
+def test_trends_keep_their_sums_once_per_group_and_not_per_rank(spark, data):
+    subtotals = performance._subtotals_by_rank(load_observations(spark, data), ["region_code"], ["average_rank"])
+    found = values(subtotals, "rank", "count", "average_rank_sum")
+    assert found == [(None, 0, 8), (1, 1, None), (2, 2, None), (3, 1, None)]
