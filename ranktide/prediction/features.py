@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ranktide.domain import PAIR, PAIR_DAY, UNKNOWN_CATEGORY
 from ranktide.functions.numbers import percentage
 from ranktide.operators.cleaning import dated
-from ranktide.operators.grouping import attach, first_per_group
+from ranktide.operators.grouping import attach, first_per_group, stored_lookup
 from ranktide.operators.momentum import HISTORY_ORDER
 from ranktide.operators.performance import MARKET_DAY
 from ranktide.operators.quantiles import describe
@@ -177,7 +177,7 @@ def _with_next_day(days: DataFrame) -> DataFrame:
 def _with_label(rows: DataFrame, days: DataFrame) -> DataFrame:
     eves = days.select("region_code", F.date_sub("fetch_date", 1).alias("fetch_date"), F.lit(True).alias("is_eve"))
     collected = F.isnotnull("is_eve")
-    return attach(rows, eves.distinct(), MARKET_DAY).withColumns(
+    return attach(rows, stored_lookup(eves.distinct()), MARKET_DAY).withColumns(
         {"has_next_day_collection": collected, LABEL: F.when(collected, F.col("returns").cast("int"))}
     )
 

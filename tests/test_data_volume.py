@@ -12,10 +12,11 @@ from ranktide.jobs import serving
 from ranktide.jobs.scoring import ScoringRun
 from ranktide.operators import collection, performance
 from ranktide.plans.inputs import load_history, load_observations
+from ranktide.prediction import features
 from ranktide.sources import history_table
 from ranktide.sources.tables import read_table
 from tests.support.results import assert_same_table, values
-from tests.support.spark import settings
+from tests.support.spark import final_plan, settings
 from tests.support.tables import fetch, observation
 
 # This model and its estimates are made up for the tests.
@@ -64,3 +65,8 @@ def test_trends_keep_their_sums_once_per_group_and_not_per_rank(spark, data):
     subtotals = performance._subtotals_by_rank(load_observations(spark, data), ["region_code"], ["average_rank"])
     found = values(subtotals, "rank", "count", "average_rank_sum")
     assert found == [(None, 0, 8), (1, 1, None), (2, 2, None), (3, 1, None)]
+
+
+def test_the_dataset_is_not_shuffled_to_meet_the_collected_days(spark, data, capsys):
+    plan = final_plan(features.training_dataset(load_history(spark, data)), capsys)
+    assert not re.search(r"Exchange hashpartitioning\(\S*region_code", plan)
