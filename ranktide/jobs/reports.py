@@ -49,6 +49,12 @@ HISTORY_REPORTS = {
     "enrichment_completeness": quality.enrichment_completeness,
 }
 
+# The columns of the history that no report reads.
+_UNREPORTED = (
+    *("first_seen", "last_seen", "hours_trending", "days_trending", "elapsed_hours"),
+    *("like_growth", "comment_growth", "engagement_rate_movement", "channel_id"),
+)
+
 _CALENDAR_REPORTS = {"channel_daily_momentum": "channel_name", "category_daily_trends": "category_name"}
 
 
@@ -63,7 +69,7 @@ def history_report(
     """Write and verify all lifecycle, channel, category, market, quality and run reports; return their sizes."""
     folder = output_folder(spark, output_dir)
     audits = load_run_audits(spark, data_dir)
-    history = stage(load_history(spark, data_dir))
+    history = stage(load_history(spark, data_dir).drop(*_UNREPORTED))
     sizes = stage(snapshots.snapshot_sizes(history))
     outputs = {
         **{name: partial(report, history) for name, report in HISTORY_REPORTS.items()},

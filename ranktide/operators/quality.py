@@ -48,14 +48,20 @@ def missing_fields(observations: DataFrame) -> DataFrame:
 
 
 def duplicate_observations(observations: DataFrame) -> DataFrame:
-    """Every row that shares its video, market and time with another. All but the first loaded are extra."""
+    """Every row that shares its video, market and time with another. All but the first loaded are extra.
+
+    The rows of a video history know the times of their neighbours, so those without a copy are not shuffled.
+    """
+    suspects = observations
+    if {"previous_seen", "next_seen"} <= set(observations.columns):
+        suspects = observations.where("previous_seen <=> fetch_timestamp OR next_seen <=> fetch_timestamp")
     groups = stage(
-        observations.groupBy(*OBSERVATION)
+        suspects.groupBy(*OBSERVATION)
         .agg(F.count("*").alias("copies"), F.min("obs_id").alias("original"))
         .where("copies > 1")
     )
     share = percentage(overall(groups, F.sum("copies")), overall(observations, F.count("*")))
-    return attach(observations, groups, OBSERVATION, "inner").select(
+    return attach(suspects, groups, OBSERVATION, "inner").select(
         "obs_id",
         *OBSERVATION,
         "trending_rank",

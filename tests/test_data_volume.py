@@ -10,10 +10,11 @@ import pytest
 
 from ranktide.jobs import serving
 from ranktide.jobs.scoring import ScoringRun
-from ranktide.operators import collection, performance
+from ranktide.operators import collection, performance, quality
 from ranktide.plans.inputs import load_history, load_observations
 from ranktide.prediction import features
 from ranktide.sources import history_table
+from ranktide.sources.storage import stage
 from ranktide.sources.tables import read_table
 from tests.support.results import assert_same_table, values
 from tests.support.spark import final_plan, settings
@@ -70,3 +71,10 @@ def test_trends_keep_their_sums_once_per_group_and_not_per_rank(spark, data):
 def test_the_dataset_is_not_shuffled_to_meet_the_collected_days(spark, data, capsys):
     plan = final_plan(features.training_dataset(load_history(spark, data)), capsys)
     assert not re.search(r"Exchange hashpartitioning\(\S*region_code", plan)
+
+
+def test_only_rows_with_a_copy_are_grouped_to_find_duplicates(spark, data):
+    with patch.object(quality, "attach", wraps=quality.attach) as attach:
+        found = quality.duplicate_observations(stage(load_history(spark, data)))
+    assert values(attach.call_args.args[0], "id") == ["ended"] * 2
+    assert values(found, "is_extra", "copies", "duplicate_pct") == [(False, 2, 50), (True, 2, 50)]
