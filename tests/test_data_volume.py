@@ -78,3 +78,9 @@ def test_only_rows_with_a_copy_are_grouped_to_find_duplicates(spark, data):
         found = quality.duplicate_observations(stage(load_history(spark, data)))
     assert values(attach.call_args.args[0], "id") == ["ended"] * 2
     assert values(found, "is_extra", "copies", "duplicate_pct") == [(False, 2, 50), (True, 2, 50)]
+
+
+def test_scoring_stores_every_row_but_not_the_columns_that_nothing_reads(spark, data, tmp_path):
+    run = ScoringRun.over(load_history(spark, data), MODEL, str(tmp_path))
+    assert run.history.count() == 4 and not {"first_seen", "elapsed_hours", "like_growth"} & set(run.history.columns)
+    assert values(run.predictions(), "id", "probability") == [("a", 0.75), ("ended", None)]
