@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranktide.domain import PAIR_DAY
+from ranktide.domain import PAIR, PAIR_DAY
 from ranktide.jobs.ingest import update_history
 from ranktide.jobs.scoring import saved_model
 from ranktide.operators.cleaning import CLEAN_COLUMNS
+from ranktide.operators.grouping import attach, stored_lookup
 from ranktide.operators.momentum import video_history
 from ranktide.plans.inputs import load_observations
 from ranktide.prediction.experiment import rank_guess
@@ -36,7 +37,10 @@ def monitor_predictions(
     model = saved_model(spark, data_dir, folder, model_dir, train_first)
     first_day = newest_day(load_observations(spark, data_dir))
     merged = update_history(spark, data_dir, folder, collect=False).read().select(*CLEAN_COLUMNS)
-    dataset = training_dataset(video_history(merged).where(F.col("fetch_date") >= first_day))
+    is_monitored = F.col("fetch_date") >= first_day
+    # Features look back along their own history only, so histories that ended earlier need not be built.
+    ongoing = attach(merged, stored_lookup(merged.where(is_monitored).select(*PAIR).distinct()), PAIR, "semi")
+    dataset = training_dataset(video_history(ongoing).where(is_monitored))
     scored = write_table(model.score(dataset, [*PAIR_DAY, *_SHOWN, LABEL]), f"{folder}/monitored_rows")
     daily = write_table(daily_quality(scored), f"{folder}/daily_quality")
     # There is one row per calendar day.

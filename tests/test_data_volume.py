@@ -8,7 +8,7 @@ from unittest.mock import patch
 
 import pytest
 
-from ranktide.jobs import serving
+from ranktide.jobs import monitoring, serving
 from ranktide.jobs.scoring import ScoringRun
 from ranktide.operators import collection, performance, quality
 from ranktide.plans.inputs import load_history, load_observations
@@ -84,3 +84,16 @@ def test_scoring_stores_every_row_but_not_the_columns_that_nothing_reads(spark,
     run = ScoringRun.over(load_history(spark, data), MODEL, str(tmp_path))
     assert run.history.count() == 4 and not {"first_seen", "elapsed_hours", "like_growth"} & set(run.history.columns)
     assert values(run.predictions(), "id", "probability") == [("a", 0.75), ("ended", None)]
+
+
+def test_monitoring_builds_only_the_histories_that_reach_its_days_but_those_whole(spark, data, monkeypatch):
+    built = []
+
+    def recorded(observations, build=monitoring.video_history):
+        built.extend(values(observations, "id", "trending_rank"))
+        return build(observations)
+
+    monkeypatch.setattr(monitoring, "saved_model", lambda *arguments: MODEL)
+    monkeypatch.setattr(monitoring, "video_history", recorded)
+    monitoring.monitor_predictions(spark, data)
+    assert built == [("a", 1), ("a", 3)]
