@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructType
 
-from ranktide.sources.storage import exists, read_note, write_note
+from ranktide.sources.storage import PARQUET_COMPRESSION, exists, read_note, write_note
 
 # Null fields stay in the JSON, and times are ISO text in UTC with their microseconds.
 JSON_OPTIONS = {
@@ -33,14 +33,14 @@ _SCHEMA_FILE = "_schema"
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write a Parquet table in place of the previous one, and return it as stored."""
-    rows.write.mode("overwrite").parquet(folder)
+    rows.write.mode("overwrite").parquet(folder, compression=PARQUET_COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def write_partitioned(rows: DataFrame, folder: str, column: str) -> DataFrame:
     """Like ``write_table``, with a folder for each value of a column. The schema is stored last, and marks the end."""
     writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy=column)
+    writer.parquet(folder, mode="overwrite", partitionBy=column, compression=PARQUET_COMPRESSION)
     write_note(rows.sparkSession, f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
     return read_partitioned(rows.sparkSession, folder)
 

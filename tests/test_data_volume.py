@@ -6,6 +6,7 @@ import re
 from types import SimpleNamespace
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from ranktide.jobs import monitoring, serving
@@ -13,7 +14,7 @@ from ranktide.jobs.scoring import ScoringRun
 from ranktide.operators import collection, performance, quality
 from ranktide.plans.inputs import load_history, load_observations
 from ranktide.prediction import features
-from ranktide.sources import history_table
+from ranktide.sources import history_table, sinks
 from ranktide.sources.storage import stage
 from ranktide.sources.tables import read_table
 from tests.support.results import assert_same_table, values
@@ -97,3 +98,10 @@ def test_monitoring_builds_only_the_histories_that_reach_its_days_but_those_whol
     monkeypatch.setattr(monitoring, "video_history", recorded)
     monitoring.monitor_predictions(spark, data)
     assert built == [("a", 1), ("a", 3)]
+
+
+def test_written_tables_are_compressed_with_zstandard(spark, tmp_path):
+    rows = spark.range(4, numPartitions=1).selectExpr("id", "0 AS day")
+    sinks.write_partitioned(sinks.write_table(rows, f"{tmp_path}/plain"), f"{tmp_path}/daily", "day")
+    codecs = [pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.rglob("*.parquet")]
+    assert codecs == ["ZSTD"] * 2
