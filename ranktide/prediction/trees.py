@@ -3,6 +3,7 @@
 MLlib stores and visits every indicator of every row, so its work is the rows times the markets. Here a row holds
 one code per column: the bin of a number, or the index of the one indicator that a categorical column sets. For each
 level, tasks count the labels of their rows, Spark adds the counts up by tree, and the best Gini splits are chosen.
+A task keeps the rows of each crowded node together, so that it reads only the columns that the node has drawn.
 """
 
 import math
@@ -22,6 +23,12 @@ from ranktide.prediction.preprocessing import COMPACT_INPUTS
 
 BINS = 32
 
+# A node with this many of a task's rows is handled on its own, which needs far fewer lookups a row.
+_CROWD_ROWS = 1_500
+
+# Caching where the rows are costs more than moving them down a few levels again.
+_LEVELS_PER_CACHE = 5
+
 
 class Binning(NamedTuple):
     """Where each numeric column is cut into bins, and how many indicators each categorical column has."""
@@ -62,6 +69,28 @@ class Binning(NamedTuple):
         return np.array(codes).astype(np.min_scalar_type(first))
 
 
+class Placement(NamedTuple):
+    """Where rows are in a tree: those of each crowded node, and all other ``rows`` with their ``nodes``."""
+
+    crowds: dict[int, np.ndarray]
+    rows: np.ndarray
+    nodes: np.ndarray
+
+    @classmethod
+    def at_root(cls, rows: np.ndarray) -> Self:
+        """Rows that have passed no split yet."""
+        return cls({0: rows}, rows[:0], rows[:0])
+
+    def narrowed(self) -> Self:
+        """The same in the smallest integer types, for a cache."""
+
+        def narrow(numbers: np.ndarray) -> np.ndarray:
+            return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+        crowds = {node: narrow(rows) for node, rows in self.crowds.items()}
+        return type(self)(crowds, narrow(self.rows), narrow(self.nodes))
+
+
 class Tree(NamedTuple):
     """Nodes in the order of their depth, with the rows and the rows of label 1 that the bootstrap put there.
 
@@ -84,10 +113,30 @@ class Tree(NamedTuple):
 
     def descend(self, codes: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Where the ``rows`` of ``codes`` that are in ``nodes`` are one level further down."""
-        code = codes.take((self.column.astype(np.intp) * codes.shape[1]).take(nodes) + rows)
-        # A code below ``low`` wraps around to one beyond any width.
-        code -= self.low.astype(codes.dtype).take(nodes)
-        return self.child.astype(np.intp).take(nodes) + (code < self.width.astype(codes.dtype).take(nodes))
+        code = _at(codes, _at(self.column, nodes) * np.intp(codes.shape[1]) + rows) - _at(self.low, nodes)
+        return _at(self.child, nodes) + ((code >= 0) & (code < _at(self.width, nodes)))
+
+    def route(self, codes: np.ndarray, start: Placement) -> Placement:
+        """Take rows of ``codes`` on to their leaves. Each crowd is divided on its own, and the rest move together."""
+        waiting, crowds, few = [(node, rows.astype(np.intp)) for node, rows in start.crowds.items()], {}, {}
+        while waiting:
+            node, here = waiting.pop()
+            if len(here) < _CROWD_ROWS:
+                few[node] = here
+            elif width := self.width.item(node):
+                code, low, child = _at(codes[self.column.item(node)], here), self.low.item(node), self.child.item(node)
+                # A code below ``low`` wraps around to one beyond any width.
+                is_sent = code - low < width
+                waiting += [(child, _where(~is_sent, here)), (child + 1, _where(is_sent, here))]
+            else:
+                crowds[node] = here
+        rows = np.concatenate([start.rows, *few.values()], dtype=np.intp)
+        nodes = np.append(start.nodes, np.fromiter(few, np.intp).repeat([len(here) for here in few.values()]))
+        (moving,) = (_at(self.width, nodes) > 0).nonzero()
+        while len(moving):
+            nodes[moving] = reached = self.descend(codes, _at(rows, moving), _at(nodes, moving))
+            moving = _where(_at(self.width, reached) > 0, moving)
+        return Placement(crowds, rows, nodes)
 
     def importances(self, inputs: int) -> np.ndarray:
         """Each input's share of the tree's decrease in Gini impurity."""
@@ -106,12 +155,23 @@ class _Sapling(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Training rows, and for each tree how often it drew each row and the nodes that the drawn ones have reached."""
+    """Training rows, and for each tree how often it drew each row, and its total of rows and of those of label 1."""
 
     codes: np.ndarray
     labels: np.ndarray
     draws: np.ndarray
-    nodes: list[np.ndarray]
+    roots: np.ndarray
+
+
+class _Bag(NamedTuple):
+    """How often one tree drew each row of a task, and where the drawn ones were when they were last cached."""
+
+    draws: np.ndarray
+    placement: Placement | None = None
+
+    def at_leaves(self, tree: Tree, labelled_codes: np.ndarray) -> Placement:
+        start = self.placement or Placement.at_root(np.flatnonzero(self.draws > 0))
+        return tree._replace(low=2 * tree.low, width=2 * tree.width).route(labelled_codes, start)
 
 
 def binned_blocks(rows: DataFrame, binning: Binning, tasks: int) -> RDD:
@@ -141,21 +201,21 @@ class Grower(NamedTuple):
 
     def grow(self, binned: RDD, count: int) -> list[Tree]:
         """Grow ``count`` trees on ``binned_blocks``, with one shuffle of label counts per level."""
-        blocks = binned.map(partial(self._bootstrap, count)).persist(StorageLevel.MEMORY_AND_DISK)
-        held, levels = [blocks], []
+        bags = _cached(binned.mapPartitions(partial(self._bag, count)))
+        held, levels = [bags], []
         try:
-            roots = blocks.map(_root_counts).sum()
+            roots = bags.mapPartitions(lambda items: [totals for _, totals in list(items)[:1]]).sum()
             saplings = {number: self._draw(number, Tree.leaves(*root[:, None])) for number, root in enumerate(roots)}
             for depth in range(self.max_depth):
                 if not any(len(sapling.tips) for sapling in saplings.values()):
                     break
                 levels.append(level := binned.context.broadcast(saplings))
-                if depth:
-                    held.append(blocks := blocks.map(partial(_advance, level)).persist(StorageLevel.MEMORY_AND_DISK))
-                tallies = blocks.mapPartitions(partial(self._tally, level))
+                if depth and not depth % _LEVELS_PER_CACHE:
+                    held.append(bags := _cached(bags.mapPartitions(partial(_advance, level))))
+                tallies = bags.mapPartitions(partial(self._tally, level))
                 totals = tallies.reduceByKey(add, min(count, math.ceil(binned.getNumPartitions() / 4)))
                 saplings = saplings | totals.map(partial(self._split, level)).collectAsMap()
-                if depth:
+                if len(held) > 1:
                     held.pop(0).unpersist()
             return [sapling.tree for sapling in saplings.values()]
         finally:
@@ -164,11 +224,22 @@ class Grower(NamedTuple):
             for level in levels:
                 level.destroy()
 
+    def _bag(self, count: int, binned: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple]:
+        """The labelled codes of a task's rows with the totals of the roots, and then a ``_Bag`` for each tree.
+
+        With the label as its lowest bit, a code names its own place among the counts of its column.
+        """
+        if blocks := [self._bootstrap(count, block) for block in binned]:
+            codes, labels, draws, roots = zip(*blocks)
+            kind = np.min_scalar_type(2 * max(len(self.binning.input_columns), BINS))
+            yield 2 * np.hstack(codes, dtype=kind) + np.hstack(labels), sum(roots)
+            yield from (_Bag(np.hstack(times)) for times in zip(*draws))
+
     def _bootstrap(self, count: int, block: tuple[np.ndarray, np.ndarray]) -> _Block:
         codes, labels = block
         chance = np.random.default_rng([self.seed, zlib.crc32(codes)])
         draws = np.array([chance.poisson(1, len(labels)).astype(np.uint8) for _ in range(count)])
-        return _Block(codes, labels, draws, [np.zeros(np.count_nonzero(times), np.uint8) for times in draws])
+        return _Block(codes, labels, draws, np.c_[draws.sum(1), (draws * labels).sum(1)].astype(np.int64))
 
     def _draw(self, number: int, tree: Tree, first_new: int = 0) -> _Sapling:
         """Draw distinct inputs, by Floyd's method, for each new leaf that holds both labels and enough rows."""
@@ -181,34 +252,58 @@ class Grower(NamedTuple):
             drawn[place] = np.where((drawn[:place] == pick).any(0), last, pick)
         return _Sapling(tree, tips, np.sort(drawn.T))
 
-    def _tally(self, level: Broadcast, blocks: Iterable[_Block]) -> Iterator[tuple[int, np.ndarray]]:
+    def _tally(self, level: Broadcast, bags: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray]]:
         """For each tree the rows of either label in every bin of a drawn number, and under every drawn indicator."""
-        blocks, numbers, inputs = list(blocks), len(self.binning.cuts), len(self.binning.input_columns)
-        for number, (tree, tips, drawn) in level.value.items():
+        (codes, _), numbers = next(bags, (None, None)), len(self.binning.cuts)
+        for number, bag in enumerate(bags):
+            tree, tips, drawn = level.value[number]
             if not len(tips):
                 continue
+            draws, (crowds, rows, nodes) = bag.draws, bag.at_leaves(tree, codes)
             starts, size = _cells(drawn < numbers)
-            # The rows of finished leaves share a last place, for which nothing is drawn.
-            places = np.full(len(tree.child), len(tips))
+            tally = np.zeros((size, 2), np.min_scalar_type(tree.rows[0]))
+            places = np.full(len(tree.child), -1)
             places[tips] = np.arange(len(tips))
-            drawn_numbers = np.append((drawn < numbers).sum(1), 0).astype(np.uint16)
-            turns = np.zeros((len(tips) + 1, inputs), np.min_scalar_type(drawn.shape[1]))
-            np.put_along_axis(turns[:-1], drawn, np.arange(1, drawn.shape[1] + 1), 1)
-            tally = np.zeros(2 * size)
-            for codes, labels, draws, nodes in blocks:
-                rows, place, found = np.flatnonzero(draws[number] > 0), places.take(nodes[number]), []
-                for column in codes[numbers:]:
-                    turn = turns.take(place * inputs + column.take(rows))
-                    hit = np.flatnonzero(turn > 0)
-                    found.append((rows.take(hit), starts[place.take(hit), turn.take(hit) - 1]))
-                for turn in range(drawn_numbers.max()):
-                    hit = np.flatnonzero((drawn_numbers > turn).take(place))
-                    rows, place = rows.take(hit), place.take(hit)
-                    bins = codes.take((drawn[:, turn].astype(np.intp) * len(labels)).take(place) + rows)
-                    found.append((rows, starts[:, turn].take(place) + bins))
-                rows, cells = map(np.concatenate, zip(*found))
-                tally += np.bincount(2 * cells + labels.take(rows), draws[number].take(rows), 2 * size)
-            yield number, tally.astype(np.min_scalar_type(tree.rows[0]))
+            for place, crowd in zip(places[list(crowds)], crowds.values()):
+                if place >= 0:
+                    counts = self._count_crowd(codes, draws, crowd, drawn[place])
+                    tally[starts[place, 0] :][: len(counts)] = counts
+            places = _at(places, nodes)
+            for found, cells in self._find_cells(codes, _where(places >= 0, rows), _where(places >= 0, places), drawn):
+                np.add.at(tally.ravel(), cells, _at(draws, found).astype(tally.dtype))
+            yield number, tally.ravel()
+
+    def _count_crowd(self, codes: np.ndarray, draws: np.ndarray, rows: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+        """The cells of one tip, from the labelled codes of its rows."""
+        counts, weights, first = [], _at(draws, rows).astype(float), len(self.binning.cuts)
+        for column in drawn[drawn < first].tolist():
+            counts.append(np.bincount(_at(codes[column], rows), weights, 2 * BINS).reshape(-1, 2))
+        for column, slots in zip(codes[first:], self.binning.slot_counts):
+            if len(indicators := drawn[(drawn >= first) & (drawn < first + slots)]):
+                by_code = np.bincount(_at(column, rows), weights, 2 * (first + slots)).reshape(-1, 2)
+                counts.append(by_code.take(indicators, 0))
+            first += slots
+        return np.concatenate(counts)
+
+    def _find_cells(
+        self, codes: np.ndarray, rows: np.ndarray, places: np.ndarray, drawn: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows from the tips at ``places``, and where in the flat tally each counts for one of its drawn inputs."""
+        numbers, inputs = len(self.binning.cuts), len(self.binning.input_columns)
+        starts, _ = _cells(drawn < numbers)
+        turns = np.zeros((len(drawn), inputs), np.min_scalar_type(drawn.shape[1]))
+        np.put_along_axis(turns, drawn, np.arange(1, drawn.shape[1] + 1), 1)
+        for column in codes[numbers:]:
+            code = _at(column, rows)
+            turn = _at(turns, places * inputs + (code >> 1))
+            (hit,) = (turn > 0).nonzero()
+            yield _at(rows, hit), 2 * starts[_at(places, hit), _at(turn, hit) - 1] + (_at(code, hit) & 1)
+        for column, start in zip(drawn.T.astype(np.intp), starts.T):
+            (hit,) = _at(column < numbers, places).nonzero()
+            if not len(hit):
+                break
+            rows, places = _at(rows, hit), _at(places, hit)
+            yield rows, _at(2 * start, places) + _at(codes, _at(column * codes.shape[1], places) + rows)
 
     def _split(self, level: Broadcast, total: tuple[int, np.ndarray]) -> tuple[int, _Sapling]:
         """Give each tip the split that lowers the impurity most, if any does and leaves enough rows on both sides."""
@@ -241,18 +336,26 @@ class Grower(NamedTuple):
         return number, self._draw(number, grown, first_new)
 
 
-def _root_counts(block: _Block) -> np.ndarray:
-    return np.c_[block.draws.sum(1), (block.draws * block.labels).sum(1)].astype(np.int64)
+def _cached(bags: RDD) -> RDD:
+    """At this storage level the pickled arrays are not serialised a second time, nor compressed."""
+    return bags.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+
+def _advance(level: Broadcast, bags: Iterator[tuple]) -> Iterator[tuple]:
+    if head := next(bags, None):
+        yield head
+        for number, bag in enumerate(bags):
+            yield _Bag(bag.draws, bag.at_leaves(level.value[number].tree, head[0]).narrowed())
+
+
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at flat positions that are known to exist. NumPy's default mode takes over twice as long."""
+    return values.take(places, mode="wrap")
 
 
-def _advance(level: Broadcast, block: _Block) -> _Block:
-    moved = [
-        tree.descend(block.codes, np.flatnonzero(draws > 0), nodes.astype(np.intp)).astype(
-            np.min_scalar_type(len(tree.child))
-        )
-        for (tree, _, _), draws, nodes in zip(level.value.values(), block.draws, block.nodes)
-    ]
-    return block._replace(nodes=moved)
+def _where(is_kept: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values under a mask. Indexing by a mask copies runs, so it is only fast if few values are left out."""
+    return values[is_kept] if np.count_nonzero(is_kept) > 0.98 * len(values) else _at(values, is_kept.nonzero()[0])
 
 
 def _cells(is_number: np.ndarray) -> tuple[np.ndarray, int]:

@@ -1,12 +1,17 @@
 """The forest counts every row, chooses the best splits, and does not pay for indicators that are not set."""
 
+from types import SimpleNamespace
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
+from ranktide.prediction import trees
 from ranktide.prediction.classifiers import Forest, Grove
 from ranktide.prediction.preprocessing import COMPACT_INPUTS
 from ranktide.prediction.trees import Binning, Grower, binned_blocks
@@ -87,3 +92,30 @@ def test_known_and_unseen_markets_are_scored_without_indicator_vectors(spark, gr
     scores = Forest([grove]).probabilities(spark.createDataFrame(table), ["market"])
     deciding, other, unseen = values(scores, "probability", order=["market"])
     assert 0 <= min(other, unseen) <= max(other, unseen) < deciding <= 1
+
+
+def test_a_full_depth_is_grown_from_three_caches_of_the_rows(rows, grove):
+    binned = binned_blocks(rows, grove.grower.binning, 4)
+    with patch.object(RDD, "persist", autospec=True, side_effect=RDD.persist) as persist:
+        grown = grove.grower.grow(binned, 5)
+    np.testing.assert_equal(grown, grove.trees[:5])
+    assert persist.call_count == 3
+
+
+@pytest.mark.parametrize("markets", [3, 300])
+def test_crowded_and_scattered_rows_grow_the_same_tree(monkeypatch, markets):
+    chance = np.random.default_rng(2)
+    grower = Grower(Binning([list(range(31))] * 4, [5, markets]), 8, 5, 42)
+    spans = [(0, 32)] * 4 + [(4, 9), (9, 9 + markets)]
+    codes = np.array([chance.integers(*span, 5_000) for span in spans], np.min_scalar_type(9 + markets))
+    bags = list(grower._bag(1, [(codes, (chance.integers(32, size=5_000) < codes[0]).astype(np.uint8))]))
+
+    def grow(crowd_rows):
+        monkeypatch.setattr(trees, "_CROWD_ROWS", crowd_rows)
+        level = SimpleNamespace(value={0: grower._draw(0, trees.Tree.leaves(*bags[0][1].T))})
+        for _ in range(grower.max_depth):
+            level.value |= dict([grower._split(level, total) for total in grower._tally(level, iter(bags))])
+        return level.value[0].tree
+
+    assert len(grow(1).child) > 16
+    np.testing.assert_equal([grow(1), grow(200)], [grow(10_000)] * 2)
