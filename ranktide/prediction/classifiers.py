@@ -5,6 +5,7 @@ import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import ClassVar, Self
 
 import numpy as np
@@ -43,6 +44,9 @@ _BLOCKS_PER_TASK = 8
 # A scoring task carries the groves that it applies. Beyond this many nodes the rest is applied in another pass.
 _NODES_PER_PASS = 500_000
 
+# The same for trees that are held as arrays, whose nodes take 27 bytes each.
+_ARRAY_NODES_PER_PASS = 4_000_000
+
 _GROWER_FILE = "grower.json"
 
 
@@ -119,21 +123,15 @@ class Grove:
         """The column from which the inputs are read."""
         return COMPACT_INPUTS
 
-    def probability(self, spark: SparkSession) -> Column:
-        """The share of label 1 in the leaf that a row reaches, averaged over the trees."""
-        grower, trees = self.grower, spark.sparkContext.broadcast(self.trees)
-
-        @F.arrow_udf("double")
-        def vote(inputs: pa.Array) -> pa.Array:
-            codes, rows, votes = grower.binning.codes(inputs), np.arange(len(inputs)), np.zeros(len(inputs))
-            for tree in trees.value:
-                nodes = np.zeros_like(rows)
-                for _ in range(grower.max_depth):
-                    nodes = tree.descend(codes, rows, nodes)
-                votes += (tree.positives / np.maximum(tree.rows, 1)).take(nodes)
-            return pa.array(votes / len(trees.value))
-
-        return vote(COMPACT_INPUTS)
+    def probability(self, codes: np.ndarray) -> np.ndarray:
+        """The share of label 1 in the leaf that each row of ``codes`` reaches, averaged over the trees."""
+        rows, votes = np.arange(codes.shape[1]), np.zeros(codes.shape[1])
+        for tree in self.trees:
+            nodes = np.zeros_like(rows)
+            for _ in range(self.grower.max_depth):
+                nodes = tree.descend(codes, rows, nodes)
+            votes += (tree.positives / np.maximum(tree.rows, 1)).take(nodes)
+        return votes / len(self.trees)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the grove in a new folder, with one row per tree."""
@@ -193,13 +191,13 @@ class Forest:
         equal probabilities. The result is stored, so that later steps do not carry the trees along.
         """
         inputs = self.groves[0].getFeaturesCol()
-        carried, nodes = [*kept, inputs, "votes"], 0
-        rows = stage(rows.select(*kept, inputs, F.lit(0.0).alias("votes")))
+        limit = _ARRAY_NODES_PER_PASS if isinstance(self.groves[0], Grove) else _NODES_PER_PASS
+        rows, waiting = rows.select(*kept, inputs, F.lit(0.0).alias("votes")), []
         for grove in self.groves:
-            if nodes and nodes + grove.totalNumNodes > _NODES_PER_PASS:
-                rows, nodes = stage(rows), 0
-            voted = _estimates(grove, rows, carried).withColumn("votes", F.col("votes") + F.col("probability"))
-            rows, nodes = voted.drop("probability"), nodes + grove.totalNumNodes
+            if waiting and sum(voter.totalNumNodes for voter in [*waiting, grove]) > limit:
+                rows, waiting = _add_votes(stage(rows), waiting), []
+            waiting.append(grove)
+        rows = _add_votes(stage(rows), waiting)
         return stage(rows.select(*kept, (F.col("votes") / len(self.groves)).alias("probability")))
 
     def input_weights(self) -> np.ndarray:
@@ -234,7 +232,30 @@ class Forest:
 Classifier = Logistic | Forest
 
 
-def _estimates(model: Grove | Transformer, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-    if isinstance(model, Grove):
-        return rows.select(*kept, model.probability(rows.sparkSession).alias("probability"))
+def _add_votes(rows: DataFrame, groves: Sequence[Grove | Transformer]) -> DataFrame:
+    """Add the probability of each grove in turn to ``votes``. Groves that bin alike share the codes."""
+    if not isinstance(groves[0], Grove):
+        for grove in groves:
+            voted = _estimates(grove, rows, rows.columns).withColumn("votes", F.col("votes") + F.col("probability"))
+            rows = voted.drop("probability")
+        return rows
+    voters = rows.sparkSession.sparkContext.broadcast(groves)
+
+    @F.arrow_udf("double")
+    def vote(earlier: pa.Array, inputs: pa.Array) -> pa.Array:
+        return _vote(voters.value, earlier, inputs)
+
+    return rows.withColumn("votes", vote("votes", COMPACT_INPUTS))
+
+
+def _vote(groves: Sequence[Grove], earlier: pa.Array, inputs: pa.Array) -> pa.Array:
+    votes = earlier.to_numpy()
+    for binning, alike in groupby(groves, lambda grove: grove.grower.binning):
+        codes = binning.codes(inputs)
+        for grove in alike:
+            votes = votes + grove.probability(codes)
+    return pa.array(votes)
+
+
+def _estimates(model: Transformer, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
     return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias("probability"))

@@ -11,7 +11,7 @@ from pyspark import RDD
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
-from ranktide.prediction import trees
+from ranktide.prediction import classifiers, trees
 from ranktide.prediction.classifiers import Forest, Grove
 from ranktide.prediction.preprocessing import COMPACT_INPUTS
 from ranktide.prediction.trees import Binning, Grower, binned_blocks
@@ -119,3 +119,13 @@ def test_crowded_and_scattered_rows_grow_the_same_tree(monkeypatch, markets):
 
     assert len(grow(1).child) > 16
     np.testing.assert_equal([grow(1), grow(200)], [grow(10_000)] * 2)
+
+
+def test_all_groves_vote_in_one_call_as_they_do_in_separate_passes(rows, grove, monkeypatch, capsys):
+    forest = Forest([Grove(grove.grower, grove.trees[first::3]) for first in range(3)])
+    with patch.object(classifiers, "stage", wraps=classifiers.stage) as stage:
+        together = values(forest.probabilities(rows, ["id"]), "probability", order=["id"])
+    stage.call_args.args[0].explain()
+    assert (stage.call_count, capsys.readouterr().out.count("vote(")) == (2, 1)
+    monkeypatch.setattr(classifiers, "_ARRAY_NODES_PER_PASS", 1)
+    assert values(forest.probabilities(rows, ["id"]), "probability", order=["id"]) == together
