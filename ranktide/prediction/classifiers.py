@@ -3,7 +3,7 @@
 import json
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import ClassVar, Self
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ranktide.concurrency import map_concurrently
 from ranktide.prediction.preprocessing import COMPACT_INPUTS
-from ranktide.prediction.trees import Binning, Grower, Tree, binned_blocks
+from ranktide.prediction.trees import Binning, Grower, Placement, Tree, binned_blocks
 from ranktide.sources.storage import child_names, exists, frees_scratch, read_note, stage, write_note
 
 LOGISTIC_ITERATIONS = 2_000
@@ -47,6 +47,9 @@ _NODES_PER_PASS = 500_000
 # The same for trees that are held as arrays, whose nodes take 27 bytes each.
 _ARRAY_NODES_PER_PASS = 4_000_000
 
+# Batches are joined to this many rows before they are scored, so that they pass most splits in crowds.
+_ROWS_SCORED_AT_ONCE = 120_000
+
 _GROWER_FILE = "grower.json"
 
 
@@ -125,12 +128,14 @@ class Grove:
 
     def probability(self, codes: np.ndarray) -> np.ndarray:
         """The share of label 1 in the leaf that each row of ``codes`` reaches, averaged over the trees."""
-        rows, votes = np.arange(codes.shape[1]), np.zeros(codes.shape[1])
+        start, votes = Placement.at_root(np.arange(codes.shape[1])), np.zeros(codes.shape[1])
+        reached = np.empty_like(votes)
         for tree in self.trees:
-            nodes = np.zeros_like(rows)
-            for _ in range(self.grower.max_depth):
-                nodes = tree.descend(codes, rows, nodes)
-            votes += (tree.positives / np.maximum(tree.rows, 1)).take(nodes)
+            shares, (crowds, rows, leaves) = tree.positives / np.maximum(tree.rows, 1), tree.route(codes, start)
+            reached[rows] = shares[leaves]
+            for leaf, crowd in crowds.items():
+                reached[crowd] = shares[leaf]
+            votes += reached
         return votes / len(self.trees)
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -242,12 +247,25 @@ def _add_votes(rows: DataFrame, groves: Sequence[Grove | Transformer]) -> DataFr
     voters = rows.sparkSession.sparkContext.broadcast(groves)
 
     @F.arrow_udf("double")
-    def vote(earlier: pa.Array, inputs: pa.Array) -> pa.Array:
-        return _vote(voters.value, earlier, inputs)
+    def vote(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for earlier, inputs in _joined(batches):
+            yield _vote(voters.value, earlier, inputs)
 
     return rows.withColumn("votes", vote("votes", COMPACT_INPUTS))
 
 
+def _joined(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[list[pa.Array]]:
+    """The columns of consecutive batches, joined until they have ``_ROWS_SCORED_AT_ONCE`` rows."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (size := size + len(batch[0])) >= _ROWS_SCORED_AT_ONCE:
+            yield [pa.concat_arrays(column) for column in zip(*waiting)]
+            waiting, size = [], 0
+    if size:
+        yield [pa.concat_arrays(column) for column in zip(*waiting)]
+
+
 def _vote(groves: Sequence[Grove], earlier: pa.Array, inputs: pa.Array) -> pa.Array:
     votes = earlier.to_numpy()
     for binning, alike in groupby(groves, lambda grove: grove.grower.binning):

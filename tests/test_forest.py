@@ -16,6 +16,7 @@ from ranktide.prediction.classifiers import Forest, Grove
 from ranktide.prediction.preprocessing import COMPACT_INPUTS
 from ranktide.prediction.trees import Binning, Grower, binned_blocks
 from tests.support.results import values
+from tests.support.spark import settings
 
 MARKETS = 1_000
 
@@ -129,3 +130,23 @@ def test_all_groves_vote_in_one_call_as_they_do_in_separate_passes(rows, grove,
     assert (stage.call_count, capsys.readouterr().out.count("vote(")) == (2, 1)
     monkeypatch.setattr(classifiers, "_ARRAY_NODES_PER_PASS", 1)
     assert values(forest.probabilities(rows, ["id"]), "probability", order=["id"]) == together
+
+
+def test_rows_are_scored_in_crowds_as_they_would_be_one_by_one(spark, rows, grove):
+    codes = grove.grower.binning.codes(rows.toArrow().sort_by("id")[COMPACT_INPUTS].combine_chunks())
+    everyone, votes = np.arange(codes.shape[1]), 0
+    for tree in grove.trees:
+        nodes = np.zeros_like(everyone)
+        for _ in range(grove.getMaxDepth()):
+            nodes = tree.descend(codes, everyone, nodes)
+        votes += tree.positives[nodes] / tree.rows[nodes]
+    expected = (votes / len(grove.trees)).tolist()
+
+    with patch.object(trees.Tree, "descend", autospec=True, side_effect=trees.Tree.descend) as descend:
+        assert grove.probability(codes).tolist() == expected
+    assert sum(len(call.args[2]) for call in descend.call_args_list) < len(everyone) * len(grove.trees)
+
+    repeated = rows.selectExpr("*", "explode(sequence(1, 5)) AS copy").coalesce(1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7000"}):
+        scores = Forest([grove]).probabilities(repeated, ["copy", "id"])
+    assert scores.orderBy("copy", "id").toArrow()["probability"].to_pylist() == expected * 5
