@@ -7,12 +7,16 @@ The index is three tables. ``references`` says which document holds which key, a
 owns it; both are exact, by 128-bit digests. ``filters`` holds the common keys in sharded cuckoo filters. These stop
 nearly all lines before they are joined to the counts. The counts in turn make the filters safe: they rule out false
 hits, say exactly when a key is to be inserted or deleted, and rebuild a shard that overflows.
+
+While the filters and the common keys fit into a broadcast, texts are cleaned where they lie. Beyond that the
+digests are joined to the counts, and the texts that lose a line are shuffled once.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from hashlib import blake2b
+from itertools import islice
 from struct import unpack
 
 import numpy as np
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from ranktide.llm.batches import Batches, map_records
 from ranktide.llm.cuckoo import CuckooFilter
 from ranktide.llm.expressions import let, or_empty, row_key, utf8
-from ranktide.llm.tables import join_results, lookup_join
+from ranktide.llm.tables import join_results, lookup_join, sift_documents
 from ranktide.operators.grouping import attach, union_all
 from ranktide.sources.storage import frees_scratch, read_note, stage, write_note
 from ranktide.sources.tables import empty_table
@@ -38,6 +42,10 @@ _SCHEMAS = {
 _LINES = "row_key string, doc_id bigint, key_high bigint, key_low bigint, positions array<int>"
 _SETTINGS_FILE = "_settings"
 
+# A digest and its owner.
+_COMMON_KEY_BYTES = 24
+_LINES_TESTED_AT_ONCE = 50_000
+
 
 @dataclass(frozen=True)
 class LineSettings:
@@ -48,6 +56,7 @@ class LineSettings:
     # The common keys in one filter, and the lines that one task holds when it tests them against a filter.
     shard_rows: int = 500_000
     # Filters of up to this size in all are sent to the lines. Beyond it the lines are sent to the filters.
+    # If the common keys and their owners fit in as well, both are sent to the texts.
     max_broadcast_bytes: int = 64 << 20
 
 
@@ -114,7 +123,14 @@ class LineIndex:
         replace input columns of these names; ``text`` and all others stay as they are. Texts are read whole, and
         one that is null or loses all its lines is kept as empty. Repeated rows all stay, and no rows give none.
         """
-        return self._without_common(documents, stage(_keyed_lines(documents, self.settings.min_chars)))
+        text, dropped = or_empty("document.text"), F.coalesce("positions", F.array().cast("array<int>"))
+        results = {
+            "kept_text": F.when(F.isnull("positions"), text).otherwise(_without_lines(text, dropped)),
+            "n_lines": F.octet_length(text).cast("bigint") - F.octet_length(F.replace(text, F.lit("\n"))) + 1,
+            "n_dropped": F.size(dropped).cast("bigint"),
+            "dropped_lines": dropped,
+        }
+        return self._with_losses(documents.drop(*results)).withColumns(results).select("document.*", *results)
 
     def _with_lines(self, lines: DataFrame) -> "LineIndex":
         held = lines.select(*_KEY, "doc_id").distinct()
@@ -146,26 +162,51 @@ class LineIndex:
         counts = totals.where(F.col("n_docs") > 0).drop("before")
         return replace(self, shards=shards, references=references, counts=counts, filters=stage(filters))
 
-    def _without_common(self, documents: DataFrame, lines: DataFrame) -> DataFrame:
+    def _with_losses(self, documents: DataFrame) -> DataFrame:
+        """Each row as ``document``, with the ``positions`` of the lines that it loses; null if there are none."""
         filter_bytes = self.filters.agg(F.sum(F.octet_length("slots"))).first()[0] or 0
-        small = filter_bytes <= self.settings.max_broadcast_bytes
-        suspects = stage(self._probe_in_place(lines) if small else self._probe_by_shard(lines))
+        spare_bytes = self.settings.max_broadcast_bytes - filter_bytes
         common = self.counts.where(F.col("n_docs") >= self.settings.min_documents)
+        document = F.struct("*").alias("document")
+        if common.count() * _COMMON_KEY_BYTES <= spare_bytes:
+            return documents.select(document, self._losses_in_place(common).alias("positions"))
+
+        lines = _keyed_lines(documents, self.settings.min_chars)
+        suspects = stage(self._probe_in_place(lines) if spare_bytes >= 0 else self._probe_by_shard(stage(lines)))
         losses = stage(
             lookup_join(suspects, common, _KEY, "n_docs")
             .where(~F.col("doc_id").eqNullSafe(F.col("owner")))
             .groupBy("row_key")
             .agg(F.sort_array(F.flatten(F.collect_set("positions"))).alias("positions"))
         )
-        text, dropped = or_empty("document.text"), F.coalesce("positions", F.array().cast("array<int>"))
-        results = {
-            "kept_text": F.when(F.isnull("positions"), text).otherwise(_without_lines(text, dropped)),
-            "n_lines": F.octet_length(text).cast("bigint") - F.octet_length(F.replace(text, F.lit("\n"))) + 1,
-            "n_dropped": F.size(dropped).cast("bigint"),
-            "dropped_lines": dropped,
-        }
-        joined = join_results(documents.drop(*results), losses, row_key("text"), "left")
-        return joined.withColumns(results).select("document.*", *results)
+        losing, intact = sift_documents(documents, losses, row_key("text"))
+        joined = join_results(losing, losses, row_key("text"), "left").select("document", "positions")
+        return joined.union(intact.select(document, F.lit(None)))
+
+    def _losses_in_place(self, common: DataFrame) -> Column:
+        """The positions that a row loses: its lines are put to the filters, and their hits to the exact keys."""
+        context, shards, min_chars = common.sparkSession.sparkContext, self.shards, self.settings.min_chars
+        table = common.select(*_KEY, "owner").toArrow()
+        packed = np.column_stack([table[half].to_numpy() for half in _KEY]).astype("<i8").view("S16").ravel()
+        order = packed.argsort()
+        exact = context.broadcast((packed[order], table["owner"].take(order).combine_chunks()))
+        filters = context.broadcast(dict(self.filters.collect()))
+
+        @F.arrow_udf("array<int>")
+        def lost_positions(ids: pa.Array, texts: pa.Array) -> pa.Array:
+            (keys, owners), doc_ids, losses = exact.value, ids.to_pylist(), [[] for _ in range(len(ids))]
+            lines = ((row, *line) for row, text in enumerate(texts) for line in _digests(text.as_py(), min_chars))
+            while some := list(islice(lines, _LINES_TESTED_AT_ONCE)):
+                digests = np.array([digest for _, digest, _ in some], "S16")
+                hits = np.flatnonzero(_may_be_common(filters.value, shards, *digests.view("<i8").reshape(-1, 2).T))
+                places, ends = (np.searchsorted(keys, digests[hits], side) for side in ("left", "right"))
+                for hit, owner in zip(hits[places < ends], owners.take(places[places < ends]).to_pylist()):
+                    row, _, positions = some[hit]
+                    if doc_ids[row] != owner:
+                        losses[row] += positions
+            return pa.array([sorted(positions) or None for positions in losses], pa.list_(pa.int32()))
+
+        return lost_positions(F.col("doc_id").cast("bigint"), utf8("text"))
 
     def _probe_in_place(self, lines: DataFrame) -> DataFrame:
         """The lines that may be common, tested where they lie."""
@@ -173,12 +214,7 @@ class LineIndex:
 
         def probe(batches: Batches) -> Batches:
             for batch in batches:
-                line_shards, keys = batch["key_high"].to_numpy() % shards, batch["key_low"].to_numpy()
-                hits = np.zeros(len(batch), bool)
-                for shard, slots in filters.value.items():
-                    here = line_shards == shard
-                    hits[here] = CuckooFilter.from_bytes(slots).may_hold(keys[here])
-                yield batch.filter(hits)
+                yield batch.filter(_may_be_common(filters.value, shards, *(batch[half].to_numpy() for half in _KEY)))
 
         return lines.mapInArrow(probe, _LINES)
 
@@ -200,8 +236,7 @@ class LineIndex:
 @frees_scratch
 def deduplicate_lines(documents: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
     """Index ``documents`` and clean them in one go, as ``LineIndex.add`` and ``LineIndex.clean`` describe."""
-    lines = stage(_keyed_lines(documents, settings.min_chars))
-    return LineIndex.empty(documents.sparkSession, settings)._with_lines(lines)._without_common(documents, lines)
+    return LineIndex.empty(documents.sparkSession, settings).add(documents).clean(documents)
 
 
 def _keyed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
@@ -209,19 +244,33 @@ def _keyed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
 
     def digest_lines(rows: Iterator[tuple]) -> Iterator[tuple]:
         for identity, doc_id, text in rows:
-            positions: dict[bytes, list[int]] = {}
-            for position, line in enumerate(text.lower().split(b"\n")):
-                key = line.strip()
-                # No code point takes more than four bytes, so only short keys have to be decoded.
-                if len(key) >= 4 * min_chars or len(key.decode(errors="replace")) >= min_chars:
-                    positions.setdefault(blake2b(key, digest_size=16).digest(), []).append(position)
-            for digest, found in positions.items():
+            for digest, found in _digests(text, min_chars):
                 yield identity, doc_id, *unpack("<qq", digest), found
 
     texts = documents.select(row_key("text"), F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     return map_records(texts, digest_lines, _LINES)
 
 
+def _digests(text: bytes, min_chars: int) -> Iterable[tuple[bytes, list[int]]]:
+    """The digest of each long enough key of a text, with the positions of its lines."""
+    positions: dict[bytes, list[int]] = {}
+    for position, line in enumerate(text.lower().split(b"\n")):
+        key = line.strip()
+        # No code point takes more than four bytes, so only short keys have to be decoded.
+        if len(key) >= 4 * min_chars or len(key.decode(errors="replace")) >= min_chars:
+            positions.setdefault(blake2b(key, digest_size=16).digest(), []).append(position)
+    return positions.items()
+
+
+def _may_be_common(filters: dict[int, bytes], shards: int, key_high: np.ndarray, key_low: np.ndarray) -> np.ndarray:
+    """Whether the filter of its shard may hold each key."""
+    line_shards, hits = key_high % shards, np.zeros(len(key_low), bool)
+    for shard, slots in filters.items():
+        here = line_shards == shard
+        hits[here] = CuckooFilter.from_bytes(slots).may_hold(key_low[here])
+    return hits
+
+
 def _entries(rows: DataFrame, before: str = "0", change: int = 0, owner: str = "NULL") -> DataFrame:
     """Contributions to the counts: a key's earlier count, a change to it, and a candidate for its owner."""
     return rows.selectExpr(*_KEY, f"bigint({before}) AS before", f"{change} AS change", f"bigint({owner}) AS owner")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ranktide.llm.expressions import constant
 from ranktide.operators.grouping import attach
+from ranktide.sources.storage import stage
 from ranktide.sources.tables import require_columns, table_path
 
 BROADCAST_KEYS_SETTING = "spark.ranktide.broadcastKeys"
@@ -21,6 +22,11 @@ CORPUS_TABLES = {
 
 _DRAWS = 2**40
 
+# The Bloom filter of ``sift_documents``: the keys in each 64-bit word, the bits that each sets, and the most words.
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
+_MAX_WORDS = 1 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The known columns of ``<data_dir>/<name>.parquet``. Fails with the names of those that it lacks."""
@@ -56,6 +62,21 @@ def join_results(documents: DataFrame, results: DataFrame, key: Column, how: str
     return documents.select(key, F.struct("*").alias("document")).join(results, "row_key", how)
 
 
+def sift_documents(documents: DataFrame, results: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    """Divide ``documents`` into those whose ``key`` may be a ``row_key`` of the stored ``results``, and the others.
+
+    No text is shuffled for this, so only the first part has to travel to a join. The test is a broadcast Bloom
+    filter of bounded size, which lets about one other document in 200 through, and more beyond four million keys.
+    """
+    words = min(results.count() // _KEYS_PER_WORD + 1, _MAX_WORDS)
+    word = F.pmod(F.xxhash64("row_key"), F.lit(words)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, pmod(hash(row_key, {n}), 64))" for n in range(_BITS_PER_KEY)))
+    bloom = stage(results.groupBy(word).agg(F.bit_or(bits).alias("bits")))
+    keyed = documents.select(key, F.struct("*").alias("document")).select("*", word)
+    tested, may_match = keyed.join(F.broadcast(bloom), "word", "left"), F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tested.where(may_match).select("document.*"), tested.where(~may_match).select("document.*")
+
+
 def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """At most ``size`` rows, drawn by a hash of their values: the same ones however the table is partitioned."""
     draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(_DRAWS))

@@ -1,5 +1,7 @@
 """Cuckoo filters and the line index."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -93,3 +95,21 @@ def test_a_growing_index_is_resharded_and_a_hot_line_changes_nothing(spark, few_
     expected = [("hot line\n" * (n == 119)) + (f"line {n // 3}\n" * (n % 3 == 2)) + f"own {n}" for n in range(120)]
     assert index.shards == 4 and contents(index)[2] == 41
     assert kept(index.clean(frame(spark, documents, TEXTS))) == expected
+
+
+def test_texts_are_cleaned_without_a_shuffle_while_the_common_keys_fit_a_broadcast(spark, few_broadcasts, capsys):
+    result = deduplicate_lines(frame(spark, [(n, f"own {n}\nline {n // 3}") for n in range(30)], TEXTS), SMALL)
+    result.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert kept(result) == [f"own {n}" + f"\nline {n // 3}" * (n % 3 == 2) for n in range(30)]
+
+
+def test_all_broadcast_sizes_clean_alike(spark, few_broadcasts):
+    rows = [(n, f"line {n // 3}\nown {n}\n LINE {n // 3}") for n in range(9)] * 2 + [(None, "line 0"), (20, None)]
+    documents = with_clashing_columns(frame(spark, rows, TEXTS))
+    index = LineIndex.empty(spark, SMALL).add(documents)
+    filter_bytes = sum(map(len, values(index.filters, "slots")))
+    expected = [[0], *[[] if n % 3 == 2 else [0, 2] for n in range(9) for _ in range(2)], []]
+    for size in (0, filter_bytes, 1 << 20):
+        cleaned = replace(index, settings=replace(SMALL, max_broadcast_bytes=size)).clean(documents)
+        assert values(cleaned, "dropped_lines", order=["doc_id"]) == expected
