@@ -19,7 +19,7 @@ from ranktide.llm.batches import Batches, map_records, whole_groups
 from ranktide.llm.components import LINKS, connected_components, spanning_links
 from ranktide.llm.expressions import row_key, utf8
 from ranktide.llm.gray_index import close_pairs
-from ranktide.llm.tables import join_results, lookup_join
+from ranktide.llm.tables import join_results, lookup_join, sift_documents
 from ranktide.operators.grouping import first_per_group, union_all
 from ranktide.sources.storage import frees_scratch, stage
 from ranktide.sources.tables import empty_table
@@ -93,13 +93,15 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHa
     """One row of each of the ``near_duplicate_groups``, with all its columns, whatever they are called.
 
     It is the row with the smallest doc_id, where a null id comes last. Rows that tie in id and text are told apart
-    by their other values. Null and blank texts are copies of each other, so one of them stays.
+    by their other values. Null and blank texts are copies of each other, so one of them stays. Texts without a near
+    copy are sifted out first, and are not shuffled.
     """
-    groups = near_duplicate_groups(documents, settings)
-    firsts = stage(groups.where(F.col("row_key") == F.col("first_row_key")).select("row_key").distinct())
-    kept = join_results(documents, firsts, row_key("text"), "semi")
+    copies = near_duplicate_groups(documents, settings).where(F.col("group_size") > 1)
+    copies = stage(copies.select("row_key", (F.col("row_key") != F.col("first_row_key")).alias("dropped")).distinct())
+    suspects, unique = sift_documents(documents, copies, row_key("text"))
+    kept = join_results(suspects, copies.where("dropped"), row_key("text"), "anti")
     other_values = F.to_json(F.col("document").dropFields("text"))
-    return first_per_group(kept, ["row_key"], [other_values]).select("document.*")
+    return unique.union(first_per_group(kept, ["row_key"], [other_values]).select("document.*"))
 
 
 def _fingerprint(text: bytes, settings: SimHashSettings) -> int:

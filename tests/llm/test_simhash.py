@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
+from ranktide.llm import simhash, tables
 from ranktide.llm.components import LINKS, connected_components
 from ranktide.llm.gray_index import close_pairs, gray_rank
 from ranktide.llm.queries import near_duplicates
@@ -98,3 +100,16 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert values(kept, "doc_id", "text", "lang") == [(None, prose(2), None), (3, "", None), (5, text, "de")]
+
+
+def test_texts_without_a_copy_are_kept_without_a_join(spark, few_broadcasts):
+    documents = frame(spark, [(n, prose(n % 295)) for n in range(300)], "documents")
+    with patch.object(simhash, "join_results", wraps=simhash.join_results) as join:
+        assert values(drop_near_duplicates(documents), "doc_id") == list(range(295))
+    assert 10 <= join.call_args.args[0].count() < 20
+
+
+def test_an_overfull_bloom_filter_loses_no_document(spark, monkeypatch):
+    monkeypatch.setattr(tables, "_MAX_WORDS", 1)
+    documents = frame(spark, [(n, prose(n % 100)) for n in range(150)], "documents")
+    assert values(drop_near_duplicates(documents), "doc_id") == list(range(100))
